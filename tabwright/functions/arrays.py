@@ -17,7 +17,12 @@ def int_array(values: Iterable[int]) -> Column:
 
 def pick(array: Column | str, positions: Column) -> Column:
     """The elements of ``array`` at the given positions, counted from 0."""
-    return F.transform(positions, lambda position: F.get(array, position))
+
+    def elements(values: Column) -> Column:
+        return F.transform(positions, lambda position: F.get(values, position))
+
+    # Binding the array in an outer transform has it computed once, not once per position.
+    return F.get(F.transform(F.array(array), elements), 0)
 
 
 def index_of_max(array: Column | str) -> Column:

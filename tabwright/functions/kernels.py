@@ -6,6 +6,7 @@ They travel with the tasks that use them, so executors do not need this package
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,13 @@ def to_entries(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, cells.field("position").to_numpy(), cells.field("weight").to_numpy()
 
 
+def cut_strips(matrices: Sequence[np.ndarray], length: int) -> list[np.ndarray]:
+    """Views that cover the numbers of contiguous matrices in pieces of at most ``length``."""
+    return [
+        matrix.ravel()[first : first + length] for matrix in matrices for first in range(0, matrix.size, length)
+    ]
+
+
 def add_sparse_product(
     total: np.ndarray, rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, dense: np.ndarray
 ) -> None:

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.kernels import to_matrix
 from tabwright.operators.matrices import sum_matrices
-from tabwright.runtime import materialize, small_table
+from tabwright.runtime import concurrently, materialize, small_table
 
 MAX_STEPS = 50
 STEP_FRACTIONS = (2, 1, 1 / 2, 1 / 4, 1 / 16, 1 / 256)
 LEAST_GAIN = 1e-7
+# Beyond this the square of a slope would overflow; a run that reaches it keeps its weight of zero.
+STEEPEST_SLOPE = 1e100
 
 
 def side_by_side(scored: DataFrame, run: str, runs: Sequence[str], key: str) -> DataFrame:
@@ -41,7 +43,7 @@ def side_by_side(scored: DataFrame, run: str, runs: Sequence[str], key: str) ->
 def score_pairs(lines: DataFrame, runs: Sequence[str]) -> DataFrame:
     """For each pair of runs with rows in common: each one's RMSLE there, and that of their mean."""
 
-    def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
+    def add_batch(batch: pa.RecordBatch, total: np.ndarray) -> None:
         label, predictions = batch["label"].to_numpy()[:, None], to_matrix(batch["predictions"])
         present = np.isfinite(predictions).astype(float)
         total[0] += present.T @ present
@@ -50,7 +52,9 @@ def score_pairs(lines: DataFrame, runs: Sequence[str]) -> DataFrame:
             blends = own[:, None] / 2 + predictions / 2
             total[2, at] += np.nansum((np.log1p(blends) - label) ** 2, axis=0)
 
-    shared, own, blended = sum_matrices(lines, (3, len(runs), len(runs)), add_batch)
+    sums = np.zeros((3, len(runs), len(runs)))
+    sum_matrices(lines, add_batch, sums)
+    shared, own, blended = sums
     scores = [
         (runs[a], runs[b], int(shared[a, b]))
         + tuple(np.sqrt(squares / shared[a, b]) for squares in (own[a, b], own[b, a], blended[a, b]))
@@ -87,15 +91,10 @@ def fit_weights(lines: DataFrame, runs: Sequence[str]) -> DataFrame:
     if not rows:
         return small_table(lines.sparkSession, [], schema)
 
-    # Start from the better of the best run alone and an even mix of all runs, each freed of bias.
+    # The loss is not convex, so descend both from the best run alone and from an unbiased even mix.
     starts = [np.eye(len(runs))[np.argmin(own_losses)], np.exp(-np.array(biases)) / len(runs)]
-    best = _best_trial(complete, starts)
-    for _ in range(MAX_STEPS):
-        step = _non_negative_minimum(best) - best.weights
-        candidates = [np.maximum(best.weights + share * step, 0) for share in STEP_FRACTIONS]
-        previous, best = best, min(best, _best_trial(complete, candidates), key=lambda t: t.loss)
-        if previous.loss - best.loss <= LEAST_GAIN * previous.loss:
-            break
+    ends = concurrently(lines.sparkSession, lambda start: _descend(complete, start), starts)
+    best = min(ends, key=lambda trial: trial.loss)
     fitted = [
         (name, rows, np.sqrt(loss / rows), weight, np.sqrt(best.loss / rows))
         for name, loss, weight in zip(runs, own_losses, best.weights, strict=True)
@@ -103,18 +102,29 @@ def fit_weights(lines: DataFrame, runs: Sequence[str]) -> DataFrame:
     return small_table(lines.sparkSession, fitted, schema)
 
 
+def _descend(lines: DataFrame, start: np.ndarray) -> Trial:
+    best = _best_trial(lines, [start])
+    for _ in range(MAX_STEPS):
+        step = _non_negative_minimum(best) - best.weights
+        trial = _best_trial(lines, [np.maximum(best.weights + share * step, 0) for share in STEP_FRACTIONS])
+        if trial.loss >= best.loss * (1 - LEAST_GAIN):
+            break
+        best = trial
+    return best
+
+
 def _best_trial(lines: DataFrame, candidates: Sequence[np.ndarray]) -> Trial:
-    def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
+    def add_batch(batch: pa.RecordBatch, total: np.ndarray) -> None:
         label, predictions = batch["label"].to_numpy(), to_matrix(batch["predictions"])
         for at, weights in enumerate(candidates):
             blend = predictions @ weights
-            # The bound keeps the square of an absurd prediction finite.
-            slopes = np.minimum(predictions / (1 + blend[:, None]), 1e100)
+            slopes = np.minimum(predictions / (1 + blend[:, None]), STEEPEST_SLOPE)
             slopes_and_error = np.column_stack([slopes, np.log1p(blend) - label])
             total[at] += slopes_and_error.T @ slopes_and_error
 
     size = len(candidates[0]) + 1
-    sums = sum_matrices(lines, (len(candidates), size, size), add_batch)
+    sums = np.zeros((len(candidates), size, size))
+    sum_matrices(lines, add_batch, sums)
     at = int(np.nanargmin(sums[:, -1, -1]))
     return Trial(candidates[at], sums[at, -1, -1], sums[at, :-1, -1], sums[at, :-1, :-1])
 
@@ -122,9 +132,11 @@ def _best_trial(lines: DataFrame, candidates: Sequence[np.ndarray]) -> Trial:
 def _non_negative_minimum(trial: Trial, sweeps: int = 2000) -> np.ndarray:
     """Minimise a trial's quadratic model over non-negative weights by coordinate descent."""
     weights = trial.weights.copy()
+    steepness = np.sqrt(np.diag(trial.curvature))
+    movable = np.flatnonzero((steepness > 0) & (steepness < STEEPEST_SLOPE / 2))
     for _ in range(sweeps):
         before = weights.copy()
-        for at in np.flatnonzero(np.diag(trial.curvature)):
+        for at in movable:
             slope = trial.gradient[at] + trial.curvature[at] @ (weights - trial.weights)
             weights[at] = max(0.0, weights[at] - slope / trial.curvature[at, at])
         if np.allclose(weights, before, rtol=1e-10, atol=0):

@@ -12,8 +12,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.ml import Estimator, Model
+import numpy as np
+from pyspark.ml import Estimator, Model, Pipeline
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,16 +55,19 @@ class Ridge:
     penalty: float = 1.0
 
     def fit(self, train: DataFrame, validation: DataFrame) -> Fit:
+        extremes = Summarizer.min(F.col("features")), Summarizer.max(F.col("features"))
+        rows, deviation, low, high = train.agg(F.count("*"), F.stddev_pop("label"), *extremes).first()
+        # A constant feature adds nothing, but makes MLlib fall back to an inexact solver.
+        varying = np.flatnonzero(low.toArray() < high.toArray()).tolist()
+        slicer = VectorSlicer(inputCol="features", outputCol="_varying", indices=varying or [0])
         # MLlib averages the errors and divides its penalty by the labels' standard deviation.
-        rows, deviation = train.agg(F.count("*"), F.stddev_pop("label")).first()
-        estimator = LinearRegression(
+        regression = LinearRegression(
+            featuresCol="_varying",
             regParam=self.penalty * deviation / rows,
             standardization=False,
             solver="normal",
-            tol=1e-15,
-            maxIter=1000,
         )
-        return Fit(estimator.fit(train))
+        return Fit(Pipeline(stages=[slicer, regression]).fit(train))
 
 
 @dataclass(frozen=True)

@@ -35,8 +35,9 @@ def fit_centres(
     if points.isEmpty():
         return np.zeros((0, 0))
     spread = float(np.sqrt(sum(points.agg(Summarizer.variance(F.col("features"))).first()[0])))
+    # The block solver fails when its start finds fewer than k centres.
     estimator = KMeans(
-        k=k, seed=seed, weightCol="weight", maxIter=MAX_ITERATIONS, tol=SETTLED_MOVE * spread
+        k=k, seed=seed, weightCol="weight", maxIter=MAX_ITERATIONS, tol=SETTLED_MOVE * spread, solver="row"
     )
     model = estimator.fit(points.drop("point"))
     used = np.flatnonzero(model.summary.clusterSizes)

@@ -8,19 +8,20 @@ be applied to other rows later.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabwright.functions.arrays import as_rows
-from tabwright.operators.lookup import attach, lookups_by
+from tabwright.operators.lookup import Lookup, attach, materialize_and_measure
 from tabwright.operators.ordering import number_rows
 from tabwright.operators.splits import columns_by_role
 
 ENTRY = ["column_name", "category"]
 UNSEEN_CODE = -1
+# A column's dictionary of at most this size, some forty entries, is written into the plan.
+INLINE_DICTIONARY_BYTES = 3000
 
 
 def melt_categories(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -74,17 +75,34 @@ def encode(
     ``outputs`` maps ``code``, ``frequency`` or both to a name pattern such as ``"{}_code"``; the
     pattern ``"{}"`` replaces the column. An unseen value gets ``UNSEEN_CODE`` and a null frequency.
     """
-    entries = dictionary.select(*ENTRY, *outputs)
-    tables = lookups_by(entries, "column_name", columns, ["category"], null_safe=True)
+    parts = [F.col("column_name") == column for column in columns]
+    stored, measured = materialize_and_measure(dictionary.select(*ENTRY, *outputs), parts)
+    sizes = dict(zip(columns, measured, strict=True))
+    tiny = [column for column in columns if sizes[column] <= INLINE_DICTIONARY_BYTES]
+    entries = stored.where(F.col("column_name").isin(tiny)).collect() if tiny else []
+
     keys, lookups, results = {}, [], {}
-    for column, table in tables.items():
-        private = {field: f"_{column}_{field}" for field in ("category", *outputs)}
-        keys[private["category"]] = F.col(column).cast("string")
-        lookups.append(
-            replace(table, rows=table.rows.withColumnsRenamed(private), on=(private["category"],))
-        )
+    for column in columns:
+        category = F.col(column).cast("string")
+        if column in tiny:
+            own = [entry for entry in entries if entry.column_name == column]
+            found = {field: _inline_lookup(category, own, field) for field in outputs}
+        else:
+            private = {field: f"_{column}_{field}" for field in ("category", *outputs)}
+            keys[private["category"]] = category
+            table = stored.where(F.col("column_name") == column).select(*private).toDF(*private.values())
+            lookups.append(Lookup(table, (private["category"],), sizes[column], null_safe=True))
+            found = {field: F.col(private[field]) for field in outputs}
         for field, pattern in outputs.items():
             unseen = F.lit(UNSEEN_CODE if field == "code" else None)
-            results[pattern.format(column)] = F.coalesce(private[field], unseen)
+            results[pattern.format(column)] = F.coalesce(found[field], unseen)
     encoded = attach(rows.withColumns(keys), *lookups).withColumns(results)
     return encoded.select(*dict.fromkeys([*rows.columns, *results]))
+
+
+def _inline_lookup(category: Column, entries: Sequence[Row], field: str) -> Column:
+    """A few dictionary entries as an expression, which saves a join."""
+    found = F.when(F.lit(False), None)
+    for entry in entries:
+        found = found.when(category.eqNullSafe(entry.category), entry[field])
+    return found.cast("long")

@@ -44,20 +44,18 @@ class Lookup:
 
 def lookup(rows: DataFrame, on: Sequence[str], null_safe: bool = False) -> Lookup:
     """Compute a per-key table once, measuring it on the way."""
-    stored, (size,) = _materialize_and_measure(rows, [F.lit(True)])
+    stored, (size,) = materialize_and_measure(rows, [F.lit(True)])
     return Lookup(stored, tuple(on), size, null_safe)
 
 
-def lookups_by(
-    rows: DataFrame, column: str, parts: Sequence, on: Sequence[str], null_safe: bool = False
-) -> dict[object, Lookup]:
-    """Compute a long table once and cut it into one lookup per listed value of ``column``."""
-    conditions = [F.col(column) == part for part in parts]
-    stored, sizes = _materialize_and_measure(rows, conditions)
-    return {
-        part: Lookup(stored.where(condition).drop(column), tuple(on), size, null_safe)
-        for part, condition, size in zip(parts, conditions, sizes, strict=True)
-    }
+def materialize_and_measure(rows: DataFrame, parts: Sequence[Column]) -> tuple[DataFrame, list[int]]:
+    """Materialize a table, and in the same job add up the bytes of the rows under each condition."""
+    row_bytes = sum((_bytes(F.col(field.name), field.dataType) for field in rows.schema), F.lit(16))
+    sizes = [F.sum(F.when(part, row_bytes)).alias(str(index)) for index, part in enumerate(parts)]
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *sizes))
+    measured = observation.get
+    return stored, [measured[str(index)] or 0 for index in range(len(parts))]
 
 
 def attach(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
@@ -146,17 +144,6 @@ def _join(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _materialize_and_measure(
-    rows: DataFrame, parts: Sequence[Column]
-) -> tuple[DataFrame, list[int]]:
-    row_bytes = sum((_bytes(F.col(field.name), field.dataType) for field in rows.schema), F.lit(16))
-    sizes = [F.sum(F.when(part, row_bytes)).alias(str(index)) for index, part in enumerate(parts)]
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *sizes))
-    measured = observation.get
-    return stored, [measured[str(index)] or 0 for index in range(len(parts))]
-
-
 def _bytes(value: Column, kind: T.DataType) -> Column:
     """Roughly what a value takes in a row of a broadcast hash table."""
     if isinstance(kind, (T.StringType, T.BinaryType)):
@@ -164,7 +151,7 @@ def _bytes(value: Column, kind: T.DataType) -> Column:
     elif isinstance(kind, T.AtomicType):
         return F.lit(8)
     elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        payload = 8 * F.array_size(value)
+        payload = (4 if kind.elementType == T.FloatType() else 8) * F.array_size(value)
     else:
         payload = 4 * F.octet_length(value.cast("string"))
     return 16 + F.coalesce(payload, F.lit(0))

@@ -2,61 +2,57 @@
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.functions.kernels import to_arrays, to_matrix
+from tabwright.functions.kernels import cut_strips, to_arrays
+from tabwright.runtime import small_table
+from tabwright.sources.folders import Folder
 
 STRIPS = "strip int, values binary"
-NUMBERS_PER_STRIP = 128 * 1024
+NUMBERS_PER_STRIP = 64 * 1024
 # Up to this many bytes of partial sums are fetched directly; more are first added in a shuffle.
-DIRECT_SUM_BYTES = 256 * 1024 * 1024
+DIRECT_SUM_BYTES = 192 * 1024 * 1024
 
 
-def sum_matrices(
-    rows: DataFrame,
-    shape: tuple[int, ...],
-    add_batch: Callable[[np.ndarray, pa.RecordBatch], None],
-) -> np.ndarray:
-    """Let each task add its batches into a matrix of the given shape, and add up the tasks.
+def sum_matrices(rows: DataFrame, add_batch: Callable[..., None], *totals: np.ndarray) -> None:
+    """Run ``add_batch(batch, *matrices)`` over a materialized table and add the results to ``totals``.
 
-    ``rows`` should be materialized. What is fetched depends on the shape, not on the table.
+    Every task starts from zero matrices like ``totals``. It returns them cut into strips, which can
+    be added up in parallel. What is fetched depends on the matrices' size, not on the table's.
     """
-    numbers = math.prod(shape)
+    layout = [(total.shape, total.dtype) for total in totals]
+    strips = cut_strips(totals, NUMBERS_PER_STRIP)
+    strip_types = [strip.dtype for strip in strips]
 
-    def as_batch(strip: int, values: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"strip": pa.array([strip], pa.int32()), "values": [values.tobytes()]})
+    def as_batch(number: int, strip: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"strip": pa.array([number], pa.int32()), "values": [strip.tobytes()]})
 
-    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
+    def add_strips(batches: Iterable[pa.RecordBatch], into: list | dict) -> None:
         for batch in batches:
-            add_batch(total, batch)
-        for strip, first in enumerate(range(0, numbers, NUMBERS_PER_STRIP)):
-            yield as_batch(strip, total.ravel()[first : first + NUMBERS_PER_STRIP])
+            for number, values in zip(batch["strip"].to_pylist(), batch["values"], strict=True):
+                into[number] += np.frombuffer(values.as_buffer(), strip_types[number])
 
-    def add_strips(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
-        totals = defaultdict(float)
+    def sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = [np.zeros(shape, kind) for shape, kind in layout]
         for batch in batches:
-            for strip, values in zip(batch["strip"], batch["values"], strict=True):
-                totals[strip.as_py()] += np.frombuffer(values.as_buffer())
-        return totals
+            add_batch(batch, *own)
+        return starmap(as_batch, enumerate(cut_strips(own, NUMBERS_PER_STRIP)))
 
-    def strip_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for strip, values in add_strips(batches).items():
-            yield as_batch(strip, values)
+    def sum_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = defaultdict(float)
+        add_strips(batches, own)
+        return starmap(as_batch, own.items())
 
-    sums = rows.mapInArrow(task_sums, STRIPS)
-    if 8 * numbers * rows.rdd.getNumPartitions() > DIRECT_SUM_BYTES:
-        sums = sums.repartition("strip").mapInArrow(strip_sums, STRIPS)
-    result = np.zeros(numbers)
-    for strip, values in add_strips(sums.toArrow().to_batches()).items():
-        result[strip * NUMBERS_PER_STRIP :][: len(values)] = values
-    return result.reshape(shape)
+    sums = rows.mapInArrow(sum_rows, STRIPS)
+    if sum(total.nbytes for total in totals) * rows.rdd.getNumPartitions() > DIRECT_SUM_BYTES:
+        sums = sums.repartition("strip").mapInArrow(sum_strips, STRIPS)
+    add_strips(sums.toArrow().to_batches(), strips)
 
 
 def matrix_to_table(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
@@ -65,7 +61,14 @@ def matrix_to_table(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
     return spark.createDataFrame(table, "position long, vector array<double>")
 
 
-def table_to_matrix(table: DataFrame, columns: int) -> np.ndarray:
-    """The inverse of ``matrix_to_table``."""
-    fetched = table.toArrow().sort_by("position")
-    return to_matrix(fetched["vector"].combine_chunks()).reshape(fetched.num_rows, columns)
+def save_matrix(folder: Folder, name: str, matrix: np.ndarray) -> None:
+    """Save a large matrix as a table of binary strips, which is far quicker than as arrays."""
+    strips = [strip.tobytes() for strip in cut_strips([np.ascontiguousarray(matrix)], NUMBERS_PER_STRIP)]
+    folder.write(name, small_table(folder.spark, enumerate(strips), STRIPS))
+    folder.write_note(f"{name}.json", {"shape": matrix.shape, "type": matrix.dtype.str})
+
+
+def load_matrix(folder: Folder, name: str) -> np.ndarray:
+    note = folder.read_note(f"{name}.json")
+    strips = folder.read(name).toArrow().sort_by("strip")["values"].to_pylist()
+    return np.frombuffer(b"".join(strips), note["type"]).reshape(note["shape"])

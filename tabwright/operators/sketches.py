@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.arrays import int_array
 from tabwright.functions.numbers import finite
-from tabwright.operators.group_stats import KeySet, keep_masked_keys, key_mask, keys_of
+from tabwright.operators.group_stats import KeySet, has_masked_keys, key_mask, keys_of, masked_keys
 from tabwright.runtime import parallelism
 
 # 2**13 HyperLogLog registers give a standard error of about 1%; small sets are held exactly.
@@ -37,11 +37,13 @@ def approx_distinct_by_key_set(
         values.unpivot(keys, list(measures), "measure", "value")
         .groupBy(*keys, "measure")
         .agg(F.count("value").alias("value_count"), distinct_sketch(F.col("value")).alias("sketch"))
-        .repartition(parallelism(rows.sparkSession), *keys, "measure")
+        .repartition(parallelism(rows.sparkSession))
     )
     masks = int_array(key_mask(keys, key_set) for key_set in key_sets)
     return (
-        keep_masked_keys(cells.withColumn("_mask", F.explode(masks)), keys)
+        cells.withColumn("_mask", F.explode(masks))
+        .where(has_masked_keys(keys))
+        .withColumns(masked_keys(keys))
         .groupBy(*keys, "measure")
         .agg(
             F.sum("value_count").alias("value_count"),

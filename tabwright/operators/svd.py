@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from typing import TypeVar
+from itertools import count
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ MAX_PASSES = 30
 START_NOISE = 0.3
 # Squared singular values below this share of the largest are rounding noise beyond the rank.
 RANK_TOLERANCE = 1e-14
+INDEPENDENCE_TOLERANCE = 1e-10
 # A task returns a sum as large as the basis, so it should get many entries per matrix column.
 ENTRIES_PER_COLUMN_AND_TASK = 16
 
@@ -52,38 +54,41 @@ def fit_components(
 ) -> np.ndarray:
     """The ``rank`` leading right singular vectors as columns, with zeros beyond the matrix's rank.
 
-    Iteration ends when a pass raises the captured squared length by less than ``tolerance``.
+    Iteration ends when the captured squared length promises to grow by less than ``tolerance``.
     """
     if not basis_fits_broadcast(width, rank):
         raise ValueError(f"A {width} by {rank} basis is too large; use fit_component_table.")
     spark = rows.sparkSession
     components = np.zeros((width, rank))
-    columns = _column_energies(rows.select(F.inline(vector))).toArrow()
-    if not (rank and columns.num_rows):
+    merged, share, energy, entries = _merge_parallel_columns(rows, vector, width)
+    if not (rank and entries):
         return components
-    energy = np.zeros(width)
-    energy[columns["position"].to_numpy()] = columns["energy"].to_numpy()
-
-    entries = columns["entries"].to_numpy().sum()
-    tasks = 1 + math.ceil(entries / (ENTRIES_PER_COLUMN_AND_TASK * width))
+    tasks = 1 + math.ceil(entries / (ENTRIES_PER_COLUMN_AND_TASK * len(energy)))
     matrix = rows.select(vector).coalesce(tasks)
 
-    def gram_times(basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        shared = spark.sparkContext.broadcast(basis)
+    def multiply(basis: np.ndarray) -> _Products:
+        # The two large matrices travel in single precision. The small ones are exact for the
+        # rounded basis, so the components still come out orthonormal in double precision.
+        rounded = basis.astype(np.float32)
+        shared = spark.sparkContext.broadcast(rounded)
 
-        def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        def add_batch(batch: pa.RecordBatch, image: np.ndarray, captured: np.ndarray) -> None:
             row, column, weight = to_entries(batch[0])
-            projected = np.zeros((batch.num_rows, total.shape[1]))
+            column, weight = merged[column], weight * share[column]
+            projected = np.zeros((batch.num_rows, len(captured)))
             add_sparse_product(projected, row, column, weight, shared.value)
-            add_sparse_product(total, column, row, weight, projected)
+            add_sparse_product(image, column, row, weight.astype(np.float32), projected.astype(np.float32))
+            captured += projected.T @ projected
 
-        image = sum_matrices(matrix, basis.shape, add_batch)
+        basis[:] = rounded
+        overlaps = basis.T @ basis
+        image, captured = np.zeros(basis.shape, np.float32), np.zeros(overlaps.shape)
+        sum_matrices(matrix, add_batch, image, captured)
         shared.destroy()
-        return image, basis.T @ image
+        return _Products(image, overlaps, captured)
 
-    found = _iterate(
-        _start(energy, rank, seed), rank, tolerance, gram_times, lambda tall: tall.T @ tall, np.matmul
-    )
+    found = _iterate(_start(energy, rank, seed), rank, tolerance, multiply, lambda tall: tall.T @ tall, np.matmul)
+    found = found[merged] * share[:, None]
     largest = found[np.abs(found).argmax(axis=0), np.arange(found.shape[1])]
     components[:, : found.shape[1]] = found * np.sign(largest)
     return components
@@ -110,12 +115,12 @@ def fit_component_table(
     ``entries`` has the columns ``row``, ``position`` and ``weight`` and should be materialized.
     """
 
-    def gram_times(basis: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    def multiply(basis: DataFrame) -> _Products:
         projected = materialize(project_entries(entries, row, basis))
-        return materialize(_weighted_sums(entries, projected, row, "position")), _gram(projected)
+        image = materialize(_weighted_sums(entries, projected, row, "position"))
+        return _Products(image, _gram(basis), _gram(projected))
 
-    start = _start_table(entries, rank, seed)
-    found = _iterate(start, rank, tolerance, gram_times, _gram, _times_small)
+    found = _iterate(_start_table(entries, rank, seed), rank, tolerance, multiply, _gram, _times_small)
     padding = F.array_repeat(F.lit(0.0), rank - F.size("vector"))
     return found.withColumn("vector", F.concat("vector", padding))
 
@@ -125,35 +130,72 @@ def project_entries(entries: DataFrame, row: str, components: DataFrame) -> Data
     return _weighted_sums(entries, components, "position", row)
 
 
+class _Products(NamedTuple):
+    """For a basis ``Q`` and the matrix ``A``: the tall ``A'AQ``, and the small ``Q'Q`` and ``Q'A'AQ``."""
+
+    image: np.ndarray | DataFrame
+    overlaps: np.ndarray
+    captured: np.ndarray
+
+
 def _iterate(
-    start: Basis,
+    basis: Basis,
     rank: int,
     tolerance: float,
-    gram_times: Callable[[Basis], tuple[Basis, np.ndarray]],
+    multiply: Callable[[Basis], _Products],
     gram: Callable[[Basis], np.ndarray],
     times: Callable[[Basis, np.ndarray], Basis],
 ) -> Basis:
-    """Subspace iteration on ``A'A``. ``gram_times(Q)`` returns ``A'A Q`` and ``Q' A'A Q``."""
-    candidate, captured = start, 0.0
-    for _ in range(MAX_PASSES):
-        basis = times(candidate, np.linalg.inv(np.linalg.cholesky(gram(candidate))).T)
-        image, restricted = gram_times(basis)
-        energies, rotation = np.linalg.eigh(restricted)
-        strongest = np.flatnonzero(energies > RANK_TOLERANCE * energies[-1])[::-1]
-        energies, rotation = energies[strongest], rotation[:, strongest]
-        previous, captured = captured, energies[:rank].sum()
-        if captured - previous <= tolerance * captured:
-            break
-        # Dividing by the energies leaves nearly orthonormal columns, which Cholesky needs.
-        candidate = times(image, rotation / energies)
-    return times(basis, rotation[:, :rank])
-
-
-def _column_energies(entries: DataFrame) -> DataFrame:
-    weight = F.col("weight").cast("double")
-    return entries.groupBy("position").agg(
-        F.sum(weight * weight).alias("energy"), F.count("*").alias("entries")
+    """Subspace iteration on ``A'A``, for a basis in either form."""
+    for passes in count(1):
+        image, overlaps, captured = multiply(basis)
+        norms = np.sqrt(np.diag(overlaps))
+        lengths, axes = _strongest(overlaps / np.outer(norms, norms), INDEPENDENCE_TOLERANCE)
+        whitening = axes / np.outer(norms, np.sqrt(lengths))
+        energies, turn = _strongest(whitening.T @ captured @ whitening, RANK_TOLERANCE)
+        rotation = whitening @ turn
+        # A direction that has converged is mapped to itself; any excess length is still to be gained.
+        following = times(image, rotation / energies)
+        stretch = np.diag(gram(following))
+        gain = (energies * (stretch - 1))[:rank].sum()
+        # Only after one step does the basis lie in the span of the rows.
+        if (passes > 1 and gain <= tolerance * energies[:rank].sum()) or passes == MAX_PASSES:
+            return times(basis, rotation[:, :rank])
+        basis = following
+
+
+def _strongest(symmetric: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+    """Eigenvalues above ``tolerance`` times the largest, falling, and their eigenvectors."""
+    values, vectors = np.linalg.eigh(symmetric)
+    kept = np.flatnonzero(values > tolerance * values[-1])[::-1]
+    return values[kept], vectors[:, kept]
+
+
+def _merge_parallel_columns(
+    rows: DataFrame, vector: str, width: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Find the columns that are multiples of each other, such as the n-grams of one rare title.
+
+    Replacing them by one column changes no singular value and shrinks the basis. They are known by
+    their normalised products with two random vectors. Returns each column's merged position and its
+    share of that column's length, the merged columns' squared lengths, and the number of entries.
+    """
+    draws = [(F.xxhash64(F.lit(at), vector) / 2.0**63).alias(f"draw_{at}") for at in (0, 1)]
+    weight = F.col("weight")
+    columns = (
+        rows.select(vector, *draws)
+        .select("draw_0", "draw_1", F.inline(vector))
+        .where(weight != 0)
+        .groupBy("position")
+        .agg(F.count("*"), F.sum(weight * weight), *(F.sum(weight * F.col(f"draw_{at}")) for at in (0, 1)))
     )
+    position, entries, energy, *products = (column.to_numpy() for column in columns.toArrow().columns)
+    signature = (np.column_stack(products) / np.sqrt(energy)[:, None]).astype(np.float32)
+    group = np.unique(signature, axis=0, return_inverse=True)[1].ravel()
+    merged_energy = np.bincount(group, energy)
+    merged, share = np.zeros(width, np.int32), np.zeros(width)
+    merged[position], share[position] = group, np.sqrt(energy / merged_energy[group])
+    return merged, share, merged_energy, int(entries.sum())
 
 
 def _start(energy: np.ndarray, rank: int, seed: int) -> np.ndarray:
@@ -161,7 +203,7 @@ def _start(energy: np.ndarray, rank: int, seed: int) -> np.ndarray:
 
     Counts and term weights are heavy-tailed, so this is several passes ahead of a random start.
     """
-    directions = min(rank + EXTRA_DIRECTIONS, np.count_nonzero(energy))
+    directions = min(rank + EXTRA_DIRECTIONS, len(energy))
     blur = START_NOISE * energy / np.linalg.norm(energy)
     start = np.random.default_rng(seed).standard_normal((len(energy), directions)) * blur[:, None]
     # Rounding keeps the order of equally heavy columns apart from the order of summation.
@@ -172,7 +214,8 @@ def _start(energy: np.ndarray, rank: int, seed: int) -> np.ndarray:
 
 def _start_table(entries: DataFrame, rank: int, seed: int) -> DataFrame:
     """``_start`` as a table."""
-    columns = number_rows(_column_energies(entries), "place", [F.desc("energy"), "position"])
+    energies = entries.groupBy("position").agg(F.sum(F.col("weight") ** 2).alias("energy"))
+    columns = number_rows(energies, "place", [F.desc("energy"), "position"])
     width, norm = columns.agg(F.count("*"), F.sqrt(F.sum(F.col("energy") ** 2))).first()
 
     def element(direction: Column) -> Column:
@@ -191,12 +234,14 @@ def _weighted_sums(entries: DataFrame, vectors: DataFrame, on: str, by: str) ->
 
 
 def _gram(tall: DataFrame) -> np.ndarray:
-    def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
+    def add_batch(batch: pa.RecordBatch, total: np.ndarray) -> None:
         block = to_matrix(batch[0])
         total += block.T @ block
 
     directions = tall.select(F.size("vector")).first()[0]
-    return sum_matrices(tall.select("vector"), (directions, directions), add_batch)
+    gram = np.zeros((directions, directions))
+    sum_matrices(tall.select("vector"), add_batch, gram)
+    return gram
 
 
 def _times_small(tall: DataFrame, small: np.ndarray) -> DataFrame:

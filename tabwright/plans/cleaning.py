@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tabwright.functions.numbers import finite, flag, number_or_sentinel, product, right_closed_bin
 from tabwright.functions.text import clean_text
 from tabwright.operators.splits import apply_fixes
-from tabwright.plans.inputs import GAME_KEY, TARGET, YEAR, read_games, read_input
-from tabwright.runtime import output_folder
+from tabwright.plans.inputs import GAME_KEY, SCHEMAS, TARGET, YEAR, has_input, read_games, read_input
+from tabwright.runtime import output_folder, small_table
 from tabwright.sources.folders import VersionedFolder
 
 UNKNOWN_TITLE = "unknown"
@@ -91,7 +91,12 @@ def with_keyword_flags(games: DataFrame) -> DataFrame:
 
 
 def read_repaired_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return repair(read_games(spark, data_dir), read_input(spark, data_dir, "title_fixes"))
+    """The stacked games after the fixes in ``title_fixes``, a table that may be left out."""
+    if has_input(spark, data_dir, "title_fixes"):
+        fixes = read_input(spark, data_dir, "title_fixes")
+    else:
+        fixes = small_table(spark, [], SCHEMAS["title_fixes"])
+    return repair(read_games(spark, data_dir), fixes)
 
 
 def repair_known_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.operators.splits import SPLIT, stack
+from tabwright.sources.folders import Folder
 from tabwright.sources.tables import read_table, stream_table
 
 GAME_KEY = [SPLIT, "line_no"]
@@ -60,6 +61,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name, SCHEMAS[name])
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return f"{name}.parquet" in Folder(spark, data_dir).names()
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_table(spark, data_dir, name, SCHEMAS[name])
 

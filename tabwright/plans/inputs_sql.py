@@ -13,6 +13,10 @@ def finite(expression: str) -> str:
     return f"(CASE WHEN isfinite(({expression})::DOUBLE) THEN ({expression})::DOUBLE END)"
 
 
+def nan_to_null(column: str) -> str:
+    return f"(CASE WHEN NOT isnan({column}) THEN {column} END)"
+
+
 def to_sales(log_value: str) -> str:
     return f"(CASE WHEN isfinite({log_value}) AND {log_value} < 709.78 THEN exp(greatest({log_value}, 0)) - 1 END)"
 

@@ -1,7 +1,7 @@
 """What the loading jobs return, as DuckDB SQL."""
 
 from tabwright.plans.inputs import GAME_FIELDS, SALES_COLUMNS
-from tabwright.plans.inputs_sql import GAMES, finite, union_all
+from tabwright.plans.inputs_sql import GAMES, finite, nan_to_null, union_all
 
 _FIELD = '("([^"]|"")*"|[^",]*)'
 
@@ -43,7 +43,7 @@ WITH {PARSED_LINES} SELECT is_train, id, {", ".join(GAME_FIELDS)} FROM parsed WH
 """
 
 _FIELDS_WITHOUT_NAN = ", ".join(
-    f"nullif({name}, 'NaN'::DOUBLE) AS {name}" if kind == "double" else name
+    f"{nan_to_null(name)} AS {name}" if kind == "double" else name
     for name, kind in GAME_FIELDS.items()
 )
 

@@ -5,7 +5,7 @@ from itertools import combinations, permutations
 from tabwright.operators.profiling import QUANTILES
 from tabwright.plans.encoding import CATEGORY_COLUMNS
 from tabwright.plans.inputs import GAME_FIELDS, SALES_COLUMNS
-from tabwright.plans.inputs_sql import GAMES, finite, union_all
+from tabwright.plans.inputs_sql import GAMES, finite, nan_to_null, union_all
 from tabwright.plans.reports import SHARED_NUMBERS
 
 _TEXTS = [name for name, kind in GAME_FIELDS.items() if kind == "string"]
@@ -123,9 +123,7 @@ SELECT column_name, bucket, count(*) AS row_count, avg(global_sales) AS mean_sal
 FROM ({_BUCKETS}) GROUP BY ALL
 """
 
-_RECORD = ", ".join(
-    f"nullif({name}, 'NaN'::DOUBLE)" if kind == "double" else name for name, kind in GAME_FIELDS.items()
-)
+_RECORD = ", ".join(nan_to_null(name) if kind == "double" else name for name, kind in GAME_FIELDS.items())
 
 DUPLICATE_RECORDS = f"""
 WITH {GAMES}

@@ -2,6 +2,7 @@
 
 import csv
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -125,3 +126,23 @@ def within_over_across(shares, groups):
     within = (inside - (shares**2).sum()) / (inside_pairs - len(shares))
     across = ((shares.sum(axis=0) ** 2).sum() - inside) / (len(shares) ** 2 - inside_pairs)
     return within / across
+
+
+def score(data_dir, rows, column="prediction"):
+    """The RMSLE of training games' predictions."""
+    labels = log_labels(data_dir)
+    errors = [math.log1p(row[column]) - labels[row.line_no] for row in rows if row.line_no in labels]
+    return math.sqrt(np.mean(np.square(errors)))
+
+
+def assert_beats_the_constant(data_dir, rows, column="prediction"):
+    labels = log_labels(data_dir)
+    best_constant = np.std([labels[row.line_no] for row in rows if row.line_no in labels])
+    assert score(data_dir, rows, column) < 0.85 * best_constant
+
+
+def assert_whole_publisher_folds(rows, folds):
+    """No publisher spans two folds, and only the first folds have one publisher more."""
+    pairs = {(row.publisher, row.fold) for row in rows}
+    assert len(pairs) == len(dict(pairs))
+    assert Counter(fold for _, fold in pairs) == Counter(at % folds + 1 for at in range(len(pairs)))
