@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tabwright.plans import features, loading, reports, submissions, training
-from tabwright.plans.settings import Settings
+from tabwright.plans.settings import DEFAULTS
 from tabwright.runtime import start_session
 from tabwright.sources.csv_files import read_csv
 from tabwright.sources.folders import VersionedFolder
@@ -23,13 +23,14 @@ def run_import(spark: SparkSession, args: Namespace) -> str:
 def run_features(spark: SparkSession, args: Namespace) -> str:
     """Build and save the full feature table."""
     checkpoint_dir = f"{args.output_dir}/features"
-    features.saved_features(spark, args.data_dir, checkpoint_dir, Settings.parse(args.settings))
+    features.saved_features(spark, args.data_dir, checkpoint_dir, DEFAULTS.overridden(args.settings))
     return _newest(spark, checkpoint_dir)
 
 
 def run_train(spark: SparkSession, args: Namespace) -> str:
     """Build or reuse the features, cross-validate, and write predictions and importances."""
-    training.train_and_predict(spark, args.data_dir, args.output_dir, Settings.parse(args.settings))
+    settings = training.MAIN_SETTINGS.overridden(args.settings)
+    training.train_and_predict(spark, args.data_dir, args.output_dir, settings)
     return _newest(spark, f"{args.output_dir}/runs")
 
 
@@ -52,6 +53,7 @@ def run_compare(spark: SparkSession, args: Namespace) -> str:
 
 
 def build_parser() -> ArgumentParser:
+    """The parser of all commands; each sets ``run`` to its function."""
     parser = ArgumentParser(prog="tabwright", description="Each command prints the folder that it wrote.")
     commands = parser.add_subparsers(required=True)
 
@@ -81,6 +83,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command and print the folder that it wrote."""
     args = build_parser().parse_args(arguments)
     print(args.run(start_session(), args))
 

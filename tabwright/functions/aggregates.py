@@ -9,6 +9,7 @@ from tabwright.functions.numbers import as_column, clip_negative, finite
 
 
 def root_mean_square(column: Column | str) -> Column:
+    """The root of the mean square of the non-null values."""
     value = as_column(column)
     return F.sqrt(F.avg(value * value))
 

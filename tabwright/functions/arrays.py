@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,14 +15,33 @@ def int_array(values: Iterable[int]) -> Column:
     return F.expr(f"cast(array({', '.join(str(int(value)) for value in values)}) as array<int>)")
 
 
+def bind(value: Column | str, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once per row even if a lambda in ``use`` reads it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def pick(array: Column | str, positions: Column) -> Column:
     """The elements of ``array`` at the given positions, counted from 0."""
+    return bind(array, lambda values: F.transform(positions, lambda position: F.get(values, position)))
+
+
+def tally(array: Column | str) -> Column:
+    """The distinct elements of an array without nulls, as structs of ``value`` and ``count``."""
+
+    def runs(ordered: Column) -> Column:
+        def ends_run(end: Column) -> Column:
+            return ~F.get(ordered, end).eqNullSafe(F.get(ordered, end - 1))
+
+        def measure(ends: Column) -> Column:
+            def run(end: Column, at: Column) -> Column:
+                length = end - F.coalesce(F.get(ends, at - 1), F.lit(0))
+                return F.struct(F.get(ordered, end - 1).alias("value"), length.cast("long").alias("count"))
+
+            return F.transform(ends, run)
 
-    def elements(values: Column) -> Column:
-        return F.transform(positions, lambda position: F.get(values, position))
+        return bind(F.filter(F.sequence(F.lit(1), F.array_size(ordered)), ends_run), measure)
 
-    # Binding the array in an outer transform has it computed once, not once per position.
-    return F.get(F.transform(F.array(array), elements), 0)
+    return bind(F.sort_array(array), runs)
 
 
 def index_of_max(array: Column | str) -> Column:

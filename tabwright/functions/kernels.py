@@ -6,40 +6,77 @@ They travel with the tasks that use them, so executors do not need this package
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql.pandas.types import to_arrow_type
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Dense rows gathered at a time; this many stay in a core's cache.
-GATHERED_ROWS = 512
+# Intermediate results are computed this many numbers at a time, which stay in a core's cache.
+CACHED_NUMBERS = 100_000
+
+MLLIB_VECTOR = to_arrow_type(VectorUDT())
+
+
+def in_chunks(rows: int, numbers_per_row: int) -> Iterator[slice]:
+    """Slices that cover the rows, each within ``CACHED_NUMBERS``."""
+    step = max(1, CACHED_NUMBERS // max(1, numbers_per_row))
+    return (slice(first, first + step) for first in range(0, rows, step))
 
 
 def to_matrix(arrays: pa.Array) -> np.ndarray:
-    """Equally long arrays as the rows of a matrix."""
-    values = arrays.flatten().to_numpy()
+    """Equally long arrays as the rows of a matrix, with NaN for null elements."""
+    values = arrays.flatten().to_numpy(zero_copy_only=False)
     return values.reshape(len(arrays), len(values) // max(len(arrays), 1))
 
 
-def to_arrays(matrix: np.ndarray) -> pa.Array:
+def to_arrays(matrix: np.ndarray, nan_is_null: bool = False) -> pa.Array:
+    """The rows of a matrix as arrays."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+    return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=nan_is_null))
 
 
 def to_entries(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse vectors, ``array<struct<position, weight>>``, as rows, columns and weights."""
-    cells = vectors.flatten()
-    rows = np.repeat(np.arange(len(vectors)), vectors.value_lengths().fill_null(0).to_numpy())
-    return rows, cells.field("position").to_numpy(), cells.field("weight").to_numpy()
+    """MLlib's sparse vectors as the rows, columns and weights of their entries."""
+    indices = vectors.field("indices")
+    rows = pc.list_parent_indices(indices).to_numpy()
+    return rows, indices.flatten().to_numpy(), vectors.field("values").flatten().to_numpy()
+
+
+def to_sparse_vectors(
+    shape: tuple[int, int], rows: np.ndarray, columns: np.ndarray, weights: np.ndarray
+) -> pa.Array:
+    """The reverse of ``to_entries``, for entries that are sorted by row and column."""
+    count, width = shape
+    offsets = np.searchsorted(rows, np.arange(count + 1)).astype(np.int32)
+    fields = [
+        np.zeros(count, np.int8),
+        np.full(count, width, np.int32),
+        pa.ListArray.from_arrays(offsets, columns.astype(np.int32), MLLIB_VECTOR["indices"].type),
+        pa.ListArray.from_arrays(offsets, weights, MLLIB_VECTOR["values"].type),
+    ]
+    return pa.StructArray.from_arrays(fields, fields=list(MLLIB_VECTOR))
+
+
+def to_dense_vectors(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix of doubles as MLlib's dense vectors."""
+    size, indices = (pa.nulls(len(matrix), MLLIB_VECTOR[name].type) for name in ("size", "indices"))
+    values = to_arrays(matrix).cast(MLLIB_VECTOR["values"].type)
+    fields = [np.ones(len(matrix), np.int8), size, indices, values]
+    return pa.StructArray.from_arrays(fields, fields=list(MLLIB_VECTOR))
 
 
 def cut_strips(matrices: Sequence[np.ndarray], length: int) -> list[np.ndarray]:
     """Views that cover the numbers of contiguous matrices in pieces of at most ``length``."""
     return [
-        matrix.ravel()[first : first + length] for matrix in matrices for first in range(0, matrix.size, length)
+        matrix.ravel()[first : first + length]
+        for matrix in matrices
+        for first in range(0, matrix.size, length)
     ]
 
 
@@ -52,17 +89,44 @@ def add_sparse_product(
     targets, starts, lengths = np.unique(rows[by_row], return_index=True, return_counts=True)
     for length in np.unique(lengths):
         alike = np.flatnonzero(lengths == length)
-        step = max(1, GATHERED_ROWS // length)
-        for first in range(0, len(alike), step):
-            chunk = alike[first : first + step]
-            cells = starts[chunk, None] + np.arange(length)
-            total[targets[chunk]] += np.einsum("re,rek->rk", weights[cells], dense[columns[cells]])
+        for chunk in in_chunks(len(alike), length * dense.shape[1]):
+            cells = starts[alike[chunk], None] + np.arange(length)
+            gathered = dense[columns[cells]].astype(weights.dtype, copy=False)
+            total[targets[alike[chunk]]] += np.einsum("re,rek->rk", weights[cells], gathered)
 
 
 def nearest_rows(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each point, the index of the nearest centre and the Euclidean distance to it."""
     squared = np.empty((len(centres), len(points)))
-    for first in range(0, len(points), 64):
-        offsets = points[None, first : first + 64] - centres[:, None]
-        squared[:, first : first + 64] = np.einsum("cpd,cpd->cp", offsets, offsets)
+    for chunk in in_chunks(len(points), centres.size):
+        offsets = points[None, chunk].astype(float, copy=False) - centres[:, None]
+        squared[:, chunk] = np.einsum("cpd,cpd->cp", offsets, offsets)
     return squared.argmin(axis=0).astype(np.int32), np.sqrt(squared.min(axis=0))
+
+
+def find_pairs(wanted: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The row of ``known`` that equals each pair of longs in ``wanted``, or -1."""
+
+    def as_bytes(pairs: np.ndarray) -> pa.Array:
+        buffer = pa.py_buffer(np.ascontiguousarray(pairs))
+        return pa.Array.from_buffers(pa.binary(16), pairs.size // 2, [None, buffer])
+
+    found = pc.index_in(as_bytes(wanted), as_bytes(known))
+    return found.fill_null(-1).to_numpy().reshape(wanted.shape[:-1])
+
+
+def gather_elements(
+    arrays: pa.Array, sources: np.ndarray, owners: np.ndarray, places: np.ndarray
+) -> pa.Array:
+    """Arrays whose element ``[i][j]`` is ``arrays[sources[i, owners[j]]][places[j]]``.
+
+    It is null where the source is -1.
+    """
+    values = arrays.flatten().to_numpy(zero_copy_only=False)
+    # The last offset, which -1 selects, points at this padding.
+    values = np.append(values, np.full(places.max() + 1, np.nan, values.dtype))
+    offsets = np.append(0, np.cumsum(arrays.value_lengths().to_numpy()))
+    gathered = np.empty((len(sources), len(owners)), values.dtype)
+    for chunk in in_chunks(len(sources), len(owners)):
+        gathered[chunk] = values.take(offsets[sources[chunk]].take(owners, axis=1) + places)
+    return to_arrays(gathered, nan_is_null=True)

@@ -13,6 +13,7 @@ UNSIGNED_NUMBER = r"\A[0-9]+([.][0-9]+)?\z"
 
 
 def as_column(column: Column | str) -> Column:
+    """The column of that name, or the expression itself."""
     return F.col(column) if isinstance(column, str) else column
 
 
@@ -22,7 +23,13 @@ def finite(column: Column | str) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
+def countable(column: Column | str) -> Column:
+    """``finite``, with -0.0 turned into 0.0 so that hashes and texts of equal numbers are equal."""
+    return finite(column) + 0.0
+
+
 def nan_to_null(column: Column | str) -> Column:
+    """Null for NaN; infinite values stay."""
     return F.nanvl(column, F.lit(None))
 
 

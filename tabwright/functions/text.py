@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tabwright.functions.arrays import bind
 from tabwright.functions.numbers import as_column
 
 # A token is a run of two or more Unicode letters, numbers or underscores.
@@ -32,6 +33,25 @@ def tokens(column: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(column), F.lit(TOKEN), 0)
 
 
+def ngrams(column: Column | str, sizes: Iterable[int]) -> Column:
+    """Every run of consecutive tokens of the given sizes, joined by single spaces."""
+
+    def of_size(words: Column, size: int) -> Column:
+        if size == 1:
+            return words
+        return F.transform(
+            F.slice(words, size, F.size(words)),
+            lambda last, at: F.concat_ws(" ", *(F.get(words, at + step) for step in range(size - 1)), last),
+        )
+
+    return bind(tokens(column), lambda words: F.concat(*(of_size(words, size) for size in sizes)))
+
+
+def ngram_size(term: Column | str) -> Column:
+    """The number of tokens in one of ``ngrams``."""
+    return F.octet_length(term) - F.octet_length(F.replace(term, F.lit(" "))) + 1
+
+
 def matches_glob(path: Column | str, pattern: str) -> Column:
     """Whether a path matches a pattern in which ``*`` and ``?`` never cross a ``/``."""
     wildcards = {"*": "[^/]*", "?": "[^/]"}

@@ -1,0 +1,53 @@
+"""Quantile bins, which make thousands of features affordable for tree learners.
+
+MLlib would search each feature's thresholds and sort every value among them anew for each fold.
+Binning once, without looking at labels, spares both and leaves one byte per value.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tabwright.functions.kernels import in_chunks, to_arrays, to_matrix
+from tabwright.operators.feature_table import FeatureTable
+
+BINS = 16
+# Like MLlib's thresholds, the edges come from a sample; every row is then binned.
+EDGE_SAMPLE_ROWS = 2000
+
+
+def quantile_bins(table: FeatureTable, names: Sequence[str], key: Sequence[str], seed: int) -> Column:
+    """The named features as an array of bin numbers below ``BINS``; bin 0 means missing."""
+    values, positions = table.covering_array(names, "float")
+    draw = F.abs(F.xxhash64(F.lit(seed), *key) / 2.0**63)
+    sample = table.rows.where(draw * table.rows.count() < EDGE_SAMPLE_ROWS).select(values).toArrow()
+    if not sample.num_rows:
+        return F.array().cast("array<tinyint>")
+    sampled = to_matrix(sample[0].combine_chunks())
+    edges = np.column_stack([bin_edges(sampled[:, position]) for position in positions])
+
+    @F.arrow_udf("array<tinyint>")
+    def bin_numbers(arrays: pa.Array) -> pa.Array:
+        numbers = np.empty((len(arrays), len(positions)), np.int8)
+        matrix, chosen = to_matrix(arrays), np.array(positions)
+        for chunk in in_chunks(len(matrix), len(chosen)):
+            numbers[chunk] = (matrix[chunk].take(chosen, axis=1)[:, None] > edges).sum(axis=1, dtype=np.int8)
+        return to_arrays(numbers)
+
+    return bin_numbers(values)
+
+
+def bin_edges(sample: np.ndarray) -> np.ndarray:
+    """The lower, exclusive edge of each bin from 1. With few distinct values, each has its own bin."""
+    known = np.sort(sample[~np.isnan(sample)])
+    inner = np.unique(known)[:-1]
+    if len(inner) > BINS - 2:
+        inner = np.unique(known[np.arange(1, BINS - 1) * len(known) // (BINS - 1)])
+    edges = np.full(BINS - 1, np.inf, sample.dtype)
+    edges[: len(inner) + 1] = -np.inf, *inner
+    return edges

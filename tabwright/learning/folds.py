@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.operators.lookup import attach, lookup
-from tabwright.operators.ordering import shuffle_rows
+from tabwright.operators.ordering import number_summary, random_order
 from tabwright.operators.splits import SPLIT, unstack
 
 
@@ -18,7 +18,7 @@ def deal_groups(rows: DataFrame, group: str, folds: int, seed: int) -> DataFrame
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least two folds, not {folds}.")
     groups = rows.groupBy(group).agg(F.count("*").alias("group_rows"))
-    shuffled = shuffle_rows(groups, "place", [group], seed)
+    shuffled = number_summary(groups, "place", random_order([group], seed))
     return shuffled.withColumn("fold", (F.col("place") % folds + 1).cast("int")).drop("place")
 
 

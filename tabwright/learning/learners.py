@@ -33,6 +33,8 @@ class Fit:
 
 
 class Learner(Protocol):
+    """What cross-validation needs of a learner. It may use the validation rows to stop early."""
+
     def fit(self, train: DataFrame, validation: DataFrame) -> Fit: ...
 
 
@@ -43,6 +45,7 @@ class Regressor:
     estimator: Estimator
 
     def fit(self, train: DataFrame, validation: DataFrame) -> Fit:
+        """Fit a copy of the estimator on the training rows."""
         # Folds are fitted side by side, and an estimator is not safe to share between threads.
         return Fit(self.estimator.copy().fit(train))
 
@@ -55,6 +58,7 @@ class Ridge:
     penalty: float = 1.0
 
     def fit(self, train: DataFrame, validation: DataFrame) -> Fit:
+        """Solve the normal equations of the training rows."""
         extremes = Summarizer.min(F.col("features")), Summarizer.max(F.col("features"))
         rows, deviation, low, high = train.agg(F.count("*"), F.stddev_pop("label"), *extremes).first()
         # A constant feature adds nothing, but makes MLlib fall back to an inexact solver.
@@ -89,6 +93,7 @@ class BoostedTrees:
     seed: int = 42
 
     def fit(self, train: DataFrame, validation: DataFrame) -> Fit:
+        """Grow trees on the training rows, and keep as many as suit the validation rows best."""
         rounds = min(self.max_rounds, max(FIRST_ATTEMPT_ROUNDS, 2 * self.patience))
         if validation.isEmpty():
             return Fit(self._grow(train, rounds))

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.aggregates import weighted_squared_deviations
-from tabwright.functions.arrays import as_rows, int_array
+from tabwright.functions.arrays import as_rows
 from tabwright.functions.numbers import finite
 from tabwright.operators.encoders import melt_categories
-from tabwright.operators.group_stats import key_mask, masked_keys
+from tabwright.operators.key_sets import MASK, expand, key_mask, subsets
 from tabwright.runtime import small_table
 
 
@@ -49,15 +49,11 @@ def uncertainty_coefficients(rows: DataFrame, columns: Sequence[str]) -> DataFra
 
     Null is a category. A column with a single category counts as fully explained.
     """
-    column_sets = [*combinations(columns, 1), *combinations(columns, 2)]
-    masks = int_array(key_mask(columns, column_set) for column_set in column_sets)
-    expanded = rows.select(*columns, F.explode(masks).alias("_mask"))
-    counts = expanded.withColumns(masked_keys(columns)).groupBy("_mask", *columns).agg(
-        F.count("*").alias("_n")
-    )
+    expanded = expand(rows.select(*columns), columns, subsets(columns, [1, 2]), null_is_value=True)
+    counts = expanded.groupBy(MASK, *columns).agg(F.count("*").alias("_n"))
     n = F.col("_n")
     entropy = F.when(F.count("*") > 1, F.log(F.sum(n)) - F.sum(n * F.log(n)) / F.sum(n)).otherwise(0.0)
-    entropies = counts.groupBy("_mask").agg(entropy.alias("entropy"))
+    entropies = counts.groupBy(MASK).agg(entropy.alias("entropy"))
     # One row that maps each column, and each pair of columns, to its entropy.
     by_mask = entropies.agg(F.map_from_entries(F.collect_list(F.struct("*"))).alias("entropy"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
@@ -9,9 +11,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tabwright.functions.kernels import nearest_rows, to_matrix
 from tabwright.functions.numbers import finite
+from tabwright.runtime import materialize
 
 MAX_ITERATIONS = 50
 # Centres are settled once they move less than this share of the points' spread.
@@ -20,31 +24,32 @@ SETTLED_MOVE = 0.005
 SAME_POINT = 1e-9
 
 
-def fit_centres(
-    rows: DataFrame, vector: str, k: int, seed: int, weight: str | None = None
-) -> np.ndarray:
-    """The centres of ``k`` non-empty clusters, or of fewer if there are fewer distinct points.
+@dataclass(frozen=True)
+class Clustering:
+    """The clustered ``rows`` with their ``cluster``, and the ``centres`` in cluster order."""
+
+    rows: DataFrame
+    centres: np.ndarray
+
 
-    ``rows`` are read several times and should be materialized.
+def k_means(rows: DataFrame, vector: str, k: int, seed: int, weight: str | None = None) -> Clustering:
+    """Group rows into ``k`` non-empty clusters, or into fewer if there are fewer distinct points.
+
+    The rows are computed only once. Their ``vector`` is an array without nulls or a dense MLlib
+    vector; it is returned as an array.
     """
-    points = rows.select(
-        F.col(vector).alias("point"),
-        array_to_vector(F.col(vector)).alias("features"),
+    if isinstance(rows.schema[vector].dataType, ArrayType):
+        rows = rows.withColumn(vector, array_to_vector(F.col(vector)))
+    stored = materialize(rows)
+    as_array = F.unwrap_udt(vector)["values"]
+    points = stored.select(
+        F.col(vector).alias("features"),
+        as_array.alias("point"),
         (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
     )
-    if points.isEmpty():
-        return np.zeros((0, 0))
-    spread = float(np.sqrt(sum(points.agg(Summarizer.variance(F.col("features"))).first()[0])))
-    # The block solver fails when its start finds fewer than k centres.
-    estimator = KMeans(
-        k=k, seed=seed, weightCol="weight", maxIter=MAX_ITERATIONS, tol=SETTLED_MOVE * spread, solver="row"
-    )
-    model = estimator.fit(points.drop("point"))
-    used = np.flatnonzero(model.summary.clusterSizes)
-    centres = np.array(model.clusterCenters())[used]
-    if len(centres) < k and spread:
-        centres = _add_missing_centres(points, centres, k, spread)
-    return centres[np.lexsort(centres.T[::-1])]
+    centres = np.zeros((0, 0)) if points.isEmpty() else _fit_centres(points, k, seed)
+    restored = stored.withColumn(vector, as_array)
+    return Clustering(restored.withColumn("cluster", nearest_centre(vector, centres)["cluster"]), centres)
 
 
 def nearest_centre(vector: Column | str, centres: np.ndarray) -> Column:
@@ -90,6 +95,19 @@ def dense_vector(vector: Column | str, length: int) -> Column:
     return F.transform(positions, lambda at: F.coalesce(finite(F.get(vector, at)), F.lit(0.0)))
 
 
+def _fit_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
+    spread = float(np.sqrt(sum(points.agg(Summarizer.variance(F.col("features"))).first()[0])))
+    # The block solver fails when its start finds fewer than k centres.
+    estimator = KMeans(
+        k=k, seed=seed, weightCol="weight", maxIter=MAX_ITERATIONS, tol=SETTLED_MOVE * spread, solver="row"
+    )
+    model = estimator.fit(points.drop("point"))
+    centres = np.array(model.clusterCenters())[np.flatnonzero(model.summary.clusterSizes)]
+    if len(centres) < k and spread:
+        centres = _add_missing_centres(points, centres, k, spread)
+    return centres[np.lexsort(centres.T[::-1])]
+
+
 def _add_missing_centres(points: DataFrame, centres: np.ndarray, k: int, spread: float) -> np.ndarray:
     """Continue Lloyd's iteration, making the farthest point a new centre while any is missing.
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tabwright.functions.arrays import as_rows
 from tabwright.operators.lookup import Lookup, attach, materialize_and_measure
-from tabwright.operators.ordering import number_rows
+from tabwright.operators.ordering import number_summary
 from tabwright.operators.splits import columns_by_role
 
 ENTRY = ["column_name", "category"]
@@ -62,7 +62,7 @@ def fit_codes(rows: DataFrame, columns: Sequence[str], position: str | None = No
         number = F.when(is_number, F.col("category").try_cast("double"))
         order = [number.asc_nulls_last(), F.asc_nulls_last("category")]
     entries = count_categories(rows, columns, position)
-    coded = number_rows(entries, "code", order, within=["column_name"], start=1)
+    coded = number_summary(entries, "code", order, within=["column_name"], start=1)
     frequency = F.when(F.col("category").isNotNull(), F.col("frequency"))
     return coded.select(*ENTRY, "code", frequency.alias("frequency"))
 

@@ -12,11 +12,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabwright.runtime import materialize, parallelism, small_table
+from tabwright.runtime import concurrently, materialize_with_totals, parallelism, small_table
 
 BROADCAST_LIMIT_SETTING = "spark.tabwright.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -48,24 +48,25 @@ def lookup(rows: DataFrame, on: Sequence[str], null_safe: bool = False) -> Looku
     return Lookup(stored, tuple(on), size, null_safe)
 
 
+def lookups(*tables: DataFrame) -> list[Lookup]:
+    """``lookup`` side by side for tables whose last column is a value and whose others are its key."""
+    return concurrently(tables[0].sparkSession, lambda table: lookup(table, table.columns[:-1]), tables)
+
+
 def materialize_and_measure(rows: DataFrame, parts: Sequence[Column]) -> tuple[DataFrame, list[int]]:
     """Materialize a table, and in the same job add up the bytes of the rows under each condition."""
     row_bytes = sum((_bytes(F.col(field.name), field.dataType) for field in rows.schema), F.lit(16))
-    sizes = [F.sum(F.when(part, row_bytes)).alias(str(index)) for index, part in enumerate(parts)]
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *sizes))
-    measured = observation.get
-    return stored, [measured[str(index)] or 0 for index in range(len(parts))]
+    return materialize_with_totals(rows, [F.zeroifnull(F.sum(F.when(part, row_bytes))) for part in parts])
 
 
-def attach(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
+def attach(rows: DataFrame, *tables: Lookup, how: str = "left") -> DataFrame:
     """Add the columns of each lookup to ``rows``, which must hold all their keys.
 
     A left join keeps every row exactly once; ``inner`` and ``left_anti`` filter by the keys.
     """
     limit = broadcast_limit(rows.sparkSession)
     joined = rows
-    for table in lookups:
+    for table in tables:
         if table.size <= limit:
             joined = _join(joined, F.broadcast(table.rows), table.on, table.null_safe, how)
         else:
@@ -99,16 +100,9 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     }
 
 
-def with_salt(rows: DataFrame, on: Sequence[str], hot: dict[int, int]) -> DataFrame:
-    """Add ``SALT``, which deals the rows of each hot key into its shards and is 0 elsewhere.
-
-    It is a hash of the row's content, so a retried task sends every row to the same place.
-    """
-    if not hot:
-        return rows.withColumn(SALT, F.lit(0))
-    scalars = [field.name for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
-    salt = F.pmod(F.hash(*scalars), F.col("_shards"))
-    return _with_shards(rows, on, hot).withColumn(SALT, salt).drop("_shards")
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of a row's scalar columns. Unlike a random salt, it is the same in a retried task."""
+    return F.hash(*(field.name for field in rows.schema if isinstance(field.dataType, T.AtomicType)))
 
 
 def _with_shards(rows: DataFrame, on: Sequence[str], hot: dict[int, int]) -> DataFrame:
@@ -129,8 +123,9 @@ def _shuffle_join(rows: DataFrame, table: Lookup, hot: dict[int, int], how: str)
         .withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
         .drop("_shards")
     )
-    salted = with_salt(rows, table.on, hot)
-    return _join(salted, copies.hint("merge"), (*table.on, SALT), table.null_safe, how).drop(SALT)
+    salted = _with_shards(rows, table.on, hot).withColumn(SALT, F.pmod(row_hash(rows), F.col("_shards")))
+    joined = _join(salted.drop("_shards"), copies.hint("merge"), (*table.on, SALT), table.null_safe, how)
+    return joined.drop(SALT)
 
 
 def _join(

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import io
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import starmap
 
 import numpy as np
@@ -16,6 +17,7 @@ from tabwright.sources.folders import Folder
 
 STRIPS = "strip int, values binary"
 NUMBERS_PER_STRIP = 64 * 1024
+BYTES_PER_SAVED_STRIP = 256 * 1024
 # Up to this many bytes of partial sums are fetched directly; more are first added in a shuffle.
 DIRECT_SUM_BYTES = 192 * 1024 * 1024
 
@@ -61,14 +63,16 @@ def matrix_to_table(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
     return spark.createDataFrame(table, "position long, vector array<double>")
 
 
-def save_matrix(folder: Folder, name: str, matrix: np.ndarray) -> None:
-    """Save a large matrix as a table of binary strips, which is far quicker than as arrays."""
-    strips = [strip.tobytes() for strip in cut_strips([np.ascontiguousarray(matrix)], NUMBERS_PER_STRIP)]
+def save_matrices(folder: Folder, name: str, matrices: Mapping[str, np.ndarray]) -> None:
+    """Save named matrices as a table of strips of one NumPy archive; arrays would be far slower."""
+    archive = io.BytesIO()
+    np.savez(archive, **matrices)
+    archive.seek(0)
+    strips = iter(lambda: archive.read(BYTES_PER_SAVED_STRIP), b"")
     folder.write(name, small_table(folder.spark, enumerate(strips), STRIPS))
-    folder.write_note(f"{name}.json", {"shape": matrix.shape, "type": matrix.dtype.str})
 
 
-def load_matrix(folder: Folder, name: str) -> np.ndarray:
-    note = folder.read_note(f"{name}.json")
-    strips = folder.read(name).toArrow().sort_by("strip")["values"].to_pylist()
-    return np.frombuffer(b"".join(strips), note["type"]).reshape(note["shape"])
+def load_matrices(folder: Folder, name: str) -> dict[str, np.ndarray]:
+    """What ``save_matrices`` has saved."""
+    strips = folder.read(name).toArrow().sort_by("strip")["values"]
+    return dict(np.load(io.BytesIO(b"".join(strip.as_buffer() for strip in strips))))

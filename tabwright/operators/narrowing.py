@@ -44,6 +44,7 @@ def plan_narrowing(rows: DataFrame) -> list[Narrowing]:
 
 
 def narrow(rows: DataFrame, plan: Sequence[Narrowing]) -> DataFrame:
+    """Cast the columns as ``plan_narrowing`` has chosen."""
     return rows.withColumns(
         {step.column_name: F.col(step.column_name).cast(step.narrow_type) for step in plan}
     )

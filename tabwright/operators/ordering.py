@@ -13,7 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.operators.lookup import attach, lookup
-from tabwright.runtime import materialize
+from tabwright.runtime import materialize, materialize_with_totals
+
+# A summary that has been counted and has at most this many rows may go through a plain window.
+MOST_ROWS_IN_A_WINDOW = 300_000
 
 
 def number_rows(
@@ -33,10 +36,47 @@ def number_rows(
     return numbered.drop("_range", "_slot", "_shift")
 
 
+def number_summary(
+    summary: DataFrame,
+    name: str,
+    order_by: Sequence[Column | str],
+    within: Sequence[str] = (),
+    start: int = 0,
+) -> DataFrame:
+    """``number_rows`` for the result of an aggregation, which is costly to repeat and often small."""
+    stored, (count,) = materialize_with_totals(summary, [F.count("*")])
+    if count > MOST_ROWS_IN_A_WINDOW:
+        return number_rows(stored, name, order_by, within, start)
+    place = F.row_number().over(Window.partitionBy(*within).orderBy(*order_by))
+    return stored.withColumn(name, place.cast("long") + (start - 1))
+
+
+def most_frequent(rows: DataFrame, item: str, count: str, top: int, within: str, name: str) -> DataFrame:
+    """Each group's ``top`` items by falling count, ties by item, with their rank from 1.
+
+    The long tail is cut off before the sort. That takes a histogram of the counts, which is small:
+    distinct counts that add up to ``n`` number at most the square root of ``2n``.
+    """
+    counted = materialize(rows)
+    histogram = counted.groupBy(within, count).agg(F.count("*").alias("_items"))
+    ahead = F.sum("_items").over(Window.partitionBy(within).orderBy(F.desc(count))) - F.col("_items")
+    least = histogram.withColumn("_ahead", ahead).where(F.col("_ahead") < top)
+    thresholds = lookup(least.groupBy(within).agg(F.min(count).alias("_least")), [within])
+    leaders = attach(counted, thresholds).where(F.col(count) >= F.col("_least")).drop("_least")
+    ranked = number_summary(leaders, name, [F.desc(count), item], [within], start=1)
+    return ranked.where(F.col(name) <= top).withColumn(name, F.col(name).cast("int"))
+
+
 def running_total(
-    rows: DataFrame, weight: str, order_by: Sequence[Column | str], within: Sequence[str]
+    summary: DataFrame, weight: str, order_by: Sequence[Column | str], within: Sequence[str]
 ) -> DataFrame:
     """Add ``before``, the weight of the group's earlier rows, and ``total``, that of all of them."""
+    rows, (count,) = materialize_with_totals(summary, [F.count("*")])
+    if count <= MOST_ROWS_IN_A_WINDOW:
+        group = Window.partitionBy(*within)
+        before = F.sum(weight).over(group.orderBy(*order_by)) - F.col(weight)
+        return rows.withColumns({"total": F.sum(weight).over(group), "before": before})
+
     ranged = _range_sorted(rows, within, order_by)
     span = [*within, "_range"]
     spans = ranged.groupBy(*span).agg(F.sum(weight).alias("_size"))
@@ -51,10 +91,9 @@ def running_total(
     return totalled.drop("_range", "_slot", "_offset")
 
 
-def shuffle_rows(rows: DataFrame, name: str, key: Sequence[str], seed: int) -> DataFrame:
-    """Add each row's place in a random order that depends only on the seed and the unique keys."""
-    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *key))
-    return number_rows(drawn, name, ["_draw", *key]).drop("_draw")
+def random_order(key: Sequence[str], seed: int) -> list[Column | str]:
+    """An order that depends only on the seed and the rows' unique keys."""
+    return [F.xxhash64(F.lit(seed), *key), *key]
 
 
 def exact_sample(rows: DataFrame, fraction: float, key: Sequence[str], seed: int) -> DataFrame:
@@ -63,7 +102,7 @@ def exact_sample(rows: DataFrame, fraction: float, key: Sequence[str], seed: int
         raise ValueError(f"The fraction to sample must lie between 0 and 1, not {fraction}.")
     if fraction == 1:
         return rows
-    shuffled = shuffle_rows(rows, "_place", key, seed)
+    shuffled = number_rows(rows, "_place", random_order(key, seed))
     return shuffled.where(F.col("_place") < round(fraction * shuffled.count())).drop("_place")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabwright.functions.arrays import as_rows
-from tabwright.functions.numbers import equal_width_bin, finite
+from tabwright.functions.numbers import countable, equal_width_bin, finite
 from tabwright.operators.encoders import melt_categories
 from tabwright.operators.lookup import attach, lookup
 from tabwright.operators.ordering import running_total
@@ -29,10 +29,12 @@ COLUMN_KEY = [SPLIT, "column_name"]
 
 
 def numeric_columns(rows: DataFrame) -> list[str]:
+    """The columns that are profiled as numbers."""
     return columns_by_role(rows, types=(T.NumericType,))
 
 
 def text_columns(rows: DataFrame) -> list[str]:
+    """The other scalar columns, which are profiled as text."""
     return columns_by_role(rows, types=(T.AtomicType,), exclude=numeric_columns(rows))
 
 
@@ -51,8 +53,7 @@ def value_census(train: DataFrame, test: DataFrame) -> DataFrame:
     """``column_name, category, train_count, test_count`` for every value; missing is a null."""
 
     def melted(rows: DataFrame) -> DataFrame:
-        # Adding zero makes -0.0 and 0.0 the same text.
-        numbers = {column: finite(column) + 0.0 for column in numeric_columns(rows)}
+        numbers = {column: countable(column) for column in numeric_columns(rows)}
         return melt_categories(rows.withColumns(numbers), rows.columns)
 
     return per_split(train, test, melted).groupBy("column_name", "category").agg(*_split_counts())
@@ -151,7 +152,7 @@ def estimate_columns(rows: DataFrame) -> DataFrame:
     for column in rows.columns:
         value, quantiles = F.col(column), F.lit(None).cast("array<double>")
         if column in numeric:
-            value = finite(column) + 0.0
+            value = countable(column)
             quantiles = F.percentile_approx(value, list(QUANTILES.values()), QUANTILE_ACCURACY)
         figures = {
             "column_name": F.lit(column),

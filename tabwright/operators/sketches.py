@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.arrays import int_array
-from tabwright.functions.numbers import finite
-from tabwright.operators.group_stats import KeySet, has_masked_keys, key_mask, keys_of, masked_keys
-from tabwright.runtime import parallelism
+from tabwright.functions.arrays import as_rows
+from tabwright.functions.numbers import countable
+from tabwright.operators.key_sets import KeySet, expand, keys_of
+from tabwright.operators.small_groups import summarise_small_groups, take_census
+from tabwright.runtime import parallelism, union_all
 
 # 2**13 HyperLogLog registers give a standard error of about 1%; small sets are held exactly.
 HLL_PRECISION = 13
@@ -29,22 +30,35 @@ def approx_distinct_by_key_set(
 ) -> DataFrame:
     """``keys, measure, value_count, distinct_estimate`` for every group of every key set.
 
-    Rows are sketched once, by all keys together; only the sketches are repeated per key set.
+    Key sets with large groups are sketched. A small group's sketch would cost more than its
+    values, so the other sets are counted exactly.
     """
     keys = keys_of(key_sets)
-    values = rows.select(*keys, *(finite(measure).alias(measure) for measure in measures))
+    values = rows.select(*keys, *(countable(measure).alias(measure) for measure in measures))
+    census = take_census(rows, key_sets)
+    parts = []
+    if census.small:
+        counted = summarise_small_groups(values, keys, census, measures, ["count", "nunique"])
+        cells = [(F.lit(measure), f"{measure}_count", f"{measure}_nunique") for measure in measures]
+        melted = as_rows(cells, measure="string", value_count="long", distinct_estimate="long")
+        parts.append(counted.select(*keys, melted))
+    if census.large:
+        parts.append(_sketch_key_sets(values, census.large, measures))
+    return union_all(parts)
+
+
+def _sketch_key_sets(values: DataFrame, key_sets: Sequence[KeySet], measures: Sequence[str]) -> DataFrame:
+    """Sketch the rows once, by all the sets' keys together, and repeat only the sketches per set."""
+    used = keys_of(key_sets)
     cells = (
-        values.unpivot(keys, list(measures), "measure", "value")
-        .groupBy(*keys, "measure")
+        values.unpivot(used, list(measures), "measure", "value")
+        .groupBy(*used, "measure")
         .agg(F.count("value").alias("value_count"), distinct_sketch(F.col("value")).alias("sketch"))
-        .repartition(parallelism(rows.sparkSession))
+        .repartition(parallelism(values.sparkSession))
     )
-    masks = int_array(key_mask(keys, key_set) for key_set in key_sets)
     return (
-        cells.withColumn("_mask", F.explode(masks))
-        .where(has_masked_keys(keys))
-        .withColumns(masked_keys(keys))
-        .groupBy(*keys, "measure")
+        expand(cells, used, key_sets)
+        .groupBy(*used, "measure")
         .agg(
             F.sum("value_count").alias("value_count"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),

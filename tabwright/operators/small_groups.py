@@ -1,0 +1,121 @@
+"""Exact statistics under many key sets whose groups are all small.
+
+Aggregating before the shuffle would hardly shrink such groups, and would repeat every row for
+every key set. The rows are instead shuffled by a few *bases*. A base is part of a key set and still
+has only small groups, so a bucket of its groups holds all of theirs, whole. Arrow then summarises
+the bucket under each key set that the base serves.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tabwright.functions.arrays import int_array
+from tabwright.operators.key_sets import (
+    MASK,
+    KeySet,
+    expand,
+    has_masked_keys,
+    key_mask,
+    keys_of,
+    masked_keys,
+    subsets,
+)
+from tabwright.runtime import parallelism
+
+# A group is large from about this many rows. The census that finds such groups sees a sample; it
+# decides only how a key set is aggregated, never which rows count.
+LARGE_GROUP_ROWS = 100_000
+CENSUS_FRACTION = 0.001
+
+ROWS_PER_BUCKET = 100_000
+
+# Each statistic as an Arrow aggregate function, and the type of its result.
+ARROW_AGGREGATES = {
+    "count": ("count", T.LongType()),
+    "mean": ("mean", T.DoubleType()),
+    "sum": ("sum", T.DoubleType()),
+    "std": ("stddev", T.DoubleType()),
+    "max": ("max", T.DoubleType()),
+    "min": ("min", T.DoubleType()),
+    "nunique": ("count_distinct", T.LongType()),
+}
+
+
+class Census(NamedTuple):
+    """The key sets with only small groups by their base, the others, and the estimated rows."""
+
+    small: dict[KeySet, list[KeySet]]
+    large: list[KeySet]
+    rows: int
+
+
+def take_census(rows: DataFrame, key_sets: Sequence[KeySet]) -> Census:
+    """Estimate the largest group under every part of every key set; one number per part is fetched."""
+    keys = keys_of(key_sets)
+    parts = {key_set: subsets(sorted(key_set), range(1, len(key_set) + 1)) for key_set in key_sets}
+    sample = rows.select(keys).sample(CENSUS_FRACTION, seed=0)
+    groups = expand(sample, keys, sorted({()}.union(*parts.values()))).groupBy(MASK, F.xxhash64(*keys))
+    sightings = dict(groups.count().groupBy(MASK).max("count").collect())
+
+    def largest_group(part: KeySet) -> int:
+        return round(sightings.get(key_mask(keys, part), 0) / CENSUS_FRACTION)
+
+    small, large = defaultdict(list), []
+    for key_set in key_sets:
+        if bases := [part for part in parts[key_set] if largest_group(part) < LARGE_GROUP_ROWS]:
+            small[min(bases, key=lambda base: (len(base), largest_group(base)))].append(key_set)
+        else:
+            large.append(key_set)
+    return Census(dict(small), large, largest_group(()))
+
+
+def summarise_small_groups(
+    rows: DataFrame, keys: Sequence[str], census: Census, measures: Sequence[str], statistics: Sequence[str]
+) -> DataFrame:
+    """``keys, row_count`` and each ``{measure}_{statistic}`` under the census's small key sets.
+
+    Key columns outside a row's set are null. The measures must be doubles without NaN.
+    """
+    schema = T.StructType([T.StructField(key, rows.schema[key].dataType) for key in keys])
+    schema.add("row_count", T.LongType())
+    calls = [([], "count_all")]
+    for measure in measures:
+        for statistic in statistics:
+            function, kind = ARROW_AGGREGATES[statistic]
+            calls.append((measure, function))
+            schema.add(f"{measure}_{statistic}", kind)
+
+    tasks = parallelism(rows.sparkSession)
+    buckets_per_base = tasks * math.ceil((1 + census.rows) / (tasks * ROWS_PER_BUCKET))
+    served = list(census.small.values())
+
+    def summarise_bucket(bucket: pa.Table) -> pa.Table:
+        aggregates = [(*call, pc.VarianceOptions(ddof=1) if call[1] == "stddev" else None) for call in calls]
+        summaries = [bucket.select(keys)[:0]]
+        for key_set in served[bucket["_bucket"][0].as_py() // buckets_per_base]:
+            groups = bucket.group_by(list(key_set), use_threads=False).aggregate(aggregates)
+            for key in key_set:
+                groups = groups.filter(groups[key].is_valid()) if groups[key].null_count else groups
+            summaries.append(groups.rename_columns([*key_set, *schema.names[len(keys) :]]))
+        return pa.concat_tables(summaries, promote_options="default").combine_chunks()
+
+    masks = int_array(key_mask(keys, base) for base in census.small)
+    place = F.pmod(F.hash(*masked_keys(keys).values()), F.lit(buckets_per_base))
+    return (
+        rows.select("*", F.posexplode(masks).alias("_base", MASK))
+        .where(has_masked_keys(keys))
+        .select((F.col("_base") * buckets_per_base + place).alias("_bucket"), *keys, *measures)
+        .repartitionById(tasks, "_bucket")
+        .groupBy("_bucket")
+        .applyInArrow(summarise_bucket, schema)
+    )

@@ -26,10 +26,15 @@ def stack(train: DataFrame, test: DataFrame, target: str | None = None) -> DataF
     )
 
 
-def unstack(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The train rows and the test rows of a stacked table."""
+def require_split(rows: DataFrame) -> None:
+    """Fail unless the table says which rows are for training."""
     if SPLIT not in rows.columns:
         raise ValueError(f"The table has no {SPLIT} column to tell train rows from test rows.")
+
+
+def unstack(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The train rows and the test rows of a stacked table."""
+    require_split(rows)
     return rows.where(F.col(SPLIT) == 1), rows.where(F.col(SPLIT) == 0)
 
 

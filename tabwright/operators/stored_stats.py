@@ -7,39 +7,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.operators.group_stats import statistic_columns, summarise, value_counts
+from tabwright.operators.group_stats import roll_up, statistic_columns, summarise, value_counts
 from tabwright.operators.lookup import attach, lookup
-from tabwright.runtime import materialize
-from tabwright.sources.keyed_table import KeyedTable
+from tabwright.runtime import spread, union_all
+from tabwright.sources.keyed_table import CountTable, KeyedTable
 
 
 class StoredGroupStats:
     """A statistics table, and beside it the value counts that keep ``nunique`` exact."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], measures: Sequence[str]
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], measures: Sequence[str]):
         self.keys = list(keys)
         self.measures = list(measures)
-        self.counts = KeyedTable(spark, f"{path}/value_counts", [*keys, "measure", "value"])
+        self.counts = CountTable(spark, f"{path}/value_counts", [*keys, "measure", "value"])
         self.stats = KeyedTable(spark, f"{path}/statistics", keys)
 
-    def add(self, rows: DataFrame, delivery: str) -> None:
-        """Upsert the groups that ``rows`` touch.
+    def has(self, label: str) -> bool:
+        """Whether the delivery with this label is in the statistics."""
+        return self.stats.has(label)
+
+    def add(self, rows: DataFrame, label: str) -> None:
+        """Upsert the groups that a delivery of rows touches.
 
         Each of the two tables remembers the deliveries that it has taken in. Adding one again
         changes nothing, and finishes the work if the first attempt stopped between the tables.
         """
-        if self.stats.folder.has(delivery):
+        if self.has(label):
             return
-        added = value_counts(rows.dropna(subset=self.keys), self.keys, self.measures)
-        if self.counts.folder.latest() is None:
-            self.counts.upsert(added, delivery)
-            stats = summarise(self.counts.read(), self.keys, self.measures)
-            changes = stats.withColumn("delivered_rows", F.col("row_count"))
-        else:
-            changes = self._merge(materialize(added), delivery)
-        self.stats.upsert(changes.withColumn("delivery", F.lit(delivery)), delivery)
+        grouped = spread(rows.dropna(subset=self.keys))
+        self.counts.add(value_counts(grouped, self.keys, self.measures), label)
+        self.stats.add(self._touched_groups(grouped).withColumn("delivery", F.lit(label)), label)
 
     def read(self) -> DataFrame:
         """The statistics, with the ``status`` of each group after the last delivery."""
@@ -53,14 +50,11 @@ class StoredGroupStats:
             *self.keys, status.alias("status"), "row_count", *statistic_columns(self.measures)
         )
 
-    def _merge(self, added: DataFrame, delivery: str) -> DataFrame:
-        """Add to the stored counts and return the new statistics of the touched groups."""
-        sizes = added.where(F.col("measure").isNull())
-        touched = lookup(sizes.select(*self.keys, F.col("n").alias("delivered_rows")), self.keys)
-
-        def touched_counts() -> DataFrame:
-            return attach(self.counts.read(), touched, how="left_semi")
-
-        merged = touched_counts().unionByName(added).groupBy(*self.counts.key)
-        self.counts.upsert(merged.agg(F.sum("n").alias("n")), delivery)
-        return attach(summarise(touched_counts(), self.keys, self.measures), touched)
+    def _touched_groups(self, rows: DataFrame) -> DataFrame:
+        """The new statistics of the groups of rows whose values have just been counted."""
+        if len(self.counts.folder.versions()) == 1:
+            stats = summarise(self.counts.read(), self.keys, self.measures)
+            return stats.withColumn("delivered_rows", F.col("row_count"))
+        touched = lookup(rows.groupBy(*self.keys).agg(F.count("*").alias("delivered_rows")), self.keys)
+        counts = attach(union_all(self.counts.layers()), touched, how="inner")
+        return roll_up(counts, [*self.keys, "delivered_rows"], self.measures)

@@ -9,7 +9,7 @@ wider matrix it stays a table and meets the entries in joins.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from itertools import count
 from typing import NamedTuple, TypeVar
 
@@ -19,8 +19,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tabwright.functions.kernels import add_sparse_product, to_arrays, to_entries, to_matrix
+from tabwright.functions.vectors import sparse_entries
 from tabwright.operators.lookup import attach, lookup
 from tabwright.operators.matrices import sum_matrices
 from tabwright.operators.ordering import number_rows
@@ -31,7 +33,7 @@ Basis = TypeVar("Basis", np.ndarray, DataFrame)
 MAX_BASIS_BYTES = 256 * 1024 * 1024
 EXTRA_DIRECTIONS = 24
 MAX_PASSES = 30
-START_NOISE = 0.3
+START_NOISE = 0.5
 # Squared singular values below this share of the largest are rounding noise beyond the rank.
 RANK_TOLERANCE = 1e-14
 INDEPENDENCE_TOLERANCE = 1e-10
@@ -39,90 +41,104 @@ INDEPENDENCE_TOLERANCE = 1e-10
 ENTRIES_PER_COLUMN_AND_TASK = 16
 
 
-def sparse_vector(position: Column | str, weight: Column | str, where: Column | None = None) -> Column:
-    """Aggregate one row's entries into the sparse form that this module reads."""
-    cell = F.struct(position, weight).cast("struct<position: int, weight: double>")
-    return F.sort_array(F.collect_list(cell if where is None else F.when(where, cell)))
+class Projection(NamedTuple):
+    """The leading right singular vectors, strongest first and with zeros beyond the matrix's rank.
+
+    They are kept as factors, which are half as large: matrix column ``c`` has the loadings
+    ``share[c] * basis[basis_row[c]] @ rotation``.
+    """
+
+    basis_row: np.ndarray
+    share: np.ndarray
+    basis: np.ndarray
+    rotation: np.ndarray
+
+    def components(self) -> np.ndarray:
+        """The singular vectors as the columns of one matrix."""
+        return (self.basis @ self.rotation)[self.basis_row] * self.share[:, None]
+
+
+def project(
+    spark: SparkSession,
+    projections: Mapping[str, Projection],
+    result_type: DataType | str = "array<double>",
+    result: Callable[[np.ndarray], pa.Array] = to_arrays,
+) -> Column:
+    """The coordinates of the named sparse vectors along their projections, strung together.
+
+    ``result`` turns a batch's matrix of coordinates into values of ``result_type``. No shuffle.
+    """
+    shared = [spark.sparkContext.broadcast(tuple(projection)) for projection in projections.values()]
+
+    @F.arrow_udf(result_type)
+    def coordinates(*columns: pa.Array) -> pa.Array:
+        parts = []
+        for vectors, factors in zip(columns, shared, strict=True):
+            basis_row, share, basis, rotation = factors.value
+            row, column, weight = to_entries(vectors)
+            projected = np.zeros((len(vectors), basis.shape[1]))
+            add_sparse_product(projected, row, basis_row[column], weight * share[column], basis)
+            # Row by row, so that rounding does not depend on a vector's place in the batch.
+            parts.append((projected[:, None] @ rotation)[:, 0])
+        return result(np.hstack(parts))
+
+    return coordinates(*projections)
 
 
 def basis_fits_broadcast(width: int, rank: int) -> bool:
-    return 8 * width * (rank + EXTRA_DIRECTIONS) <= MAX_BASIS_BYTES
+    """Whether ``fit_projection`` can take a matrix of this many columns."""
+    return 4 * width * (rank + EXTRA_DIRECTIONS) <= MAX_BASIS_BYTES
 
 
-def fit_components(
+def fit_projection(
     rows: DataFrame, vector: str, width: int, rank: int, seed: int, tolerance: float
-) -> np.ndarray:
-    """The ``rank`` leading right singular vectors as columns, with zeros beyond the matrix's rank.
+) -> Projection:
+    """Find the ``rank`` leading directions of materialized sparse vectors of at most ``width``.
 
     Iteration ends when the captured squared length promises to grow by less than ``tolerance``.
     """
     if not basis_fits_broadcast(width, rank):
         raise ValueError(f"A {width} by {rank} basis is too large; use fit_component_table.")
-    spark = rows.sparkSession
-    components = np.zeros((width, rank))
-    merged, share, energy, entries = _merge_parallel_columns(rows, vector, width)
+    basis_row, share, energy, entries = _merge_parallel_columns(rows, vector, width)
     if not (rank and entries):
-        return components
+        return Projection(basis_row, share, np.zeros((1 + len(energy), 0), np.float32), np.zeros((0, rank)))
     tasks = 1 + math.ceil(entries / (ENTRIES_PER_COLUMN_AND_TASK * len(energy)))
     matrix = rows.select(vector).coalesce(tasks)
 
-    def multiply(basis: np.ndarray) -> _Products:
-        # The two large matrices travel in single precision. The small ones are exact for the
-        # rounded basis, so the components still come out orthonormal in double precision.
-        rounded = basis.astype(np.float32)
-        shared = spark.sparkContext.broadcast(rounded)
+    # The tall matrices are single precision. The small ones are exact for the rounded basis, so the
+    # directions still come out orthonormal in double precision.
+    def multiply(basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        shared = rows.sparkSession.sparkContext.broadcast(basis)
 
         def add_batch(batch: pa.RecordBatch, image: np.ndarray, captured: np.ndarray) -> None:
             row, column, weight = to_entries(batch[0])
-            column, weight = merged[column], weight * share[column]
+            column, weight = basis_row[column], weight * share[column]
             projected = np.zeros((batch.num_rows, len(captured)))
             add_sparse_product(projected, row, column, weight, shared.value)
             add_sparse_product(image, column, row, weight.astype(np.float32), projected.astype(np.float32))
             captured += projected.T @ projected
 
-        basis[:] = rounded
-        overlaps = basis.T @ basis
-        image, captured = np.zeros(basis.shape, np.float32), np.zeros(overlaps.shape)
-        sum_matrices(matrix, add_batch, image, captured)
+        products = np.zeros_like(basis), np.zeros((basis.shape[1], basis.shape[1]))
+        sum_matrices(matrix, add_batch, *products)
         shared.destroy()
-        return _Products(image, overlaps, captured)
-
-    found = _iterate(_start(energy, rank, seed), rank, tolerance, multiply, lambda tall: tall.T @ tall, np.matmul)
-    found = found[merged] * share[:, None]
-    largest = found[np.abs(found).argmax(axis=0), np.arange(found.shape[1])]
-    components[:, : found.shape[1]] = found * np.sign(largest)
-    return components
-
+        return products
 
-def project(spark: SparkSession, vector: Column | str, components: np.ndarray) -> Column:
-    """A sparse vector's coordinates along the result of ``fit_components``; no shuffle."""
-    shared = spark.sparkContext.broadcast(components)
-
-    @F.arrow_udf("array<double>")
-    def coordinates(vectors: pa.Array) -> pa.Array:
-        projected = np.zeros((len(vectors), shared.value.shape[1]))
-        add_sparse_product(projected, *to_entries(vectors), shared.value)
-        return to_arrays(projected)
-
-    return coordinates(vector)
+    basis, rotation = _iterate(_start(energy, rank, seed), rank, tolerance, multiply, _gram, _times_small)
+    return Projection(basis_row, share, basis, rotation)
 
 
-def fit_component_table(
-    entries: DataFrame, row: str, rank: int, seed: int, tolerance: float
-) -> DataFrame:
-    """``fit_components`` for a non-empty matrix of any width, as a table ``position, vector``.
+def fit_component_table(entries: DataFrame, row: str, rank: int, seed: int, tolerance: float) -> DataFrame:
+    """The leading directions of a non-empty matrix of any width, as a table ``position, vector``.
 
     ``entries`` has the columns ``row``, ``position`` and ``weight`` and should be materialized.
     """
 
-    def multiply(basis: DataFrame) -> _Products:
+    def multiply(basis: DataFrame) -> tuple[DataFrame, np.ndarray]:
         projected = materialize(project_entries(entries, row, basis))
-        image = materialize(_weighted_sums(entries, projected, row, "position"))
-        return _Products(image, _gram(basis), _gram(projected))
+        return materialize(_weighted_sums(entries, projected, row, "position")), _table_gram(projected)
 
-    found = _iterate(_start_table(entries, rank, seed), rank, tolerance, multiply, _gram, _times_small)
-    padding = F.array_repeat(F.lit(0.0), rank - F.size("vector"))
-    return found.withColumn("vector", F.concat("vector", padding))
+    start = _start_table(entries, rank, seed)
+    return _table_times_small(*_iterate(start, rank, tolerance, multiply, _table_gram, _table_times_small))
 
 
 def project_entries(entries: DataFrame, row: str, components: DataFrame) -> DataFrame:
@@ -130,37 +146,34 @@ def project_entries(entries: DataFrame, row: str, components: DataFrame) -> Data
     return _weighted_sums(entries, components, "position", row)
 
 
-class _Products(NamedTuple):
-    """For a basis ``Q`` and the matrix ``A``: the tall ``A'AQ``, and the small ``Q'Q`` and ``Q'A'AQ``."""
-
-    image: np.ndarray | DataFrame
-    overlaps: np.ndarray
-    captured: np.ndarray
-
-
 def _iterate(
     basis: Basis,
     rank: int,
     tolerance: float,
-    multiply: Callable[[Basis], _Products],
+    multiply: Callable[[Basis], tuple[Basis, np.ndarray]],
     gram: Callable[[Basis], np.ndarray],
-    times: Callable[[Basis, np.ndarray], Basis],
-) -> Basis:
-    """Subspace iteration on ``A'A``, for a basis in either form."""
+    times_small: Callable[[Basis, np.ndarray], Basis],
+) -> tuple[Basis, np.ndarray]:
+    """Subspace iteration on ``A'A``: a basis, and the rotation that makes it the singular vectors.
+
+    For a basis ``Q`` in either form, ``multiply`` gives the tall ``A'AQ`` and the small ``Q'A'AQ``.
+    """
+    overlaps = gram(basis)
     for passes in count(1):
-        image, overlaps, captured = multiply(basis)
+        image, captured = multiply(basis)
         norms = np.sqrt(np.diag(overlaps))
         lengths, axes = _strongest(overlaps / np.outer(norms, norms), INDEPENDENCE_TOLERANCE)
         whitening = axes / np.outer(norms, np.sqrt(lengths))
         energies, turn = _strongest(whitening.T @ captured @ whitening, RANK_TOLERANCE)
         rotation = whitening @ turn
+        rotation *= np.sign(rotation[np.abs(rotation).argmax(axis=0), np.arange(len(energies))])
         # A direction that has converged is mapped to itself; any excess length is still to be gained.
-        following = times(image, rotation / energies)
-        stretch = np.diag(gram(following))
-        gain = (energies * (stretch - 1))[:rank].sum()
+        following = times_small(image, rotation / energies)
+        overlaps = gram(following)
+        gain = (energies * (np.diag(overlaps) - 1))[:rank].sum()
         # Only after one step does the basis lie in the span of the rows.
         if (passes > 1 and gain <= tolerance * energies[:rank].sum()) or passes == MAX_PASSES:
-            return times(basis, rotation[:, :rank])
+            return basis, np.pad(rotation, ((0, 0), (0, rank)))[:, :rank].copy()
         basis = following
 
 
@@ -184,18 +197,18 @@ def _merge_parallel_columns(
     weight = F.col("weight")
     columns = (
         rows.select(vector, *draws)
-        .select("draw_0", "draw_1", F.inline(vector))
+        .select("draw_0", "draw_1", sparse_entries(vector).alias("position", "weight"))
         .where(weight != 0)
         .groupBy("position")
         .agg(F.count("*"), F.sum(weight * weight), *(F.sum(weight * F.col(f"draw_{at}")) for at in (0, 1)))
     )
     position, entries, energy, *products = (column.to_numpy() for column in columns.toArrow().columns)
-    signature = (np.column_stack(products) / np.sqrt(energy)[:, None]).astype(np.float32)
-    group = np.unique(signature, axis=0, return_inverse=True)[1].ravel()
+    signature = ((products[0] + 1j * products[1]) / np.sqrt(energy)).astype(np.complex64)
+    group = np.unique(signature, return_inverse=True)[1]
     merged_energy = np.bincount(group, energy)
-    merged, share = np.zeros(width, np.int32), np.zeros(width)
-    merged[position], share[position] = group, np.sqrt(energy / merged_energy[group])
-    return merged, share, merged_energy, int(entries.sum())
+    basis_row, share = np.zeros(width, np.int32), np.zeros(width)
+    basis_row[position], share[position] = group, np.sqrt(energy / merged_energy[group])
+    return basis_row, share, merged_energy, int(entries.sum())
 
 
 def _start(energy: np.ndarray, rank: int, seed: int) -> np.ndarray:
@@ -204,14 +217,24 @@ def _start(energy: np.ndarray, rank: int, seed: int) -> np.ndarray:
     Counts and term weights are heavy-tailed, so this is several passes ahead of a random start.
     """
     directions = min(rank + EXTRA_DIRECTIONS, len(energy))
-    blur = START_NOISE * energy / np.linalg.norm(energy)
-    start = np.random.default_rng(seed).standard_normal((len(energy), directions)) * blur[:, None]
+    start = np.random.default_rng(seed).random((len(energy), directions), np.float32)
+    start -= 0.5
+    start *= 2 * START_NOISE * energy[:, None] / np.linalg.norm(energy)
     # Rounding keeps the order of equally heavy columns apart from the order of summation.
     heaviest = np.argsort(-energy.astype(np.float32), kind="stable")[:directions]
     start[heaviest, np.arange(directions)] += 1
     return start
 
 
+def _gram(tall: np.ndarray) -> np.ndarray:
+    pieces = (piece.astype(float) for piece in np.array_split(tall, 1 + len(tall) // 4096))
+    return sum(piece.T @ piece for piece in pieces)
+
+
+def _times_small(tall: np.ndarray, small: np.ndarray) -> np.ndarray:
+    return tall @ small.astype(tall.dtype)
+
+
 def _start_table(entries: DataFrame, rank: int, seed: int) -> DataFrame:
     """``_start`` as a table."""
     energies = entries.groupBy("position").agg(F.sum(F.col("weight") ** 2).alias("energy"))
@@ -233,7 +256,7 @@ def _weighted_sums(entries: DataFrame, vectors: DataFrame, on: str, by: str) ->
     return attach(entries, lookup(vectors, [on]), how="inner").groupBy(by).agg(total.alias("vector"))
 
 
-def _gram(tall: DataFrame) -> np.ndarray:
+def _table_gram(tall: DataFrame) -> np.ndarray:
     def add_batch(batch: pa.RecordBatch, total: np.ndarray) -> None:
         block = to_matrix(batch[0])
         total += block.T @ block
@@ -244,7 +267,7 @@ def _gram(tall: DataFrame) -> np.ndarray:
     return gram
 
 
-def _times_small(tall: DataFrame, small: np.ndarray) -> DataFrame:
+def _table_times_small(tall: DataFrame, small: np.ndarray) -> DataFrame:
     @F.arrow_udf("array<double>")
     def multiplied(vectors: pa.Array) -> pa.Array:
         return to_arrays(to_matrix(vectors) @ small)

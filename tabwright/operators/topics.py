@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LocalLDAModel
+from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from tabwright.functions.arrays import index_of_max
+from tabwright.functions.vectors import has_entries
 
 UPDATES = 20
 # Each update learns from a mini-batch of about this many rows; every row is scored afterwards.
@@ -15,44 +16,24 @@ ROWS_PER_UPDATE = 8192
 LEAST_BATCH_SHARE = 1 / UPDATES
 
 
-def fit_topics(rows: DataFrame, vector: str, width: int, topics: int, seed: int) -> LocalLDAModel | None:
-    """Fit topics on materialized rows of ``sparse_vector``; None if all vectors are empty."""
-    documents = rows.where(F.size(vector) > 0)
-    count = documents.count()
-    if not count:
-        return None
-    estimator = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=UPDATES,
-        subsamplingRate=min(1.0, max(LEAST_BATCH_SHARE, ROWS_PER_UPDATE / count)),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        featuresCol="_terms",
-        topicDistributionCol="_shares",
-    )
-    return estimator.fit(documents.select(_mllib_vector(vector, width).alias("_terms")))
-
-
-def with_topics(
-    rows: DataFrame, vector: str, model: LocalLDAModel | None, topics: int, output: str
-) -> DataFrame:
-    """Add each row's topic shares, which sum to 1. An empty vector gets equal shares."""
-    equal_shares = F.array_repeat(F.lit(1 / topics), topics)
-    if model is None:
-        return rows.withColumn(output, equal_shares)
-    scored = model.transform(rows.withColumn("_terms", _mllib_vector(vector, model.vocabSize())))
-    shares = F.when(F.size(vector) > 0, vector_to_array("_shares")).otherwise(equal_shares)
-    return scored.withColumn(output, shares).drop("_terms", "_shares")
-
-
-def _mllib_vector(vector: str, width: int) -> Column:
-    """Convert to MLlib's sparse vector. Its JSON form is the one way to do so inside the JVM."""
-    fields = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(width).alias("size"),
-        F.col(vector)["position"].alias("indices"),
-        F.col(vector)["weight"].alias("values"),
-    )
-    schema = StructType().add("vector", VectorUDT())
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), schema)["vector"]
+def with_topics(rows: DataFrame, vector: str, topics: int, seed: int) -> DataFrame:
+    """Fit topics on materialized rows and add each row's ``topics`` and its ``top_topic``.
+
+    The shares sum to 1; an empty vector gets equal ones.
+    """
+    shares = F.array_repeat(F.lit(1 / topics), topics)
+    documents = rows.where(has_entries(vector)).select(vector)
+    if count := documents.count():
+        estimator = LDA(
+            k=topics,
+            seed=seed,
+            maxIter=UPDATES,
+            subsamplingRate=min(1.0, max(LEAST_BATCH_SHARE, ROWS_PER_UPDATE / count)),
+            learningOffset=1.0,
+            optimizeDocConcentration=False,
+            featuresCol=vector,
+            topicDistributionCol="topics",
+        )
+        rows = estimator.fit(documents).transform(rows)
+        shares = F.when(has_entries(vector), vector_to_array("topics")).otherwise(shares)
+    return rows.withColumn("topics", shares).withColumn("top_topic", index_of_max("topics"))

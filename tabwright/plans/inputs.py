@@ -58,18 +58,22 @@ SCHEMAS = {
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the input tables, by its name in ``SCHEMAS``."""
     return read_table(spark, data_dir, name, SCHEMAS[name])
 
 
 def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether an optional input table is there."""
     return f"{name}.parquet" in Folder(spark, data_dir).names()
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the input tables as a stream of its files."""
     return stream_table(spark, data_dir, name, SCHEMAS[name])
 
 
 def read_splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The training games and the test games, as they are stored."""
     return read_input(spark, data_dir, "games_train"), read_input(spark, data_dir, "games_test")
 
 

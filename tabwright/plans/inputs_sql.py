@@ -10,18 +10,23 @@ from collections.abc import Iterable
 
 
 def finite(expression: str) -> str:
+    """The number as a double, or null if it is NaN or infinite."""
     return f"(CASE WHEN isfinite(({expression})::DOUBLE) THEN ({expression})::DOUBLE END)"
 
 
 def nan_to_null(column: str) -> str:
+    """The column with null for NaN."""
     return f"(CASE WHEN NOT isnan({column}) THEN {column} END)"
 
 
 def to_sales(log_value: str) -> str:
-    return f"(CASE WHEN isfinite({log_value}) AND {log_value} < 709.78 THEN exp(greatest({log_value}, 0)) - 1 END)"
+    """A model's output as non-negative sales; null if that overflows."""
+    usable = f"isfinite({log_value}) AND {log_value} < 709.78"
+    return f"(CASE WHEN {usable} THEN exp(greatest({log_value}, 0)) - 1 END)"
 
 
 def union_all(selects: Iterable[str]) -> str:
+    """The statements' rows, one after the other."""
     return "\nUNION ALL\n".join(selects)
 
 

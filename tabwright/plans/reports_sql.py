@@ -109,7 +109,10 @@ SELECT *, {_SHARES} FROM counts
 
 _BUCKETS = union_all(
     [
-        *(f"SELECT '{column}' AS column_name, {column} AS bucket, global_sales FROM labelled" for column in CATEGORY_COLUMNS),
+        *(
+            f"SELECT '{column}' AS column_name, {column} AS bucket, global_sales FROM labelled"
+            for column in CATEGORY_COLUMNS
+        ),
         *(
             f"SELECT column_name, {_BIN}::VARCHAR, global_sales FROM ({_with_range(column, 'labelled')})"
             for column in SHARED_NUMBERS

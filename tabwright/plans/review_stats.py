@@ -3,27 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from itertools import combinations, product
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.numbers import finite
 from tabwright.operators.encoders import melt_categories
-from tabwright.operators.group_features import (
-    GroupFeature,
-    GroupFeatureBlock,
-    Grouping,
-    attach_group_stats,
-)
-from tabwright.operators.group_stats import (
-    STATISTICS,
-    KeySet,
-    key_set_name,
-    key_set_stats,
-    statistic_columns,
-)
-from tabwright.operators.lookup import Lookup, attach, lookup
+from tabwright.operators.group_features import GroupFeature, GroupFeatureBlock, Grouping, attach_group_stats
+from tabwright.operators.group_stats import STATISTICS, key_set_stats, statistic_columns
+from tabwright.operators.key_sets import key_set_name, subsets
+from tabwright.operators.lookup import attach, lookups
 from tabwright.operators.sketches import approx_distinct_by_key_set
 from tabwright.operators.splits import unstack
 from tabwright.operators.stored_stats import StoredGroupStats
@@ -47,11 +37,8 @@ MEASURES = [
 YEAR_LAGS = (0, 1, 2, 3)
 
 
-def key_sets(keys: Sequence[str], sizes: Iterable[int]) -> list[KeySet]:
-    return [key_set for size in sizes for key_set in combinations(keys, size)]
-
-
 def yearly_groupings(keys: Sequence[str]) -> list[Grouping]:
+    """Each key's games of the release year and of each of the years before."""
     return [Grouping((key,), YEAR, lag) for key in keys for lag in YEAR_LAGS]
 
 
@@ -73,13 +60,13 @@ def feature_grid(
 
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stacked games, reduced to their keys, year and measures."""
-    games = with_scalar_features(read_games(spark, data_dir))
-    return spread(games.select(*GAME_KEY, YEAR, *PLAIN_KEYS, *MEASURES))
+    games = with_scalar_features(spread(read_games(spark, data_dir)))
+    return games.select(*GAME_KEY, YEAR, *PLAIN_KEYS, *MEASURES)
 
 
 def group_stats_single_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game with one named column per review statistic under each single key."""
-    grid = feature_grid(map(Grouping, key_sets(PLAIN_KEYS, [1])))
+    grid = feature_grid(map(Grouping, subsets(PLAIN_KEYS, [1])))
     block = GroupFeatureBlock(grid.values())
     games = read_reviews(spark, data_dir)
     columns = (
@@ -91,7 +78,7 @@ def group_stats_single_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_stats_key_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each game and pair of keys, the review statistics of the games that share both."""
-    pairs = key_sets(PLAIN_KEYS, [2])
+    pairs = subsets(PLAIN_KEYS, [2])
     attached = attach_group_stats(
         read_reviews(spark, data_dir), GAME_KEY, [Grouping(pair) for pair in pairs], MEASURES
     )
@@ -103,7 +90,7 @@ def group_stats_triples_quads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save the review statistics of every group under three and under four keys."""
-    stats = key_set_stats(read_reviews(spark, data_dir), key_sets(PLAIN_KEYS, [3, 4]), MEASURES)
+    stats = key_set_stats(read_reviews(spark, data_dir), subsets(PLAIN_KEYS, [3, 4]), MEASURES)
     named = stats.select(
         key_set_name(PLAIN_KEYS).alias("key_set"),
         *PLAIN_KEYS,
@@ -128,26 +115,27 @@ def yearly_lagged_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_ranked_group_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's vector of just those multi-key features that the saved ranking selects."""
-    grid = feature_grid(map(Grouping, key_sets(PLAIN_KEYS, [2, 3, 4])))
+    grid = feature_grid(map(Grouping, subsets(PLAIN_KEYS, [2, 3, 4])))
     ranked = leading_feature_names(read_input(spark, data_dir, "feature_ranking"))
     block = GroupFeatureBlock([grid[name] for name in ranked if name in grid])
     games = read_reviews(spark, data_dir)
     return block.transform(games, block.fit(games), "features").select(*GAME_KEY, "features")
 
 
-def mean_critic_score(games: DataFrame, keys: Sequence[str], name: str) -> Lookup:
-    return lookup(games.groupBy(*keys).agg(F.avg(finite("critic_score")).alias(name)), keys)
+def mean_critic_score(games: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """``keys`` and, as ``name``, the mean critic score of their games."""
+    return games.groupBy(*keys).agg(F.avg(finite("critic_score")).alias(name))
 
 
-def previous_year_means(games: DataFrame) -> Lookup:
+def previous_year_means(games: DataFrame) -> DataFrame:
     """Each platform's mean critic score of a year, filed under the year after."""
     year_after = games.withColumn(YEAR, F.try_add(YEAR, F.lit(1)))
     return mean_critic_score(year_after, ["platform", YEAR], "previous_year_mean")
 
 
-def developer_frequencies(train: DataFrame) -> Lookup:
-    counts = train.groupBy("developer").agg(F.count("*").alias("fe_freq_developer"))
-    return lookup(counts, ["developer"])
+def developer_frequencies(train: DataFrame) -> DataFrame:
+    """Each developer's number of games."""
+    return train.groupBy("developer").agg(F.count("*").alias("fe_freq_developer"))
 
 
 def platform_context_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,16 +143,17 @@ def platform_context_features(spark: SparkSession, data_dir: str) -> DataFrame:
     and the number of training games by its developer."""
     games = read_games(spark, data_dir)
     train, _ = unstack(games)
-    attached = attach(
-        games.select(*GAME_KEY, "platform", YEAR, "developer"),
+    context = lookups(
         mean_critic_score(games, ["platform"], "platform_mean"),
         previous_year_means(games),
         developer_frequencies(train),
     )
+    attached = attach(games.select(*GAME_KEY, "platform", YEAR, "developer"), *context)
     return attached.drop("platform", YEAR, "developer")
 
 
 def yearly_stats_store(spark: SparkSession, path: str) -> StoredGroupStats:
+    """The saved review statistics per category value and release year."""
     return StoredGroupStats(spark, path, ["key_name", "key_value", YEAR], MEASURES)
 
 
@@ -181,7 +170,7 @@ def refresh_group_stats(
     """Store yearly statistics for the training games, then update them with the test games."""
     store = yearly_stats_store(spark, output_folder(spark, output_dir, "yearly-stats"))
     for delivery in ("games_train", "games_test"):
-        add_delivery(store, spread(read_input(spark, data_dir, delivery)), delivery)
+        add_delivery(store, read_input(spark, data_dir, delivery), delivery)
     return store.read()
 
 
@@ -189,6 +178,6 @@ def approx_group_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct counts of the review measures under every set of category keys."""
     measures = ["critic_score", "critic_count", "user_count", "fe_product_critic_score_count"]
     estimates = approx_distinct_by_key_set(
-        read_reviews(spark, data_dir), key_sets(CATEGORY_KEYS, [1, 2, 3, 4]), measures
+        read_reviews(spark, data_dir), subsets(CATEGORY_KEYS, [1, 2, 3, 4]), measures
     )
     return estimates.select(key_set_name(CATEGORY_KEYS).alias("key_set"), "*")

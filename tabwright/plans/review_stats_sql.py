@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from tabwright.operators.group_stats import statistic_columns
+from tabwright.operators.key_sets import subsets
 from tabwright.plans.inputs_sql import RANKED, REVIEWS, union_all
-from tabwright.plans.review_stats import CATEGORY_KEYS, MEASURES, PLAIN_KEYS, YEAR_LAGS, key_sets
+from tabwright.plans.review_stats import CATEGORY_KEYS, MEASURES, PLAIN_KEYS, YEAR_LAGS
 
 _AGGREGATES = {
     "mean": "avg({})",
@@ -20,6 +21,7 @@ _COLUMNS = ", ".join(statistic_columns(MEASURES))
 
 
 def statistics(measures: Sequence[str] = MEASURES, prefix: str = "") -> str:
+    """The select list of every statistic of the measures."""
     return ", ".join(
         f"{aggregate.format(measure)} AS {prefix}{measure}_{name}"
         for measure in measures
@@ -45,7 +47,7 @@ WITH {REVIEWS} SELECT is_train, line_no, COLUMNS('^fe_group_') FROM reviews {_SI
 
 KEY_PAIR_STATS = f"WITH {REVIEWS} " + union_all(
     f"SELECT is_train, line_no, '{','.join(keys)}' AS key_set, {_COLUMNS} FROM reviews {_join_groups(keys)}"
-    for keys in key_sets(PLAIN_KEYS, [2])
+    for keys in subsets(PLAIN_KEYS, [2])
 )
 
 TRIPLE_AND_QUAD_STATS = f"WITH {REVIEWS} " + union_all(
@@ -54,7 +56,7 @@ TRIPLE_AND_QUAD_STATS = f"WITH {REVIEWS} " + union_all(
                count(*) AS row_count, {statistics()}
         FROM reviews WHERE {" AND ".join(f"{key} IS NOT NULL" for key in keys)}
         GROUP BY {", ".join(keys)}"""
-    for keys in key_sets(PLAIN_KEYS, [3, 4])
+    for keys in subsets(PLAIN_KEYS, [3, 4])
 )
 
 LAGGED_YEARLY_STATS = f"WITH {REVIEWS} " + union_all(
@@ -67,10 +69,11 @@ LAGGED_YEARLY_STATS = f"WITH {REVIEWS} " + union_all(
 
 _MULTI_KEY_VALUES = union_all(
     f"""SELECT is_train, line_no,
-               unnest({["_".join(["fe_group", *keys, name]) for name in statistic_columns(MEASURES)]}) AS feature,
+               unnest({["_".join(["fe_group", *keys, name]) for name in statistic_columns(MEASURES)]})
+                   AS feature,
                unnest([{_COLUMNS}]::DOUBLE[]) AS value
         FROM reviews {_join_groups(keys)}"""
-    for keys in key_sets(PLAIN_KEYS, [2, 3, 4])
+    for keys in subsets(PLAIN_KEYS, [2, 3, 4])
 )
 
 RANKED_GROUP_FEATURES = f"""

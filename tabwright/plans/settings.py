@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from tabwright.learning.learners import BoostedTrees
-from tabwright.plans.companies import MAX_COMPANY_DIMENSIONS
-from tabwright.plans.selection import RANKED_LINES
-from tabwright.plans.titles import MAX_TERMS, SEED, TITLE_DIMENSIONS
 
-# The two boosted learners, as the shares of the rows and of the features that a tree sees.
-LEARNER_SAMPLING = {"sampled": (0.7, 0.8), "best_round": (1.0, 1.0)}
+# Titles, publishers and developers are each grouped into this many clusters.
+CLUSTERS = 10
+
+# The two boosted learners. Both keep their best round; only the first samples rows and features.
+LEARNERS = ("sampled", "best_round")
 
 # The settings that a saved feature table depends on.
 FEATURE_SETTINGS = ("seed", "train_fraction", "max_terms", "title_dimensions", "company_dimensions")
@@ -19,50 +19,56 @@ FEATURE_SETTINGS = ("seed", "train_fraction", "max_terms", "title_dimensions", "
 
 @dataclass(frozen=True)
 class Settings:
-    """Every tree costs a pass over the cluster's data per level, so the defaults take few, large
-    steps. For the last bit of accuracy, lower ``rate`` and raise ``rounds`` and ``patience``."""
+    """What a run may override.
+
+    Every tree costs a pass over the cluster's data per level, so the defaults take few, large
+    steps. For the last bit of accuracy, lower ``rate`` and raise ``rounds`` and ``patience``.
+    """
 
     learner: str = "sampled"
     folds: int = 5
-    seed: int = SEED
+    seed: int = 42
     rounds: int = 15
     patience: int = 5
     rate: float = 0.5
     depth: int = 4
-    ranked_lines: int = RANKED_LINES
+    row_share: float = 0.7
+    feature_share: float = 0.8
+    ranked_lines: int = 3000
     reuse_checkpoint: bool = True
     train_fraction: float = 1.0
-    max_terms: int = MAX_TERMS
-    title_dimensions: int = TITLE_DIMENSIONS
-    company_dimensions: int = MAX_COMPANY_DIMENSIONS
+    max_terms: int = 60_000
+    title_dimensions: int = 200
+    company_dimensions: int = 400
 
     def __post_init__(self) -> None:
-        if self.learner not in LEARNER_SAMPLING:
-            raise ValueError(f"Unknown learner {self.learner!r}; use one of {list(LEARNER_SAMPLING)}.")
+        if self.learner not in LEARNERS:
+            raise ValueError(f"Unknown learner {self.learner!r}; use one of {LEARNERS}.")
 
-    @classmethod
-    def parse(cls, overrides: Iterable[str]) -> Settings:
-        """Settings from texts such as ``folds=7`` or ``reuse_checkpoint=false``."""
-        defaults, values = asdict(cls()), {}
+    def overridden(self, overrides: Iterable[str]) -> Settings:
+        """These settings, changed by texts such as ``folds=7`` or ``reuse_checkpoint=false``."""
+        current, values = asdict(self), {}
         for override in overrides:
             name, _, text = override.partition("=")
-            if name not in defaults:
-                raise ValueError(f"Unknown setting {name!r}; use one of {list(defaults)}.")
-            kind = type(defaults[name])
+            if name not in current:
+                raise ValueError(f"Unknown setting {name!r}; use one of {list(current)}.")
+            kind = type(current[name])
             values[name] = _parse_bool(text) if kind is bool else kind(text)
-        return cls(**values)
+        return replace(self, **values)
 
     @property
     def fold_numbers(self) -> range:
         return range(1, self.folds + 1)
 
     def boosted_trees(self) -> BoostedTrees:
-        row_share, feature_share = LEARNER_SAMPLING[self.learner]
-        return BoostedTrees(
-            self.rounds, self.patience, self.rate, self.depth, row_share, feature_share, self.seed
-        )
+        """The learner that these settings describe."""
+        trees = BoostedTrees(self.rounds, self.patience, self.rate, self.depth, seed=self.seed)
+        if self.learner == "sampled":
+            return replace(trees, row_share=self.row_share, feature_share=self.feature_share)
+        return trees
 
     def of_features(self) -> dict:
+        """The ``FEATURE_SETTINGS`` by name."""
         return {name: getattr(self, name) for name in FEATURE_SETTINGS}
 
 

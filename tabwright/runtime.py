@@ -6,11 +6,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,6 +25,10 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streams keep state without a watermark, which must not have to fit in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every expression triples the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -62,6 +67,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with_totals(rows: DataFrame, aggregates: Sequence[Column]) -> tuple[DataFrame, list]:
+    """``materialize``, and the values of some aggregates over the rows from the same job."""
+    named = {f"total_{at}": aggregate for at, aggregate in enumerate(aggregates)}
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(total.alias(name) for name, total in named.items())))
+    totals = observation.get
+    return stored, [totals[name] for name in named]
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of partitions for stages that do much work per input byte."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -69,9 +83,18 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Repartition a scan that has fewer splits than there are cores; large inputs are untouched."""
+    """Repartition a scan of a few small files, whose row groups would leave most cores idle.
+
+    Large inputs are untouched.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    is_small = scan.rdd.getNumPartitions() <= 2 * cores and len(scan.inputFiles()) < cores
+    return scan.repartition(cores) if is_small else scan
+
+
+def by_key(rows: DataFrame, key: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Lay rows out by their unique key, so that seeded sampling does not depend on the stored order."""
+    return rows.repartition(tasks or parallelism(rows.sparkSession), *key).sortWithinPartitions(*key)
 
 
 def concurrently(
@@ -84,6 +107,11 @@ def concurrently(
         return [future.result() for future in running]
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name; a column that one of them lacks is null there."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of parameters or scores that Spark can plan without a Python worker."""
     struct = StructType.fromDDL(schema)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
@@ -28,20 +28,24 @@ class Folder:
     path: str
 
     def child(self, name: str) -> Folder:
+        """A folder inside this one; it need not exist yet."""
         return Folder(self.spark, self.path_of(name))
 
     def path_of(self, name: str) -> str:
+        """The full path of an entry."""
         return f"{self.path}/{name}"
 
     def read(self, name: str) -> DataFrame:
+        """A Parquet table in the folder."""
         return self.spark.read.parquet(self.path_of(name))
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
         """Write a new Parquet table and return it as read back from its files."""
-        rows.write.parquet(self.path_of(name))
+        rows.write.options(**options or {}).parquet(self.path_of(name))
         return self.spark.read.schema(rows.schema).parquet(self.path_of(name))
 
     def read_note(self, name: str) -> dict:
+        """A JSON file in the folder."""
         file_system, path = self._locate(self.path_of(name))
         stream = file_system.open(path)
         try:
@@ -50,6 +54,7 @@ class Folder:
             stream.close()
 
     def write_note(self, name: str, note: dict) -> None:
+        """Write a new JSON file; it is an error if one of that name exists."""
         file_system, path = self._locate(self.path_of(name))
         stream = file_system.create(path, False)
         try:
@@ -89,6 +94,7 @@ class VersionedFolder:
         return [self._version(name) for name in self._commits.names()]
 
     def latest(self) -> Version | None:
+        """The newest committed version, if there is any."""
         versions = self.versions()
         return versions[-1] if versions else None
 
@@ -100,6 +106,7 @@ class VersionedFolder:
         return version
 
     def has(self, label: str) -> bool:
+        """Whether a version with this label has been committed."""
         return any(version.label == label for version in self.versions())
 
     def read_all(self, name: str) -> DataFrame:

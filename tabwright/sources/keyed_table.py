@@ -1,13 +1,13 @@
-"""Upserts on plain Parquet: each version holds the changed rows, and the newest row wins."""
+"""Upserts on plain Parquet: each version holds the changed rows, and readers merge them by key."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.runtime import union_all
 from tabwright.sources.folders import Version, VersionedFolder
 
 # Every so many versions hold the whole table, which bounds the number that a reader must merge.
@@ -15,15 +15,16 @@ SNAPSHOT_INTERVAL = 16
 
 
 class KeyedTable:
-    """A stored table with one row per key."""
+    """A stored table with one row per key, in which a key's newest row wins."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
         self.folder = VersionedFolder(spark, path)
         self.key = list(key)
 
     def read(self) -> DataFrame:
+        """The table as of its last committed change."""
         self.folder.current("table")
-        return self._newest(self.layers())
+        return self._merged(self.layers())
 
     def layers(self) -> list[DataFrame]:
         """The last snapshot and the changes since then, oldest first."""
@@ -31,26 +32,36 @@ class KeyedTable:
         start = max((at for at, version in enumerate(versions) if _is_snapshot(version)), default=0)
         return [version.read("rows") for version in versions[start:]]
 
-    def upsert(self, changes: DataFrame, label: str) -> None:
-        """Insert or replace rows by key. A label that has been applied before changes nothing."""
-        if self.folder.has(label):
+    def has(self, label: str) -> bool:
+        """Whether changes with this label have been committed."""
+        return self.folder.has(label)
+
+    def add(self, rows: DataFrame, label: str) -> None:
+        """Upsert rows with distinct keys. A label that the table has seen changes nothing."""
+        if self.has(label):
             return
         with self.folder.new_version(label) as version:
             if _is_snapshot(version):
-                changes = self._newest([*self.layers(), changes])
-            version.write("rows", changes)
+                rows = self._merged([*self.layers(), rows])
+            version.write("rows", rows)
 
-    def _newest(self, layers: Sequence[DataFrame]) -> DataFrame:
+    def _merged(self, layers: Sequence[DataFrame]) -> DataFrame:
         if len(layers) == 1:
             return layers[0]
         columns = layers[-1].columns
-        values = F.struct(*(column for column in columns if column not in self.key))
-        stacked = reduce(
-            DataFrame.unionByName,
-            (layer.withColumn("_layer", F.lit(age)) for age, layer in enumerate(layers)),
-        )
-        newest = stacked.groupBy(*self.key).agg(F.max_by(values, "_layer").alias("_values"))
-        return newest.select(*self.key, "_values.*").select(*columns)
+        stacked = union_all(layer.withColumn("_layer", F.lit(age)) for age, layer in enumerate(layers))
+        return self._merge_rows(stacked, [name for name in columns if name not in self.key]).select(columns)
+
+    def _merge_rows(self, stacked: DataFrame, values: Sequence[str]) -> DataFrame:
+        newest = stacked.groupBy(*self.key).agg(F.max_by(F.struct(*values), "_layer").alias("_values"))
+        return newest.select(*self.key, "_values.*")
+
+
+class CountTable(KeyedTable):
+    """A ``KeyedTable`` in which the values of a key's rows add up."""
+
+    def _merge_rows(self, stacked: DataFrame, values: Sequence[str]) -> DataFrame:
+        return stacked.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in values))
 
 
 def _is_snapshot(version: Version) -> bool:

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.numbers import finite, from_log_target
-from tabwright.plans.inputs import stream_input
+from tabwright.plans.inputs import TARGET, stream_input
 from tabwright.runtime import output_folder
 from tabwright.sources.folders import VersionedFolder
 from tabwright.sources.keyed_table import KeyedTable
-from tabwright.streaming.sinks import appender, run_stream
+from tabwright.streaming.sinks import AppendedTables, run_stream
 
 MONITOR_WINDOW = "10 minutes"
 
@@ -34,11 +34,13 @@ def stream_fold_average(
         .groupBy("line_no")
         .agg(F.avg("log_prediction").alias("mean_log_prediction"), F.count("*").alias("reported"))
         .where(F.col("reported") == folds)
-        .select("line_no", "mean_log_prediction", from_log_target("mean_log_prediction").alias("global_sales"))
+        .drop("reported")
+        .withColumn(TARGET, from_log_target("mean_log_prediction"))
     )
-    batches = VersionedFolder(spark, f"{output_dir}/batches")
-    run_stream(complete, appender(batches, lambda rows: {"predictions": rows}), output_dir, "update", follow)
-    return batches.read_all("predictions")
+    folder = VersionedFolder(spark, f"{output_dir}/batches")
+    batches = AppendedTables(folder, lambda rows: {"predictions": rows})
+    run_stream(complete, batches, output_dir, "update", follow)
+    return batches.read("predictions")
 
 
 def stream_training_monitor(
@@ -60,5 +62,5 @@ def stream_training_monitor(
         )
     )
     stored = KeyedTable(spark, f"{output_dir}/windows", ["run_id", "fold", "window_start"])
-    run_stream(windows, stored.upsert, output_dir, "update", follow)
+    run_stream(windows, stored, output_dir, "update", follow)
     return stored.read()

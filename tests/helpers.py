@@ -28,7 +28,9 @@ def run_sql(data_dir, statement):
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
-                database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+                database.execute(
+                    f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'"
+                )
         result = database.sql(statement)
         return list(zip(result.columns, map(str, result.types), strict=True)), result.fetchall()
 
@@ -90,7 +92,8 @@ def newest_version(folder):
 def log_labels(data_dir):
     """The usable labels in log space, by line number."""
     sales = {row["line_no"]: row["global_sales"] for row in read_rows(data_dir, "games_train")}
-    return {line: math.log1p(value) for line, value in sales.items() if value is not None and 0 <= value < math.inf}
+    usable = {line: value for line, value in sales.items() if value is not None and 0 <= value < math.inf}
+    return {line: math.log1p(value) for line, value in usable.items()}
 
 
 def assert_is_truncated_svd(embedding, matrix, least_share):

@@ -1,4 +1,7 @@
-"""Small input tables full of awkward rows. All content, corrupted lines included, is made up for the tests."""
+"""Small input tables full of awkward rows.
+
+All content, corrupted lines included, is made up for the tests.
+"""
 
 import random
 from datetime import datetime, timedelta
@@ -127,7 +130,12 @@ def _loss_curves():
 
 
 def _odd_rows(draw):
-    lines = {"b/train.csv": TRAIN_LINES, "a/train.csv": TRAIN_LINES, "a/test.csv": TEST_LINES, "train.csv": TRAIN_LINES}
+    lines = {
+        "b/train.csv": TRAIN_LINES,
+        "a/train.csv": TRAIN_LINES,
+        "a/test.csv": TEST_LINES,
+        "train.csv": TRAIN_LINES,
+    }
     ranked = [
         "user_score",
         "global_sales",
@@ -147,16 +155,31 @@ def _odd_rows(draw):
         "fe_is_tbd",
         "platform",
     ]
-    files = {"ensemble/b.csv": 52, "ensemble/a.csv": 50, "ensemble/Z.csv": 51, "ensemble/old/a.csv": 3, "ensemble/a.csv.bak": 2}
-    held_out = [(run, 3 * at, at % 3 + 1, draw.choice(OUTPUTS)) for run in ("a", "B", "c/d") for at in range(170)]
+    files = {
+        "ensemble/b.csv": 52,
+        "ensemble/a.csv": 50,
+        "ensemble/Z.csv": 51,
+        "ensemble/old/a.csv": 3,
+        "ensemble/a.csv.bak": 2,
+    }
+    held_out = [
+        (run, 3 * at, at % 3 + 1, draw.choice(OUTPUTS)) for run in ("a", "B", "c/d") for at in range(170)
+    ]
     fold_outputs = [(3 * at, fold, draw.choice(OUTPUTS)) for at in range(60) for fold in range(1, 6)]
-    splits = [(run, fold, name, draw.choice([0, 1, 5, None])) for run in (1, 2) for fold in (1, 2, 4) for name in "abBé"]
+    splits = [
+        (run, fold, name, draw.choice([0, 1, 5, None]))
+        for run in (1, 2)
+        for fold in (1, 2, 4)
+        for name in "abBé"
+    ]
     vectors = [[draw.gauss(at % 4, 0.3) for _ in range(3)] for at in range(40)]
     vectors += [None, [], [1.0], [1.0, None, nan, 9.0], [inf, 0.0, 0.0]] + [[5.0, 5.0, 5.0]] * 30
     return {
         "games_train": _games(draw, 150, list(GAME_FIELDS)),
         "games_test": _games(draw, 40, [column for column in GAME_FIELDS if column not in SALES_COLUMNS]),
-        "game_csv_lines": [(path, 2 * at, text) for path, texts in lines.items() for at, text in enumerate(texts)],
+        "game_csv_lines": [
+            (path, 2 * at, text) for path, texts in lines.items() for at, text in enumerate(texts)
+        ],
         "title_fixes": [
             ("Dropped", "drop"),
             ("Dropped", "blank_year"),
@@ -170,7 +193,9 @@ def _odd_rows(draw):
             *((path, at * at, draw.choice(OUTPUTS)) for path, count in files.items() for at in range(count)),
             *(("Ensemble/valid.csv", at, 1.0) for at in range(52)),
         ],
-        "blend_weights": [(5, "ensemble/a.csv", 0.3), (2, "ensemble/b.csv", -0.5), (9, "ensemble/a.csv", 2.0)],
+        "blend_weights": [
+            (5, "ensemble/a.csv", 0.3), (2, "ensemble/b.csv", -0.5), (9, "ensemble/a.csv", 2.0)
+        ],
         "holdout_outputs": _resent(draw, draw.sample(held_out, 480)),
         "fold_outputs": _resent(draw, draw.sample(fold_outputs, 290)),
         "eval_log": _resent(draw, _loss_curves()),

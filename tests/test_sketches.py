@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tabwright.operators import small_groups
+from tabwright.operators.key_sets import subsets
 from tabwright.operators.profiling import QUANTILES
 from tabwright.operators.sketches import frequent_items
 from tabwright.plans import reports, review_stats, titles, titles_sql
@@ -16,19 +18,25 @@ BOTH = pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
 
 
 def present(values):
-    return [value for value in values if isinstance(value, str) or (value is not None and math.isfinite(value))]
+    return [
+        value for value in values if isinstance(value, str) or (value is not None and math.isfinite(value))
+    ]
 
 
 @BOTH
-def test_group_distinct_estimates(spark, request, tables):
+@pytest.mark.parametrize("large_group_rows", [0, 3000])
+def test_group_distinct_estimates(spark, request, monkeypatch, tables, large_group_rows):
+    monkeypatch.setattr(small_groups, "LARGE_GROUP_ROWS", large_group_rows)
     data_dir, keys = request.getfixturevalue(tables), review_stats.CATEGORY_KEYS
     groups = defaultdict(list)
     for game in read_rows(data_dir, "games_train") + read_rows(data_dir, "games_test"):
         factors = game["critic_score"], game["critic_count"]
         game["fe_product_critic_score_count"] = None if None in factors else math.prod(factors)
-        for key_set in review_stats.key_sets(keys, [1, 2, 3, 4]):
+        for key_set in subsets(keys, [1, 2, 3, 4]):
             if all(game[key] is not None for key in key_set):
-                groups[",".join(key_set), *(game[key] if key in key_set else None for key in keys)].append(game)
+                groups[
+                    ",".join(key_set), *(game[key] if key in key_set else None for key in keys)
+                ].append(game)
 
     rows = review_stats.approx_group_distinct(spark, data_dir).collect()
     assert len(rows) == len({row[:6] for row in rows}) == 4 * len(groups)

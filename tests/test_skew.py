@@ -4,13 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabwright.operators import encoders
+from tabwright.operators import encoders, group_features, ordering, small_groups
 from tabwright.operators.group_features import GroupFeature, GroupFeatureBlock, Grouping
+from tabwright.operators.group_stats import key_set_stats
 from tabwright.operators.lookup import BROADCAST_LIMIT_SETTING, attach, hot_keys, lookup
 from tabwright.operators.ordering import exact_sample, number_rows
 from tabwright.operators.profiling import QUANTILES, exact_quantiles
-from tabwright.plans import encoding, loading, review_stats, titles
-from tests.helpers import assert_matches_sql
+from tabwright.plans import encoding, loading, reports, review_stats, titles
+from tests.helpers import assert_matches_sql, assert_same_rows
 from tests.test_jobs_match_sql import STATEMENTS
 
 ROWS = 60_000
@@ -38,7 +39,9 @@ def test_only_keys_above_a_tasks_share_are_hot(skewed):
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_a_large_lookup_is_shuffled_in_balance(spark, skewed, session_setting, null_safe):
     session_setting(BROADCAST_LIMIT_SETTING, "100")
-    names = spark.createDataFrame([(key, f"name {key}") for key in [None, *range(900)]], "key int, name string")
+    names = spark.createDataFrame(
+        [(key, f"name {key}") for key in [None, *range(900)]], "key int, name string"
+    )
     joined = attach(skewed, lookup(names, ["key"], null_safe))
 
     known = (F.col("key") < 900) | (F.col("key").isNull() & F.lit(null_safe))
@@ -63,7 +66,8 @@ def test_a_hot_group_is_numbered_across_tasks(skewed):
     assert largest_task_share(numbered) < 0.2
 
 
-def test_exact_quantiles_of_a_group_that_spans_tasks(skewed):
+def test_exact_quantiles_of_a_group_that_spans_tasks(skewed, monkeypatch):
+    monkeypatch.setattr(ordering, "MOST_ROWS_IN_A_WINDOW", 100)
     values = skewed.where("key = 0").withColumn("value", F.floor(F.sqrt("id") * 7) / 3)
     expected = np.quantile(values.toPandas()["value"], list(QUANTILES.values()))
     assert exact_quantiles(values, ["key"]).first()[1:] == pytest.approx(expected)
@@ -73,13 +77,32 @@ def test_a_hot_cell_gets_its_group_features_in_balance(skewed):
     rows = skewed.withColumn("value", F.col("id") % 7)
     block = GroupFeatureBlock(GroupFeature(Grouping(("key",)), "value", name) for name in ("sum", "nunique"))
     attached = block.transform(rows, block.fit(rows), "features")
-    found = attached.select("*", F.col("features")[0].alias("sum"), F.col("features")[1].alias("nunique")).toPandas()
+    found = attached.select(
+        "*", F.col("features")[0].alias("sum"), F.col("features")[1].alias("nunique")
+    ).toPandas()
     assert len(found) == ROWS
     for name in ("sum", "nunique"):
         np.testing.assert_array_equal(found[name], found.groupby("key")["value"].transform(name))
     assert largest_task_share(attached) < 0.2
 
 
+def test_key_sets_with_a_hot_group_are_never_bucketed(skewed, monkeypatch):
+    monkeypatch.setattr(small_groups, "LARGE_GROUP_ROWS", ROWS // 10)
+    monkeypatch.setattr(small_groups, "CENSUS_FRACTION", 0.01)
+    rows = skewed.withColumns({"other": F.col("id") % 50, "value": F.col("id") % 7 / 2})
+    key_sets = [("key",), ("other",), ("key", "other")]
+    census = small_groups.take_census(rows, key_sets)
+    assert (census.large, census.small) == ([("key",)], {("other",): key_sets[1:]})
+
+    aggregates = [F.count, F.avg, F.sum, F.stddev_samp, F.max, F.min, F.count_distinct]
+    expected = [
+        (row.asDict().get("key"), row.asDict().get("other"), *row[len(keys) :])
+        for keys in key_sets
+        for row in rows.dropna(subset=keys).groupBy(*keys).agg(*(of("value") for of in aggregates)).collect()
+    ]
+    assert_same_rows(key_set_stats(rows, key_sets, ["value"]).collect(), expected)
+
+
 @pytest.mark.parametrize(("rows", "size"), [(10, 2), (14, 4), (0, 0)])
 def test_a_samples_size_rounds_halves_to_even(spark, rows, size):
     assert exact_sample(spark.range(rows), 0.25, ["id"], seed=1).count() == size
@@ -95,10 +118,22 @@ def test_a_sample_depends_on_the_seed_and_not_on_the_layout(spark):
 
 @pytest.mark.parametrize(
     "job",
-    [loading.stack_splits, encoding.ordinal_encode, review_stats.yearly_lagged_stats, titles.title_tfidf],
+    [
+        loading.stack_splits,
+        encoding.ordinal_encode,
+        review_stats.yearly_lagged_stats,
+        review_stats.build_ranked_group_features,
+        titles.title_tfidf,
+        reports.profile_numeric,
+    ],
     ids=lambda job: job.__name__,
 )
-def test_jobs_give_the_same_rows_when_no_lookup_is_small(spark, odd_dir, session_setting, monkeypatch, job):
+def test_jobs_give_the_same_rows_when_nothing_counts_as_small(
+    spark, odd_dir, session_setting, monkeypatch, job
+):
     session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(encoders, "INLINE_DICTIONARY_BYTES", -1)
+    monkeypatch.setattr(ordering, "MOST_ROWS_IN_A_WINDOW", 0)
+    monkeypatch.setattr(small_groups, "LARGE_GROUP_ROWS", 0)
+    monkeypatch.setattr(group_features, "MOST_ROWS_PER_BATCH", 10)
     assert_matches_sql(job(spark, odd_dir), odd_dir, STATEMENTS[job])

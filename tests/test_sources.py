@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabwright.operators.matrices import load_matrix, save_matrix
+from tabwright.operators.matrices import load_matrices, save_matrices
 from tabwright.runtime import distinct_labels, output_folder, shared_dir, small_table
 from tabwright.sources import keyed_table
 from tabwright.sources.csv_files import read_csv, read_lines, read_ordered_csv, write_ordered_csv
@@ -55,10 +55,10 @@ def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path, monkeypat
     monkeypatch.setattr(keyed_table, "SNAPSHOT_INTERVAL", 3)
     table, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
     for number, changes in enumerate([{"a": 1, None: 1}, {"a": None}, {"b": 3}, {None: 4}, {"b": 5}]):
-        table.upsert(small_table(spark, changes.items(), "key string, value int"), str(number))
+        table.add(small_table(spark, changes.items(), "key string, value int"), str(number))
         expected |= changes
         assert sorted(map(tuple, table.read().collect()), key=str) == sorted(expected.items(), key=str)
-    table.upsert(small_table(spark, [("a", 9)], "key string, value int"), "1")
+    table.add(small_table(spark, [("a", 9)], "key string, value int"), "1")
     assert dict(table.read().collect()) == expected
     assert len(table.layers()) == 2
 
@@ -93,5 +93,6 @@ def test_types_are_inferred_past_null_tokens(spark, tmp_path):
 @pytest.mark.parametrize("shape", [(700, 300), (0, 5)])
 def test_a_saved_matrix_comes_back_unchanged(spark, tmp_path, shape):
     matrix = np.random.default_rng(0).standard_normal(shape).astype(np.float32)
-    save_matrix(Folder(spark, str(tmp_path)), "matrix", matrix)
-    np.testing.assert_array_equal(load_matrix(Folder(spark, str(tmp_path)), "matrix"), matrix, strict=True)
+    save_matrices(Folder(spark, str(tmp_path)), "saved", {"matrix": matrix})
+    found = load_matrices(Folder(spark, str(tmp_path)), "saved")
+    np.testing.assert_array_equal(found["matrix"], matrix, strict=True)

@@ -52,7 +52,8 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, odd_dir, tmp_p
     data_dir, output_dir = tmp_path / "data", str(tmp_path / "out")
     for part in deliveries(odd_dir, data_dir, STREAMED_TABLES[job]):
         if part:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+            stopped = pytest.raises(StreamingQueryException, match="InterruptedError")
+            with monkeypatch.context() as patch, stopped:
                 stop_at_commit(patch, after=part == 1)
                 job(spark, str(data_dir), output_dir)
         assert_matches_sql(job(spark, str(data_dir), output_dir), data_dir, STATEMENTS[job])
@@ -65,5 +66,7 @@ def test_streamed_games_are_scored_once_and_as_in_a_batch(spark, odd_dir, tmp_pa
         settings = Settings(rounds=2, seed=part)
         streamed = games.stream_score_new_games(spark, str(data_dir), output_dir, settings=settings)
     batch = experiments.predict_from_saved_models(spark, odd_dir, output_dir).collect()
-    expected = [(row.line_no, sum(row.fold_log_predictions) / 5, row.prediction, row.cv_rmsle) for row in batch]
+    expected = [
+        (row.line_no, sum(row.fold_log_predictions) / 5, row.prediction, row.cv_rmsle) for row in batch
+    ]
     assert_same_rows(streamed.collect(), expected)

@@ -64,7 +64,9 @@ def test_a_folder_of_files_loads_like_the_table_of_their_lines(spark, small_dir,
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_down_sampling_is_exact_even_and_keeps_ids(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    train, test = (sorted(row["line_no"] for row in read_rows(data_dir, name)) for name in ("games_train", "games_test"))
+    train, test = (
+        sorted(row["line_no"] for row in read_rows(data_dir, name)) for name in ("games_train", "games_test")
+    )
     sample = loading.down_sample_train(spark, data_dir).collect()
     assert all((train if row.is_train else test)[row.id] == row.line_no for row in sample)
     assert Counter(row.is_train for row in set(sample)) == {1: round(len(train) / 4), 0: len(test)}
@@ -74,7 +76,9 @@ def test_down_sampling_is_exact_even_and_keeps_ids(spark, request, tables):
 
 def test_narrow_types_strictly_enclose_the_range(spark):
     rows = small_table(spark, [(0, 0, -128, 0), (126, 127, 0, 2**63 - 1)], "a long, b long, c int, d long")
-    assert [step.narrow_type for step in plan_narrowing(rows)] == ["tinyint", "smallint", "smallint", "bigint"]
+    assert [
+        step.narrow_type for step in plan_narrowing(rows)
+    ] == ["tinyint", "smallint", "smallint", "bigint"]
 
 
 def test_the_narrowed_table_keeps_its_integers(spark, odd_dir, tmp_path):
@@ -89,7 +93,9 @@ def test_a_checkpoint_is_reused_only_when_complete_and_wanted(spark, odd_dir, sm
     with pytest.raises(InterruptedError), VersionedFolder(spark, str(tmp_path)).new_version() as version:
         version.write("games", spark.range(3))
         raise InterruptedError
-    for data_dir, reuse, built_from in [(odd_dir, True, odd_dir), ("nowhere", True, odd_dir), (small_dir, False, small_dir)]:
+    for data_dir, reuse, built_from in [
+        (odd_dir, True, odd_dir), ("nowhere", True, odd_dir), (small_dir, False, small_dir)
+    ]:
         table = cleaning.feature_checkpoint_resume(spark, data_dir, str(tmp_path), reuse)
         assert_matches_sql(table, built_from, cleaning_sql.PREPARED_GAMES)
 
@@ -105,7 +111,7 @@ def test_a_delivery_counts_once_even_if_its_first_attempt_stopped(spark, odd_dir
 
     store = review_stats.yearly_stats_store(spark, str(tmp_path))
     review_stats.add_delivery(store, read_input(spark, odd_dir, "games_train"), "games_train")
-    monkeypatch.setattr(store.stats, "upsert", stop)
+    monkeypatch.setattr(store.stats, "add", stop)
     with pytest.raises(InterruptedError):
         review_stats.add_delivery(store, read_input(spark, odd_dir, "games_test"), "games_test")
 
@@ -118,7 +124,8 @@ def test_a_delivery_counts_once_even_if_its_first_attempt_stopped(spark, odd_dir
 
 def test_the_wide_pivot_keeps_platforms_apart_that_differ_in_case(spark, odd_dir, tmp_path):
     cells = companies.publisher_platform_pivot(spark, odd_dir, str(tmp_path)).collect()
-    wide = pq.read_table(newest_version(tmp_path) / "publisher_platform_counts").to_pandas().set_index("publisher")
+    written = pq.read_table(newest_version(tmp_path) / "publisher_platform_counts")
+    wide = written.to_pandas().set_index("publisher")
     assert wide.size == len(cells)
     for cell in cells:
         suffix = "#2" if cell.platform == "ds" else ""
@@ -155,7 +162,9 @@ def test_blending_files_from_a_folder(spark, tmp_path):
         (tmp_path / name).write_text("Global_Sales\n" + lines)
     mean = submissions.blend_files(spark, str(tmp_path / "*.csv"))
     assert sorted(map(tuple, mean.collect())) == [(0, 20, 2), (1, None, 2), (2, 6, 2)]
-    weighted = submissions.blend_files_weighted(spark, [str(tmp_path / "b.csv"), str(tmp_path / "a.csv")], [1, 0.5])
+    weighted = submissions.blend_files_weighted(
+        spark, [str(tmp_path / "b.csv"), str(tmp_path / "a.csv")], [1, 0.5]
+    )
     assert dict(weighted.collect()) == {0: 35, 1: None, 2: 9.5, 3: None}
 
 
