@@ -37,12 +37,11 @@ def ngrams(column: Column | str, sizes: Iterable[int]) -> Column:
     """Every run of consecutive tokens of the given sizes, joined by single spaces."""
 
     def of_size(words: Column, size: int) -> Column:
-        if size == 1:
-            return words
-        return F.transform(
-            F.slice(words, size, F.size(words)),
-            lambda last, at: F.concat_ws(" ", *(F.get(words, at + step) for step in range(size - 1)), last),
-        )
+        def ending_with(last: Column, at: Column) -> Column:
+            earlier = [part for step in range(size - 1) for part in (F.get(words, at + step), F.lit(" "))]
+            return F.concat(*earlier, last)
+
+        return F.transform(F.slice(words, size, F.size(words)), ending_with) if size > 1 else words
 
     return bind(tokens(column), lambda words: F.concat(*(of_size(words, size) for size in sizes)))
 

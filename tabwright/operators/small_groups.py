@@ -8,7 +8,6 @@ the bucket under each key set that the base serves.
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -30,14 +29,14 @@ from tabwright.operators.key_sets import (
     masked_keys,
     subsets,
 )
-from tabwright.runtime import parallelism
+from tabwright.runtime import tasks_for
 
 # A group is large from about this many rows. The census that finds such groups sees a sample; it
 # decides only how a key set is aggregated, never which rows count.
 LARGE_GROUP_ROWS = 100_000
 CENSUS_FRACTION = 0.001
 
-ROWS_PER_BUCKET = 100_000
+ROWS_PER_BUCKET = 250_000
 
 # Each statistic as an Arrow aggregate function, and the type of its result.
 ARROW_AGGREGATES = {
@@ -95,14 +94,14 @@ def summarise_small_groups(
             calls.append((measure, function))
             schema.add(f"{measure}_{statistic}", kind)
 
-    tasks = parallelism(rows.sparkSession)
-    buckets_per_base = tasks * math.ceil((1 + census.rows) / (tasks * ROWS_PER_BUCKET))
+    # Each task gets one bucket of every base.
+    tasks = tasks_for(rows.sparkSession, census.rows, ROWS_PER_BUCKET)
     served = list(census.small.values())
 
     def summarise_bucket(bucket: pa.Table) -> pa.Table:
         aggregates = [(*call, pc.VarianceOptions(ddof=1) if call[1] == "stddev" else None) for call in calls]
         summaries = [bucket.select(keys)[:0]]
-        for key_set in served[bucket["_bucket"][0].as_py() // buckets_per_base]:
+        for key_set in served[bucket["_bucket"][0].as_py() // tasks]:
             groups = bucket.group_by(list(key_set), use_threads=False).aggregate(aggregates)
             for key in key_set:
                 groups = groups.filter(groups[key].is_valid()) if groups[key].null_count else groups
@@ -110,11 +109,11 @@ def summarise_small_groups(
         return pa.concat_tables(summaries, promote_options="default").combine_chunks()
 
     masks = int_array(key_mask(keys, base) for base in census.small)
-    place = F.pmod(F.hash(*masked_keys(keys).values()), F.lit(buckets_per_base))
+    place = F.pmod(F.hash(*masked_keys(keys).values()), F.lit(tasks))
     return (
         rows.select("*", F.posexplode(masks).alias("_base", MASK))
         .where(has_masked_keys(keys))
-        .select((F.col("_base") * buckets_per_base + place).alias("_bucket"), *keys, *measures)
+        .select((F.col("_base") * tasks + place).alias("_bucket"), *keys, *measures)
         .repartitionById(tasks, "_bucket")
         .groupBy("_bucket")
         .applyInArrow(summarise_bucket, schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabwright.operators.group_stats import roll_up, statistic_columns, summarise, value_counts
 from tabwright.operators.lookup import attach, lookup
-from tabwright.runtime import spread, union_all
+from tabwright.runtime import union_all
 from tabwright.sources.keyed_table import CountTable, KeyedTable
 
 
@@ -34,7 +34,7 @@ class StoredGroupStats:
         """
         if self.has(label):
             return
-        grouped = spread(rows.dropna(subset=self.keys))
+        grouped = rows.dropna(subset=self.keys)
         self.counts.add(value_counts(grouped, self.keys, self.measures), label)
         self.stats.add(self._touched_groups(grouped).withColumn("delivery", F.lit(label)), label)
 

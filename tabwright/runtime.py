@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -77,11 +78,16 @@ def materialize_with_totals(rows: DataFrame, aggregates: Sequence[Column]) -> tu
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of partitions for stages that do much work per input byte."""
+    """The number of partitions for a stage that does much work per byte of an input of unknown size."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def tasks_for(spark: SparkSession, amount: int, most_per_task: int) -> int:
+    """The number of partitions for a known amount of work: one per core, or more to keep the bound."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(amount / most_per_task))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Repartition a scan of a few small files, whose row groups would leave most cores idle.
 
@@ -92,9 +98,9 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if is_small else scan
 
 
-def by_key(rows: DataFrame, key: Sequence[str], tasks: int | None = None) -> DataFrame:
+def by_key(rows: DataFrame, key: Sequence[str], tasks: int) -> DataFrame:
     """Lay rows out by their unique key, so that seeded sampling does not depend on the stored order."""
-    return rows.repartition(tasks or parallelism(rows.sparkSession), *key).sortWithinPartitions(*key)
+    return rows.repartition(tasks, *key).sortWithinPartitions(*key)
 
 
 def concurrently(
