@@ -55,18 +55,22 @@ def uncertainty_coefficients(rows: DataFrame, columns: Sequence[str]) -> DataFra
     entropy = F.when(F.count("*") > 1, F.log(F.sum(n)) - F.sum(n * F.log(n)) / F.sum(n)).otherwise(0.0)
     entropies = counts.groupBy(MASK).agg(entropy.alias("entropy"))
     # One row that maps each column, and each pair of columns, to its entropy.
-    by_mask = entropies.agg(F.map_from_entries(F.collect_list(F.struct("*"))).alias("entropy"))
-
-    def entropy_of(*column_set: str) -> Column:
-        return F.col("entropy")[key_mask(columns, column_set)]
-
+    by_mask = entropies.agg(F.map_from_entries(F.collect_list(F.struct("*"))).alias("entropies"))
     cells = [
-        (F.lit(one), F.lit(other), entropy_of(one), entropy_of(one, other) - entropy_of(other))
+        [F.lit(value) for value in (one, other, key_mask(columns, (one,)), key_mask(columns, (other,)))]
         for one, other in permutations(columns, 2)
     ]
-    types = {"explained_column": "string", "given_column": "string"}
-    pairs = by_mask.where(F.size("entropy") > 0).select(
-        as_rows(cells, **types, entropy="double", remaining="double")
+    named = as_rows(cells, explained_column="string", given_column="string", one="int", other="int")
+    entropy_of, one, other = F.col("entropies"), F.col("one"), F.col("other")
+    pairs = (
+        by_mask.where(F.size(entropy_of) > 0)
+        .select("*", named)
+        .select(
+            "explained_column",
+            "given_column",
+            entropy_of[one].alias("entropy"),
+            (entropy_of[one + other] - entropy_of[other]).alias("remaining"),
+        )
     )
     explained = 1 - F.coalesce(F.try_divide("remaining", "entropy"), F.lit(0.0))
     return pairs.withColumn("uncertainty", _clamp(explained, 0.0)).drop("remaining")

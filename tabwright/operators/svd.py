@@ -33,7 +33,8 @@ Basis = TypeVar("Basis", np.ndarray, DataFrame)
 MAX_BASIS_BYTES = 256 * 1024 * 1024
 EXTRA_DIRECTIONS = 24
 MAX_PASSES = 30
-START_NOISE = 0.5
+# A start vector is an axis of length 1 plus noise of this length.
+START_NOISE = 4.0
 # Squared singular values below this share of the largest are rounding noise beyond the rank.
 RANK_TOLERANCE = 1e-14
 INDEPENDENCE_TOLERANCE = 1e-10
@@ -212,14 +213,15 @@ def _merge_parallel_columns(
 
 
 def _start(energy: np.ndarray, rank: int, seed: int) -> np.ndarray:
-    """The axes of the heaviest columns, blurred so that no direction is missed.
+    """Random vectors that lean towards the axes of the heaviest columns, which saves some passes.
 
-    Counts and term weights are heavy-tailed, so this is several passes ahead of a random start.
+    With little noise, directions that are spread over light columns would stay hidden so long that
+    the iteration seems to have converged.
     """
     directions = min(rank + EXTRA_DIRECTIONS, len(energy))
     start = np.random.default_rng(seed).random((len(energy), directions), np.float32)
     start -= 0.5
-    start *= 2 * START_NOISE * energy[:, None] / np.linalg.norm(energy)
+    start *= START_NOISE * math.sqrt(12 / len(energy))
     # Rounding keeps the order of equally heavy columns apart from the order of summation.
     heaviest = np.argsort(-energy.astype(np.float32), kind="stable")[:directions]
     start[heaviest, np.arange(directions)] += 1
@@ -239,12 +241,12 @@ def _start_table(entries: DataFrame, rank: int, seed: int) -> DataFrame:
     """``_start`` as a table."""
     energies = entries.groupBy("position").agg(F.sum(F.col("weight") ** 2).alias("energy"))
     columns = number_rows(energies, "place", [F.desc("energy"), "position"])
-    width, norm = columns.agg(F.count("*"), F.sqrt(F.sum(F.col("energy") ** 2))).first()
+    width = columns.count()
 
     def element(direction: Column) -> Column:
         noise = F.xxhash64(F.lit(seed), "position", direction) / 2.0**63
         axis = (direction == F.col("place")).cast("double")
-        return axis + noise * START_NOISE * F.col("energy") / norm
+        return axis + noise * START_NOISE * math.sqrt(3 / width)
 
     directions = F.sequence(F.lit(0), F.lit(min(rank + EXTRA_DIRECTIONS, width) - 1))
     return materialize(columns.select("position", F.transform(directions, element).alias("vector")))
