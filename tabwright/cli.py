@@ -15,11 +15,23 @@ from tabwright.sources.folders import VersionedFolder
 
 
 def run_import(spark: SparkSession, args: Namespace) -> str:
-    """Turn train.csv and test.csv files into the input tables."""
-    loading.import_csv_inputs(spark, args.csv_dir, args.data_dir, args.ranking, args.fixes)
+    """Turn a folder's train.csv and test.csv into the input tables."""
+    files = {
+        "games_train": f"{args.csv_dir}/train.csv",
+        "games_test": f"{args.csv_dir}/test.csv",
+        "feature_ranking": args.ranking,
+        "title_fixes": args.fixes,
+    }
+    loading.import_csv_inputs(spark, {name: path for name, path in files.items() if path}, args.data_dir)
     return args.data_dir
 
 
+def run_load(spark: SparkSession, args: Namespace) -> str:
+    """Check every train.csv and test.csv below a folder; stack good records and quarantine bad ones."""
+    loading.load_game_folder(spark, args.csv_dir, args.output_dir)
+    return _newest(spark, args.output_dir)
+
+
 def run_features(spark: SparkSession, args: Namespace) -> str:
     """Build and save the full feature table."""
     checkpoint_dir = f"{args.output_dir}/features"
@@ -68,6 +80,8 @@ def build_parser() -> ArgumentParser:
     importing.add_argument("--ranking", help="an importance file with the columns feature, importance")
     importing.add_argument("--fixes", help="known bad records, with the columns name, fix")
 
+    command("load", run_load, "csv_dir", "output_dir")
+
     for name, run in (("features", run_features), ("train", run_train)):
         job = command(name, run, "data_dir", "output_dir")
         job.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="such as folds=7 rate=0.1")

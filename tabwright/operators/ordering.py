@@ -1,8 +1,8 @@
-"""Positions, running totals and exact-size samples without sending a group to one task.
+"""Positions, running totals, top lists and exact-size samples without sending a group to one task.
 
-A window over a whole table, or over a group that holds a third of it, runs in a single task.
-Here the rows are range-partitioned by group and order, so a large group spans many partitions.
-Each partition counts by itself and adds the total of the group's earlier partitions.
+A window over a whole table, or over a group that holds a third of it, runs in a single task. Here
+a group is cut into *spans* of consecutive rows. Each span counts by itself and adds the total of
+the group's earlier spans.
 """
 
 from __future__ import annotations
@@ -15,42 +15,77 @@ from pyspark.sql import functions as F
 from tabwright.operators.lookup import attach, lookup
 from tabwright.runtime import materialize, materialize_with_totals
 
+Order = Sequence[Column | str]
+
 # A summary that has been counted and has at most this many rows may go through a plain window.
 MOST_ROWS_IN_A_WINDOW = 300_000
 
+# Unique positions that differ only in their last 16 bits form a span of at most 65,536 rows.
+SPAN_BITS = 16
+
+# A sample is cut off inside one of the 4,096 bands that the first 12 bits of a hash make.
+BAND_BITS = 12
+
 
 def number_rows(
-    rows: DataFrame,
-    name: str,
-    order_by: Sequence[Column | str],
-    within: Sequence[str] = (),
-    start: int = 0,
+    rows: DataFrame, name: str, order_by: Order, within: Sequence[str] = (), start: int = 0
 ) -> DataFrame:
-    """Add each row's position within its group. ``order_by`` must leave no ties."""
+    """Add each row's place within its group, in any order that leaves no ties.
+
+    The spans are range partitions, so the rows are sorted and materialized.
+    """
     ranged = _range_sorted(rows, within, order_by)
     span = [*within, "_range"]
     spans = ranged.groupBy(*span).agg(F.count("*").alias("_size"), F.min("_slot").alias("_first"))
-    shift = _earlier_spans(within) - F.col("_first") + start
+    shift = _total_before("_size", ["_range"], within) - F.col("_first") + start
     shifts = lookup(spans.select(*span, shift.alias("_shift")), span, null_safe=True)
     numbered = attach(ranged, shifts).withColumn(name, F.col("_slot") + F.col("_shift"))
     return numbered.drop("_range", "_slot", "_shift")
 
 
 def number_summary(
-    summary: DataFrame,
-    name: str,
-    order_by: Sequence[Column | str],
-    within: Sequence[str] = (),
-    start: int = 0,
+    summary: DataFrame, name: str, order_by: Order, within: Sequence[str] = (), start: int = 0
 ) -> DataFrame:
     """``number_rows`` for the result of an aggregation, which is costly to repeat and often small."""
-    stored, (count,) = materialize_with_totals(summary, [F.count("*")])
-    if count > MOST_ROWS_IN_A_WINDOW:
+    stored, is_small = _materialize_and_count(summary)
+    if not is_small:
         return number_rows(stored, name, order_by, within, start)
     place = F.row_number().over(Window.partitionBy(*within).orderBy(*order_by))
     return stored.withColumn(name, place.cast("long") + (start - 1))
 
 
+def close_gaps(rows: DataFrame, name: str, order_by: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """``number_rows`` from 0 for an order that ends in a whole number, such as a line number.
+
+    The spans follow from that number, so the rows are shuffled once and never stored.
+    """
+    *leading, position = order_by
+    span = [*within, *leading, "_span"]
+    placed = rows.withColumn("_span", F.shiftright(position, SPAN_BITS))
+    sizes = placed.groupBy(*span).agg(F.count("*").alias("_size"))
+    totals = running_total(sizes, "_size", [*leading, "_span"], within)
+    offsets = lookup(totals.select(*span, F.col("before").alias("_offset")), span, null_safe=True)
+    local = placed.withColumn(name, F.row_number().over(Window.partitionBy(*span).orderBy(position)))
+    numbered = attach(local, offsets).withColumn(name, F.col("_offset") + F.col(name) - 1)
+    return numbered.drop("_span", "_offset")
+
+
+def running_total(summary: DataFrame, weight: str, order_by: Order, within: Sequence[str]) -> DataFrame:
+    """Add ``before``, the weight of the group's earlier rows, and ``total``, that of all of them."""
+    stored, is_small = _materialize_and_count(summary)
+    total = F.sum(weight).over(Window.partitionBy(*within))
+    if is_small:
+        return stored.withColumns({"total": total, "before": _total_before(weight, order_by, within)})
+
+    ranged = _range_sorted(stored, within, order_by)
+    span = [*within, "_range"]
+    spans = ranged.groupBy(*span).agg(F.sum(weight).alias(weight))
+    offsets = spans.withColumns({"total": total, "_offset": _total_before(weight, ["_range"], within)})
+    placed = attach(ranged, lookup(offsets.drop(weight), span, null_safe=True))
+    before = F.col("_offset") + _total_before(weight, ["_slot"], span)
+    return placed.withColumn("before", before).drop("_range", "_slot", "_offset")
+
+
 def most_frequent(rows: DataFrame, item: str, count: str, top: int, within: str, name: str) -> DataFrame:
     """Each group's ``top`` items by falling count, ties by item, with their rank from 1.
 
@@ -59,56 +94,50 @@ def most_frequent(rows: DataFrame, item: str, count: str, top: int, within: str,
     """
     counted = materialize(rows)
     histogram = counted.groupBy(within, count).agg(F.count("*").alias("_items"))
-    ahead = F.sum("_items").over(Window.partitionBy(within).orderBy(F.desc(count))) - F.col("_items")
-    least = histogram.withColumn("_ahead", ahead).where(F.col("_ahead") < top)
-    thresholds = lookup(least.groupBy(within).agg(F.min(count).alias("_least")), [within])
+    ahead = _total_before("_items", [F.desc(count)], [within])
+    needed = histogram.withColumn("_ahead", ahead).where(F.col("_ahead") < top)
+    thresholds = lookup(needed.groupBy(within).agg(F.min(count).alias("_least")), [within])
     leaders = attach(counted, thresholds).where(F.col(count) >= F.col("_least")).drop("_least")
     ranked = number_summary(leaders, name, [F.desc(count), item], [within], start=1)
     return ranked.where(F.col(name) <= top).withColumn(name, F.col(name).cast("int"))
 
 
-def running_total(
-    summary: DataFrame, weight: str, order_by: Sequence[Column | str], within: Sequence[str]
-) -> DataFrame:
-    """Add ``before``, the weight of the group's earlier rows, and ``total``, that of all of them."""
-    rows, (count,) = materialize_with_totals(summary, [F.count("*")])
-    if count <= MOST_ROWS_IN_A_WINDOW:
-        group = Window.partitionBy(*within)
-        before = F.sum(weight).over(group.orderBy(*order_by)) - F.col(weight)
-        return rows.withColumns({"total": F.sum(weight).over(group), "before": before})
-
-    ranged = _range_sorted(rows, within, order_by)
-    span = [*within, "_range"]
-    spans = ranged.groupBy(*span).agg(F.sum(weight).alias("_size"))
-    offsets = spans.select(
-        *span,
-        _earlier_spans(within).alias("_offset"),
-        F.sum("_size").over(Window.partitionBy(*within)).alias("total"),
-    )
-    so_far = Window.partitionBy(*span).orderBy("_slot").rowsBetween(Window.unboundedPreceding, 0)
-    before = F.col("_offset") + F.sum(weight).over(so_far) - F.col(weight)
-    totalled = attach(ranged, lookup(offsets, span, null_safe=True)).withColumn("before", before)
-    return totalled.drop("_range", "_slot", "_offset")
-
-
 def random_order(key: Sequence[str], seed: int) -> list[Column | str]:
     """An order that depends only on the seed and the rows' unique keys."""
     return [F.xxhash64(F.lit(seed), *key), *key]
 
 
 def exact_sample(rows: DataFrame, fraction: float, key: Sequence[str], seed: int) -> DataFrame:
-    """Draw exactly ``round(fraction * n)`` rows without replacement, whatever the stored order."""
+    """Draw exactly ``round(fraction * n)`` rows without replacement, whatever the stored order.
+
+    They are the first in ``random_order``. Only the keys around the cut are sorted; the sample
+    itself is a filter.
+    """
     if not 0 <= fraction <= 1:
         raise ValueError(f"The fraction to sample must lie between 0 and 1, not {fraction}.")
     if fraction == 1:
         return rows
-    shuffled = number_rows(rows, "_place", random_order(key, seed))
-    return shuffled.where(F.col("_place") < round(fraction * shuffled.count())).drop("_place")
+    order = random_order(key, seed)
+    draw, band = F.struct(*order), F.shiftright(order[0], 64 - BAND_BITS)
+    bands = sorted(rows.groupBy(band).count().collect())
+    wanted = round(fraction * sum(size for _, size in bands))
+    for number, size in bands:
+        if wanted < size:
+            around = number_summary(rows.where(band == number).select(draw.alias("draw")), "place", ["draw"])
+            first_left_out = around.where(F.col("place") == wanted).first()["draw"]
+            cut = F.struct(*map(F.lit, first_left_out)).cast(around.schema["draw"].dataType)
+            return rows.where(draw < cut)
+        wanted -= size
+    return rows
+
+
+def _materialize_and_count(summary: DataFrame) -> tuple[DataFrame, bool]:
+    """The stored summary, and whether it is small enough for a plain window."""
+    stored, (count,) = materialize_with_totals(summary, [F.count("*")])
+    return stored, count <= MOST_ROWS_IN_A_WINDOW
 
 
-def _range_sorted(
-    rows: DataFrame, within: Sequence[str], order_by: Sequence[Column | str]
-) -> DataFrame:
+def _range_sorted(rows: DataFrame, within: Sequence[str], order_by: Order) -> DataFrame:
     """Sort globally and record where each row landed; ``_slot`` rises by 1 inside a partition.
 
     Range boundaries come from a sample, so the result is checkpointed before anything uses them.
@@ -119,9 +148,7 @@ def _range_sorted(
     return materialize(placed)
 
 
-def _earlier_spans(within: Sequence[str]) -> Column:
-    """The size of a group's earlier partitions. The window sees one row per partition at most."""
-    earlier = (
-        Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return F.coalesce(F.sum("_size").over(earlier), F.lit(0))
+def _total_before(weight: str, order_by: Order, within: Sequence[str]) -> Column:
+    """The weight of a group's earlier rows, by a plain window: only for groups of bounded size."""
+    earlier = Window.partitionBy(*within).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum(weight).over(earlier))

@@ -142,6 +142,21 @@ def exact_quantiles(values: DataFrame, within: Sequence[str]) -> DataFrame:
     return placed.groupBy(*within).agg(*_named(quantiles))
 
 
+def extreme_values(train: DataFrame, test: DataFrame, top: int = 5) -> DataFrame:
+    """Per split and numeric column: its ``top`` smallest, largest and commonest values, with counts."""
+    values = per_split(train, test, melt_numbers)
+    counts = values.groupBy(*COLUMN_KEY, "value").agg(F.count("*").alias("row_count"))
+    scores = {"smallest": F.col("value"), "largest": -F.col("value"), "commonest": -F.col("row_count")}
+    cells = [(F.lit(kind), score) for kind, score in scores.items()]
+    # Spark keeps only each task's leaders before this window's shuffle, as the rank is limited.
+    order = Window.partitionBy(*COLUMN_KEY, "kind").orderBy("score", "value")
+    return (
+        counts.select("*", as_rows(cells, kind="string", score="double"))
+        .select(*COLUMN_KEY, "kind", F.row_number().over(order).alias("value_rank"), "value", "row_count")
+        .where(F.col("value_rank") <= top)
+    )
+
+
 def estimate_columns(rows: DataFrame) -> DataFrame:
     """Per column: exact value and missing counts, with an estimated distinct count and quantiles.
 

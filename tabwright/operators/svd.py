@@ -26,7 +26,7 @@ from tabwright.functions.vectors import sparse_entries
 from tabwright.operators.lookup import attach, lookup
 from tabwright.operators.matrices import sum_matrices
 from tabwright.operators.ordering import number_rows
-from tabwright.runtime import materialize
+from tabwright.runtime import materialize, parallelism
 
 Basis = TypeVar("Basis", np.ndarray, DataFrame)
 
@@ -104,7 +104,7 @@ def fit_projection(
     if not (rank and entries):
         return Projection(basis_row, share, np.zeros((1 + len(energy), 0), np.float32), np.zeros((0, rank)))
     tasks = 1 + math.ceil(entries / (ENTRIES_PER_COLUMN_AND_TASK * len(energy)))
-    matrix = rows.select(vector).coalesce(tasks)
+    matrix = rows.select(vector).coalesce(min(tasks, parallelism(rows.sparkSession)))
 
     # The tall matrices are single precision. The small ones are exact for the rounded basis, so the
     # directions still come out orthonormal in double precision.

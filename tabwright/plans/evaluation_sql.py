@@ -1,6 +1,6 @@
 """What the exact evaluation jobs return, as DuckDB SQL."""
 
-from tabwright.plans.evaluation import SEGMENT_COLUMNS
+from tabwright.plans.evaluation import FEATURE_FAMILIES, SEGMENT_COLUMNS
 from tabwright.plans.inputs_sql import finite, to_sales, union_all
 
 _HELD_OUT = f"""held_out AS (
@@ -64,3 +64,14 @@ FROM (SELECT DISTINCT * FROM split_counts)
 JOIN (SELECT run_id, count(DISTINCT fold) AS models FROM split_counts GROUP BY run_id) USING (run_id)
 GROUP BY run_id, feature, models
 """
+
+_FAMILY = " ".join(
+    f"WHEN regexp_matches(feature, '{pattern}') THEN '{name}'" for name, pattern in FEATURE_FAMILIES.items()
+)
+
+FAMILY_IMPORTANCE = f"""
+SELECT *, importance / nullif(sum(importance) OVER (PARTITION BY run_id), 0) AS share
+FROM (SELECT run_id, CASE {_FAMILY} ELSE 'own_column' END AS family, count(*) AS features,
+             sum(importance) AS importance
+      FROM ({IMPORTANCE_RANKING}) GROUP BY ALL)
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,13 +25,14 @@ def write_comparison(
     train, test = train.drop(*skip), test.drop(*skip)
     shared = [column for column in train.columns if column in test.columns and column != target]
 
-    def each_split(step):
+    def each_split(step: Callable[[DataFrame], DataFrame]) -> Callable[[], DataFrame]:
         return lambda: per_split(train, test, step)
 
     sections = {
         "summary": lambda: profiling.compare_columns(train, test),
         "duplicate_rows": each_split(profiling.count_duplicates),
         "numeric_summaries": lambda: profiling.describe_numbers(train, test),
+        "extreme_values": lambda: profiling.extreme_values(train, test),
         "top_categories": lambda: profiling.top_categories(train, test),
         "histograms": lambda: profiling.histograms(train.select(shared), test.select(shared)),
         "target_means": lambda: profiling.target_means(train, target),
@@ -68,6 +69,11 @@ def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe_numbers(*read_records(spark, data_dir))
 
 
+def profile_extreme_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each numeric column's five smallest, largest and commonest values, which expose placeholders."""
+    return profiling.extreme_values(*read_records(spark, data_dir))
+
+
 def profile_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most common training values of each text column, train beside test."""
     return profiling.top_categories(*read_records(spark, data_dir))

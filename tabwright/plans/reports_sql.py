@@ -45,6 +45,16 @@ NUMERIC_SUMMARIES = union_all(
     for column in columns
 )
 
+EXTREME_VALUES = union_all(
+    f"""SELECT {split} AS is_train, '{column}' AS column_name, '{kind}' AS kind,
+               row_number() OVER (ORDER BY {order})::INT AS value_rank, x AS value, count(*) AS row_count
+        FROM (SELECT {finite(column)} AS x FROM {table}) WHERE x IS NOT NULL
+        GROUP BY x QUALIFY value_rank <= 5"""
+    for split, table, columns in _SPLITS
+    for column in columns
+    for kind, order in {"smallest": "x", "largest": "x DESC", "commonest": "count(*) DESC, x"}.items()
+)
+
 
 def _category_counts(columns: list[str]) -> str:
     counts = union_all(

@@ -20,6 +20,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+MOST_TASKS_PER_CORE = 3
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -84,8 +85,12 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def tasks_for(spark: SparkSession, amount: int, most_per_task: int) -> int:
-    """The number of partitions for a known amount of work: one per core, or more to keep the bound."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(amount / most_per_task))
+    """The number of partitions for a known amount of work.
+
+    That is the session's ``parallelism``, within a few tasks per core, or more to keep the bound.
+    """
+    usual = min(parallelism(spark), MOST_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return max(usual, math.ceil(amount / most_per_task))
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.runtime import concurrently
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -44,6 +46,10 @@ class Folder:
         rows.write.options(**options or {}).parquet(self.path_of(name))
         return self.spark.read.schema(rows.schema).parquet(self.path_of(name))
 
+    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """``write`` the named tables side by side."""
+        return dict(concurrently(self.spark, lambda name: (name, self.write(name, tables[name])), tables))
+
     def read_note(self, name: str) -> dict:
         """A JSON file in the folder."""
         file_system, path = self._locate(self.path_of(name))

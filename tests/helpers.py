@@ -69,6 +69,12 @@ def read_rows(data_dir, name):
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 
 
+def all_games(data_dir):
+    """The train and test games by ``(is_train, line_no)``."""
+    splits = {1: read_rows(data_dir, "games_train"), 0: read_rows(data_dir, "games_test")}
+    return {(split, row["line_no"]): row for split, rows in splits.items() for row in rows}
+
+
 def read_csv_parts(path):
     """The header and the records of a folder of CSV parts, in name order."""
     header, records = None, []

@@ -8,7 +8,7 @@ from tabwright.operators import encoders, group_features, ordering, small_groups
 from tabwright.operators.group_features import GroupFeature, GroupFeatureBlock, Grouping
 from tabwright.operators.group_stats import key_set_stats
 from tabwright.operators.lookup import BROADCAST_LIMIT_SETTING, attach, hot_keys, lookup
-from tabwright.operators.ordering import exact_sample, number_rows
+from tabwright.operators.ordering import close_gaps, exact_sample, number_rows
 from tabwright.operators.profiling import QUANTILES, exact_quantiles
 from tabwright.plans import encoding, loading, reports, review_stats, titles
 from tests.helpers import assert_matches_sql, assert_same_rows
@@ -66,6 +66,16 @@ def test_a_hot_group_is_numbered_across_tasks(skewed):
     assert largest_task_share(numbered) < 0.2
 
 
+@pytest.mark.parametrize("gap", [100, 10**14])
+def test_gaps_of_any_size_are_closed_across_tasks(skewed, gap):
+    rows = skewed.withColumn("position", (F.col("id") - 999) * gap)
+    numbered = close_gaps(rows, "place", ["position"], within=["key"])
+    found = numbered.toPandas()
+    assert len(found) == ROWS
+    assert (found["place"] == found.groupby("key", dropna=False)["id"].rank() - 1).all()
+    assert largest_task_share(numbered) < 0.2
+
+
 def test_exact_quantiles_of_a_group_that_spans_tasks(skewed, monkeypatch):
     monkeypatch.setattr(ordering, "MOST_ROWS_IN_A_WINDOW", 100)
     values = skewed.where("key = 0").withColumn("value", F.floor(F.sqrt("id") * 7) / 3)
@@ -103,7 +113,7 @@ def test_key_sets_with_a_hot_group_are_never_bucketed(skewed, monkeypatch):
     assert_same_rows(key_set_stats(rows, key_sets, ["value"]).collect(), expected)
 
 
-@pytest.mark.parametrize(("rows", "size"), [(10, 2), (14, 4), (0, 0)])
+@pytest.mark.parametrize(("rows", "size"), [(10, 2), (14, 4), (0, 0), (1, 0), (100_002, 25_000)])
 def test_a_samples_size_rounds_halves_to_even(spark, rows, size):
     assert exact_sample(spark.range(rows), 0.25, ["id"], seed=1).count() == size
 

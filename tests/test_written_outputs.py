@@ -135,7 +135,7 @@ def test_the_wide_pivot_keeps_platforms_apart_that_differ_in_case(spark, odd_dir
 def test_the_comparison_saves_every_section(spark, odd_dir, tmp_path):
     reports.compare_train_test(spark, odd_dir, str(tmp_path))
     report = VersionedFolder(spark, str(tmp_path)).current()
-    assert len(report.names()) == 9
+    assert len(report.names()) == 10
     assert all(report.read(name).count() for name in report.names())
     assert_matches_sql(report.read("numeric_summaries"), odd_dir, reports_sql.NUMERIC_SUMMARIES)
     assert_matches_sql(report.read("top_categories"), odd_dir, reports_sql.TOP_CATEGORIES)
