@@ -1,0 +1,43 @@
+"""Keeping NumPy's linear algebra on one thread while Spark's tasks may share the machine.
+
+OpenBLAS threads wait for each other by spinning. On busy cores that makes a small eigenproblem
+dozens of times slower than it is on one thread.
+"""
+
+from __future__ import annotations
+
+import ctypes
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import numpy as np
+
+_lock = threading.Lock()
+_saved_counts: list[int] = []
+
+
+@contextmanager
+def one_blas_thread() -> Iterator[None]:
+    """Limit the OpenBLAS that NumPy's wheels bundle, until the last of any concurrent users leaves.
+
+    Other builds of NumPy are left as they are.
+    """
+    with _lock:
+        _saved_counts.append(_swap_thread_count(1))
+    try:
+        yield
+    finally:
+        with _lock:
+            _swap_thread_count(_saved_counts.pop())
+
+
+def _swap_thread_count(count: int) -> int:
+    """Set the number of threads and return the previous one."""
+    try:
+        library = ctypes.CDLL(np.linalg._umath_linalg.__file__)
+        previous = library.scipy_openblas_get_num_threads64_()
+    except (AttributeError, OSError):
+        return count
+    library.scipy_openblas_set_num_threads64_(count)
+    return previous

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from tabwright.blas import one_blas_thread
 from tabwright.functions.kernels import add_sparse_product, to_arrays, to_entries, to_matrix
 from tabwright.functions.vectors import sparse_entries
 from tabwright.operators.lookup import attach, lookup
@@ -124,7 +125,8 @@ def fit_projection(
         shared.destroy()
         return products
 
-    basis, rotation = _iterate(_start(energy, rank, seed), rank, tolerance, multiply, _gram, _times_small)
+    with one_blas_thread():
+        basis, rotation = _iterate(_start(energy, rank, seed), rank, tolerance, multiply, _gram, _times_small)
     return Projection(basis_row, share, basis, rotation)
 
 

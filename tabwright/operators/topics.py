@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tabwright.functions.arrays import index_of_max
 from tabwright.functions.vectors import has_entries
 
-UPDATES = 20
+UPDATES = 12
 # Each update learns from a mini-batch of about this many rows; every row is scored afterwards.
-ROWS_PER_UPDATE = 8192
+ROWS_PER_UPDATE = 4096
 LEAST_BATCH_SHARE = 1 / UPDATES
 
 

@@ -1,8 +1,10 @@
 """Comparisons and brute-force computations that several test modules share."""
 
 import csv
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -65,6 +67,12 @@ def _close(found, wanted):
     return found == wanted
 
 
+def physical_plan(rows):
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return plan.getvalue()
+
+
 def read_rows(data_dir, name):
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 
