@@ -2,14 +2,15 @@
 
 Aggregating before the shuffle would hardly shrink such groups, and would repeat every row for
 every key set. The rows are instead shuffled by a few *bases*. A base is part of a key set and still
-has only small groups, so a bucket of its groups holds all of theirs, whole. Arrow then summarises
-the bucket under each key set that the base serves.
+has only small groups, so one task's *bucket* of them holds the key set's groups whole. Arrow then
+summarises the bucket under each key set that the base serves.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,10 +34,10 @@ from tabwright.runtime import tasks_for
 
 # A group is large from about this many rows. The census that finds such groups sees a sample; it
 # decides only how a key set is aggregated, never which rows count.
-LARGE_GROUP_ROWS = 100_000
-CENSUS_FRACTION = 0.001
+LARGE_GROUP_ROWS = 400_000
+CENSUS_FRACTION = 0.0005
 
-ROWS_PER_BUCKET = 250_000
+ROWS_PER_BUCKET = 1_000_000
 
 # Each statistic as an Arrow aggregate function, and the type of its result.
 ARROW_AGGREGATES = {
@@ -94,27 +95,27 @@ def summarise_small_groups(
             calls.append((measure, function))
             schema.add(f"{measure}_{statistic}", kind)
 
-    # Each task gets one bucket of every base.
-    tasks = tasks_for(rows.sparkSession, census.rows, ROWS_PER_BUCKET)
-    served = list(census.small.values())
+    served = {key_mask(keys, base): key_sets for base, key_sets in census.small.items()}
 
-    def summarise_bucket(bucket: pa.Table) -> pa.Table:
+    def summarise(members: pa.Table, key_set: KeySet) -> pa.Table:
         aggregates = [(*call, pc.VarianceOptions(ddof=1) if call[1] == "stddev" else None) for call in calls]
-        summaries = [bucket.select(keys)[:0]]
-        for key_set in served[bucket["_bucket"][0].as_py() // tasks]:
-            groups = bucket.group_by(list(key_set), use_threads=False).aggregate(aggregates)
-            for key in key_set:
-                groups = groups.filter(groups[key].is_valid()) if groups[key].null_count else groups
-            summaries.append(groups.rename_columns([*key_set, *schema.names[len(keys) :]]))
-        return pa.concat_tables(summaries, promote_options="default").combine_chunks()
-
-    masks = int_array(key_mask(keys, base) for base in census.small)
-    place = F.pmod(F.hash(*masked_keys(keys).values()), F.lit(tasks))
+        groups = members.group_by(list(key_set), use_threads=False).aggregate(aggregates)
+        named = groups.rename_columns([*key_set, *schema.names[len(keys) :]])
+        complete = named.filter(reduce(pc.and_, (named[key].is_valid() for key in key_set)))
+        return pa.concat_tables([members.select(keys)[:0], complete], promote_options="default")
+
+    def summarise_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            bucket = pa.Table.from_batches(received)
+            for base, key_sets in served.items():
+                members = bucket.filter(pc.equal(bucket[MASK], base)).combine_chunks()
+                for key_set in key_sets:
+                    yield from summarise(members, key_set).combine_chunks().to_batches()
+
+    tasks = tasks_for(rows.sparkSession, census.rows * len(served), ROWS_PER_BUCKET)
     return (
-        rows.select("*", F.posexplode(masks).alias("_base", MASK))
+        rows.select(*keys, *measures, F.explode(int_array(served)).alias(MASK))
         .where(has_masked_keys(keys))
-        .select((F.col("_base") * tasks + place).alias("_bucket"), *keys, *measures)
-        .repartitionById(tasks, "_bucket")
-        .groupBy("_bucket")
-        .applyInArrow(summarise_bucket, schema)
+        .repartition(tasks, MASK, *masked_keys(keys).values())
+        .mapInArrow(summarise_bucket, schema)
     )

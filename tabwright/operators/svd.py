@@ -39,6 +39,8 @@ START_NOISE = 4.0
 # Squared singular values below this share of the largest are rounding noise beyond the rank.
 RANK_TOLERANCE = 1e-14
 INDEPENDENCE_TOLERANCE = 1e-10
+# Single precision drowns directions that are this many times weaker than the strongest.
+SINGLE_PRECISION_RANGE = 10_000
 # A task returns a sum as large as the basis, so it should get many entries per matrix column.
 ENTRIES_PER_COLUMN_AND_TASK = 16
 
@@ -46,7 +48,7 @@ ENTRIES_PER_COLUMN_AND_TASK = 16
 class Projection(NamedTuple):
     """The leading right singular vectors, strongest first and with zeros beyond the matrix's rank.
 
-    They are kept as factors, which are half as large: matrix column ``c`` has the loadings
+    They are kept as factors, which are smaller: matrix column ``c`` has the loadings
     ``share[c] * basis[basis_row[c]] @ rotation``.
     """
 
@@ -89,15 +91,17 @@ def project(
 
 def basis_fits_broadcast(width: int, rank: int) -> bool:
     """Whether ``fit_projection`` can take a matrix of this many columns."""
-    return 4 * width * (rank + EXTRA_DIRECTIONS) <= MAX_BASIS_BYTES
+    return 8 * width * (rank + EXTRA_DIRECTIONS) <= MAX_BASIS_BYTES
 
 
 def fit_projection(
-    rows: DataFrame, vector: str, width: int, rank: int, seed: int, tolerance: float
+    rows: DataFrame, vector: str, width: int, rank: int, seed: int, tolerance: float, precision: type = float
 ) -> Projection:
     """Find the ``rank`` leading directions of materialized sparse vectors of at most ``width``.
 
-    Iteration ends when the captured squared length promises to grow by less than ``tolerance``.
+    Iteration ends when the squared length that a direction captures promises to grow, on average,
+    by a share below ``tolerance``. A dominant direction thus cannot hide that others lag behind.
+    A ``precision`` of ``np.float32`` halves what travels; it is given up if the spectrum is steep.
     """
     if not basis_fits_broadcast(width, rank):
         raise ValueError(f"A {width} by {rank} basis is too large; use fit_component_table.")
@@ -107,8 +111,8 @@ def fit_projection(
     tasks = 1 + math.ceil(entries / (ENTRIES_PER_COLUMN_AND_TASK * len(energy)))
     matrix = rows.select(vector).coalesce(min(tasks, parallelism(rows.sparkSession)))
 
-    # The tall matrices are single precision. The small ones are exact for the rounded basis, so the
-    # directions still come out orthonormal in double precision.
+    # The tall matrices may be single precision. The small ones are exact for the rounded basis, so
+    # the directions still come out orthonormal in double precision.
     def multiply(basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         shared = rows.sparkSession.sparkContext.broadcast(basis)
 
@@ -117,7 +121,7 @@ def fit_projection(
             column, weight = basis_row[column], weight * share[column]
             projected = np.zeros((batch.num_rows, len(captured)))
             add_sparse_product(projected, row, column, weight, shared.value)
-            add_sparse_product(image, column, row, weight.astype(np.float32), projected.astype(np.float32))
+            add_sparse_product(image, column, row, weight.astype(image.dtype), projected.astype(image.dtype))
             captured += projected.T @ projected
 
         products = np.zeros_like(basis), np.zeros((basis.shape[1], basis.shape[1]))
@@ -126,7 +130,8 @@ def fit_projection(
         return products
 
     with one_blas_thread():
-        basis, rotation = _iterate(_start(energy, rank, seed), rank, tolerance, multiply, _gram, _times_small)
+        start = _start(energy, rank, seed, precision)
+        basis, rotation = _iterate(start, rank, tolerance, multiply, _gram, _times_small)
     return Projection(basis_row, share, basis, rotation)
 
 
@@ -173,9 +178,9 @@ def _iterate(
         # A direction that has converged is mapped to itself; any excess length is still to be gained.
         following = times_small(image, rotation / energies)
         overlaps = gram(following)
-        gain = (energies * (np.diag(overlaps) - 1))[:rank].sum()
+        gain = (np.diag(overlaps) - 1)[:rank].mean()
         # Only after one step does the basis lie in the span of the rows.
-        if (passes > 1 and gain <= tolerance * energies[:rank].sum()) or passes == MAX_PASSES:
+        if (passes > 1 and gain <= tolerance) or passes == MAX_PASSES:
             return basis, np.pad(rotation, ((0, 0), (0, rank)))[:, :rank].copy()
         basis = following
 
@@ -214,18 +219,18 @@ def _merge_parallel_columns(
     return basis_row, share, merged_energy, int(entries.sum())
 
 
-def _start(energy: np.ndarray, rank: int, seed: int) -> np.ndarray:
+def _start(energy: np.ndarray, rank: int, seed: int, precision: type) -> np.ndarray:
     """Random vectors that lean towards the axes of the heaviest columns, which saves some passes.
 
     With little noise, directions that are spread over light columns would stay hidden so long that
     the iteration seems to have converged.
     """
     directions = min(rank + EXTRA_DIRECTIONS, len(energy))
-    start = np.random.default_rng(seed).random((len(energy), directions), np.float32)
-    start -= 0.5
-    start *= START_NOISE * math.sqrt(12 / len(energy))
     # Rounding keeps the order of equally heavy columns apart from the order of summation.
     heaviest = np.argsort(-energy.astype(np.float32), kind="stable")[:directions]
+    start = np.random.default_rng(seed).random((len(energy), directions), precision)
+    start -= 0.5
+    start *= START_NOISE * math.sqrt(12 / len(energy))
     start[heaviest, np.arange(directions)] += 1
     return start
 
@@ -236,7 +241,9 @@ def _gram(tall: np.ndarray) -> np.ndarray:
 
 
 def _times_small(tall: np.ndarray, small: np.ndarray) -> np.ndarray:
-    return tall @ small.astype(tall.dtype)
+    scales = np.linalg.norm(small, axis=0)
+    is_steep = scales.max() > SINGLE_PRECISION_RANGE * scales.min()
+    return tall @ small.astype(float if is_steep else tall.dtype)
 
 
 def _start_table(entries: DataFrame, rank: int, seed: int) -> DataFrame:
