@@ -101,8 +101,14 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
 
 
 def row_hash(rows: DataFrame) -> Column:
-    """A hash of a row's scalar columns. Unlike a random salt, it is the same in a retried task."""
-    return F.hash(*(field.name for field in rows.schema if isinstance(field.dataType, T.AtomicType)))
+    """A hash of a row's scalar values. Unlike a random salt, it is the same in a retried task."""
+    return F.hash(*(field.name for field in rows.schema if _holds_scalars(field.dataType)))
+
+
+def _holds_scalars(kind: T.DataType) -> bool:
+    if isinstance(kind, T.StructType):
+        return all(_holds_scalars(field.dataType) for field in kind)
+    return isinstance(kind, T.AtomicType)
 
 
 def _with_shards(rows: DataFrame, on: Sequence[str], hot: dict[int, int]) -> DataFrame:

@@ -69,6 +69,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_columns(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``materialize`` as a Parquet table, for readers that each need only some columns or partitions."""
+    path = output_folder(rows.sparkSession, None, "table")
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_with_totals(rows: DataFrame, aggregates: Sequence[Column]) -> tuple[DataFrame, list]:
     """``materialize``, and the values of some aggregates over the rows from the same job."""
     named = {f"total_{at}": aggregate for at, aggregate in enumerate(aggregates)}

@@ -37,6 +37,12 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def create(self) -> str:
+        """Make the folder, and return its path with the file system spelled out."""
+        file_system, path = self._locate(self.path)
+        file_system.mkdirs(path)
+        return file_system.makeQualified(path).toString()
+
     def read(self, name: str) -> DataFrame:
         """A Parquet table in the folder."""
         return self.spark.read.parquet(self.path_of(name))
