@@ -22,11 +22,14 @@ BYTES_PER_SAVED_STRIP = 256 * 1024
 DIRECT_SUM_BYTES = 192 * 1024 * 1024
 
 
-def sum_matrices(rows: DataFrame, add_batch: Callable[..., None], *totals: np.ndarray) -> None:
+def sum_matrices(
+    rows: DataFrame, add_batch: Callable[..., None], *totals: np.ndarray, fetch_once: bool = False
+) -> None:
     """Run ``add_batch(batch, *matrices)`` over a materialized table and add the results to ``totals``.
 
     Every task starts from zero matrices like ``totals``. It returns them cut into strips, which can
     be added up in parallel. What is fetched depends on the matrices' size, not on the table's.
+    With ``fetch_once`` it is a single copy of them, however few the tasks are.
     """
     layout = [(total.shape, total.dtype) for total in totals]
     strips = cut_strips(totals, NUMBERS_PER_STRIP)
@@ -52,7 +55,7 @@ def sum_matrices(rows: DataFrame, add_batch: Callable[..., None], *totals: np.nd
         return starmap(as_batch, own.items())
 
     sums = rows.mapInArrow(sum_rows, STRIPS)
-    if sum(total.nbytes for total in totals) * rows.rdd.getNumPartitions() > DIRECT_SUM_BYTES:
+    if fetch_once or sum(total.nbytes for total in totals) * rows.rdd.getNumPartitions() > DIRECT_SUM_BYTES:
         sums = sums.repartition("strip").mapInArrow(sum_strips, STRIPS)
     add_strips(sums.toArrow().to_batches(), strips)
 
