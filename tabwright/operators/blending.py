@@ -18,13 +18,14 @@ from tabwright.operators.lookup import attach, lookup
 from tabwright.runtime import small_table
 
 
-def blend_mean(predictions: DataFrame) -> DataFrame:
-    """``id, prediction, members``: the mean of all files at each position of the first by path.
+def blend_mean(predictions: DataFrame, files: Sequence[str]) -> DataFrame:
+    """``id, prediction, members``: the mean of all ``files`` at each position of the first by path.
 
-    It is null where any member's value is missing, non-finite or beyond that file's end.
+    It is null where any member's value is missing, non-finite or beyond that file's end. So a file
+    without rows is a member too, and ``files`` cannot be told from the rows.
     """
-    members, first = predictions.agg(F.count_distinct("file_path"), F.min("file_path")).first()
-    blended = _sum_members(predictions, finite("prediction"), members, first)
+    members = len(files)
+    blended = _sum_members(predictions, finite("prediction"), members, min(files, default=None))
     return blended.withColumns(
         {"prediction": F.try_divide("prediction", F.lit(members)), "members": F.lit(members)}
     )
