@@ -14,7 +14,12 @@ UNSIGNED_NUMBER = r"\A[0-9]+([.][0-9]+)?\z"
 
 def as_column(column: Column | str) -> Column:
     """The column of that name, or the expression itself."""
-    return F.col(column) if isinstance(column, str) else column
+    return named(column) if isinstance(column, str) else column
+
+
+def named(name: str) -> Column:
+    """The column of exactly that name, even if it holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
 
 
 def finite(column: Column | str) -> Column:
@@ -30,7 +35,7 @@ def countable(column: Column | str) -> Column:
 
 def nan_to_null(column: Column | str) -> Column:
     """Null for NaN; infinite values stay."""
-    return F.nanvl(column, F.lit(None))
+    return F.nanvl(as_column(column), F.lit(None))
 
 
 def flag(condition: Column) -> Column:

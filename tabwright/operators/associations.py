@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations, permutations, product
+from collections.abc import Mapping, Sequence
+from itertools import combinations, combinations_with_replacement, permutations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.aggregates import weighted_squared_deviations
-from tabwright.functions.arrays import as_rows
-from tabwright.functions.numbers import finite
+from tabwright.functions.arrays import as_rows, int_array
+from tabwright.functions.numbers import finite, named
 from tabwright.operators.encoders import melt_categories
-from tabwright.operators.key_sets import MASK, expand, key_mask, subsets
-from tabwright.runtime import small_table
+from tabwright.runtime import materialize, small_table
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -22,13 +21,11 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     It is null if either column is constant on those rows.
     """
     pairs = list(combinations(sorted(columns), 2))
-    cells = [(F.lit(at), *pair) for at, pair in enumerate(pairs)]
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     # Spark's corr fails on a constant column even where a condition guards it.
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     measured = (
-        rows.select(*(finite(column).alias(column) for column in columns))
-        .select(as_rows(cells, pair="int", a="double", b="double"))
+        _melt_pairs(rows, {column: finite(column) for column in columns}, pairs, "double")
         .dropna()
         .groupBy("pair")
         .agg(
@@ -49,31 +46,24 @@ def uncertainty_coefficients(rows: DataFrame, columns: Sequence[str]) -> DataFra
 
     Null is a category. A column with a single category counts as fully explained.
     """
-    expanded = expand(rows.select(*columns), columns, subsets(columns, [1, 2]), null_is_value=True)
-    counts = expanded.groupBy(MASK, *columns).agg(F.count("*").alias("_n"))
-    n = F.col("_n")
+    pairs = list(combinations_with_replacement(columns, 2))
+    melted = _melt_pairs(rows, {column: named(column).cast("string") for column in columns}, pairs, "string")
+    n = F.col("count")
     entropy = F.when(F.count("*") > 1, F.log(F.sum(n)) - F.sum(n * F.log(n)) / F.sum(n)).otherwise(0.0)
-    entropies = counts.groupBy(MASK).agg(entropy.alias("entropy"))
-    # One row that maps each column, and each pair of columns, to its entropy.
-    by_mask = entropies.agg(F.map_from_entries(F.collect_list(F.struct("*"))).alias("entropies"))
-    cells = [
-        [F.lit(value) for value in (one, other, key_mask(columns, (one,)), key_mask(columns, (other,)))]
+    # A column paired with itself gives its own entropy.
+    entropies = materialize(melted.groupBy("pair", "a", "b").count().groupBy("pair").agg(entropy))
+
+    place = {frozenset(pair): at for at, pair in enumerate(pairs)}
+    needed = [
+        (one, other, *(place[frozenset(names)] for names in ([one], [other], [one, other])))
         for one, other in permutations(columns, 2)
     ]
-    named = as_rows(cells, explained_column="string", given_column="string", one="int", other="int")
-    entropy_of, one, other = F.col("entropies"), F.col("one"), F.col("other")
-    pairs = (
-        by_mask.where(F.size(entropy_of) > 0)
-        .select("*", named)
-        .select(
-            "explained_column",
-            "given_column",
-            entropy_of[one].alias("entropy"),
-            (entropy_of[one + other] - entropy_of[other]).alias("remaining"),
-        )
-    )
-    explained = 1 - F.coalesce(F.try_divide("remaining", "entropy"), F.lit(0.0))
-    return pairs.withColumn("uncertainty", _clamp(explained, 0.0)).drop("remaining")
+    schema = "explained_column string, given_column string, entropy_at int, given_at int, joint_at int"
+    measured = small_table(rows.sparkSession, needed, schema)
+    for name in ("entropy", "given", "joint"):
+        measured = measured.join(entropies.toDF(f"{name}_at", name), f"{name}_at")
+    explained = 1 - F.zeroifnull(F.try_divide(F.col("joint") - F.col("given"), "entropy"))
+    return measured.select("explained_column", "given_column", "entropy", _clamp(explained, 0.0).alias("uncertainty"))
 
 
 def correlation_ratios(rows: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> DataFrame:
@@ -83,7 +73,7 @@ def correlation_ratios(rows: DataFrame, categories: Sequence[str], numbers: Sequ
     """
     pair = ["category_column", "numeric_column"]
     cells = [(F.lit(column), finite(column)) for column in numbers]
-    melted = rows.select(*categories, as_rows(cells, numeric_column="string", _value="double"))
+    melted = rows.select(*map(named, categories), as_rows(cells, numeric_column="string", _value="double"))
     values = melted.dropna(subset=["_value"])
     per_category = (
         melt_categories(values, categories, keep=["numeric_column", "_value"])
@@ -109,6 +99,17 @@ def correlation_ratios(rows: DataFrame, categories: Sequence[str], numbers: Sequ
     return names.join(measured, pair, "left").fillna(0, ["row_count", "categories"])
 
 
+def _melt_pairs(
+    rows: DataFrame, values: Mapping[str, Column], pairs: Sequence[tuple[str, str]], kind: str
+) -> DataFrame:
+    """``pair, a, b``: each row once for each of the pairs of named values. The plan does not grow with them."""
+    place = {name: at for at, name in enumerate(values)}
+    held = rows.select(F.array(*values.values()).cast(f"array<{kind}>").alias("values"))
+    repeated = held.select("values", F.explode(int_array(range(len(pairs)))).alias("pair"))
+    sides = (F.get("values", F.get(int_array(place[pair[side]] for pair in pairs), "pair")) for side in (0, 1))
+    return repeated.select("pair", *sides).toDF("pair", "a", "b")
+
+
 def _clamp(coefficient: Column, lowest: float) -> Column:
     """Undo rounding that has carried a coefficient just past its bounds."""
     return F.when(coefficient > 1, 1.0).when(coefficient < lowest, lowest).otherwise(coefficient)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabwright.functions.arrays import as_rows
-from tabwright.functions.numbers import countable, equal_width_bin, finite
+from tabwright.functions.numbers import countable, equal_width_bin, finite, named
 from tabwright.operators.encoders import melt_categories
 from tabwright.operators.lookup import attach, lookup
 from tabwright.operators.ordering import running_total
@@ -165,7 +165,7 @@ def estimate_columns(rows: DataFrame) -> DataFrame:
     numeric = numeric_columns(rows)
     summaries = []
     for column in rows.columns:
-        value, quantiles = F.col(column), F.lit(None).cast("array<double>")
+        value, quantiles = named(column), F.lit(None).cast("array<double>")
         if column in numeric:
             value = countable(column)
             quantiles = F.percentile_approx(value, list(QUANTILES.values()), QUANTILE_ACCURACY)
@@ -182,7 +182,7 @@ def estimate_columns(rows: DataFrame) -> DataFrame:
 
 def top_categories(train: DataFrame, test: DataFrame, top: int = 10) -> DataFrame:
     """Each text column's ``top`` values by train count, then one row for all others, with shares."""
-    census = value_census(*(rows.select(text_columns(rows)) for rows in (train, test)))
+    census = value_census(*(rows.select(*map(named, text_columns(rows))) for rows in (train, test)))
     counts = materialize(census.where(F.col("category").isNotNull()))
     # Spark keeps only each task's leaders before this window's shuffle, as the rank is limited.
     order = Window.partitionBy("column_name").orderBy(
@@ -267,9 +267,9 @@ def target_means(rows: DataFrame, target: str, bins: int = 10) -> DataFrame:
         }
     )
     return (
-        melt_categories(bucketed, explaining.columns, keep=[target])
+        melt_categories(bucketed.withColumnRenamed(target, "_target"), explaining.columns, keep=["_target"])
         .groupBy("column_name", F.col("category").alias("bucket"))
-        .agg(F.count("*").alias("row_count"), F.avg(target).alias("mean_target"))
+        .agg(F.count("*").alias("row_count"), F.avg("_target").alias("mean_target"))
     )
 
 
@@ -277,7 +277,7 @@ def duplicate_rows(rows: DataFrame, position: str) -> DataFrame:
     """Each record that occurs more than once apart from ``position``, with ``copies``,
     ``first_{position}`` and ``last_{position}``. NaN counts as null, and null equals null."""
     record = [column for column in rows.columns if column != position]
-    copies = without_nan(rows).groupBy(*record).agg(
+    copies = without_nan(rows).groupBy(*map(named, record)).agg(
         F.min(position).alias(f"first_{position}"),
         F.max(position).alias(f"last_{position}"),
         F.count("*").alias("copies"),
@@ -287,7 +287,7 @@ def duplicate_rows(rows: DataFrame, position: str) -> DataFrame:
 
 def count_duplicates(rows: DataFrame) -> DataFrame:
     """One row: ``row_count``, and ``duplicate_rows``, those that repeat an earlier row."""
-    copies = without_nan(rows).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    copies = without_nan(rows).groupBy(*map(named, rows.columns)).agg(F.count("*").alias("_copies"))
     total = F.zeroifnull(F.sum("_copies"))
     return copies.agg(total.alias("row_count"), (total - F.count("*")).alias("duplicate_rows"))
 

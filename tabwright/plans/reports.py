@@ -6,6 +6,7 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.functions.numbers import named
 from tabwright.operators import associations, profiling
 from tabwright.operators.profiling import numeric_columns, per_split, text_columns
 from tabwright.operators.splits import SPLIT
@@ -23,7 +24,7 @@ def write_comparison(
     """Compare any two tables and save the report's tables as a new version of ``output_dir``."""
     spark = train.sparkSession
     train, test = train.drop(*skip), test.drop(*skip)
-    shared = [column for column in train.columns if column in test.columns and column != target]
+    shared = [named(column) for column in train.columns if column in test.columns and column != target]
 
     def each_split(step: Callable[[DataFrame], DataFrame]) -> Callable[[], DataFrame]:
         return lambda: per_split(train, test, step)

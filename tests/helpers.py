@@ -11,8 +11,6 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 
-from tabwright.plans.inputs import SCHEMAS
-
 DUCKDB_TYPES = {
     "int": "INTEGER",
     "bigint": "BIGINT",
@@ -27,12 +25,8 @@ DUCKDB_TYPES = {
 def run_sql(data_dir, statement):
     """A statement's columns with their types, and its rows, over the tables in a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                database.execute(
-                    f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'"
-                )
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = database.sql(statement)
         return list(zip(result.columns, map(str, result.types), strict=True)), result.fetchall()
 
