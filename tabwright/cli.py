@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tabwright.plans import features, loading, reports, submissions, training
+from tabwright.plans import experiments, features, loading, reports, submissions, training
 from tabwright.plans.settings import DEFAULTS
 from tabwright.runtime import start_session
 from tabwright.sources.csv_files import read_csv
@@ -22,7 +22,8 @@ def run_import(spark: SparkSession, args: Namespace) -> str:
         "feature_ranking": args.ranking,
         "title_fixes": args.fixes,
     }
-    loading.import_csv_inputs(spark, {name: path for name, path in files.items() if path}, args.data_dir)
+    given = {name: path for name, path in files.items() if path}
+    loading.import_csv_inputs(spark, given, args.data_dir, args.multi_line)
     return args.data_dir
 
 
@@ -41,11 +42,23 @@ def run_features(spark: SparkSession, args: Namespace) -> str:
 
 def run_train(spark: SparkSession, args: Namespace) -> str:
     """Build or reuse the features, cross-validate, and write predictions and importances."""
-    settings = training.MAIN_SETTINGS.overridden(args.settings)
-    training.train_and_predict(spark, args.data_dir, args.output_dir, settings)
+    training.train_and_predict(spark, args.data_dir, args.output_dir, DEFAULTS.overridden(args.settings))
     return _newest(spark, f"{args.output_dir}/runs")
 
 
+def run_fit(spark: SparkSession, args: Namespace) -> str:
+    """Train fold models on the games' own columns, and save them for scoring."""
+    train = experiments.read_train(spark, args.data_dir)
+    experiments.SalesModel.train_and_save(train, args.model_dir, DEFAULTS.overridden(args.settings))
+    return _newest(spark, args.model_dir)
+
+
+def run_score(spark: SparkSession, args: Namespace) -> str:
+    """Predict the test games by saved models; nothing is trained."""
+    experiments.score_games(spark, args.data_dir, args.model_dir, args.output_dir)
+    return _newest(spark, args.output_dir)
+
+
 def run_blend(spark: SparkSession, args: Namespace) -> str:
     """Average prediction files, or add them up with weights."""
     if args.weights:
@@ -58,7 +71,7 @@ def run_blend(spark: SparkSession, args: Namespace) -> str:
 def run_compare(spark: SparkSession, args: Namespace) -> str:
     """Compare any train table with any test table, given as CSV or Parquet."""
     train, test = (
-        read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+        read_csv(spark, path, args.multi_line) if path.endswith(".csv") else spark.read.parquet(path)
         for path in (args.train, args.test)
     )
     return reports.write_comparison(train, test, args.target, args.skip, args.output_dir).path
@@ -82,10 +95,15 @@ def build_parser() -> ArgumentParser:
 
     command("load", run_load, "csv_dir", "output_dir")
 
-    for name, run in (("features", run_features), ("train", run_train)):
-        job = command(name, run, "data_dir", "output_dir")
+    for job in (
+        command("features", run_features, "data_dir", "output_dir"),
+        command("train", run_train, "data_dir", "output_dir"),
+        command("fit", run_fit, "data_dir", "model_dir"),
+    ):
         job.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="such as folds=7 rate=0.1")
 
+    command("score", run_score, "data_dir", "model_dir", "output_dir")
+
     blend = command("blend", run_blend, "output_dir")
     blend.add_argument("files", nargs="+", help="prediction files; without weights also patterns")
     blend.add_argument("--weights", nargs="+", type=float, help="one for each file")
@@ -93,6 +111,9 @@ def build_parser() -> ArgumentParser:
     compare = command("compare", run_compare, "train", "test", "output_dir")
     compare.add_argument("--target", required=True)
     compare.add_argument("--skip", nargs="*", default=[], help="columns to leave out")
+
+    for reading in (importing, compare):
+        reading.add_argument("--multi-line", action="store_true", help="allow line breaks inside quotes")
     return parser
 
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.kernels import to_matrix
 from tabwright.operators.matrices import sum_matrices
-from tabwright.runtime import concurrently, materialize, small_table
+from tabwright.runtime import concurrently, materialize, small_table, warn_unconverged
 
-MAX_STEPS = 50
+MAX_PASSES = 50
 STEP_FRACTIONS = (2, 1, 1 / 2, 1 / 4, 1 / 16, 1 / 256)
 LEAST_GAIN = 1e-7
 # Beyond this the square of a slope would overflow; a run that reaches it keeps its weight of zero.
@@ -75,7 +75,7 @@ class Trial:
     curvature: np.ndarray
 
 
-def fit_weights(lines: DataFrame, runs: Sequence[str]) -> DataFrame:
+def fit_weights(lines: DataFrame, runs: Sequence[str], max_passes: int = MAX_PASSES) -> DataFrame:
     """Per run: its own RMSLE and its non-negative weight in the best blend, on the rows all share.
 
     Each Gauss-Newton step is one pass that tries several step lengths together.
@@ -93,7 +93,7 @@ def fit_weights(lines: DataFrame, runs: Sequence[str]) -> DataFrame:
 
     # The loss is not convex, so descend both from the best run alone and from an unbiased even mix.
     starts = [np.eye(len(runs))[np.argmin(own_losses)], np.exp(-np.array(biases)) / len(runs)]
-    ends = concurrently(lines.sparkSession, lambda start: _descend(complete, start), starts)
+    ends = concurrently(lines.sparkSession, lambda start: _descend(complete, start, max_passes), starts)
     best = min(ends, key=lambda trial: trial.loss)
     fitted = [
         (name, rows, np.sqrt(loss / rows), weight, np.sqrt(best.loss / rows))
@@ -102,14 +102,15 @@ def fit_weights(lines: DataFrame, runs: Sequence[str]) -> DataFrame:
     return small_table(lines.sparkSession, fitted, schema)
 
 
-def _descend(lines: DataFrame, start: np.ndarray) -> Trial:
+def _descend(lines: DataFrame, start: np.ndarray, max_passes: int) -> Trial:
     best = _best_trial(lines, [start])
-    for _ in range(MAX_STEPS):
+    for _ in range(max_passes):
         step = _non_negative_minimum(best) - best.weights
         trial = _best_trial(lines, [np.maximum(best.weights + share * step, 0) for share in STEP_FRACTIONS])
         if trial.loss >= best.loss * (1 - LEAST_GAIN):
-            break
+            return best
         best = trial
+    warn_unconverged("The search for blend weights", max_passes)
     return best
 
 

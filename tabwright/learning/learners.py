@@ -20,16 +20,20 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The first attempt grows at least this many trees; each further attempt doubles the number.
-FIRST_ATTEMPT_ROUNDS = 32
+# The best round usually comes before the trees' learning rates add up to this much.
+FIRST_ATTEMPT_STEPS = 16
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model and, for a boosted one, the validation RMSE after each round that counted."""
+    """A fitted model and, for a boosted one, the RMSE after each round that counted.
+
+    ``losses`` are those of the validation rows.
+    """
 
     model: Model
     losses: Sequence[float] = ()
+    train_losses: Sequence[float] = ()
 
 
 class Learner(Protocol):
@@ -82,27 +86,37 @@ class BoostedTrees:
     own stopping has no patience and it cannot resume a model, so when the rule has not fired, the
     same seeded sequence of trees is grown again, twice as long. MLlib gives the first tree its full
     weight and shrinks the later ones by ``learning_rate``.
+
+    A leaf holds at least ``leaf_rows`` rows. A feature is split at up to ``bins - 1`` thresholds,
+    or by its values themselves if ``prepare_examples`` has declared it a category.
     """
 
-    max_rounds: int = 20
+    max_rounds: int = 1000
     patience: int = 5
-    learning_rate: float = 0.4
+    learning_rate: float = 0.5
     max_depth: int = 4
+    leaf_rows: int = 20
+    bins: int = 32
     row_share: float = 1.0
     feature_share: float = 1.0
     seed: int = 42
 
     def fit(self, train: DataFrame, validation: DataFrame) -> Fit:
-        """Grow trees on the training rows, and keep as many as suit the validation rows best."""
-        rounds = min(self.max_rounds, max(FIRST_ATTEMPT_ROUNDS, 2 * self.patience))
+        """Grow trees on the training rows, and keep as many as suit the validation rows best.
+
+        Without validation rows, all ``max_rounds`` trees are grown.
+        """
         if validation.isEmpty():
-            return Fit(self._grow(train, rounds))
+            return Fit(self._grow(train, self.max_rounds))
+        rounds = min(self.max_rounds, math.ceil(FIRST_ATTEMPT_STEPS / self.learning_rate) + self.patience)
         while True:
             model = self._grow(train, rounds)
-            losses = [math.sqrt(loss) for loss in model.evaluateEachIteration(validation, "squared")]
+            losses = _loss_curve(model, validation)
             best = best_round(losses, self.patience)
-            if best + self.patience <= rounds or rounds == self.max_rounds:
-                return Fit(_first_trees(train.sparkSession, model, best), losses[: best + self.patience])
+            last = best + self.patience
+            if last <= rounds or rounds == self.max_rounds:
+                kept = _first_trees(train.sparkSession, model, best)
+                return Fit(kept, losses[:last], _loss_curve(model, train)[:last])
             rounds = min(self.max_rounds, 2 * rounds)
 
     def _grow(self, train: DataFrame, rounds: int) -> GBTRegressionModel:
@@ -111,7 +125,8 @@ class BoostedTrees:
             # MLlib fits each tree to twice the residual.
             stepSize=self.learning_rate / 2,
             maxDepth=self.max_depth,
-            minInstancesPerNode=20,
+            minInstancesPerNode=self.leaf_rows,
+            maxBins=self.bins,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
             seed=self.seed,
@@ -135,6 +150,10 @@ def split_counts(model: GBTRegressionModel) -> Counter[int]:
     return Counter(map(int, re.findall(r"If \(feature (\d+) ", model.toDebugString)))
 
 
+def _loss_curve(model: GBTRegressionModel, rows: DataFrame) -> list[float]:
+    return [math.sqrt(loss) for loss in model.evaluateEachIteration(rows, "squared")]
+
+
 def _first_trees(spark: SparkSession, model: GBTRegressionModel, count: int) -> GBTRegressionModel:
     """The model cut back to its first trees, by a constructor that PySpark does not wrap."""
     if count == model.getNumTrees:

@@ -15,9 +15,9 @@ from pyspark.sql.types import ArrayType
 
 from tabwright.functions.kernels import nearest_rows, to_matrix
 from tabwright.functions.numbers import finite
-from tabwright.runtime import materialize
+from tabwright.runtime import materialize, warn_unconverged
 
-MAX_ITERATIONS = 50
+MAX_PASSES = 300
 # Centres are settled once they move less than this share of the points' spread.
 SETTLED_MOVE = 0.005
 # A point this close to its centre, as a share of the spread, differs from it by rounding only.
@@ -32,7 +32,9 @@ class Clustering:
     centres: np.ndarray
 
 
-def k_means(rows: DataFrame, vector: str, k: int, seed: int, weight: str | None = None) -> Clustering:
+def k_means(
+    rows: DataFrame, vector: str, k: int, seed: int, weight: str | None = None, max_passes: int = MAX_PASSES
+) -> Clustering:
     """Group rows into ``k`` non-empty clusters, or into fewer if there are fewer distinct points.
 
     The rows are computed only once. Their ``vector`` is an array without nulls or a dense MLlib
@@ -47,7 +49,7 @@ def k_means(rows: DataFrame, vector: str, k: int, seed: int, weight: str | None
         as_array.alias("point"),
         (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
     )
-    centres = np.zeros((0, 0)) if points.isEmpty() else _fit_centres(points, k, seed)
+    centres = np.zeros((0, 0)) if points.isEmpty() else _fit_centres(points, k, seed, max_passes)
     restored = stored.withColumn(vector, as_array)
     return Clustering(restored.withColumn("cluster", nearest_centre(vector, centres)["cluster"]), centres)
 
@@ -95,25 +97,29 @@ def dense_vector(vector: Column | str, length: int) -> Column:
     return F.transform(positions, lambda at: F.coalesce(finite(F.get(vector, at)), F.lit(0.0)))
 
 
-def _fit_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
+def _fit_centres(points: DataFrame, k: int, seed: int, max_passes: int) -> np.ndarray:
     spread = float(np.sqrt(sum(points.agg(Summarizer.variance(F.col("features"))).first()[0])))
     # The block solver fails when its start finds fewer than k centres.
     estimator = KMeans(
-        k=k, seed=seed, weightCol="weight", maxIter=MAX_ITERATIONS, tol=SETTLED_MOVE * spread, solver="row"
+        k=k, seed=seed, weightCol="weight", maxIter=max_passes, tol=SETTLED_MOVE * spread, solver="row"
     )
     model = estimator.fit(points.drop("point"))
+    if model.summary.numIter >= max_passes:
+        warn_unconverged("K-means", max_passes)
     centres = np.array(model.clusterCenters())[np.flatnonzero(model.summary.clusterSizes)]
     if len(centres) < k and spread:
-        centres = _add_missing_centres(points, centres, k, spread)
+        centres = _add_missing_centres(points, centres, k, spread, max_passes)
     return centres[np.lexsort(centres.T[::-1])]
 
 
-def _add_missing_centres(points: DataFrame, centres: np.ndarray, k: int, spread: float) -> np.ndarray:
+def _add_missing_centres(
+    points: DataFrame, centres: np.ndarray, k: int, spread: float, max_passes: int
+) -> np.ndarray:
     """Continue Lloyd's iteration, making the farthest point a new centre while any is missing.
 
     MLlib's sampled start finds too few centres when most rows are copies of a few points.
     """
-    for _ in range(MAX_ITERATIONS + k):
+    for _ in range(max_passes + k):
         nearest = points.withColumn("nearest", nearest_centre("point", centres))
         assigned = nearest.select("point", "weight", "nearest.*")
         moved = np.array(list(cluster_means(assigned, "point", F.col("weight")).values()))
@@ -123,6 +129,7 @@ def _add_missing_centres(points: DataFrame, centres: np.ndarray, k: int, spread:
                 centres = np.vstack([moved, farthest["point"]])
                 continue
         if moved.shape == centres.shape and np.abs(moved - centres).max() <= SAME_POINT * spread:
-            break
+            return centres
         centres = moved
+    warn_unconverged("K-means", max_passes)
     return centres

@@ -9,14 +9,16 @@ rows of hot keys are first spread over several tasks.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabwright.runtime import concurrently, materialize_with_totals, parallelism, small_table
+from tabwright.runtime import concurrently, materialize, materialize_with_totals, parallelism, small_table
 
 BROADCAST_LIMIT_SETTING = "spark.tabwright.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -53,9 +55,24 @@ def lookups(*tables: DataFrame) -> list[Lookup]:
     return concurrently(tables[0].sparkSession, lambda table: lookup(table, table.columns[:-1]), tables)
 
 
+def lookups_by_size(stored: DataFrame, part: str, on: Sequence[str]) -> tuple[list, Lookup, Lookup]:
+    """Measure the few parts of a stored table, and pool the smallest ones that one broadcast can take.
+
+    Returns their values of ``part``, their null-safe lookup, and that of all other parts.
+    """
+    measured = stored.groupBy(part).agg(F.sum(_row_bytes(stored)).alias("size"))
+    sizes = dict(sorted(measured.collect(), key=lambda row: row.size))
+    limit = broadcast_limit(stored.sparkSession)
+    small = [value for value, total in zip(sizes, accumulate(sizes.values()), strict=True) if total <= limit]
+    is_small, small_size = F.col(part).isin(small), sum(map(sizes.get, small))
+    # The rest counts as the whole table, so that it is never a second broadcast.
+    rest = Lookup(stored.where(~is_small), tuple(on), sum(sizes.values()), null_safe=True)
+    return small, Lookup(stored.where(is_small), tuple(on), small_size, null_safe=True), rest
+
+
 def materialize_and_measure(rows: DataFrame, parts: Sequence[Column]) -> tuple[DataFrame, list[int]]:
     """Materialize a table, and in the same job add up the bytes of the rows under each condition."""
-    row_bytes = sum((_bytes(F.col(field.name), field.dataType) for field in rows.schema), F.lit(16))
+    row_bytes = _row_bytes(rows)
     return materialize_with_totals(rows, [F.zeroifnull(F.sum(F.when(part, row_bytes))) for part in parts])
 
 
@@ -65,13 +82,26 @@ def attach(rows: DataFrame, *tables: Lookup, how: str = "left") -> DataFrame:
     A left join keeps every row exactly once; ``inner`` and ``left_anti`` filter by the keys.
     """
     limit = broadcast_limit(rows.sparkSession)
-    joined = rows
+    large = [table for table in tables if table.size > limit]
+    sample = _census(rows, sorted({key for table in large for key in table.on}))
+    if len(large) > 1:
+        sample = materialize(sample)
     for table in tables:
         if table.size <= limit:
-            joined = _join(joined, F.broadcast(table.rows), table.on, table.null_safe, how)
+            rows = _join(rows, F.broadcast(table.rows), table.on, table.null_safe, how)
         else:
-            joined = _shuffle_join(joined, table, hot_keys(rows, table.on), how)
-    return joined
+            rows = _shuffle_join(rows, table, _hot_in(sample, table.on), how)
+    return rows
+
+
+def attach_large(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """``attach`` for a table that grows in step with the rows, and so is never worth a broadcast."""
+    return attach(rows, Lookup(materialize(table), tuple(on), size=sys.maxsize), how=how)
+
+
+def with_salt(rows: DataFrame, on: Sequence[str], hot: dict[int, int]) -> DataFrame:
+    """Add ``SALT``, which deals the rows of each of the ``hot_keys`` to its shards and is 0 elsewhere."""
+    return _with_shards(rows, on, hot).withColumn(SALT, F.pmod(row_hash(rows), F.col("_shards"))).drop("_shards")
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -86,10 +116,23 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
 
     By that definition there are fewer hot keys than tasks.
     """
-    tasks = parallelism(rows.sparkSession)
-    sample = rows.select(F.xxhash64(*on).alias("key_hash")).sample(CENSUS_FRACTION, seed=0)
+    return _hot_in(_census(rows, on), on)
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of a row's scalar values. Unlike a random salt, it is the same in a retried task."""
+    return F.hash(*(field.name for field in rows.schema if _holds_scalars(field.dataType)))
+
+
+def _census(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*keys).sample(CENSUS_FRACTION, seed=0)
+
+
+def _hot_in(sample: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    tasks = parallelism(sample.sparkSession)
+    hashes = sample.select(F.xxhash64(*on).alias("key_hash"))
     # The roll-up's grand total is the largest count, so it comes first.
-    counts = sample.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash").take(tasks + 1)
+    counts = hashes.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash").take(tasks + 1)
     if not counts:
         return {}
     share = counts[0]["count"] / tasks
@@ -100,11 +143,6 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     }
 
 
-def row_hash(rows: DataFrame) -> Column:
-    """A hash of a row's scalar values. Unlike a random salt, it is the same in a retried task."""
-    return F.hash(*(field.name for field in rows.schema if _holds_scalars(field.dataType)))
-
-
 def _holds_scalars(kind: T.DataType) -> bool:
     if isinstance(kind, T.StructType):
         return all(_holds_scalars(field.dataType) for field in kind)
@@ -122,15 +160,15 @@ def _shuffle_join(rows: DataFrame, table: Lookup, hot: dict[int, int], how: str)
         return _join(rows, table.rows.hint("merge"), table.on, table.null_safe, how)
     # Equal keys hash alike only if they have the same type.
     typed = table.rows.withColumns(
-        {key: F.col(key).cast(rows.schema[key].dataType) for key in table.on}
+        {key: F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in table.on}
     )
     copies = (
         _with_shards(typed, table.on, hot)
         .withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
         .drop("_shards")
     )
-    salted = _with_shards(rows, table.on, hot).withColumn(SALT, F.pmod(row_hash(rows), F.col("_shards")))
-    joined = _join(salted.drop("_shards"), copies.hint("merge"), (*table.on, SALT), table.null_safe, how)
+    salted = with_salt(rows, table.on, hot)
+    joined = _join(salted, copies.hint("merge"), (*table.on, SALT), table.null_safe, how)
     return joined.drop(SALT)
 
 
@@ -145,12 +183,18 @@ def _join(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    return sum((_bytes(F.col(field.name), field.dataType) for field in rows.schema), F.lit(16))
+
+
 def _bytes(value: Column, kind: T.DataType) -> Column:
     """Roughly what a value takes in a row of a broadcast hash table."""
     if isinstance(kind, (T.StringType, T.BinaryType)):
         payload = F.octet_length(value)
     elif isinstance(kind, T.AtomicType):
         return F.lit(8)
+    elif isinstance(kind, T.StructType):
+        payload = sum(_bytes(value[field.name], field.dataType) for field in kind)
     elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
         payload = (4 if kind.elementType == T.FloatType() else 8) * F.array_size(value)
     else:

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.arrays import as_rows
 from tabwright.functions.numbers import countable
 from tabwright.operators.key_sets import KeySet, expand, keys_of
-from tabwright.operators.small_groups import summarise_small_groups, take_census
-from tabwright.runtime import parallelism, union_all
+from tabwright.runtime import parallelism
 
 # 2**13 HyperLogLog registers give a standard error of about 1%; small sets are held exactly.
 HLL_PRECISION = 13
@@ -30,26 +29,10 @@ def approx_distinct_by_key_set(
 ) -> DataFrame:
     """``keys, measure, value_count, distinct_estimate`` for every group of every key set.
 
-    Key sets with large groups are sketched. A small group's sketch would cost more than its
-    values, so the other sets are counted exactly.
+    The rows are sketched once, by all the keys together, and only the sketches are repeated per set.
     """
-    keys = keys_of(key_sets)
-    values = rows.select(*keys, *(countable(measure).alias(measure) for measure in measures))
-    census = take_census(rows, key_sets)
-    parts = []
-    if census.small:
-        counted = summarise_small_groups(values, keys, census, measures, ["count", "nunique"])
-        cells = [(F.lit(measure), f"{measure}_count", f"{measure}_nunique") for measure in measures]
-        melted = as_rows(cells, measure="string", value_count="long", distinct_estimate="long")
-        parts.append(counted.select(*keys, melted))
-    if census.large:
-        parts.append(_sketch_key_sets(values, census.large, measures))
-    return union_all(parts)
-
-
-def _sketch_key_sets(values: DataFrame, key_sets: Sequence[KeySet], measures: Sequence[str]) -> DataFrame:
-    """Sketch the rows once, by all the sets' keys together, and repeat only the sketches per set."""
     used = keys_of(key_sets)
+    values = rows.select(*used, *(countable(measure).alias(measure) for measure in measures))
     cells = (
         values.unpivot(used, list(measures), "measure", "value")
         .groupBy(*used, "measure")

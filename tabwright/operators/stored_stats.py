@@ -7,19 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.operators.group_stats import roll_up, statistic_columns, summarise, value_counts
+from tabwright.operators.group_stats import roll_up, statistic_columns, value_counts
 from tabwright.operators.lookup import attach, lookup
-from tabwright.runtime import union_all
+from tabwright.runtime import distinct_labels, union_all
 from tabwright.sources.keyed_table import CountTable, KeyedTable
 
 
 class StoredGroupStats:
-    """A statistics table, and beside it the value counts that keep ``nunique`` exact."""
+    """A statistics table per ``keys`` and ``period``, and the value counts that keep ``nunique`` exact.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], measures: Sequence[str]):
-        self.keys = list(keys)
+    The counts are partitioned by period, so a delivery reads those of its own periods only.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], period: str, measures: Sequence[str]
+    ):
+        self.keys = [*keys, period]
+        self.period = period
         self.measures = list(measures)
-        self.counts = CountTable(spark, f"{path}/value_counts", [*keys, "measure", "value"])
+        self.counts = CountTable(spark, f"{path}/value_counts", [*self.keys, "measure", "value"], [period])
         self.stats = KeyedTable(spark, f"{path}/statistics", keys)
 
     def has(self, label: str) -> bool:
@@ -36,7 +42,7 @@ class StoredGroupStats:
             return
         grouped = rows.dropna(subset=self.keys)
         self.counts.add(value_counts(grouped, self.keys, self.measures), label)
-        self.stats.add(self._touched_groups(grouped).withColumn("delivery", F.lit(label)), label)
+        self.stats.add(self.touched_groups(grouped).withColumn("delivery", F.lit(label)), label)
 
     def read(self) -> DataFrame:
         """The statistics, with the ``status`` of each group after the last delivery."""
@@ -50,11 +56,9 @@ class StoredGroupStats:
             *self.keys, status.alias("status"), "row_count", *statistic_columns(self.measures)
         )
 
-    def _touched_groups(self, rows: DataFrame) -> DataFrame:
-        """The new statistics of the groups of rows whose values have just been counted."""
-        if len(self.counts.folder.versions()) == 1:
-            stats = summarise(self.counts.read(), self.keys, self.measures)
-            return stats.withColumn("delivered_rows", F.col("row_count"))
+    def touched_groups(self, rows: DataFrame) -> DataFrame:
+        """The statistics that the stored counts give for the groups of these rows."""
         touched = lookup(rows.groupBy(*self.keys).agg(F.count("*").alias("delivered_rows")), self.keys)
-        counts = attach(union_all(self.counts.layers()), touched, how="inner")
-        return roll_up(counts, [*self.keys, "delivered_rows"], self.measures)
+        stored = union_all(self.counts.layers(value_counts(rows, self.keys, self.measures).schema))
+        of_periods = stored.where(F.col(self.period).isin(distinct_labels(touched.rows, self.period)))
+        return roll_up(attach(of_periods, touched, how="inner"), [*self.keys, "delivered_rows"], self.measures)

@@ -9,7 +9,7 @@ wider matrix it stays a table and meets the entries in joins.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from itertools import count
 from typing import NamedTuple, TypeVar
 
@@ -19,15 +19,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from tabwright.blas import one_blas_thread
 from tabwright.functions.kernels import add_sparse_product, to_arrays, to_entries, to_matrix
 from tabwright.functions.vectors import sparse_entries
 from tabwright.operators.lookup import attach, lookup
 from tabwright.operators.matrices import sum_matrices
 from tabwright.operators.ordering import number_rows
-from tabwright.runtime import materialize, parallelism
+from tabwright.runtime import materialize, parallelism, warn_unconverged
 
 Basis = TypeVar("Basis", np.ndarray, DataFrame)
 
@@ -62,31 +60,20 @@ class Projection(NamedTuple):
         return (self.basis @ self.rotation)[self.basis_row] * self.share[:, None]
 
 
-def project(
-    spark: SparkSession,
-    projections: Mapping[str, Projection],
-    result_type: DataType | str = "array<double>",
-    result: Callable[[np.ndarray], pa.Array] = to_arrays,
-) -> Column:
-    """The coordinates of the named sparse vectors along their projections, strung together.
+def project(spark: SparkSession, projection: Projection, vector: Column | str) -> Column:
+    """The coordinates of a sparse vector along a projection; no shuffle."""
+    shared = spark.sparkContext.broadcast(tuple(projection))
 
-    ``result`` turns a batch's matrix of coordinates into values of ``result_type``. No shuffle.
-    """
-    shared = [spark.sparkContext.broadcast(tuple(projection)) for projection in projections.values()]
-
-    @F.arrow_udf(result_type)
-    def coordinates(*columns: pa.Array) -> pa.Array:
-        parts = []
-        for vectors, factors in zip(columns, shared, strict=True):
-            basis_row, share, basis, rotation = factors.value
-            row, column, weight = to_entries(vectors)
-            projected = np.zeros((len(vectors), basis.shape[1]))
-            add_sparse_product(projected, row, basis_row[column], weight * share[column], basis)
-            # Row by row, so that rounding does not depend on a vector's place in the batch.
-            parts.append((projected[:, None] @ rotation)[:, 0])
-        return result(np.hstack(parts))
+    @F.arrow_udf("array<double>")
+    def coordinates(vectors: pa.Array) -> pa.Array:
+        basis_row, share, basis, rotation = shared.value
+        row, column, weight = to_entries(vectors)
+        projected = np.zeros((len(vectors), basis.shape[1]))
+        add_sparse_product(projected, row, basis_row[column], weight * share[column], basis)
+        # Row by row, so that rounding does not depend on a vector's place in the batch.
+        return to_arrays((projected[:, None] @ rotation)[:, 0])
 
-    return coordinates(*projections)
+    return coordinates(vector)
 
 
 def basis_fits_broadcast(width: int, rank: int) -> bool:
@@ -95,21 +82,31 @@ def basis_fits_broadcast(width: int, rank: int) -> bool:
 
 
 def fit_projection(
-    rows: DataFrame, vector: str, width: int, rank: int, seed: int, tolerance: float, precision: type = float
+    rows: DataFrame,
+    vector: str,
+    width: int,
+    rank: int,
+    seed: int,
+    tolerance: float,
+    precision: type = float,
+    copies: str | None = None,
+    max_passes: int = MAX_PASSES,
 ) -> Projection:
     """Find the ``rank`` leading directions of materialized sparse vectors of at most ``width``.
 
     Iteration ends when the squared length that a direction captures promises to grow, on average,
     by a share below ``tolerance``. A dominant direction thus cannot hide that others lag behind.
     A ``precision`` of ``np.float32`` halves what travels; it is given up if the spectrum is steep.
+    The column ``copies`` tells how many equal rows each one stands for.
     """
     if not basis_fits_broadcast(width, rank):
         raise ValueError(f"A {width} by {rank} basis is too large; use fit_component_table.")
+    rows = rows.select(vector, F.sqrt(copies or F.lit(1)).alias("scale"))
     basis_row, share, energy, entries = _merge_parallel_columns(rows, vector, width)
     if not (rank and entries):
         return Projection(basis_row, share, np.zeros((1 + len(energy), 0), np.float32), np.zeros((0, rank)))
     tasks = 1 + math.ceil(entries / (ENTRIES_PER_COLUMN_AND_TASK * len(energy)))
-    matrix = rows.select(vector).coalesce(min(tasks, parallelism(rows.sparkSession)))
+    matrix = rows.coalesce(min(tasks, parallelism(rows.sparkSession)))
 
     # The tall matrices may be single precision. The small ones are exact for the rounded basis, so
     # the directions still come out orthonormal in double precision.
@@ -118,7 +115,7 @@ def fit_projection(
 
         def add_batch(batch: pa.RecordBatch, image: np.ndarray, captured: np.ndarray) -> None:
             row, column, weight = to_entries(batch[0])
-            column, weight = basis_row[column], weight * share[column]
+            column, weight = basis_row[column], weight * share[column] * batch["scale"].to_numpy()[row]
             projected = np.zeros((batch.num_rows, len(captured)))
             add_sparse_product(projected, row, column, weight, shared.value)
             add_sparse_product(image, column, row, weight.astype(image.dtype), projected.astype(image.dtype))
@@ -129,14 +126,15 @@ def fit_projection(
         shared.destroy()
         return products
 
-    with one_blas_thread():
-        start = _start(energy, rank, seed, precision)
-        basis, rotation = _iterate(start, rank, tolerance, multiply, _gram, _times_small)
+    start = _start(energy, rank, seed, precision)
+    basis, rotation = _iterate(start, rank, tolerance, max_passes, multiply, _gram, _times_small)
     return Projection(basis_row, share, basis, rotation)
 
 
-def fit_component_table(entries: DataFrame, row: str, rank: int, seed: int, tolerance: float) -> DataFrame:
-    """The leading directions of a non-empty matrix of any width, as a table ``position, vector``.
+def fit_component_table(
+    entries: DataFrame, row: str, rank: int, seed: int, tolerance: float, max_passes: int = MAX_PASSES
+) -> DataFrame:
+    """The leading directions of a matrix of any width, as a table ``position, vector``.
 
     ``entries`` has the columns ``row``, ``position`` and ``weight`` and should be materialized.
     """
@@ -145,8 +143,11 @@ def fit_component_table(entries: DataFrame, row: str, rank: int, seed: int, tole
         projected = materialize(project_entries(entries, row, basis))
         return materialize(_weighted_sums(entries, projected, row, "position")), _table_gram(projected)
 
+    if entries.isEmpty():
+        return entries.select("position", F.array("weight").alias("vector"))
     start = _start_table(entries, rank, seed)
-    return _table_times_small(*_iterate(start, rank, tolerance, multiply, _table_gram, _table_times_small))
+    factors = _iterate(start, rank, tolerance, max_passes, multiply, _table_gram, _table_times_small)
+    return _table_times_small(*factors)
 
 
 def project_entries(entries: DataFrame, row: str, components: DataFrame) -> DataFrame:
@@ -158,6 +159,7 @@ def _iterate(
     basis: Basis,
     rank: int,
     tolerance: float,
+    max_passes: int,
     multiply: Callable[[Basis], tuple[Basis, np.ndarray]],
     gram: Callable[[Basis], np.ndarray],
     times_small: Callable[[Basis, np.ndarray], Basis],
@@ -180,7 +182,10 @@ def _iterate(
         overlaps = gram(following)
         gain = (np.diag(overlaps) - 1)[:rank].mean()
         # Only after one step does the basis lie in the span of the rows.
-        if (passes > 1 and gain <= tolerance) or passes == MAX_PASSES:
+        has_converged = passes > 1 and gain <= tolerance
+        if has_converged or passes >= max_passes:
+            if not has_converged:
+                warn_unconverged("The SVD", passes)
             return basis, np.pad(rotation, ((0, 0), (0, rank)))[:, :rank].copy()
         basis = following
 
@@ -202,10 +207,10 @@ def _merge_parallel_columns(
     share of that column's length, the merged columns' squared lengths, and the number of entries.
     """
     draws = [(F.xxhash64(F.lit(at), vector) / 2.0**63).alias(f"draw_{at}") for at in (0, 1)]
-    weight = F.col("weight")
+    weight = F.col("weight") * F.col("scale")
     columns = (
-        rows.select(vector, *draws)
-        .select("draw_0", "draw_1", sparse_entries(vector).alias("position", "weight"))
+        rows.select(vector, "scale", *draws)
+        .select("scale", "draw_0", "draw_1", sparse_entries(vector).alias("position", "weight"))
         .where(weight != 0)
         .groupBy("position")
         .agg(F.count("*"), F.sum(weight * weight), *(F.sum(weight * F.col(f"draw_{at}")) for at in (0, 1)))

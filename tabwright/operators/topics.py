@@ -1,34 +1,44 @@
-"""Latent Dirichlet topics of sparse, non-negative vectors, fitted by MLlib's online optimizer."""
+"""Latent Dirichlet topics of sparse, non-negative rows, by variational Bayes on all rows in every pass.
+
+MLlib broadcasts its matrix of topics by columns. Where that would be too large, the same model is
+fitted with the matrix as a table.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.arrays import index_of_max
 from tabwright.functions.vectors import has_entries
+from tabwright.operators.lookup import attach, lookups
+
+PASSES = 10
+MAX_TOPIC_BYTES = 128 * 1024 * 1024
+# MLlib settles each row's mixture within a pass. On tables a pass is this many joint updates instead.
+UPDATES_PER_PASS = 4
+
 
-UPDATES = 12
-# Each update learns from a mini-batch of about this many rows; every row is scored afterwards.
-ROWS_PER_UPDATE = 4096
-LEAST_BATCH_SHARE = 1 / UPDATES
+def topics_fit_broadcast(width: int, topics: int) -> bool:
+    """Whether ``with_topics`` can take vectors of this width."""
+    return 8 * width * topics <= MAX_TOPIC_BYTES
 
 
-def with_topics(rows: DataFrame, vector: str, topics: int, seed: int) -> DataFrame:
+def with_topics(rows: DataFrame, vector: str, topics: int, seed: int, passes: int = PASSES) -> DataFrame:
     """Fit topics on materialized rows and add each row's ``topics`` and its ``top_topic``.
 
     The shares sum to 1; an empty vector gets equal ones.
     """
     shares = F.array_repeat(F.lit(1 / topics), topics)
     documents = rows.where(has_entries(vector)).select(vector)
-    if count := documents.count():
+    if not documents.isEmpty():
         estimator = LDA(
             k=topics,
             seed=seed,
-            maxIter=UPDATES,
-            subsamplingRate=min(1.0, max(LEAST_BATCH_SHARE, ROWS_PER_UPDATE / count)),
+            maxIter=passes,
+            subsamplingRate=1.0,
             learningOffset=1.0,
             optimizeDocConcentration=False,
             featuresCol=vector,
@@ -37,3 +47,41 @@ def with_topics(rows: DataFrame, vector: str, topics: int, seed: int) -> DataFra
         rows = estimator.fit(documents).transform(rows)
         shares = F.when(has_entries(vector), vector_to_array("topics")).otherwise(shares)
     return rows.withColumn("topics", shares).withColumn("top_topic", index_of_max("topics"))
+
+
+def topics_of_entries(entries: DataFrame, row: str, topics: int, seed: int, passes: int = PASSES) -> DataFrame:
+    """``row, topics, top_topic`` from materialized entries of ``row, position, weight``, of any width.
+
+    Neither a row nor a topic is ever held in one place. An update joins each entry with the counts
+    of its row and of its column, deals its weight out to the topics, and adds the parts up again.
+    """
+    every, prior = range(topics), 1 / topics
+    width = entries.select("position").distinct().count()
+
+    def counts_by(key: str, joined: DataFrame, affinities: list[Column]) -> DataFrame:
+        weighed = joined.select(key, "weight", F.array(*affinities).alias("affinity"))
+        scale = F.col("weight") / sum(F.col("affinity")[at] for at in every)
+        counts = F.array(*(F.sum(scale * F.col("affinity")[at]) for at in every))
+        return weighed.groupBy(key).agg(counts.alias(f"_{key}_counts"))
+
+    joined = entries
+    affinities = [F.exp(F.xxhash64(F.lit(seed), F.lit(at), row) / 2.0**62) for at in every]
+    of_row, of_column = F.col(f"_{row}_counts"), F.col("_position_counts")
+    for _ in range(passes * UPDATES_PER_PASS):
+        by_row, by_column = lookups(*(counts_by(key, joined, affinities) for key in (row, "position")))
+        totals = by_column.rows.agg(*(F.sum(of_column[at]) for at in every)).first()
+        joined = attach(entries, by_row, by_column)
+        affinities = [
+            _exp_digamma(of_row[at] + prior)
+            * _exp_digamma(of_column[at] + prior)
+            / _exp_digamma(F.lit(totals[at]) + width * prior)
+            for at in every
+        ]
+    total = sum(of_row[at] + prior for at in every)
+    shares = F.array(*((of_row[at] + prior) / total for at in every)).alias("topics")
+    return counts_by(row, joined, affinities).select(row, shares).withColumn("top_topic", index_of_max("topics"))
+
+
+def _exp_digamma(value: Column) -> Column:
+    """``exp(digamma(value))`` to three digits: two steps of its recurrence, then its asymptote."""
+    return (value + 1.5 + 1 / (24 * (value + 1.5))) * F.exp(-1 / value - 1 / (value + 1))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.operators.splits import SPLIT, stack
-from tabwright.sources.folders import Folder
+from tabwright.sources.folders import Folder, VersionedFolder
 from tabwright.sources.tables import read_table, stream_table
 
 GAME_KEY = [SPLIT, "line_no"]
@@ -62,9 +62,16 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name, SCHEMAS[name])
 
 
+def read_log(spark: SparkSession, data_dir: str, runs_dir: str | None, name: str) -> DataFrame:
+    """A log table of all runs saved in ``runs_dir``; without that folder, the input table of that name."""
+    if runs_dir is None:
+        return read_input(spark, data_dir, name)
+    return VersionedFolder(spark, runs_dir).read_all(f"{name}.parquet")
+
+
 def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether an optional input table is there."""
-    return f"{name}.parquet" in Folder(spark, data_dir).names()
+    return Folder(spark, data_dir).holds(f"{name}.parquet")
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -73,7 +73,7 @@ def group_stats_single_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         f"CAST(features[{at}] AS {'bigint' if feature.statistic == 'nunique' else 'double'}) AS {name}"
         for at, (name, feature) in enumerate(grid.items())
     )
-    return block.transform(games, block.fit(games), "features").selectExpr(*GAME_KEY, *columns)
+    return block.fit_transform(games, "features").selectExpr(*GAME_KEY, *columns)
 
 
 def group_stats_key_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def build_ranked_group_features(spark: SparkSession, data_dir: str) -> DataFrame
     ranked = leading_feature_names(read_input(spark, data_dir, "feature_ranking"))
     block = GroupFeatureBlock([grid[name] for name in ranked if name in grid])
     games = read_reviews(spark, data_dir)
-    return block.transform(games, block.fit(games), "features").select(*GAME_KEY, "features")
+    return block.fit_transform(games, "features").select(*GAME_KEY, "features")
 
 
 def mean_critic_score(games: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -154,7 +154,7 @@ def platform_context_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_stats_store(spark: SparkSession, path: str) -> StoredGroupStats:
     """The saved review statistics per category value and release year."""
-    return StoredGroupStats(spark, path, ["key_name", "key_value", YEAR], MEASURES)
+    return StoredGroupStats(spark, path, ["key_name", "key_value"], YEAR, MEASURES)
 
 
 def add_delivery(store: StoredGroupStats, games: DataFrame, delivery: str) -> None:

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from dataclasses import asdict, dataclass, replace
 
 from tabwright.learning.learners import BoostedTrees
+from tabwright.operators import clustering, svd
 
 # Titles, publishers and developers are each grouped into this many clusters.
 CLUSTERS = 10
@@ -14,24 +15,34 @@ CLUSTERS = 10
 LEARNERS = ("sampled", "best_round")
 
 # The settings that a saved feature table depends on.
-FEATURE_SETTINGS = ("seed", "train_fraction", "max_terms", "title_dimensions", "company_dimensions")
+FEATURE_SETTINGS = (
+    "seed",
+    "train_fraction",
+    "max_terms",
+    "title_dimensions",
+    "company_dimensions",
+    "svd_passes",
+    "cluster_passes",
+)
 
 
 @dataclass(frozen=True)
 class Settings:
     """What a run may override.
 
-    Every tree costs a pass over the cluster's data per level, so the defaults take few, large
-    steps. For the last bit of accuracy, lower ``rate`` and raise ``rounds`` and ``patience``.
+    Every tree costs a pass over the cluster's data per level, so the defaults take large steps
+    until ``patience`` runs out. For the last bit of accuracy, lower ``rate`` and raise ``patience``.
     """
 
     learner: str = "sampled"
     folds: int = 5
     seed: int = 42
-    rounds: int = 15
+    rounds: int = 1000
     patience: int = 5
     rate: float = 0.5
     depth: int = 4
+    leaf_rows: int = 20
+    bins: int = 32
     row_share: float = 0.7
     feature_share: float = 0.8
     ranked_lines: int = 3000
@@ -40,6 +51,8 @@ class Settings:
     max_terms: int = 60_000
     title_dimensions: int = 200
     company_dimensions: int = 400
+    svd_passes: int = svd.MAX_PASSES
+    cluster_passes: int = clustering.MAX_PASSES
 
     def __post_init__(self) -> None:
         if self.learner not in LEARNERS:
@@ -62,7 +75,8 @@ class Settings:
 
     def boosted_trees(self) -> BoostedTrees:
         """The learner that these settings describe."""
-        trees = BoostedTrees(self.rounds, self.patience, self.rate, self.depth, seed=self.seed)
+        shape = {"max_depth": self.depth, "leaf_rows": self.leaf_rows, "bins": self.bins}
+        trees = BoostedTrees(self.rounds, self.patience, self.rate, seed=self.seed, **shape)
         if self.learner == "sampled":
             return replace(trees, row_share=self.row_share, feature_share=self.feature_share)
         return trees

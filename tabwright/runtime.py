@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
+import warnings
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -36,6 +37,15 @@ SESSION_DEFAULTS = {
 }
 
 
+class ConvergenceWarning(RuntimeWarning):
+    """An iterative fit has used up its passes while it was still improving."""
+
+
+def warn_unconverged(fit: str, passes: int) -> None:
+    """Tell that a fit is returned as it stood at its limit."""
+    warnings.warn(f"{fit} has not converged in {passes} passes; allow more.", ConvergenceWarning, stacklevel=3)
+
+
 def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("tabwright")

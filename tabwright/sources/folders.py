@@ -6,6 +6,10 @@ result in force, and a rerun never mixes its files with those of the failed atte
 
     PATH/00000002-3f9c1a7e-batch-1/...        the tables of a version
     PATH/_commits/00000002-3f9c1a7e-batch-1   its marker
+    PATH/_attempts/number-2/...               the names of the attempts at a number, committed or not
+    PATH/_attempts/label-batch-1/...          and at a label
+
+The attempts tell which markers to check, so a stream never lists its whole history.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tabwright.runtime import concurrently
 
@@ -43,14 +48,14 @@ class Folder:
         file_system.mkdirs(path)
         return file_system.makeQualified(path).toString()
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A Parquet table in the folder."""
-        return self.spark.read.parquet(self.path_of(name))
+        return self.spark.read.load(self.path_of(name), "parquet", schema)
 
     def write(self, name: str, rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
         """Write a new Parquet table and return it as read back from its files."""
         rows.write.options(**options or {}).parquet(self.path_of(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path_of(name))
+        return self.read(name, rows.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """``write`` the named tables side by side."""
@@ -74,6 +79,11 @@ class Folder:
         finally:
             stream.close()
 
+    def holds(self, name: str) -> bool:
+        """Whether there is an entry of that name."""
+        file_system, path = self._locate(self.path_of(name))
+        return file_system.exists(path)
+
     def names(self) -> list[str]:
         """The sorted names in the folder; none if it does not exist."""
         file_system, path = self._locate(self.path)
@@ -100,15 +110,24 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.root = Folder(spark, path)
         self._commits = self.root.child("_commits")
+        self._newest_seen: Version | None = None
 
     def versions(self) -> list[Version]:
         """The committed versions, oldest first."""
         return [self._version(name) for name in self._commits.names()]
 
+    def numbered(self, number: int) -> Version | None:
+        """The committed version with this number, if there is one. Numbers run from 1 without gaps."""
+        return self._committed(f"number-{number}")
+
     def latest(self) -> Version | None:
-        """The newest committed version, if there is any."""
-        versions = self.versions()
-        return versions[-1] if versions else None
+        """The newest committed version, if there is any. It is sought in doubling steps."""
+        step = 1
+        while step:
+            found = self.numbered(step + (self._newest_seen.number if self._newest_seen else 0))
+            self._newest_seen = found or self._newest_seen
+            step = step * 2 if found else step // 2
+        return self._newest_seen
 
     def current(self, what: str = "result") -> Version:
         """The newest committed version; an error that names ``what`` if there is none."""
@@ -119,10 +138,10 @@ class VersionedFolder:
 
     def has(self, label: str) -> bool:
         """Whether a version with this label has been committed."""
-        return any(version.label == label for version in self.versions())
+        return self._committed(f"label-{label}") is not None
 
     def read_all(self, name: str) -> DataFrame:
-        """The union of a table over all versions, for jobs whose versions are appended batches."""
+        """The union of a table over all versions."""
         self.current(name)
         return self.root.spark.read.parquet(*(version.path_of(name) for version in self.versions()))
 
@@ -133,8 +152,16 @@ class VersionedFolder:
         number = latest.number + 1 if latest else 1
         name = f"{number:08d}-{uuid.uuid4().hex[:8]}-{quote(label, safe='')}"
         yield self._version(name)
+        for key in (f"number-{number}", f"label-{label}"):
+            self._attempts(key).child(name).create()
         self._commits.write_note(name, {})
 
+    def _attempts(self, key: str) -> Folder:
+        return self.root.child(f"_attempts/{quote(key, safe='')}")
+
+    def _committed(self, key: str) -> Version | None:
+        return next(map(self._version, filter(self._commits.holds, self._attempts(key).names())), None)
+
     def _version(self, name: str) -> Version:
         number, _, label = name.split("-", 2)
         return Version(self.root.spark, self.root.path_of(name), int(number), unquote(label))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabwright.runtime import union_all
 from tabwright.sources.folders import Version, VersionedFolder
@@ -15,22 +16,31 @@ SNAPSHOT_INTERVAL = 16
 
 
 class KeyedTable:
-    """A stored table with one row per key, in which a key's newest row wins."""
+    """A stored table with one row per key, in which a key's newest row wins.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+    A filter on the key columns ``partition_by`` reads only the files of their matching values.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], partition_by: Sequence[str] = ()):
         self.folder = VersionedFolder(spark, path)
         self.key = list(key)
+        self.partition_by = list(partition_by)
 
     def read(self) -> DataFrame:
         """The table as of its last committed change."""
         self.folder.current("table")
         return self._merged(self.layers())
 
-    def layers(self) -> list[DataFrame]:
-        """The last snapshot and the changes since then, oldest first."""
-        versions = self.folder.versions()
-        start = max((at for at, version in enumerate(versions) if _is_snapshot(version)), default=0)
-        return [version.read("rows") for version in versions[start:]]
+    def layers(self, schema: StructType | None = None) -> list[DataFrame]:
+        """The last snapshot and the changes since then, oldest first.
+
+        A partitioned layer without rows has no files, and can only be read given its ``schema``.
+        """
+        latest = self.folder.latest()
+        if latest is None:
+            return []
+        snapshot = latest.number - (latest.number - 1) % SNAPSHOT_INTERVAL
+        return [self.folder.numbered(number).read("rows", schema) for number in range(snapshot, latest.number + 1)]
 
     def has(self, label: str) -> bool:
         """Whether changes with this label have been committed."""
@@ -42,8 +52,10 @@ class KeyedTable:
             return
         with self.folder.new_version(label) as version:
             if _is_snapshot(version):
-                rows = self._merged([*self.layers(), rows])
-            version.write("rows", rows)
+                rows = self._merged([*self.layers(rows.schema), rows])
+            if self.partition_by:
+                rows = rows.hint("rebalance", *self.partition_by)
+            rows.write.partitionBy(*self.partition_by).parquet(version.path_of("rows"))
 
     def _merged(self, layers: Sequence[DataFrame]) -> DataFrame:
         if len(layers) == 1:

@@ -6,7 +6,7 @@ therefore set no watermark, and their state grows with the input; use the RocksD
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.numbers import finite, from_log_target
@@ -24,18 +24,23 @@ def stream_fold_average(
 ) -> DataFrame:
     """Append a game's prediction in the batch in which the last of its fold models reports.
 
-    Repeats are dropped first, so a complete game never changes again and is appended only once.
+    A game's one row of state holds each model's output and the time of the batch that first brought
+    it. A repeat changes neither, so the game is appended only once. A replayed batch keeps its time.
     """
     output_dir = output_folder(spark, output_dir, "fold-average")
+
+    def per_fold(column: str) -> list[Column]:
+        return [F.min(F.when(F.col("fold") == fold, F.col(column))) for fold in range(1, folds + 1)]
+
+    mean = sum(per_fold("log_prediction")) / folds
     complete = (
         stream_input(spark, data_dir, "fold_outputs")
         .where(F.col("fold").between(1, folds) & finite("log_prediction").isNotNull())
-        .dropDuplicates(["line_no", "fold"])
+        .withColumn("arrived", F.current_timestamp())
         .groupBy("line_no")
-        .agg(F.avg("log_prediction").alias("mean_log_prediction"), F.count("*").alias("reported"))
-        .where(F.col("reported") == folds)
-        .drop("reported")
-        .withColumn(TARGET, from_log_target("mean_log_prediction"))
+        .agg(mean.alias("mean_log_prediction"), F.array_max(F.array(per_fold("arrived"))).alias("completed"))
+        .where(F.col("mean_log_prediction").isNotNull() & (F.col("completed") == F.current_timestamp()))
+        .select("line_no", "mean_log_prediction", from_log_target("mean_log_prediction").alias(TARGET))
     )
     folder = VersionedFolder(spark, f"{output_dir}/batches")
     batches = AppendedTables(folder, lambda rows: {"predictions": rows})

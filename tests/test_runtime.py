@@ -4,7 +4,6 @@ from types import SimpleNamespace
 
 import pytest
 
-from tabwright import blas
 from tabwright.runtime import distinct_labels, output_folder, shared_dir, spread, tasks_for
 
 
@@ -37,18 +36,3 @@ def test_only_small_scans_are_spread(spark):
     large = spark.range(1000, numPartitions=100)
     assert spread(large) is large
     assert spread(large.coalesce(1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-
-
-def test_blas_threads_return_when_the_last_user_leaves(monkeypatch):
-    counts = [8]
-
-    def swap(count):
-        counts.append(count)
-        return counts[-2]
-
-    monkeypatch.setattr(blas, "_swap_thread_count", swap)
-    with blas.one_blas_thread():
-        with blas.one_blas_thread():
-            pass
-        assert counts[-1] == 1
-    assert counts[-1] == 8

@@ -1,17 +1,19 @@
 """The operators that guard against hot keys give whole results and balanced tasks."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabwright.operators import encoders, group_features, ordering, small_groups
+from tabwright.operators import encoders, group_features, ordering
 from tabwright.operators.group_features import GroupFeature, GroupFeatureBlock, Grouping
 from tabwright.operators.group_stats import key_set_stats
 from tabwright.operators.lookup import BROADCAST_LIMIT_SETTING, attach, hot_keys, lookup
 from tabwright.operators.ordering import close_gaps, exact_sample, number_rows
 from tabwright.operators.profiling import QUANTILES, exact_quantiles
 from tabwright.plans import encoding, loading, reports, review_stats, titles
-from tests.helpers import assert_matches_sql, assert_same_rows
+from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan
 from tests.test_jobs_match_sql import STATEMENTS
 
 ROWS = 60_000
@@ -96,14 +98,23 @@ def test_a_hot_cell_gets_its_group_features_in_balance(skewed):
     assert largest_task_share(attached) < 0.2
 
 
-def test_key_sets_with_a_hot_group_are_never_bucketed(skewed, monkeypatch):
-    monkeypatch.setattr(small_groups, "LARGE_GROUP_ROWS", ROWS // 10)
-    monkeypatch.setattr(small_groups, "CENSUS_FRACTION", 0.01)
+def test_small_key_sets_are_broadcast_beside_large_ones_and_all_stays_in_the_jvm(skewed, session_setting):
+    session_setting(BROADCAST_LIMIT_SETTING, "2000")
+    rows = skewed.withColumns({"few": F.col("id") % 2, "value": F.col("id") % 7})
+    block = GroupFeatureBlock(GroupFeature(Grouping((key,)), "value", "sum") for key in ("key", "few"))
+    attached = block.fit_transform(rows, "features")
+    plan = physical_plan(attached)
+    assert re.search(r"BroadcastHashJoin.*\nLeft keys.*_mask", plan)
+    assert re.search(r"SortMergeJoin.*\nLeft keys.*_mask", plan)
+    assert not re.search("Python|Arrow|Pandas", plan + physical_plan(block.fit(rows)))
+    found = attached.select("*", *(F.col("features")[at].alias(f"sum_{at}") for at in (0, 1))).toPandas()
+    for at, key in enumerate(("key", "few")):
+        np.testing.assert_array_equal(found[f"sum_{at}"], found.groupby(key)["value"].transform("sum"))
+
+
+def test_key_sets_with_a_hot_group_equal_plain_grouping(skewed):
     rows = skewed.withColumns({"other": F.col("id") % 50, "value": F.col("id") % 7 / 2})
     key_sets = [("key",), ("other",), ("key", "other")]
-    census = small_groups.take_census(rows, key_sets)
-    assert (census.large, census.small) == ([("key",)], {("other",): key_sets[1:]})
-
     aggregates = [F.count, F.avg, F.sum, F.stddev_samp, F.max, F.min, F.count_distinct]
     expected = [
         (row.asDict().get("key"), row.asDict().get("other"), *row[len(keys) :])
@@ -144,6 +155,5 @@ def test_jobs_give_the_same_rows_when_nothing_counts_as_small(
     session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(encoders, "INLINE_DICTIONARY_BYTES", -1)
     monkeypatch.setattr(ordering, "MOST_ROWS_IN_A_WINDOW", 0)
-    monkeypatch.setattr(small_groups, "LARGE_GROUP_ROWS", 0)
-    monkeypatch.setattr(group_features, "MOST_ROWS_PER_BATCH", 10)
+    monkeypatch.setattr(group_features, "NUMBERS_PER_TASK", 100)
     assert_matches_sql(job(spark, odd_dir), odd_dir, STATEMENTS[job])

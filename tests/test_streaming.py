@@ -1,5 +1,6 @@
 """Streams reach the batch result whatever the batches, and survive stops and replays."""
 
+import re
 import shutil
 from pathlib import Path
 
@@ -7,11 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tabwright.operators.stored_stats import StoredGroupStats
 from tabwright.plans import experiments
 from tabwright.plans.settings import Settings
-from tabwright.sources.folders import Folder
+from tabwright.runtime import small_table
+from tabwright.sources.folders import Folder, VersionedFolder
 from tabwright.streaming import games, runs
-from tests.helpers import assert_matches_sql, assert_same_rows
+from tabwright.streaming.sinks import AppendedTables
+from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan
 from tests.test_jobs_match_sql import STATEMENTS
 
 STREAMED_TABLES = {
@@ -65,8 +69,36 @@ def test_streamed_games_are_scored_once_and_as_in_a_batch(spark, odd_dir, tmp_pa
         # A later run must keep the first run's models, whatever its own settings.
         settings = Settings(rounds=2, seed=part)
         streamed = games.stream_score_new_games(spark, str(data_dir), output_dir, settings=settings)
-    batch = experiments.predict_from_saved_models(spark, odd_dir, output_dir).collect()
+    batch = experiments.score_games(spark, odd_dir, f"{output_dir}/model").collect()
     expected = [
         (row.line_no, sum(row.fold_log_predictions) / 5, row.prediction, row.cv_rmsle) for row in batch
     ]
     assert_same_rows(streamed.collect(), expected)
+
+
+def test_a_batch_lists_no_more_after_fifty_than_at_first(spark, tmp_path, monkeypatch):
+    names, listed = Folder.names, []
+
+    def counted_names(folder):
+        listed[-1] += 1 + len(names(folder))
+        return names(folder)
+
+    monkeypatch.setattr(Folder, "names", counted_names)
+    sink = AppendedTables(VersionedFolder(spark, str(tmp_path)), lambda rows: {"rows": rows})
+    for number in range(50):
+        listed.append(0)
+        assert not sink.has(f"batch-{number}")
+        sink.add(spark.range(number, number + 1, numPartitions=1), f"batch-{number}")
+    assert listed[1:17] == listed[17:33] == listed[33:49]
+    assert sorted(row.id for row in sink.read("rows").collect()) == list(range(50))
+    assert len({Path(file).parent for file in sink.read("rows").inputFiles()}) == 5
+
+
+def test_a_delivery_reads_only_the_counts_of_its_own_periods(spark, tmp_path):
+    store = StoredGroupStats(spark, str(tmp_path), ["shop"], "year", ["price"])
+    orders = small_table(spark, [("a", 2001, 1.0), ("a", 2002, 2.0)], "shop string, year int, price double")
+    for label, delivery in enumerate([orders, orders.limit(0), orders.where("year = 2002")]):
+        store.add(delivery, str(label))
+    assert sorted(row[1:4] for row in store.read().collect()) == [(2001, "unchanged", 1), (2002, "updated", 2)]
+    plan = physical_plan(store.touched_groups(delivery))
+    assert len(re.findall(r"PartitionFilters: .*year#\d+ = 2002", plan)) == plan.count("ReadSchema") > 0
