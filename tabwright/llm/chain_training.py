@@ -1,21 +1,22 @@
 """Fitting a ``ClassifierChain`` on a bounded sample of labelled documents.
 
-Each model is MLlib's logistic regression on the terms that are clearly more frequent in its
-category, scaled by their log-count ratio as in Wang and Manning, "Baselines and Bigrams" (2012).
-Terms are chosen and scaled per fold too, so that no label reaches its own row's prediction.
+Each model is a logistic regression on the terms that are clearly more frequent in its category,
+scaled by their log-count ratio as in Wang and Manning, "Baselines and Bigrams" (2012). Terms are
+chosen and scaled per fold too, so that no label reaches its own row's prediction.
+
+Spark draws the sample, counts its terms and reduces it to the chosen ones. That leaves one sparse
+matrix within the bounds of the settings, on which the dozen small models are then solved in memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,22 +24,25 @@ from pyspark.sql.types import StructType
 from tabwright.functions.kernels import to_entries, to_sparse_vectors
 from tabwright.llm.corpus import texts_of
 from tabwright.llm.toxicity import ClassifierChain, logistic, term_values, terms_of
-from tabwright.llm.words import in_slices, to_lists
+from tabwright.llm.words import in_slices, text_slices, to_lists
 from tabwright.operators.lookup import attach, lookup
-from tabwright.runtime import concurrently, materialize, materialize_with_totals, union_all
+from tabwright.runtime import materialize, union_all, warn_unconverged
 
 # A term counts if its share of positive rows lies this many standard errors above the category's.
 LEAST_EVIDENCE = 3.0
 PRIOR_ROWS = 2
-# An earlier probability is scaled like a telling term, so that the penalty treats both alike.
+# An earlier probability and the intercept are scaled like a telling term, to be penalised like one.
 LINK_SCALE = 4.0
-EXAMPLES_PER_TASK = 10_000
 THRESHOLDS = np.linspace(0.05, 0.95, 19)
 
+MOST_STEPS = 500
+REMEMBERED_STEPS = 10
+LEAST_GAIN = 1e-5
+
 
 @dataclass(frozen=True)
 class ChainSettings:
-    """``max_examples`` bounds the labelled ids that are sampled, ``max_terms`` the terms of a model."""
+    """``max_examples`` bounds the labelled documents that are drawn, ``max_terms`` those of a model."""
 
     max_examples: int = 20_000
     max_terms: int = 2_000
@@ -46,6 +50,20 @@ class ChainSettings:
     seed: int = 42
 
 
+class _Entries(NamedTuple):
+    """The non-zero entries of a matrix with one row per example."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def times(self, weights: np.ndarray, count: int) -> np.ndarray:
+        return np.bincount(self.rows, self.values * weights[self.columns], count)
+
+    def with_column(self, column: int, values: np.ndarray) -> _Entries:
+        return _Entries(*map(np.append, self, (np.arange(len(values)), np.full(len(values), column), values)))
+
+
 def fit_chain(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], settings: ChainSettings = ChainSettings()
 ) -> ClassifierChain:
@@ -53,130 +71,141 @@ def fit_chain(
 
     A category's threshold is the one with the best F1 on its out-of-fold predictions. A null label
     leaves the row out of that category only, and a null id matches no document. Equal texts count
-    once, and a positive label wins over a conflicting one. A category without both kinds of label,
-    as with empty tables, gets a constant model that flags nothing.
+    once, as does an id, and a positive label wins over a conflicting one. A category without both
+    kinds of label, as with empty tables, flags nothing.
     """
-    examples, totals = _examples(docs, labels, categories, settings)
-    terms, scales = _term_scales(examples, totals, settings)
-    tasks = 1 + int(totals.sum()) // (len(categories) * EXAMPLES_PER_TASK)
-    vectors = materialize(_vectors(examples, terms, len(categories))).coalesce(tasks)
+    examples = _examples(docs, labels, categories, settings)
+    terms, scales = _term_scales(examples, len(categories), settings)
+    sample = _vectors(examples, terms).toArrow()
+    folds = sample["fold"].to_numpy()
+    truths = np.array(sample["labels"].to_pylist(), float).reshape(-1, len(categories)).T
+    # Behind the terms, each category has a column for its probability, and the last is the intercept's.
+    inputs = _Entries(*to_entries(sample["features"].combine_chunks()))
+    inputs = inputs.with_column(len(terms) + len(categories), np.ones(len(folds)))
 
     models, thresholds = [], []
-    for category in range(len(categories)):
-        fit = partial(_fit, vectors, category, scales[category], totals[category])
+    for category, truth in enumerate(truths):
         # The last model holds out a fold that no row is in, so it learns from all of them.
-        *of_folds, final = concurrently(docs.sparkSession, fit, range(settings.folds + 1))
-        vectors = materialize(_predict_out_of_fold(vectors, np.array(of_folds), len(terms) + category))
+        *of_folds, final = (
+            _fit(inputs, np.where(folds == held_out, np.nan, truth), scale)
+            for held_out, scale in enumerate(scales[category])
+        )
+        out_of_fold = logistic(np.choose(folds, [inputs.times(model, len(folds)) for model in of_folds]))
+        inputs = inputs.with_column(len(terms) + category, out_of_fold)
         models.append(final)
-        thresholds.append(_best_threshold(vectors, category) if final[:-1].any() else 1.0)
+        thresholds.append(_best_threshold(out_of_fold, truth))
     weights, links, intercepts = np.split(np.array(models), [len(terms), -1], axis=1)
     return ClassifierChain(tuple(categories), terms, weights, links, intercepts[:, 0], np.array(thresholds))
 
 
-def _examples(
-    docs: DataFrame, labels: DataFrame, categories: Sequence[str], settings: ChainSettings
-) -> tuple[DataFrame, np.ndarray]:
-    """The sample as ``text, labels, fold``, and its number of rows by category, fold and label."""
+def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], settings: ChainSettings) -> DataFrame:
+    """The sample as ``text, labels, fold``."""
     flags = F.array(*(F.max(F.col(name).cast("double") > 0) for name in categories)).alias("flags")
     labelled = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(flags)
     drawn = labelled.orderBy(F.xxhash64(F.lit(settings.seed), "doc_id")).limit(settings.max_examples)
+    texts = attach(texts_of(docs), lookup(drawn, ["doc_id"]), how="inner")
+    once = texts.groupBy("doc_id", "flags").agg(F.max("text").alias("text"))
     merged = F.array(*(F.max(F.col("flags")[at]) for at in range(len(categories)))).alias("labels")
-    distinct = attach(texts_of(docs), lookup(drawn, ["doc_id"]), how="inner").groupBy("text").agg(merged)
-    fold = F.pmod(F.hash(F.lit(settings.seed), "text"), F.lit(settings.folds))
-    examples = distinct.withColumn("fold", fold).repartition(docs.sparkSession.sparkContext.defaultParallelism)
-    stored, totals = materialize_with_totals(examples, _cell_counts(len(categories), settings.folds))
-    return stored, np.reshape(totals, (len(categories), settings.folds, 2))
+    fold = F.pmod(F.hash(F.lit(settings.seed), "text"), F.lit(settings.folds)).alias("fold")
+    return materialize(once.groupBy("text").agg(merged, fold).repartition(_cores(docs)))
 
 
-def _cell_counts(categories: int, folds: int) -> list[Column]:
-    return [
-        F.count_if((F.col("fold") == fold) & (F.col("labels")[category] == bool(label)))
-        for category, fold, label in np.ndindex(categories, folds, 2)
-    ]
-
-
-def _term_scales(examples: DataFrame, totals: np.ndarray, settings: ChainSettings) -> tuple[np.ndarray, ...]:
+def _term_scales(examples: DataFrame, categories: int, settings: ChainSettings) -> tuple[np.ndarray, np.ndarray]:
     """The terms that any model uses, and by category and held-out fold the scale of each input."""
-    categories, folds, _ = totals.shape
 
     @F.arrow_udf("array<long>")
     def distinct_terms(texts: pa.Array) -> pa.Array:
-        found = (terms_of(part["text"]) for part in in_slices([pa.record_batch({"text": texts})]))
-        return to_lists([np.unique(own) for terms, counts in found for own in np.split(terms, counts.cumsum()[:-1])])
+        split = (np.split(terms, counts.cumsum()[:-1]) for terms, counts in map(terms_of, text_slices(texts)))
+        return to_lists([np.unique(own) for part in split for own in part])
 
+    folds = settings.folds
+    cells = np.arange(categories * folds * 2).reshape(categories, folds, 2)
+    sizes = [
+        F.count_if((F.col("fold") == fold) & (F.col("labels")[category] == bool(label)))
+        for category, fold, label in np.ndindex(cells.shape)
+    ]
+    totals = np.array(examples.agg(*sizes).first())
     held = examples.select("fold", "labels", F.explode(distinct_terms("text")).alias("term"))
-    counted = held.groupBy("term").agg(F.array(*_cell_counts(categories, folds)).alias("n"), F.count("*").alias("all"))
-    counts = materialize(counted.where(F.col("all") > 1)).coalesce(examples.rdd.getNumPartitions())
+    counted = held.groupBy("term").agg(F.array(*sizes).alias("n"), F.count("*").alias("holders"))
+    counts = materialize(counted.where(F.col("holders") > 1)).coalesce(_cores(examples))
 
     def best_terms(category: int, held_out: int) -> DataFrame:
-        cells = np.arange(totals.size).reshape(totals.shape)[category, np.arange(folds) != held_out]
-        negative, positive = (sum(F.col("n")[cell] for cell in column.tolist()) for column in cells.T)
-        negatives, positives = (totals.ravel()[cells].sum(axis=0) + 0.5).tolist()
+        used = cells[category, np.arange(folds) != held_out]
+        negative, positive = (F.expr(" + ".join(f"n[{cell}]" for cell in of_label)) for of_label in used.T)
+        negatives, positives = (totals[used].sum(axis=0) + 0.5).tolist()
         share, rows = positives / (positives + negatives), positive + negative
         evidence = (positive - share * rows) / F.sqrt((rows + PRIOR_ROWS) * share * (1 - share))
         odds = (positive / share + PRIOR_ROWS) / (negative / (1 - share) + PRIOR_ROWS)
         best = counts.where(evidence >= LEAST_EVIDENCE).orderBy(evidence.desc(), "term").limit(settings.max_terms)
-        return best.select(F.lit(category), F.lit(held_out), "term", F.log(odds)).toDF("c", "f", "term", "scale")
+        return best.select(F.lit(category).alias("category"), F.lit(held_out).alias("fold"), "term", odds.alias("odds"))
 
     chosen = union_all(best_terms(*model) for model in np.ndindex(categories, folds + 1)).toArrow()
-    terms, columns = np.unique(chosen["term"].to_numpy(), return_inverse=True)
-    scales = np.zeros((categories, folds + 1, len(terms) + categories))
-    scales[chosen["c"].to_numpy(), chosen["f"].to_numpy(), columns] = chosen["scale"].to_numpy()
-    scales[..., len(terms) :] = LINK_SCALE * np.tri(categories, k=-1)[:, None]
+    category, held_out, term, odds = (column.to_numpy() for column in chosen.columns)
+    terms, columns = np.unique(term, return_inverse=True)
+    scales = np.zeros((categories, folds + 1, len(terms) + categories + 1))
+    scales[category, held_out, columns] = np.log(odds)
+    scales[..., len(terms) :] = LINK_SCALE
     return terms, scales
 
 
-def _vectors(examples: DataFrame, terms: np.ndarray, categories: int) -> DataFrame:
-    """``fold, labels, features``. Behind the terms, each category has a place for its probability."""
-
+def _vectors(examples: DataFrame, terms: np.ndarray) -> DataFrame:
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            features = to_sparse_vectors((len(batch), len(terms) + categories), *term_values(batch["text"], terms))
+            features = to_sparse_vectors((len(batch), len(terms)), *term_values(batch["text"], terms))
             yield batch.select(["fold", "labels"]).append_column("features", features)
 
     schema = StructType.fromDDL("fold int, labels array<boolean>").add("features", VectorUDT())
     return examples.mapInArrow(vectorize, schema)
 
 
-def _fit(vectors: DataFrame, category: int, scales: np.ndarray, totals: np.ndarray, held_out: int) -> np.ndarray:
-    """The weights of the unscaled features, then the intercept, learned without one fold."""
-    scale = scales[held_out]
-    negatives, positives = totals[np.arange(len(totals)) != held_out].sum(axis=0).tolist()
-    if not (negatives and positives and scale.any()):
-        return np.append(np.zeros_like(scale), np.log((positives + 0.5) / (negatives + 0.5)))
-    label = F.col("labels")[category].cast("double").alias("label")
-    rows = vectors.where(F.col("fold") != held_out).select(label, "features").dropna(subset="label")
-    scaled = ElementwiseProduct(scalingVec=Vectors.dense(scale), inputCol="features", outputCol="scaled")
-    learner = LogisticRegression(
-        featuresCol="scaled", regParam=1 / (negatives + positives), standardization=False, tol=1e-3
-    )
-    model = learner.fit(scaled.transform(rows))
-    return np.append(model.coefficients.toArray() * scale, model.intercept)
-
-
-def _predict_out_of_fold(vectors: DataFrame, models: np.ndarray, place: int) -> DataFrame:
-    """Add each row's ``probability`` by the model that held it out, and put it into its features too."""
-    width = models.shape[1] - 1
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            (rows, columns, values), folds = to_entries(batch["features"]), batch["fold"].to_numpy()
-            margins = np.bincount(rows, values * models[folds[rows], columns], len(batch)) + models[folds, -1]
-            every, probabilities = np.arange(len(batch)), logistic(margins)
-            row_ends = np.searchsorted(rows, every, side="right")
-            entries = map(np.insert, (rows, columns, values), [row_ends] * 3, (every, place, probabilities))
-            added = {"features": to_sparse_vectors((len(batch), width), *entries), "probability": probabilities}
-            yield pa.record_batch({"fold": batch["fold"], "labels": batch["labels"], **added})
-
-    inputs = vectors.select("fold", "labels", "features")
-    return inputs.mapInArrow(predict, StructType(inputs.schema[:].fields).add("probability", "double"))
-
-
-def _best_threshold(predicted: DataFrame, category: int) -> float:
-    """Of the thresholds with the best F1, the middle one."""
-    label = F.col("labels")[category]
-    flags = [F.col("probability") > threshold for threshold in THRESHOLDS.tolist()]
-    f1 = [2 * F.count_if(flag & label) / (F.count_if(flag) + F.count_if(label)) for flag in flags]
-    scores = np.array(predicted.where(label.isNotNull()).agg(*f1).first())
-    best = THRESHOLDS[scores == scores.max()]
-    return float(best[(len(best) - 1) // 2])
+def _fit(inputs: _Entries, truth: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """The weights with the least log loss on the rows with a truth, plus half their scaled squares."""
+    known = ~np.isnan(truth)
+    used = known[inputs.rows] & (scale[inputs.columns] > 0)
+    rows, columns, values = (part[used] for part in inputs)
+    # Solving for weights that all bend the loss about equally takes far fewer steps.
+    stretch = 1 / np.sqrt(1 + scale**2 * np.bincount(columns, values**2, len(scale)) / 100)
+    scaled = _Entries(rows, columns, values * (scale * stretch)[columns])
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        margins, weights = scaled.times(point, len(truth)), stretch * point
+        loss = np.nansum(np.logaddexp(0, margins) - truth * margins) + weights @ weights / 2
+        errors = logistic(margins) - truth
+        return loss, np.bincount(columns, scaled.values * errors[rows], len(scale)) + stretch * weights
+
+    return _minimise(objective, np.zeros(len(scale))) * scale * stretch
+
+
+def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
+    """L-BFGS on a strictly convex function, which returns its value and its gradient."""
+    (loss, gradient), history = objective(point), []
+    for _ in range(MOST_STEPS):
+        step, shares = -gradient, []
+        for move, change in reversed(history):
+            shares.append(move @ step / (move @ change))
+            step -= shares[-1] * change
+        for move, change in history[-1:]:
+            step *= move @ change / (change @ change)
+        for move, change in history:
+            step += (shares.pop() - change @ step / (move @ change)) * move
+        if -step @ gradient <= LEAST_GAIN * loss:
+            return point
+        while (trial := objective(point + step))[0] > loss + step @ gradient / 100:
+            step /= 2
+        history = [*history[1 - REMEMBERED_STEPS :], (step, trial[1] - gradient)]
+        point, (loss, gradient) = point + step, trial
+    warn_unconverged("A model of the classifier chain", MOST_STEPS)
+    return point
+
+
+def _best_threshold(probabilities: np.ndarray, truth: np.ndarray) -> float:
+    """The middle one of the thresholds with the best F1, or 1 if none beats flagging every row."""
+    known = ~np.isnan(truth)
+    flags, positives = probabilities[known] > np.append(-1, THRESHOLDS)[:, None], truth[known]
+    flagging_all, *scores = 2 * flags @ positives / np.maximum(flags.sum(axis=1) + positives.sum(), 1)
+    best = THRESHOLDS[np.array(scores) == max(scores)]
+    return float(best[(len(best) - 1) // 2]) if max(scores) > flagging_all else 1.0
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

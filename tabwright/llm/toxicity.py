@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.kernels import to_arrays
 from tabwright.llm.corpus import texts_of, whole_text
-from tabwright.llm.words import LOW_BYTES, SPACES_AND_SIGNS, Words, in_slices
+from tabwright.llm.words import LOW_BYTES, SPACES_AND_SIGNS, Words, text_slices
 
 # Besides whole words, their first few bytes are terms, which carry a word's weight to its other forms.
 STEM_BYTES = (4, 6)
@@ -51,7 +51,7 @@ class ClassifierChain:
 
 
 def score_toxicity(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
-    """``doc_id`` and, for each category, ``CATEGORY_score`` and whether that reaches its threshold.
+    """``doc_id`` and, for each category, ``CATEGORY_score`` and whether that exceeds its threshold.
 
     A null or empty text, or one without words, scores 0 and is never flagged. Each row is scored by
     itself, whether its id is null, repeated or unique. Other columns are ignored, and no rows give
@@ -99,7 +99,7 @@ def logistic(margins: np.ndarray) -> np.ndarray:
 def _probabilities(chain: ClassifierChain) -> Column:
     @F.arrow_udf("array<double>")
     def predict(texts: pa.Array) -> pa.Array:
-        parts = [chain.predict(part["text"]) for part in in_slices([pa.record_batch({"text": texts})])]
+        parts = [chain.predict(part) for part in text_slices(texts)]
         has_words = pc.match_substring_regex(texts, r"[0-9A-Za-z[:^ascii:]]").to_numpy(zero_copy_only=False)
         return to_arrays(np.concatenate(parts) * has_words[:, None])
 

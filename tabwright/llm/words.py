@@ -31,6 +31,11 @@ def in_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterat
         yield from (batch[first:end] for first, end in pairwise([*firsts, len(batch)]))
 
 
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """``in_slices`` for a single column."""
+    return (batch["text"] for batch in in_slices([pa.record_batch({"text": texts})]))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one to one, with the constants of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
