@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.corpus import TEXT_KEY, WHITESPACE, lower_ascii, texts_of
 from tabwright.operators.lookup import attach, lookup
-from tabwright.runtime import materialize_columns, output_folder, parallelism, union_all
+from tabwright.runtime import materialize_columns, output_folder, parallelism
 from tabwright.sources.folders import VersionedFolder
 
 RUN = "hash binary, documents long, keep_id long"
@@ -120,7 +120,8 @@ class LineIndex:
         return [path for runs in reversed(self.levels) for path in runs]
 
     def _merge(self, paths: list[str]) -> DataFrame:
-        entries = union_all(map(self._read_run, paths)).repartition(self._manifest["buckets"], "hash")
+        # One plain scan: Spark 4.1 plans a union of bucketed scans as co-located, but does not run it so.
+        entries = self.spark.read.schema(RUN).parquet(*paths).repartition(self._manifest["buckets"], "hash")
         totals = F.sum("documents").alias("documents"), F.max("keep_id").alias("keep_id")
         return entries.groupBy("hash").agg(*totals)
 
