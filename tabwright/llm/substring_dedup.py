@@ -12,18 +12,18 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import takewhile
+from itertools import pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabwright.llm.corpus import TEXT_KEY, texts_of
 from tabwright.llm.words import GOLDEN_RATIO, SPACES, Words, in_slices, mix, places_within
-from tabwright.operators.lookup import attach, lookup
+from tabwright.operators.lookup import attach, attach_large, lookup
 from tabwright.runtime import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -36,6 +36,7 @@ RADIUS = 3
 EDGE_WORDS = 32
 
 CHUNKS = "doc_id long, version int, chunks array<struct<digest: long, first: int, words: int>>"
+EDGES = "digest long, is_end boolean, edge binary"
 PASSAGE = "struct<start: long, end: long, words: long, source_id: long>"
 CLEANED = f"doc_id long, text string, passages array<{PASSAGE}>"
 
@@ -46,7 +47,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     A passage has at least ``min_words`` words, all in chunks that a document with a smaller id holds
     too, or in the matching words around them. White space between the words may differ. It is given
     as ``start, end, words, source_id``: code points of the original text with the end exclusive, and
-    the first document that holds its beginning.
+    the smallest id that holds any of its chunks.
 
     A null text counts as empty. Repeats within one id stay, so a repeated row is treated like its
     repeats. Rows without an id are neither used nor changed. Other columns are ignored, and no rows
@@ -56,12 +57,17 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     chunked = materialize(texts.where(F.col("doc_id").isNotNull()).mapInArrow(_chunk_batches, CHUNKS))
     runs = _repeated_runs(chunked.select(*TEXT_KEY, F.inline("chunks")))
     # Cuts are dense enough that whole chunks make up well over a fifth of any passage.
-    edged = _with_edges(materialize(runs.where(5 * (F.col("end") - F.col("first")) >= min_words)), texts)
-    run = F.struct("first", "end", "source_id", "before", "after")
-    by_text = edged.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_list(run)).alias("runs"))
-    marked = attach(texts, lookup(by_text, TEXT_KEY)).select("doc_id", "text", "runs")
+    borders = materialize(runs.where(5 * (F.col("end") - F.col("first")) >= min_words))
+    edged = attach_large(borders, _edges(borders, texts), ["digest", "is_end"], how="inner")
+    border = F.struct("first", "end", "source_id", "is_end", "edge")
+    by_text = edged.groupBy(*TEXT_KEY).agg(F.collect_list(border).alias("borders"))
+
+    # Only the texts that have a run are shuffled to meet its edges.
+    marked = attach(texts, lookup(borders.groupBy(*TEXT_KEY).count(), TEXT_KEY))
+    suspects = marked.where(F.col("count").isNotNull()).join(by_text, TEXT_KEY)
     schema = to_arrow_schema(StructType.fromDDL(CLEANED))
-    return marked.mapInArrow(partial(_clean_batches, min_words, schema), CLEANED)
+    cleaned = suspects.mapInArrow(partial(_clean_batches, min_words, schema), CLEANED)
+    return cleaned.union(marked.where(F.col("count").isNull()).select("doc_id", "text", F.array()))
 
 
 def gear_hashes(data: bytes) -> np.ndarray:
@@ -75,6 +81,15 @@ def gear_hashes(data: bytes) -> np.ndarray:
 def chunk_texts(texts: pa.Array) -> pa.Array:
     """For each text, its chunks as ``digest, first, words``, counting words from 0."""
     words = Words.of(texts, SPACES)
+    digests, firsts, ends = _cut(words)
+    places = places_within(words.counts)[firsts]
+    fields = [digests, places.astype(np.int32), (ends - firsts).astype(np.int32)]
+    chunks = pa.StructArray.from_arrays(fields, ["digest", "first", "words"])
+    return pa.ListArray.from_arrays(np.searchsorted(firsts, words.offsets).astype(np.int32), chunks)
+
+
+def _cut(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The digest of each chunk, its first word and its end."""
     gears, places = gear_hashes(words.data)[words.ends - 1], places_within(words.counts)
     behind = np.repeat(words.counts, words.counts) - places - 1
     is_cut = (places >= RADIUS) & (behind >= RADIUS)
@@ -82,11 +97,8 @@ def chunk_texts(texts: pa.Array) -> pa.Array:
         is_cut &= (gears <= np.roll(gears, distance)) & (gears <= np.roll(gears, -distance))
     ends = np.flatnonzero(is_cut | (behind == 0)) + 1
     sizes = np.diff(ends, prepend=0)
-    firsts = ends - sizes
-    digests = np.add.reduceat(mix(words.hashes() + places_within(sizes).view(np.uint64) * GOLDEN_RATIO), firsts)
-    fields = [digests.view(np.int64), places[firsts].astype(np.int32), sizes.astype(np.int32)]
-    chunks = pa.StructArray.from_arrays(fields, ["digest", "first", "words"])
-    return pa.ListArray.from_arrays(np.searchsorted(firsts, words.offsets).astype(np.int32), chunks)
+    placed = mix(words.hashes() + places_within(sizes).view(np.uint64) * GOLDEN_RATIO)
+    return np.add.reduceat(placed, ends - sizes).view(np.int64), ends - sizes, ends
 
 
 def _chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,46 +107,50 @@ def _chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _repeated_runs(chunks: DataFrame) -> DataFrame:
-    """The runs of chunks that a smaller id holds too, and where the words around their sources lie."""
-    earliest = F.min(F.struct(*TEXT_KEY, "first")).alias("source")
-    sources = chunks.groupBy("digest").agg(earliest, F.max("doc_id").alias("last_id"))
-    shared = sources.where(F.col("source.doc_id") < F.col("last_id")).drop("last_id")
-    repeats = attach(chunks, lookup(shared, ["digest"]), how="inner").drop("digest")
-    repeats = repeats.where(F.col("doc_id") > F.col("source.doc_id")).distinct()
+    """Two rows for each run of chunks that a smaller id holds too: one for its start, one for its end.
+
+    Each has the ``digest`` of the chunk there, and the ``holder`` that keeps that chunk.
+    """
+    holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last"))
+    shared = holders.where(F.col("holder") < F.col("last")).drop("last")
+    repeats = attach_large(chunks, shared, ["digest"], how="inner").where(F.col("doc_id") > F.col("holder"))
 
     # Within a run, the number of unrepeated words before a chunk stays the same.
     end = F.col("first") + F.col("words")
     unrepeated = end - F.sum("words").over(Window.partitionBy(*TEXT_KEY).orderBy("first"))
-    source_first, source_end = F.col("source.first"), F.col("source.first") + F.col("words")
-    before = _stretch(F.greatest(source_first - EDGE_WORDS, F.lit(0)), source_first)
-    return repeats.withColumn("run", unrepeated).groupBy(*TEXT_KEY, "run").agg(
-        F.min("first").alias("first"),
-        F.max(end).alias("end"),
-        F.min_by("source.doc_id", "first").alias("source_id"),
-        F.min_by(before, "first").alias("before"),
-        F.max_by(_stretch(source_end, source_end + EDGE_WORDS), "first").alias("after"),
-    )
-
-
-def _stretch(first: Column, end: Column) -> Column:
-    return F.struct("source.doc_id", "source.version", first.alias("first"), (end - first).alias("words"))
-
-
-def _with_edges(runs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Replace the stretches ``before`` and ``after`` by their words, joined by spaces."""
-    stretches = runs.select(F.explode(F.array("before", "after")).alias("stretch"))
-    by_text = stretches.groupBy("stretch.doc_id", "stretch.version")
-    wanted = lookup(by_text.agg(F.collect_set("stretch").alias("stretches")), TEXT_KEY)
-    split = attach(texts, wanted, how="inner").select(
-        "stretches", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words")
-    )
-    edge = F.array_join(F.slice("words", F.col("stretch.first") + 1, F.col("stretch.words")), " ")
-    exploded = split.select("words", F.explode("stretches").alias("stretch"))
-    edges = lookup(exploded.select("stretch", edge.alias("edge")), ["stretch"])
-    for side in ("before", "after"):
-        filled = attach(runs.withColumnRenamed(side, "stretch"), edges)
-        runs = filled.withColumnRenamed("edge", side).drop("stretch")
-    return runs
+    borders = [
+        F.struct(F.lit(is_end).alias("is_end"), *(at(name, "first").alias(name) for name in ("digest", "holder")))
+        for is_end, at in ((False, F.min_by), (True, F.max_by))
+    ]
+    extent = F.min("first").alias("first"), F.max(end).alias("end"), F.min("holder").alias("source_id")
+    runs = repeats.distinct().withColumn("run", unrepeated).groupBy(*TEXT_KEY, "run")
+    described = runs.agg(*extent, F.array(*borders).alias("borders"))
+    return described.select(*TEXT_KEY, "first", "end", "source_id", F.inline("borders"))
+
+
+def _edges(borders: DataFrame, texts: DataFrame) -> DataFrame:
+    """``digest, is_end, edge``: the words that precede or follow each wanted chunk in its holder."""
+    wanted = F.collect_set(F.struct("digest", "is_end")).alias("wanted")
+    by_holder = lookup(borders.groupBy(F.col("holder").alias("doc_id")).agg(wanted), ["doc_id"])
+    found = attach(texts, by_holder, how="inner").mapInArrow(_edge_batches, EDGES)
+    return found.groupBy("digest", "is_end").agg(F.min("edge").alias("edge"))
+
+
+def _edge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches):
+        words, edges = Words.of(batch["text"], SPACES), []
+        digests, firsts, ends = _cut(words)
+        for wanted, bounds in zip(batch["wanted"].to_pylist(), pairwise(words.offsets), strict=True):
+            own = np.arange(*np.searchsorted(firsts, bounds))[::-1]
+            earliest = dict(zip(digests[own].tolist(), own.tolist(), strict=True))
+            for border in wanted:
+                if (at := earliest.get(border["digest"])) is not None:
+                    first = ends[at] if border["is_end"] else firsts[at] - EDGE_WORDS
+                    first, end = max(first, bounds[0]), min(first + EDGE_WORDS, bounds[1])
+                    edge = words.data[words.starts[first] : words.ends[end - 1]] if first < end else b""
+                    edges.append({**border, "edge": edge})
+        if edges:
+            yield pa.RecordBatch.from_pylist(edges)
 
 
 def _clean_batches(
@@ -143,28 +159,29 @@ def _clean_batches(
     for batch in in_slices(batches):
         rows = batch.to_pylist()
         for row in rows:
-            row["passages"] = _passages(row["text"], row["runs"], min_words) if row["runs"] else []
+            row["passages"] = _passages(row["text"], row["borders"], min_words)
             row["text"] = _without(row["text"], row["passages"])
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _passages(text: str, runs: list[dict], min_words: int) -> list[dict]:
+def _passages(text: str, borders: list[dict], min_words: int) -> list[dict]:
     """Widen the runs by their matching edges, merge those that touch, and keep the long ones."""
     words = list(re.finditer(WORD, text))
 
-    def matching(own: list[re.Match], others: list[str]) -> int:
-        return sum(takewhile(bool, (word[0] == other for word, other in zip(own, others, strict=False))))
+    def matching(own: list[re.Match], others: list[bytes]) -> int:
+        pairs = zip(own, others, strict=False)
+        return sum(takewhile(bool, (word[0].encode() == other for word, other in pairs)))
 
-    def widen(run: dict) -> list[int]:
-        first, end = run["first"], run["end"]
-        first -= matching(words[max(0, first - EDGE_WORDS) : first][::-1], run["before"].split(" ")[::-1])
-        end += matching(words[end : end + EDGE_WORDS], run["after"].split(" "))
-        return [first, end, run["source_id"]]
+    def widen(first: int, end: int, source_id: int, is_end: bool, edge: bytes) -> tuple[int, int, int]:
+        if is_end:
+            return first, end + matching(words[end : end + EDGE_WORDS], edge.split()), source_id
+        before = words[max(0, first - EDGE_WORDS) : first]
+        return first - matching(before[::-1], edge.split()[::-1]), end, source_id
 
     merged = []
-    for first, end, source_id in sorted(map(widen, runs)):
+    for first, end, source_id in sorted(widen(**border) for border in borders):
         if merged and first <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
+            merged[-1][1:] = max(merged[-1][1], end), min(merged[-1][2], source_id)
         else:
             merged.append([first, end, source_id])
     return [
