@@ -1,3 +1,3 @@
 """Feature engineering, cross-validated regression, blending and profiling for large tables."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.arrays import as_rows
 from tabwright.functions.numbers import countable
 from tabwright.operators.key_sets import KeySet, expand, keys_of
 from tabwright.runtime import parallelism

@@ -26,7 +26,7 @@ class StoredGroupStats:
         self.period = period
         self.measures = list(measures)
         self.counts = CountTable(spark, f"{path}/value_counts", [*self.keys, "measure", "value"], [period])
-        self.stats = KeyedTable(spark, f"{path}/statistics", keys)
+        self.stats = KeyedTable(spark, f"{path}/statistics", self.keys)
 
     def has(self, label: str) -> bool:
         """Whether the delivery with this label is in the statistics."""

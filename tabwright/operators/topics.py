@@ -67,12 +67,13 @@ def topics_of_entries(entries: DataFrame, row: str, topics: int, seed: int, pass
     joined = entries
     affinities = [F.exp(F.xxhash64(F.lit(seed), F.lit(at), row) / 2.0**62) for at in every]
     of_row, of_column = F.col(f"_{row}_counts"), F.col("_position_counts")
-    for _ in range(passes * UPDATES_PER_PASS):
+    for update in range(passes * UPDATES_PER_PASS):
         by_row, by_column = lookups(*(counts_by(key, joined, affinities) for key in (row, "position")))
         totals = by_column.rows.agg(*(F.sum(of_column[at]) for at in every)).first()
         joined = attach(entries, by_row, by_column)
+        # The random start only seeds the columns. Rows that remembered it would cling to it.
         affinities = [
-            _exp_digamma(of_row[at] + prior)
+            (_exp_digamma(of_row[at] + prior) if update else 1)
             * _exp_digamma(of_column[at] + prior)
             / _exp_digamma(F.lit(totals[at]) + width * prior)
             for at in every
