@@ -7,6 +7,8 @@ rows give no rows; each operator's docstring tells what becomes of null and repe
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.llm.corpus import read_benchmark, read_documents
@@ -16,7 +18,7 @@ from tabwright.llm.jaccard_join import drop_near_copies
 from tabwright.llm.jobs import count_tokens, fit_toxicity_chain
 from tabwright.llm.pieces import encode_documents
 from tabwright.llm.toxicity import drop_toxic
-from tabwright.runtime import output_folder
+from tabwright.runtime import output_folder, start_session
 from tabwright.sources.folders import VersionedFolder
 
 
@@ -61,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         for name, stage in STAGES:
             docs = version.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=run.__doc__)
+    parser.add_argument("data_dir", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output_dir")
+    arguments = parser.parse_args()
+    run(start_session(), arguments.data_dir, arguments.output_dir)
