@@ -37,7 +37,8 @@ def test_full_texts_match_in_comments_but_not_with_changed_wording(spark):
     for at, (_, template) in enumerate(FULL_TEXTS):
         filled = MARKUP.sub(lambda tag: "Example Works, Inc." if "holder" in tag[2] else "", template)
         rows += [(at, filled.upper().replace("\n", "\n * ")), (-1, filled.replace("In no event", "In any event"))]
-    found = Counter((row.doc_id, *(m.label for m in row.matches)) for row in find_licenses(documents(spark, rows)).collect())
+    scanned = find_licenses(documents(spark, rows)).select("doc_id", "matches.label")
+    found = Counter((doc_id, *labels) for doc_id, labels in scanned.collect())
     assert found == {(-1,): len(FULL_TEXTS)} | {(at, label): 1 for at, (label, _) in enumerate(FULL_TEXTS)}
 
 

@@ -71,7 +71,8 @@ def test_held_out_accuracy_on_the_sample_tables(spark, medium_dir):
     docs, labels = read_documents(spark, large_dir), read_labels(spark, large_dir)
     is_held_out = F.xxhash64("text") % 3 == 0
     fitted = fit_chain(docs.where(~is_held_out), labels, ["spam", "toxic"], ChainSettings(3000, folds=3))
-    scored = score_toxicity(docs.where(is_held_out), fitted).join(labels.toDF("doc_id", "is_spam", "is_toxic"), "doc_id")
+    truth = labels.toDF("doc_id", "is_spam", "is_toxic")
+    scored = score_toxicity(docs.where(is_held_out), fitted).join(truth, "doc_id")
     flagged = dict(scored.groupBy("is_toxic").agg(F.avg(F.col("toxic").cast("int"))).collect())
     assert flagged[1] > 0.9
     assert flagged[0] < 0.01
