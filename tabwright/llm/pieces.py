@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.corpus import texts_of
-from tabwright.llm.transducer import Encoder, Transducer, compile_model
+from tabwright.llm.lattice import Encoder
+from tabwright.llm.transducer import Transducer, compile_model
 from tabwright.llm.words import in_slices, to_lists
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
+# The more text is encoded at once, the more of its words repeat.
+BYTES_PER_BATCH = 4 * 1024 * 1024
 
 
 def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -33,9 +36,9 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = Transducer(**tables.value)
         encoder = Encoder(transducer)
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, size=BYTES_PER_BATCH):
             texts = batch["text"].to_pylist()
-            ids = [encoder.encode(text) for text in texts]
+            ids = encoder.encode(texts)
             restored = [transducer.decode(own) == text for own, text in zip(ids, texts, strict=True)]
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": to_lists(ids), "round_trips": restored})
 

@@ -15,9 +15,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import dataclass, field
+from itertools import accumulate, groupby, pairwise
 
 import ahocorasick
 import numpy as np
@@ -25,27 +24,38 @@ from sentencepiece import SentencePieceNormalizer
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 SPACE = "▁"
+CODE_POINTS = 0x110000
 FALLBACK_PENALTY = 10.0
-MOST_MEMO_ENTRIES = 1 << 18
-LONGEST_MEMO_KEY = 64
+SYMBOL_REWARD = 1e9
 
 
 @dataclass(frozen=True)
 class Transducer:
-    """The compiled tables of a model. Ids are written as the bytes of 32-bit integers."""
+    """The compiled tables of a model.
+
+    A state of the lexicon is one of the ``prefixes`` of the pieces, and entry ``n`` of ``transitions``
+    is the state and code point that lead to state ``n + 1``. ``sizes``, ``weights`` and ``ids`` go by
+    state; the weight is infinite where no piece ends. ``adjoins`` tells which two ``letters`` follow
+    each other in some piece.
+    """
 
     rewrites: ahocorasick.Automaton | None
     squeezes_spaces: bool
     dummy_prefix: str
-    segments: re.Pattern
-    lexicon: ahocorasick.Automaton
-    merge_scores: dict[str, float]
-    outputs: dict[str, bytes]
-    symbol_outputs: dict[str, bytes]
-    byte_outputs: list[bytes]
+    symbols: re.Pattern | None
+    letters: np.ndarray
+    adjoins: np.ndarray
+    prefixes: list[str]
+    transitions: np.ndarray
+    sizes: np.ndarray
+    weights: np.ndarray
+    ids: np.ndarray
+    byte_ids: np.ndarray
     unknown_id: int
+    merge_scores: dict[str, float]
     surfaces: np.ndarray
     opening_surfaces: np.ndarray
+    histories: dict[int, list[tuple[float, str, str]]] = field(default_factory=dict)
 
     def normalise(self, text: str) -> str:
         """Apply the longest rewrite at each place from the left, then mark the spaces."""
@@ -63,89 +73,42 @@ class Transducer:
             return (self.dummy_prefix + re.sub(" +", SPACE, text.lstrip(" "))).rstrip(SPACE)
         return self.dummy_prefix + text.replace(" ", SPACE)
 
-    def fallback(self, character: str) -> bytes:
-        """The ids of a character without a piece: those of its bytes, or else the unknown piece."""
-        if not self.byte_outputs:
-            return _output(self.unknown_id)
-        return b"".join(self.byte_outputs[byte] for byte in character.encode())
-
-    def decode(self, ids: np.ndarray) -> str:
-        """The inverse machine. A byte that is not part of a UTF-8 character becomes U+FFFD."""
-        ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id)
-        parts = self.surfaces[ids].tolist()
-        for at, part in enumerate(parts):
-            parts[at] = self.opening_surfaces[ids[at]]
-            if parts[at] or (part and not self.squeezes_spaces):
-                break
-        data = b"".join(parts)
-        try:
-            return data.decode()
-        except UnicodeDecodeError:
-            return re.sub(r"[\udc80-\udcff]", "�", data.decode(errors="surrogateescape"))
-
-
-class Encoder:
-    """Composes a transducer with texts. The grammar is expanded only where a lattice needs it."""
-
-    def __init__(self, transducer: Transducer):
-        self._tables = transducer
-        self._paths = _Memo(self._shortest_path)
-        self._pair_weights = _Memo(self._pair_weight)
-        self._histories = _Memo(self._merge_history)
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text. Every path passes the ends of its segments, so each is searched alone."""
-        segments = self._tables.segments.findall(self._tables.normalise(text))
-        ids = np.frombuffer(b"".join(map(self._paths.__getitem__, segments)), np.int32)
-        if self._tables.byte_outputs:
-            return ids
-        return ids[(ids != self._tables.unknown_id) | (np.diff(ids, prepend=-1) != 0)]
-
-    def _shortest_path(self, segment: str) -> bytes:
-        """Relax the arcs in the order of their ends.
-
-        One state per character is enough: a unigram's weights ignore the piece before, and under
-        BPE only one path to a state is finite.
-        """
-        tables, pair_weights = self._tables, self._pair_weights
-        if segment in tables.symbol_outputs:
-            return tables.symbol_outputs[segment]
-        distances, arrivals = [0.0] + [math.inf] * len(segment), ["", *segment]
-        for last, (size, piece, weight) in tables.lexicon.iter(segment):
-            end = last + 1
-            distance = distances[end - size] + weight
-            if distance < distances[end]:
-                distance += pair_weights[arrivals[end - size], piece]
-                if distance < distances[end]:
-                    distances[end], arrivals[end] = distance, piece
-        path, end = [], len(segment)
-        while end:
-            piece = arrivals[end]
-            path.append(tables.outputs.get(piece) or tables.fallback(piece))
-            end -= len(piece)
-        return b"".join(reversed(path))
-
-    def _pair_weight(self, pair: tuple[str, str]) -> float:
+    def may_follow(self, before: int, piece: int) -> bool:
         """Replay the merges of two pieces by falling score; no merge across their border may come first."""
-        scores = self._tables.merge_scores
-        if not scores or not pair[0]:
-            return 0.0
-        left, right = iter(self._histories[pair[0]]), iter(self._histories[pair[1]])
+        if not self.merge_scores:
+            return True
+        for state in (before, piece):
+            if state not in self.histories:
+                self.histories[state] = _merge_history(self.prefixes[state], self.merge_scores)
+        left, right = iter(self.histories[before]), iter(self.histories[piece])
         (left_score, _, tail), (right_score, head, _) = next(left), next(right)
         while True:
-            across = scores.get(tail + head, -math.inf)
+            across = self.merge_scores.get(tail + head, -math.inf)
             # Of equal scores the leftmost merge wins.
             if across > left_score and across >= right_score:
-                return math.inf
+                return False
             if left_score == right_score == -math.inf:
-                return 0.0
+                return True
             if left_score >= right_score:
                 left_score, _, tail = next(left)
             else:
                 right_score, head, _ = next(right)
 
-    def _merge_history(self, piece: str) -> list[tuple[float, str, str]]:
-        return _merge_history(piece, self._tables.merge_scores)
+    def decode(self, ids: np.ndarray) -> str:
+        """The inverse machine. A byte that is not part of a UTF-8 character becomes U+FFFD."""
+        ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id)
+        parts = self.surfaces[ids].tolist()
+        for at, part in enumerate(parts):
+            parts[at] = self.opening_surfaces[ids[at]]
+            if parts[at] or (part and not self.squeezes_spaces):
+                break
+        # A control piece has no text, but it ends a run of bytes.
+        return "".join(_text_of(b"".join(run)) for _, run in groupby(parts, bool))
+
+
+def code_points(text: str) -> np.ndarray:
+    """A text as numbers."""
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
 def compile_model(model_bytes: bytes) -> Transducer:
@@ -153,18 +116,25 @@ def compile_model(model_bytes: bytes) -> Transducer:
     model = ModelProto.FromString(model_bytes)
     kinds, spec, trained = ModelProto.SentencePiece, model.normalizer_spec, model.trainer_spec
 
-    def outputs(kind: int) -> dict[str, bytes]:
-        return {piece.piece: _output(at) for at, piece in enumerate(model.pieces) if piece.type == kind}
+    def ids_of(kind: int) -> dict[str, int]:
+        return {piece.piece: at for at, piece in enumerate(model.pieces) if piece.type == kind}
 
-    is_plain = spec.escape_whitespaces and not trained.treat_whitespace_as_suffix and not outputs(kinds.UNUSED)
+    is_plain = spec.escape_whitespaces and not trained.treat_whitespace_as_suffix and not ids_of(kinds.UNUSED)
     if trained.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE) or not is_plain:
         raise ValueError("Only unigram and BPE models with leading space marks and no unused pieces compile.")
     scores = {piece.piece: piece.score for piece in model.pieces if piece.type == kinds.NORMAL}
-    is_bpe, symbols = trained.model_type == TrainerSpec.BPE, outputs(kinds.USER_DEFINED)
+    is_bpe, symbols = trained.model_type == TrainerSpec.BPE, ids_of(kinds.USER_DEFINED)
+    weights = _piece_weights(scores, is_bpe) | {symbol: -SYMBOL_REWARD * len(symbol) ** 2 for symbol in symbols}
+    prefixes = sorted({prefix for piece in weights for prefix in accumulate(piece, initial="")})
+    states = {prefix: at for at, prefix in enumerate(prefixes)}
+    ids, (unknown_id,) = ids_of(kinds.NORMAL) | symbols, ids_of(kinds.UNKNOWN).values()
     rewrites = None
     if spec.precompiled_charsmap:
-        rules = [*SentencePieceNormalizer(model_proto=model_bytes).decompile(), *zip(symbols, symbols)]
-        rewrites = _automaton((old, (len(old), new)) for old, new in rules)
+        rewrites = ahocorasick.Automaton()
+        rules = dict(SentencePieceNormalizer(model_proto=model_bytes).decompile())
+        for old, new in (rules | {symbol: symbol for symbol in symbols}).items():
+            rewrites.add_word(old, (len(old), new))
+        rewrites.make_automaton()
 
     def surface(piece: ModelProto.SentencePiece, opening: bool) -> bytes:
         if piece.type == kinds.BYTE:
@@ -177,26 +147,29 @@ def compile_model(model_bytes: bytes) -> Transducer:
         rewrites=rewrites,
         squeezes_spaces=spec.remove_extra_whitespaces,
         dummy_prefix=SPACE if spec.add_dummy_prefix else "",
-        segments=_segment_pattern(scores, symbols),
-        lexicon=_lexicon(scores, is_bpe),
+        symbols=re.compile("|".join(map(re.escape, sorted(symbols, reverse=True)))) if symbols else None,
+        **_neighbours(scores),
+        prefixes=prefixes,
+        transitions=np.array([states[prefix[:-1]] * CODE_POINTS + ord(prefix[-1]) for prefix in prefixes[1:]]),
+        sizes=np.array([len(prefix) for prefix in prefixes]),
+        weights=np.array([weights.get(prefix, math.inf) for prefix in prefixes]),
+        ids=np.array([ids.get(prefix, unknown_id) for prefix in prefixes], np.int32),
+        byte_ids=np.array([at for _, at in sorted(ids_of(kinds.BYTE).items())], np.int32),
+        unknown_id=unknown_id,
         merge_scores=scores if is_bpe else {},
-        outputs=outputs(kinds.NORMAL),
-        symbol_outputs=symbols,
-        byte_outputs=[output for _, output in sorted(outputs(kinds.BYTE).items())],
-        unknown_id=next(at for at, piece in enumerate(model.pieces) if piece.type == kinds.UNKNOWN),
         surfaces=np.array([surface(piece, False) for piece in model.pieces], object),
         opening_surfaces=np.array([surface(piece, True) for piece in model.pieces], object),
     )
 
 
-def _lexicon(scores: dict[str, float], is_bpe: bool) -> ahocorasick.Automaton:
-    """Arcs of ``size, piece, weight``, with a fallback arc for a character that is only inside pieces."""
+def _piece_weights(scores: dict[str, float], is_bpe: bool) -> dict[str, float]:
+    """The weight of each piece, and of the fallback for a character that is only inside pieces."""
     fallbacks = dict.fromkeys("".join(scores), FALLBACK_PENALTY - min(scores.values()))
     weights = fallbacks | {piece: -score for piece, score in scores.items()}
     if is_bpe:
         # A piece that merging its own characters does not produce is in no encoding.
-        weights = {piece: 0.0 for piece in weights if _merge_history(piece, scores)[-1][1] == piece}
-    return _automaton((piece, (len(piece), piece, weight)) for piece, weight in weights.items())
+        return {piece: 0.0 for piece in weights if _merge_history(piece, scores)[-1][1] == piece}
+    return weights
 
 
 def _merge_history(piece: str, scores: dict[str, float]) -> list[tuple[float, str, str]]:
@@ -212,39 +185,18 @@ def _merge_history(piece: str, scores: dict[str, float]) -> list[tuple[float, st
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
 
-def _segment_pattern(pieces: Iterable[str], symbols: Iterable[str]) -> re.Pattern:
-    """Splits where no piece can span: around user symbols and foreign characters, and before words."""
-    symbol = "|".join(map(re.escape, sorted(symbols, key=len, reverse=True)))
-    unless_symbol = f"(?!{symbol})" if symbol else ""
-    letters = re.escape("".join(sorted(set("".join(pieces)) - {SPACE})))
-    letter, space = (f"(?:{unless_symbol}[{characters}])" for characters in (letters, SPACE))
-    spans_words = any(SPACE in piece.lstrip(SPACE) for piece in pieces)
-    word = f"(?:{space}|{letter})+" if spans_words else f"{space}+{letter}*|{letter}+"
-    return re.compile("|".join(filter(None, [symbol, word, "."])), re.DOTALL)
-
-
-def _automaton(entries: Iterable[tuple[str, tuple]]) -> ahocorasick.Automaton:
-    automaton = ahocorasick.Automaton()
-    for key, value in entries:
-        automaton.add_word(key, value)
-    automaton.make_automaton()
-    return automaton
-
-
-def _output(piece_id: int) -> bytes:
-    return np.int32(piece_id).tobytes()
-
-
-class _Memo(dict):
-    """The results of a function for short keys. It starts afresh when it is full."""
+def _neighbours(scores: dict[str, float]) -> dict[str, np.ndarray]:
+    """``letters`` numbers the characters that have a neighbour in some piece; all others are letter 0."""
+    pairs = code_points("".join(left + right for piece in scores for left, right in pairwise(piece)))
+    joining, letters = np.unique(pairs), np.zeros(CODE_POINTS, np.int32)
+    letters[joining] = np.arange(1, len(joining) + 1)
+    adjoins = np.zeros((len(joining) + 1,) * 2, bool)
+    adjoins[letters[pairs[::2]], letters[pairs[1::2]]] = True
+    return {"letters": letters, "adjoins": adjoins}
 
-    def __init__(self, compute: Callable):
-        self._compute = compute
 
-    def __missing__(self, key: str | tuple) -> object:
-        value = self._compute(key)
-        if len(self) >= MOST_MEMO_ENTRIES:
-            self.clear()
-        if len(key) <= LONGEST_MEMO_KEY:
-            self[key] = value
-        return value
+def _text_of(data: bytes) -> str:
+    try:
+        return data.decode()
+    except UnicodeDecodeError:
+        return re.sub(r"[\udc80-\udcff]", "\N{REPLACEMENT CHARACTER}", data.decode(errors="surrogateescape"))

@@ -23,11 +23,13 @@ GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``BYTES_PER_SLICE`` of text. A longer text stays whole."""
+def in_slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BYTES_PER_SLICE
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text. A longer text stays whole."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-        firsts = np.flatnonzero(np.diff(ends // BYTES_PER_SLICE, prepend=-1))
+        firsts = np.flatnonzero(np.diff(ends // size, prepend=-1))
         yield from (batch[first:end] for first, end in pairwise([*firsts, len(batch)]))
 
 
@@ -50,7 +52,8 @@ def places_within(lengths: np.ndarray) -> np.ndarray:
 
 def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """``start .. end - 1`` for each pair of bounds, end to end."""
-    return np.repeat(starts, ends - starts) + places_within(ends - starts)
+    lengths = ends - starts
+    return np.arange(lengths.sum()) + np.repeat(ends - np.cumsum(lengths), lengths)
 
 
 def to_lists(arrays: list[np.ndarray]) -> pa.Array:

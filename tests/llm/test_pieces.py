@@ -11,8 +11,9 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tabwright.llm.jobs import tokenize_documents
+from tabwright.llm.lattice import Encoder
 from tabwright.llm.pieces import DEFAULT_MODEL, decode_documents, encode_documents
-from tabwright.llm.transducer import Encoder, compile_model
+from tabwright.llm.transducer import compile_model
 from tabwright.runtime import small_table
 from tests.helpers import read_rows
 from tests.llm.corpora import documents, prose
@@ -57,10 +58,12 @@ def test_random_texts_and_ids(model_bytes, change):
     library = SentencePieceProcessor(model_proto=model.SerializeToString())
     transducer = compile_model(model.SerializeToString())
     encoder, pieces = Encoder(transducer), [piece.piece.replace("▁", " ") for piece in model.pieces]
-    for length in range(3000):
-        text = "".join(draw.choices(PARTS if length % 2 else pieces, k=length % 31))
-        assert encoder.encode(text).tolist() == library.encode(text), text
-        ids = draw.choices([*range(300), 28705, *library.encode(text) * 10], k=length % 9)
+    texts = ["".join(draw.choices(PARTS if length % 2 else pieces, k=length % 31)) for length in range(3000)]
+    texts += ["".join(draw.choices(letters, k=500)) for letters in ("ab", "tion", " ", "=-")]
+    assert [ids.tolist() for ids in encoder.encode(["", ""])] == [[], []]
+    for text, encoded in zip(texts, encoder.encode(texts), strict=True):
+        assert encoded.tolist() == library.encode(text), text
+        ids = draw.choices([*range(300), 28705, *library.encode(text) * 10], k=len(text) % 9)
         assert transducer.decode(np.array(ids, int)) == library.decode(ids), ids
 
 
