@@ -19,7 +19,7 @@ from tabwright.llm.words import places_within, ranges
 # Few segments go on beyond this many characters, so their arcs are then relaxed one by one.
 SIDE_BY_SIDE = 64
 # A prime; the grammar is too large to expand, so this many of its weights are remembered.
-REMEMBERED_PAIRS = 4_194_301
+REMEMBERED_PAIRS = 2_097_143
 NO_PIECE = -1
 
 
