@@ -11,8 +11,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,14 +20,14 @@ from tabwright.llm.components import smallest_reachable
 from tabwright.llm.corpus import TEXT_KEY, texts_of, texts_with_rows
 from tabwright.llm.set_index import SetIndex
 from tabwright.llm.shingles import Similarity, signatures
-from tabwright.llm.words import in_slices, to_lists
+from tabwright.llm.words import text_slices, to_lists
 from tabwright.operators.lookup import Lookup, attach, lookup
 from tabwright.runtime import materialize, materialize_columns, parallelism
 
-MOST_SETS_PER_BLOCK = 2048
-MOST_SHINGLES_PER_BLOCK = 500_000
-# A family is also cut to give every task some of its tiles, but not into blocks smaller than this.
+# Within these bounds a block holds one task's share of all sets. Smaller ones would be copied more often.
 FEWEST_SETS_PER_BLOCK = 64
+MOST_SETS_PER_BLOCK = 4096
+MOST_SHINGLES_PER_BLOCK = 1_000_000
 
 BLOCK = ["family", "part"]
 NODE = "struct<doc_id: long, version: int>"
@@ -105,13 +103,9 @@ def _families(sets: DataFrame) -> tuple[Lookup, DataFrame]:
 
 def _measure(members: DataFrame) -> Lookup:
     """For each family, the number of its blocks, and the bounds that rule out other families."""
-    sets, shingles = F.count("*"), F.sum("size")
-    for_all_tasks = F.lit(2 * math.sqrt(parallelism(members.sparkSession)))
-    parts = F.greatest(
-        sets / MOST_SETS_PER_BLOCK,
-        F.least(sets, shingles / MOST_SHINGLES_PER_BLOCK),
-        F.least(sets / FEWEST_SETS_PER_BLOCK, for_all_tasks),
-    )
+    share = members.count() / parallelism(members.sparkSession)
+    sets, block = F.count("*"), min(max(share, FEWEST_SETS_PER_BLOCK), MOST_SETS_PER_BLOCK)
+    parts = F.greatest(sets / block, F.least(sets, F.sum("size") / MOST_SHINGLES_PER_BLOCK))
     bounds = F.min("size").alias("smallest"), F.max("size").alias("largest"), F.min("needed").alias("needed")
     return lookup(members.groupBy("family").agg(F.ceil(parts).alias("parts"), *bounds), ["family"])
 
@@ -121,8 +115,7 @@ def _blocks(texts: DataFrame, members: Lookup, families: Lookup, similarity: Sim
 
     @F.arrow_udf("array<long>")
     def shingle(column: pa.Array) -> pa.Array:
-        parts = in_slices([pa.record_batch({"text": column})])
-        return to_lists([elements for part in parts for elements in similarity.sets(part["text"])])
+        return to_lists([elements for part in text_slices(column) for elements in similarity.sets(part)])
 
     fetched = attach(texts, members, how="inner").dropDuplicates(TEXT_KEY)
     sets = materialize(fetched.select(_node(), "family", "copies", shingle("text").alias("elements")))
