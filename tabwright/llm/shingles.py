@@ -21,8 +21,8 @@ from tabwright.llm.words import SPACES, Words, in_slices, mix, to_lists
 from tabwright.operators.matrices import sum_matrices
 
 SKETCH_BITS = 21
-# A task returns a whole sketch, so it reads several splits to make that worthwhile.
-SPLITS_PER_SKETCH = 8
+# A task returns a whole sketch, so it reads more than one split to make that worthwhile.
+SPLITS_PER_SKETCH = 2
 # A shingle is common if its counter lies this far above twice the typical one.
 COMMON_MARGIN = 128
 
@@ -124,7 +124,7 @@ def _frequency_ranks(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarr
     counters = np.zeros(1 << SKETCH_BITS, np.float32)
     cores = texts.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, texts.rdd.getNumPartitions() // SPLITS_PER_SKETCH)
-    sum_matrices(texts.select("text").coalesce(tasks), count, counters)
+    sum_matrices(texts.select("text").coalesce(tasks), count, counters, fetch_once=True)
     return level(counters), int(level(2 * np.median(counters) + COMMON_MARGIN))
 
 
