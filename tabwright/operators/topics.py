@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.arrays import index_of_max
 from tabwright.functions.vectors import has_entries
 from tabwright.operators.lookup import attach, lookups
+from tabwright.runtime import materialize_columns
 
 PASSES = 10
 MAX_TOPIC_BYTES = 128 * 1024 * 1024
@@ -68,7 +69,8 @@ def topics_of_entries(entries: DataFrame, row: str, topics: int, seed: int, pass
     affinities = [F.exp(F.xxhash64(F.lit(seed), F.lit(at), row) / 2.0**62) for at in every]
     of_row, of_column = F.col(f"_{row}_counts"), F.col("_position_counts")
     for update in range(passes * UPDATES_PER_PASS):
-        by_row, by_column = lookups(*(counts_by(key, joined, affinities) for key in (row, "position")))
+        counts = (counts_by(key, joined, affinities) for key in (row, "position"))
+        by_row, by_column = lookups(*(counts if update % UPDATES_PER_PASS else map(materialize_columns, counts)))
         totals = by_column.rows.agg(*(F.sum(of_column[at]) for at in every)).first()
         joined = attach(entries, by_row, by_column)
         # The random start only seeds the columns. Rows that remembered it would cling to it.

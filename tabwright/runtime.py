@@ -80,7 +80,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_columns(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """``materialize`` as a Parquet table, for readers that each need only some columns or partitions."""
+    """``materialize`` as a Parquet table, for readers that each need only some columns or partitions.
+
+    It also gives Spark the true size. A checkpoint inherits its plan's estimate, and in a loop of
+    joins the digits of that number multiply until planning stalls.
+    """
     path = output_folder(rows.sparkSession, None, "table")
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
