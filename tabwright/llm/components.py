@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.operators.lookup import attach, lookup
-from tabwright.runtime import materialize
+from tabwright.runtime import materialize_columns
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     while True:
-        edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
+        edges = materialize_columns(edges.where(F.col("high") != F.col("low")).distinct())
         both_ways = edges.select("low", F.col("high").alias("neighbour")).union(edges.select("high", "low"))
         least = F.least("low", F.min("neighbour")).alias("least")
         around = lookup(both_ways.groupBy("low").agg(least, F.count("*").alias("degree")), ["low"])
