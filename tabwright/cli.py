@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tabwright.plans import experiments, features, loading, reports, submissions, training
+from tabwright.plans import backtests, deliveries, experiments, features, loading, reports, submissions, training
 from tabwright.plans.settings import DEFAULTS
 from tabwright.runtime import start_session
 from tabwright.sources.csv_files import read_csv
@@ -59,6 +59,24 @@ def run_score(spark: SparkSession, args: Namespace) -> str:
     return _newest(spark, args.output_dir)
 
 
+def run_backtest(spark: SparkSession, args: Namespace) -> str:
+    """Predict each console era from the earlier ones, and record the scores."""
+    backtests.backtest_by_era(spark, args.data_dir, args.output_dir, DEFAULTS.overridden(args.settings))
+    return _newest(spark, args.output_dir)
+
+
+def run_fit_full(spark: SparkSession, args: Namespace) -> str:
+    """Fit the ranked features and the fold models on the training games, and save them together."""
+    deliveries.fit_full_model(spark, args.data_dir, args.model_dir, DEFAULTS.overridden(args.settings))
+    return _newest(spark, args.model_dir)
+
+
+def run_score_files(spark: SparkSession, args: Namespace) -> str:
+    """Predict every train.csv and test.csv below a folder by what fit-full has saved."""
+    deliveries.score_folder(spark, args.csv_dir, args.model_dir, args.output_dir)
+    return _newest(spark, args.output_dir)
+
+
 def run_blend(spark: SparkSession, args: Namespace) -> str:
     """Average prediction files, or add them up with weights."""
     if args.weights:
@@ -99,10 +117,13 @@ def build_parser() -> ArgumentParser:
         command("features", run_features, "data_dir", "output_dir"),
         command("train", run_train, "data_dir", "output_dir"),
         command("fit", run_fit, "data_dir", "model_dir"),
+        command("fit-full", run_fit_full, "data_dir", "model_dir"),
+        command("backtest", run_backtest, "data_dir", "output_dir"),
     ):
         job.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="such as folds=7 rate=0.1")
 
     command("score", run_score, "data_dir", "model_dir", "output_dir")
+    command("score-files", run_score_files, "csv_dir", "model_dir", "output_dir")
 
     blend = command("blend", run_blend, "output_dir")
     blend.add_argument("files", nargs="+", help="prediction files; without weights also patterns")

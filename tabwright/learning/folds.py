@@ -1,8 +1,11 @@
-"""Cross-validation folds that never divide a group."""
+"""Cross-validation folds that never divide a group, and splitters for any other design."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.operators.lookup import attach, lookup
@@ -10,6 +13,31 @@ from tabwright.operators.ordering import number_summary, random_order
 from tabwright.operators.splits import SPLIT, unstack
 
 
+class Split(NamedTuple):
+    """The conditions on one fold's training rows and on its validation rows. Null counts as false."""
+
+    train: Column
+    validation: Column
+
+
+# Each fold's split, by its number. A row may be validated by several folds, or by none.
+Splitter = Mapping[int, Split]
+
+
+def forward_splitter(period: Column, periods: Iterable[int]) -> Splitter:
+    """One fold for each listed period, which learns from all earlier periods."""
+    return {number: Split(period < number, period == number) for number in periods}
+
+
+def require_disjoint(rows: DataFrame, splitter: Splitter) -> None:
+    """Fail unless there is a fold, and no fold validates a row that it also learns from."""
+    if not splitter:
+        raise ValueError("The splitter has no folds.")
+    shared = rows.agg(*(F.count_if(split.train & split.validation) for split in splitter.values())).first()
+    if leaking := [fold for fold, count in zip(splitter, shared, strict=True) if count]:
+        raise ValueError(f"The training and validation rows overlap in folds {leaking}.")
+
+
 def deal_groups(rows: DataFrame, group: str, folds: int, seed: int) -> DataFrame:
     """``group, group_rows, fold``: the distinct groups, shuffled and dealt into folds from 1.
 

@@ -107,7 +107,8 @@ class BoostedTrees:
         Without validation rows, all ``max_rounds`` trees are grown.
         """
         if validation.isEmpty():
-            return Fit(self._grow(train, self.max_rounds))
+            model = self._grow(train, self.max_rounds)
+            return Fit(model, train_losses=_loss_curve(model, train))
         rounds = min(self.max_rounds, math.ceil(FIRST_ATTEMPT_STEPS / self.learning_rate) + self.patience)
         while True:
             model = self._grow(train, rounds)

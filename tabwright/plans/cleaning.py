@@ -90,13 +90,16 @@ def with_keyword_flags(games: DataFrame) -> DataFrame:
     return games.withColumns(dict(zip(KEYWORD_FLAGS, flags, strict=True)))
 
 
-def read_repaired_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stacked games after the fixes in ``title_fixes``, a table that may be left out."""
+def read_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``title_fixes``, a table that may be left out."""
     if has_input(spark, data_dir, "title_fixes"):
-        fixes = read_input(spark, data_dir, "title_fixes")
-    else:
-        fixes = small_table(spark, [], SCHEMAS["title_fixes"])
-    return repair(read_games(spark, data_dir), fixes)
+        return read_input(spark, data_dir, "title_fixes")
+    return small_table(spark, [], SCHEMAS["title_fixes"])
+
+
+def read_repaired_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stacked games after ``read_fixes``."""
+    return repair(read_games(spark, data_dir), read_fixes(spark, data_dir))
 
 
 def repair_known_rows(spark: SparkSession, data_dir: str) -> DataFrame:

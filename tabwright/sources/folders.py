@@ -26,6 +26,8 @@ from pyspark.sql.types import StructType
 
 from tabwright.runtime import concurrently
 
+UNLABELLED = "run"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -136,17 +138,22 @@ class VersionedFolder:
             raise FileNotFoundError(f"No complete {what} has been saved in {self.root.path}.")
         return version
 
+    def first(self, label: str) -> Version | None:
+        """The oldest committed version with this label, if there is any."""
+        return self._committed(f"label-{label}")
+
     def has(self, label: str) -> bool:
         """Whether a version with this label has been committed."""
-        return self._committed(f"label-{label}") is not None
+        return self.first(label) is not None
 
     def read_all(self, name: str) -> DataFrame:
-        """The union of a table over all versions."""
+        """The union of a table over all versions. Of those that share a label, only the newest counts."""
         self.current(name)
-        return self.root.spark.read.parquet(*(version.path_of(name) for version in self.versions()))
+        in_force = {one.number if one.label == UNLABELLED else one.label: one for one in self.versions()}
+        return self.root.spark.read.parquet(*(version.path_of(name) for version in in_force.values()))
 
     @contextmanager
-    def new_version(self, label: str = "run") -> Iterator[Version]:
+    def new_version(self, label: str = UNLABELLED) -> Iterator[Version]:
         """Yield an empty version and commit it if the block ends without an error."""
         latest = self.latest()
         number = latest.number + 1 if latest else 1
