@@ -24,6 +24,10 @@ TEXT_KEY = ["doc_id", "version"]
 
 WHITESPACE = " \t\n\v\f\r"
 
+# A batch on its way to Python is held several times outside the heap, in buffers that never shrink.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BYTES_PER_BATCH = 2 * 1024 * 1024
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus."""
@@ -52,7 +56,9 @@ def whole_text() -> Column:
 
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
-    """``doc_id, version, text`` of every row."""
+    """``doc_id, version, text`` of every row. A session that sets no size for Arrow batches gets one."""
+    if docs.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_BYTES_SETTING, BYTES_PER_BATCH)
     version = F.hash(whole_text()).alias("version")
     return docs.select(F.col("doc_id").cast("long"), version, whole_text().alias("text"), *more)
 

@@ -24,11 +24,16 @@ LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def in_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``BYTES_PER_SLICE`` of text. A longer text stays whole."""
+    """The same rows in batches of about ``BYTES_PER_SLICE`` of text. A longer text stays whole.
+
+    At the end, freed memory goes back to the system. A reused worker would keep it while it idles.
+    """
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
         firsts = np.flatnonzero(np.diff(ends // BYTES_PER_SLICE, prepend=-1))
         yield from (batch[first:end] for first, end in pairwise([*firsts, len(batch)]))
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
