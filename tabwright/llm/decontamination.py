@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.corpus import TEXT_KEY, texts_of, texts_with_rows, whole_text
+from tabwright.llm.sparse_join import attach_sparse
 from tabwright.operators.lookup import Lookup, attach, lookup
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -66,13 +67,14 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows in which ``find_overlaps`` finds nothing, with all their columns."""
     leaks = _overlaps_by_text(docs, benchmark, rule)
-    return attach(texts_with_rows(docs), leaks, how="left_anti").select("row.*")
+    return attach_sparse(texts_with_rows(docs), leaks, how="left_anti").select("row.*")
 
 
 def _overlaps_by_text(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> Lookup:
     """The verified overlaps of the texts that have any.
 
-    Each lookup is measured. While the benchmark's seeds fit a broadcast, only hits are shuffled.
+    Each lookup is measured. While the benchmark's seeds or a filter of them fit a broadcast, only
+    the corpus's hits and the filter's false alarms are shuffled.
     """
     worded = benchmark.select("item_id", F.xxhash64(whole_text()).alias("item_version"), _words())
     items = lookup(worded.where(F.size("words") >= rule.shortest_item).distinct(), ITEM_KEY, null_safe=True)
@@ -80,11 +82,11 @@ def _overlaps_by_text(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule)
     known = lookup(item_seeds.withColumnRenamed("at", "item_at"), ["seed"])
 
     texts = texts_of(docs)
-    hits = attach(_seeds(texts.select(*TEXT_KEY, _words()), rule.masks), known, how="inner")
+    hits = attach_sparse(_seeds(texts.select(*TEXT_KEY, _words()), rule.masks), known, how="inner")
     alignment = F.struct(*ITEM_KEY, "item_words", (F.col("at") - F.col("item_at")).alias("shift"))
     alignments = hits.groupBy(*TEXT_KEY).agg(F.collect_set(alignment).alias("alignments"))
 
-    suspects = attach(texts, lookup(alignments, TEXT_KEY, null_safe=True), how="inner")
+    suspects = attach_sparse(texts, lookup(alignments, TEXT_KEY, null_safe=True), how="inner")
     aligned = suspects.select(*TEXT_KEY, _words(), "alignments").select("*", F.inline("alignments"))
     start = F.greatest("shift", F.lit(0))
     passage = F.slice("words", start + 1, F.col("shift") + F.col("item_words") - start)

@@ -20,6 +20,7 @@ from tabwright.llm.components import smallest_reachable
 from tabwright.llm.corpus import TEXT_KEY, texts_of, texts_with_rows
 from tabwright.llm.set_index import SetIndex
 from tabwright.llm.shingles import Similarity, signatures
+from tabwright.llm.sparse_join import attach_sparse
 from tabwright.llm.words import text_slices, to_lists
 from tabwright.operators.lookup import Lookup, attach, lookup
 from tabwright.runtime import materialize, materialize_columns, parallelism
@@ -51,7 +52,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """One row of each component of ``find_near_copies``, with all its columns: one with the smallest id."""
     linked = _join(docs, similarity).where(F.col("n_links") > 0)
     verdicts = linked.select(*TEXT_KEY, (F.col("root") == _node()).alias("stays")).distinct()
-    marked = attach(texts_with_rows(docs), lookup(verdicts, TEXT_KEY))
+    marked = attach_sparse(texts_with_rows(docs), lookup(verdicts, TEXT_KEY))
     chosen = marked.where("stays").dropDuplicates(TEXT_KEY)
     return marked.where(F.col("stays").isNull()).select("row.*").union(chosen.select("row.*"))
 
@@ -117,7 +118,7 @@ def _blocks(texts: DataFrame, members: Lookup, families: Lookup, similarity: Sim
     def shingle(column: pa.Array) -> pa.Array:
         return to_lists([elements for part in text_slices(column) for elements in similarity.sets(part)])
 
-    fetched = attach(texts, members, how="inner").dropDuplicates(TEXT_KEY)
+    fetched = attach_sparse(texts, members, how="inner").dropDuplicates(TEXT_KEY)
     sets = materialize(fetched.select(_node(), "family", "copies", shingle("text").alias("elements")))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).alias("part")
     return attach(sets, families).select("family", part, "node", "copies", "elements")

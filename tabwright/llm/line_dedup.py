@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.corpus import TEXT_KEY, WHITESPACE, lower_ascii, texts_of
-from tabwright.operators.lookup import attach, lookup
+from tabwright.llm.sparse_join import attach_sparse
+from tabwright.operators.lookup import lookup
 from tabwright.runtime import materialize_columns, output_folder, parallelism
 from tabwright.sources.folders import VersionedFolder
 
@@ -103,10 +104,10 @@ class LineIndex:
 
     def clean(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
         """``doc_id, text, n_lines, n_dropped`` of documents whose hashed ``lines`` have been added."""
-        repeated = attach(lines, lookup(self.boilerplate(), ["hash"]), how="inner")
+        repeated = attach_sparse(lines, lookup(self.boilerplate(), ["hash"]), how="inner")
         doomed = repeated.where(F.col("doc_id") != F.col("keep_id"))
         dropped = doomed.groupBy(*TEXT_KEY).agg(F.collect_set("line_no").alias("dropped"))
-        marked = attach(texts_of(docs), lookup(dropped, TEXT_KEY)).withColumn("lines", F.split("text", "\n"))
+        marked = attach_sparse(texts_of(docs), lookup(dropped, TEXT_KEY)).withColumn("lines", F.split("text", "\n"))
         kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
         rewritten = F.array_join(F.transform(kept, lambda line_no: F.get("lines", line_no)), "\n")
         return marked.select(

@@ -22,8 +22,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabwright.llm.corpus import TEXT_KEY, texts_of
+from tabwright.llm.sparse_join import attach_sparse
 from tabwright.llm.words import GOLDEN_RATIO, SPACES, Words, in_slices, mix, places_within
-from tabwright.operators.lookup import attach, attach_large, lookup
+from tabwright.operators.lookup import attach_large, lookup
 from tabwright.runtime import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -63,7 +64,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     by_text = edged.groupBy(*TEXT_KEY).agg(F.collect_list(border).alias("borders"))
 
     # Only the texts that have a run are shuffled to meet its edges.
-    marked = attach(texts, lookup(borders.groupBy(*TEXT_KEY).count(), TEXT_KEY))
+    marked = attach_sparse(texts, lookup(borders.groupBy(*TEXT_KEY).count(), TEXT_KEY))
     suspects = marked.where(F.col("count").isNotNull()).join(by_text, TEXT_KEY)
     schema = to_arrow_schema(StructType.fromDDL(CLEANED))
     cleaned = suspects.mapInArrow(partial(_clean_batches, min_words, schema), CLEANED)
@@ -132,7 +133,7 @@ def _edges(borders: DataFrame, texts: DataFrame) -> DataFrame:
     """``digest, is_end, edge``: the words that precede or follow each wanted chunk in its holder."""
     wanted = F.collect_set(F.struct("digest", "is_end")).alias("wanted")
     by_holder = lookup(borders.groupBy(F.col("holder").alias("doc_id")).agg(wanted), ["doc_id"])
-    found = attach(texts, by_holder, how="inner").mapInArrow(_edge_batches, EDGES)
+    found = attach_sparse(texts, by_holder, how="inner").mapInArrow(_edge_batches, EDGES)
     return found.groupBy("digest", "is_end").agg(F.min("edge").alias("edge"))
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tabwright.llm.sparse_join import attach_sparse
 from tabwright.llm.warc_records import format_record, magic_offsets, parse_record
 from tabwright.llm.words import in_slices
 from tabwright.operators.lookup import attach, lookup
@@ -63,7 +64,7 @@ def write_archives(
 
     large = records.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
     originals = large.agg(F.max(F.struct("page_id", "record_id")).alias("original"), F.count("*").alias("n"))
-    linked = attach(records, lookup(originals.where(F.col("n") > 1).drop("n"), ["digest"]))
+    linked = attach_sparse(records, lookup(originals.where(F.col("n") > 1).drop("n"), ["digest"]))
     is_revisit = ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
     planned = linked.withColumn("refers_to", F.when(is_revisit, F.col("original.record_id"))).drop("original")
 
