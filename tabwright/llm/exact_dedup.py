@@ -7,7 +7,9 @@ through. A false alarm only costs one more shuffled row, so the result is exact
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,9 @@ BITS_PER_ROW = 16
 MOST_PROBES = 5
 MAX_FILTER_BYTES = 128 * 1024 * 1024
 
+# A strip lists only the words in which a bit is set, and their 16-bit places in it.
 WORDS_PER_STRIP = 16 * 1024
-STRIPS = "strip long, once binary, twice binary"
+STRIPS = "strip long, places binary, once binary, twice binary"
 
 
 def find_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
@@ -64,31 +67,18 @@ def build_repeat_filter(digests: DataFrame, rows: int, max_bytes: int) -> Callab
 
     Each task notes which bits its rows set once and which twice. A bit that two tasks set once is
     set twice too, so their filters merge, strip by strip, and only the merged one is fetched.
+    A task sends at most one word per row, so the shuffle does not grow with the number of tasks.
     """
-    context = digests.sparkSession.sparkContext
     size = max(1, min(rows * BITS_PER_ROW // 64, max_bytes // 8))
     probes = int(np.clip(size * 32 // max(rows, 1), 1, MOST_PROBES))
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros((2, size), np.uint64)
-        for batch in batches:
-            words, bits = _locate(batch["hash"], size, probes)
-            # Rows that fall into the same word are added one after the other.
-            while len(words):
-                distinct, first = np.unique(words, return_index=True)
-                twice[distinct] |= once[distinct] & bits[first]
-                once[distinct] |= bits[first]
-                pending = twice[words] & bits != bits
-                pending[first] = False
-                words, bits = words[pending], bits[pending]
-        for first in range(0, size, WORDS_PER_STRIP):
-            strip = slice(first, first + WORDS_PER_STRIP)
-            yield _strip_batch(first, once[strip], twice[strip])
-
-    hashes = digests.select(_hash(F.col("text_sha256")).alias("hash")).coalesce(context.defaultParallelism)
-    merged = hashes.mapInArrow(fill, STRIPS).repartition("strip").mapInArrow(_merge_strips, STRIPS)
-    strips = merged.select("strip", "twice").toArrow().sort_by("strip")["twice"]
-    repeated = context.broadcast(np.frombuffer(b"".join(strips.to_pylist()), np.uint64))
+    hashes = digests.select(_hash(F.col("text_sha256")).alias("hash"))
+    strips = hashes.mapInArrow(partial(fill_strips, size, probes), STRIPS)
+    merged = strips.repartition("strip").mapInArrow(_merge_strips, STRIPS).drop("once")
+    twice = np.zeros(size, np.uint64)
+    for strip in merged.toArrow().to_pylist():
+        twice[strip["strip"] :][_places(strip)] = np.frombuffer(strip["twice"], np.uint64)
+    repeated = digests.sparkSession.sparkContext.broadcast(twice)
 
     @F.arrow_udf("boolean")
     def may_repeat(hashes: pa.Array) -> pa.Array:
@@ -98,6 +88,25 @@ def build_repeat_filter(digests: DataFrame, rows: int, max_bytes: int) -> Callab
     return lambda digest: may_repeat(_hash(digest))
 
 
+def fill_strips(size: int, probes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The strips of a filter of ``size`` words in which one task's ``hash`` values set any bit."""
+    once, twice = np.zeros((2, size), np.uint64)
+    for batch in batches:
+        words, bits = _locate(batch["hash"], size, probes)
+        # Rows that fall into the same word are added one after the other.
+        while len(words):
+            distinct, first = np.unique(words, return_index=True)
+            twice[distinct] |= once[distinct] & bits[first]
+            once[distinct] |= bits[first]
+            pending = twice[words] & bits != bits
+            pending[first] = False
+            words, bits = words[pending], bits[pending]
+    for first in range(0, size, WORDS_PER_STRIP):
+        strip = slice(first, first + WORDS_PER_STRIP)
+        if once[strip].any():
+            yield _strip_batch(first, once[strip], twice[strip])
+
+
 def _digest() -> Column:
     return F.sha2(lower_ascii(F.col("text")), 256).alias("text_sha256")
 
@@ -115,14 +124,21 @@ def _locate(hashes: pa.Array, size: int, probes: int) -> tuple[np.ndarray, np.nd
 
 
 def _merge_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    merged = {}
+    merged = defaultdict(lambda: np.zeros((2, WORDS_PER_STRIP), np.uint64))
     for batch in batches:
-        for strip, *parts in zip(batch["strip"].to_pylist(), batch["once"], batch["twice"], strict=True):
-            once, twice = (np.frombuffer(part.as_buffer(), np.uint64) for part in parts)
-            all_once, all_twice = merged.get(strip, (0, 0))
-            merged[strip] = all_once | once, all_twice | twice | (all_once & once)
-    return (_strip_batch(strip, *bits) for strip, bits in merged.items())
+        for strip in batch.to_pylist():
+            once, twice = (np.frombuffer(strip[name], np.uint64) for name in ("once", "twice"))
+            (all_once, all_twice), places = merged[strip["strip"]], _places(strip)
+            all_twice[places] |= twice | (all_once[places] & once)
+            all_once[places] |= once
+    return (_strip_batch(first, *bits) for first, bits in merged.items())
+
+
+def _strip_batch(first: int, once: np.ndarray, twice: np.ndarray) -> pa.RecordBatch:
+    places = np.flatnonzero(once)
+    parts = {"places": places.astype(np.uint16), "once": once[places], "twice": twice[places]}
+    return pa.record_batch({"strip": [first], **{name: [part.tobytes()] for name, part in parts.items()}})
 
 
-def _strip_batch(strip: int, once: np.ndarray, twice: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"strip": [strip], "once": [once.tobytes()], "twice": [twice.tobytes()]})
+def _places(strip: dict) -> np.ndarray:
+    return np.frombuffer(strip["places"], np.uint16)
