@@ -2,9 +2,9 @@
 
 A gear hash rolls over each text, and a chunk ends after a word whose hash is the least among its
 neighbours'. Such cuts depend on nearby bytes alone, so a passage falls into the same chunks wherever
-it stands and whatever is inserted before it. Chunks are deduplicated by digest. A run of repeated
-chunks lacks the words before its first cut and after its last one; those are found by comparing its
-edges with the document that keeps the chunk.
+it stands and whatever is inserted before it. Runs of chunks that several documents share tell where
+to look. There every window of a passage's least length is hashed, in all holders alike, and a window
+is repeated if a smaller id has its digest too. No pairs of documents are formed.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +22,8 @@ from pyspark.sql.types import StructType
 
 from tabwright.llm.corpus import TEXT_KEY, texts_of
 from tabwright.llm.sparse_join import attach_sparse
-from tabwright.llm.words import GOLDEN_RATIO, SPACES, Words, in_slices, mix, places_within
-from tabwright.operators.lookup import attach_large, lookup
+from tabwright.llm.words import GOLDEN_RATIO, SPACES, Words, in_slices, mix, places_within, ranges
+from tabwright.operators.lookup import Lookup, hot_keys, lookup
 from tabwright.runtime import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -33,11 +32,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 # A cut is compared with this many words on either side, which makes chunks of seven words on average.
 RADIUS = 3
-# A passage's first cut lies within this many words of its edge in all but freak cases.
-EDGE_WORDS = 32
 
 CHUNKS = "doc_id long, version int, chunks array<struct<digest: long, first: int, words: int>>"
-EDGES = "digest long, is_end boolean, edge binary"
+WINDOWS = "doc_id long, version int, first int, digests array<long>"
 PASSAGE = "struct<start: long, end: long, words: long, source_id: long>"
 CLEANED = f"doc_id long, text string, passages array<{PASSAGE}>"
 
@@ -45,10 +42,10 @@ CLEANED = f"doc_id long, text string, passages array<{PASSAGE}>"
 def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``doc_id, text, passages`` for every row, with the passages cut out of ``text``.
 
-    A passage has at least ``min_words`` words, all in chunks that a document with a smaller id holds
-    too, or in the matching words around them. White space between the words may differ. It is given
-    as ``start, end, words, source_id``: code points of the original text with the end exclusive, and
-    the smallest id that holds any of its chunks.
+    A word is cut out if it is one of ``min_words`` in a row that a document with a smaller id holds
+    too. White space between the words may differ. Neighbouring such words form a passage, given as
+    ``start, end, words, source_id``: code points of the original text with the end exclusive, and the
+    smallest id that holds ``min_words`` of them in a row.
 
     A null text counts as empty. Repeats within one id stay, so a repeated row is treated like its
     repeats. Rows without an id are neither used nor changed. Other columns are ignored, and no rows
@@ -56,19 +53,14 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     texts = texts_of(docs)
     chunked = materialize(texts.where(F.col("doc_id").isNotNull()).mapInArrow(_chunk_batches, CHUNKS))
-    runs = _repeated_runs(chunked.select(*TEXT_KEY, F.inline("chunks")))
-    # Cuts are dense enough that whole chunks make up well over a fifth of any passage.
-    borders = materialize(runs.where(5 * (F.col("end") - F.col("first")) >= min_words))
-    edged = attach_large(borders, _edges(borders, texts), ["digest", "is_end"], how="inner")
-    border = F.struct("first", "end", "source_id", "is_end", "edge")
-    by_text = edged.groupBy(*TEXT_KEY).agg(F.collect_list(border).alias("borders"))
-
-    # Only the texts that have a run are shuffled to meet its edges.
-    marked = attach_sparse(texts, lookup(borders.groupBy(*TEXT_KEY).count(), TEXT_KEY))
-    suspects = marked.where(F.col("count").isNotNull()).join(by_text, TEXT_KEY)
+    stretches = _shared_stretches(chunked.select(*TEXT_KEY, F.inline("chunks")), min_words)
+    suspects = attach_sparse(texts, _by_text(stretches), how="inner")
+    windows = materialize(suspects.mapInArrow(partial(_window_batches, min_words), WINDOWS))
+
+    marked = attach_sparse(texts, _by_text(_repeated_spans(windows, min_words)))
     schema = to_arrow_schema(StructType.fromDDL(CLEANED))
-    cleaned = suspects.mapInArrow(partial(_clean_batches, min_words, schema), CLEANED)
-    return cleaned.union(marked.where(F.col("count").isNull()).select("doc_id", "text", F.array()))
+    cleaned = marked.where(F.col("spans").isNotNull()).mapInArrow(partial(_clean_batches, schema), CLEANED)
+    return cleaned.union(marked.where(F.col("spans").isNull()).select("doc_id", "text", F.array()))
 
 
 def gear_hashes(data: bytes) -> np.ndarray:
@@ -107,89 +99,92 @@ def _chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield batch.select(TEXT_KEY).append_column("chunks", chunk_texts(batch["text"]))
 
 
-def _repeated_runs(chunks: DataFrame) -> DataFrame:
-    """Two rows for each run of chunks that a smaller id holds too: one for its start, one for its end.
+def _shared_stretches(chunks: DataFrame, min_words: int) -> DataFrame:
+    """``first, end`` of the words around each run of chunks that another id holds too."""
+    shared = _with_holders(chunks).where(F.col("source_id") < F.col("last_id"))
+    runs = _merged(shared.withColumn("end", F.col("first") + F.col("words")))
+    # Cuts are dense enough that whole chunks make up well over a fifth of any passage.
+    runs = runs.where(5 * (F.col("end") - F.col("first")) >= min_words)
+    first, end = F.greatest(F.col("first") - min_words, F.lit(0)), F.col("end") + min_words
+    return runs.select(*TEXT_KEY, first.alias("first"), end.alias("end"))
 
-    Each has the ``digest`` of the chunk there, and the ``holder`` that keeps that chunk.
-    """
-    holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last"))
-    shared = holders.where(F.col("holder") < F.col("last")).drop("last")
-    repeats = attach_large(chunks, shared, ["digest"], how="inner").where(F.col("doc_id") > F.col("holder"))
-
-    # Within a run, the number of unrepeated words before a chunk stays the same.
-    end = F.col("first") + F.col("words")
-    unrepeated = end - F.sum("words").over(Window.partitionBy(*TEXT_KEY).orderBy("first"))
-    borders = [
-        F.struct(F.lit(is_end).alias("is_end"), *(at(name, "first").alias(name) for name in ("digest", "holder")))
-        for is_end, at in ((False, F.min_by), (True, F.max_by))
-    ]
-    extent = F.min("first").alias("first"), F.max(end).alias("end"), F.min("holder").alias("source_id")
-    runs = repeats.distinct().withColumn("run", unrepeated).groupBy(*TEXT_KEY, "run")
-    described = runs.agg(*extent, F.array(*borders).alias("borders"))
-    return described.select(*TEXT_KEY, "first", "end", "source_id", F.inline("borders"))
-
-
-def _edges(borders: DataFrame, texts: DataFrame) -> DataFrame:
-    """``digest, is_end, edge``: the words that precede or follow each wanted chunk in its holder."""
-    wanted = F.collect_set(F.struct("digest", "is_end")).alias("wanted")
-    by_holder = lookup(borders.groupBy(F.col("holder").alias("doc_id")).agg(wanted), ["doc_id"])
-    found = attach_sparse(texts, by_holder, how="inner").mapInArrow(_edge_batches, EDGES)
-    return found.groupBy("digest", "is_end").agg(F.min("edge").alias("edge"))
-
-
-def _edge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _repeated_spans(windows: DataFrame, min_words: int) -> DataFrame:
+    """``first, end, source_id`` of the words in windows that a smaller id holds too."""
+    each = windows.select(*TEXT_KEY, "first", F.posexplode("digests").alias("at", "digest"))
+    placed = each.select(*TEXT_KEY, "digest", (F.col("first") + F.col("at")).alias("first"))
+    repeats = _with_holders(placed).where(F.col("source_id") < F.col("doc_id"))
+    return _merged(repeats.withColumn("end", F.col("first") + min_words))
+
+
+def _with_holders(rows: DataFrame) -> DataFrame:
+    """Add ``source_id`` and ``last_id``, the smallest and the largest id with the row's ``digest``."""
+    holders = {"source_id": F.min("doc_id"), "last_id": F.max("doc_id")}
+    among_equals = {name: holder.over(Window.partitionBy("digest")) for name, holder in holders.items()}
+    hot = hot_keys(rows, ["digest"])
+    if not hot:
+        return rows.withColumns(among_equals)
+    # The rows of the few digests that would crowd a task stay where they are.
+    is_hot = F.xxhash64("digest").isin(*hot)
+    known = rows.where(is_hot).groupBy("digest").agg(*(holder.alias(name) for name, holder in holders.items()))
+    return rows.where(~is_hot).withColumns(among_equals).unionByName(rows.join(F.broadcast(known), "digest"))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Join the spans of a text that touch or overlap, under their smallest ``source_id``."""
+    in_order = Window.partitionBy(*TEXT_KEY).orderBy("first")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = spans.withColumn("opens", F.col("first") > reached).withColumn("run", F.count_if("opens").over(in_order))
+    extent = F.min("first").alias("first"), F.max("end").alias("end"), F.min("source_id").alias("source_id")
+    return numbered.groupBy(*TEXT_KEY, "run").agg(*extent).drop("run")
+
+
+def _by_text(spans: DataFrame) -> Lookup:
+    """Each text's ``spans``, in order."""
+    listed = F.sort_array(F.collect_list(F.struct(*spans.drop(*TEXT_KEY).columns)))
+    return lookup(spans.groupBy(*TEXT_KEY).agg(listed.alias("spans")), TEXT_KEY)
+
+
+def _window_batches(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each span, the digests of the windows that lie within both it and its text."""
     for batch in in_slices(batches):
-        words, edges = Words.of(batch["text"], SPACES), []
-        digests, firsts, ends = _cut(words)
-        for wanted, bounds in zip(batch["wanted"].to_pylist(), pairwise(words.offsets), strict=True):
-            own = np.arange(*np.searchsorted(firsts, bounds))[::-1]
-            earliest = dict(zip(digests[own].tolist(), own.tolist(), strict=True))
-            for border in wanted:
-                if (at := earliest.get(border["digest"])) is not None:
-                    first = ends[at] if border["is_end"] else firsts[at] - EDGE_WORDS
-                    first, end = max(first, bounds[0]), min(first + EDGE_WORDS, bounds[1])
-                    edge = words.data[words.starts[first] : words.ends[end - 1]] if first < end else b""
-                    edges.append({**border, "edge": edge})
-        if edges:
-            yield pa.RecordBatch.from_pylist(edges)
-
-
-def _clean_batches(
-    min_words: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+        words, spans = Words.of(batch["text"], SPACES), batch["spans"].flatten()
+        owners = np.repeat(np.arange(len(batch)), batch["spans"].value_lengths().to_numpy())
+        firsts, ends = spans.field("first").to_numpy(), spans.field("end").to_numpy()
+        counts = np.maximum(np.minimum(ends, words.counts[owners]) - firsts - min_words + 1, 0)
+        starts = words.offsets[owners] + firsts
+        digests = _window_digests(words, min_words)[ranges(starts, starts + counts)]
+        listed = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), digests)
+        keys = batch.select(TEXT_KEY).take(owners)
+        yield keys.append_column("first", spans.field("first")).append_column("digests", listed)
+
+
+def _window_digests(words: Words, length: int) -> np.ndarray:
+    """At each word, a digest of the ``length`` words from there on, by doubling the window."""
+    digests, width = words.hashes(), 1
+    while step := min(width, length - width):
+        digests, width = mix(digests[:-step] * GOLDEN_RATIO + digests[step:]), width + step
+    return digests.view(np.int64)
+
+
+def _clean_batches(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
         rows = batch.to_pylist()
         for row in rows:
-            row["passages"] = _passages(row["text"], row["borders"], min_words)
+            row["passages"] = _passages(row["text"], row["spans"])
             row["text"] = _without(row["text"], row["passages"])
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _passages(text: str, borders: list[dict], min_words: int) -> list[dict]:
-    """Widen the runs by their matching edges, merge those that touch, and keep the long ones."""
+def _passages(text: str, spans: list[dict]) -> list[dict]:
+    """Turn spans of words into spans of code points."""
     words = list(re.finditer(WORD, text))
 
-    def matching(own: list[re.Match], others: list[bytes]) -> int:
-        pairs = zip(own, others, strict=False)
-        return sum(takewhile(bool, (word[0].encode() == other for word, other in pairs)))
-
-    def widen(first: int, end: int, source_id: int, is_end: bool, edge: bytes) -> tuple[int, int, int]:
-        if is_end:
-            return first, end + matching(words[end : end + EDGE_WORDS], edge.split()), source_id
-        before = words[max(0, first - EDGE_WORDS) : first]
-        return first - matching(before[::-1], edge.split()[::-1]), end, source_id
-
-    merged = []
-    for first, end, source_id in sorted(widen(**border) for border in borders):
-        if merged and first <= merged[-1][1]:
-            merged[-1][1:] = max(merged[-1][1], end), min(merged[-1][2], source_id)
-        else:
-            merged.append([first, end, source_id])
-    return [
-        {"start": words[first].start(), "end": words[end - 1].end(), "words": end - first, "source_id": source}
-        for first, end, source in merged
-        if end - first >= min_words
-    ]
+    def passage(first: int, end: int, source_id: int) -> dict:
+        bounds = {"start": words[first].start(), "end": words[end - 1].end()}
+        return {**bounds, "words": end - first, "source_id": source_id}
+
+    return [passage(**span) for span in spans]
 
 
 def _without(text: str, passages: list[dict]) -> str:

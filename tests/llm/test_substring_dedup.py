@@ -1,12 +1,34 @@
 """Planted passages are cut out to the word, and shorter repeats stay."""
 
 import random
+import re
 from collections import Counter
 
 import pyarrow as pa
 
 from tabwright.llm.substring_dedup import GEAR, chunk_texts, drop_repeated_passages, gear_hashes
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, prose, words
+
+
+def by_every_window(rows, min_words):
+    """Each id's passages, from comparing all windows word by word."""
+    holders, passages = {}, {}
+    for doc_id, text in sorted(rows):
+        found, spans = list(re.finditer(r"\S+", text, re.ASCII)), []
+        for at in range(len(found) - min_words + 1):
+            holder = holders.setdefault(tuple(word[0] for word in found[at : at + min_words]), doc_id)
+            if holder < doc_id:
+                first, _, source = spans.pop() if spans and at <= spans[-1][1] else (at, None, holder)
+                spans.append((first, at + min_words, min(source, holder)))
+        passages[doc_id] = [(found[at].start(), found[end - 1].end(), end - at, source) for at, end, source in spans]
+    return passages
+
+
+def assert_matches_every_window(spark, rows, min_words=50):
+    expected = by_every_window(rows, min_words)
+    assert any(expected.values())
+    cleaned = drop_repeated_passages(documents(spark, rows), min_words)
+    assert {row.doc_id: row.passages for row in cleaned.collect()} == expected
 
 
 def test_the_gear_hash_is_the_rolling_one():
@@ -57,3 +79,26 @@ def test_odd_rows_when_nothing_is_broadcast(spark, session_setting):
     ]
     cleaned = drop_repeated_passages(documents(spark, [case[:2] for case in cases]))
     assert Counter(row[:2] for row in cleaned.collect()) == Counter(case[::2] for case in cases)
+
+
+def test_an_earlier_holder_of_only_a_border_chunk_hides_nothing(spark):
+    rows = []
+    for at in range(40):
+        passage = words(f"passage {at}", 55)
+        copy = ["own", *passage, "end"]
+        (chunks,) = chunk_texts(pa.array([" ".join(copy)])).to_pylist()
+        for side, chunk in enumerate((chunks[1], chunks[-2])):
+            rows.append((2 * at + side, " ".join(copy[chunk["first"] :][: chunk["words"]])))
+        rows += [(1000 + at, " ".join(passage)), (2000 + at, " ".join(copy))]
+    assert_matches_every_window(spark, rows)
+
+
+def test_a_text_pieced_from_short_repeats_stays(spark):
+    whole = words("whole", 120)
+    pieces = [(at, " ".join(whole[at : at + 45])) for at in range(0, 80, 5)]
+    assert_matches_every_window(spark, [*pieces, (100, " ".join(whole)), (101, " ".join(whole))])
+
+
+def test_a_window_that_fills_most_of_the_corpus(spark):
+    rows = [(at, f"{prose(at % 5, 60)} own{at} {'again ' * 2000}") for at in range(10)]
+    assert_matches_every_window(spark, rows)
