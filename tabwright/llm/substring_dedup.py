@@ -1,10 +1,11 @@
 """Removal of long passages that an earlier document also holds, by content-defined chunking.
 
-A gear hash rolls over each text, and a chunk ends after a word whose hash is the least among its
-neighbours'. Such cuts depend on nearby bytes alone, so a passage falls into the same chunks wherever
-it stands and whatever is inserted before it. Runs of chunks that several documents share tell where
-to look. There every window of a passage's least length is hashed, in all holders alike, and a window
-is repeated if a smaller id has its digest too. No pairs of documents are formed.
+A gear hash rolls over the words of each text, joined by single spaces. Of any few words in a row, the
+one with the least hash ends a chunk. Such cuts depend on nearby words alone and are never far apart, so
+the middle of a passage falls into the same chunks wherever it stands and however it is spaced. Runs of
+chunks that several documents share thus tell where to look. There every window of a passage's least
+length is hashed, in all holders alike, and a window is repeated if a smaller id has its digest too.
+No pairs of documents are formed.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -30,8 +33,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # One random number per byte value. With 16 bits, a byte has left the hash 16 bytes later.
 GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
-# A cut is compared with this many words on either side, which makes chunks of seven words on average.
-RADIUS = 3
+# The 16 bytes up to the end of a word reach into at most this many words before it.
+GEAR_WORDS = 7
+# There is a cut among any this many words, which makes chunks of seven words on average.
+LONGEST_CHUNK = 13
 
 CHUNKS = "doc_id long, version int, chunks array<struct<digest: long, first: int, words: int>>"
 WINDOWS = "doc_id long, version int, first int, digests array<long>"
@@ -52,8 +57,11 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     give no rows.
     """
     texts = texts_of(docs)
-    chunked = materialize(texts.where(F.col("doc_id").isNotNull()).mapInArrow(_chunk_batches, CHUNKS))
-    stretches = _shared_stretches(chunked.select(*TEXT_KEY, F.inline("chunks")), min_words)
+    # A window must have room for two cuts that its own words decide, and so for a whole chunk.
+    longest = max(1, min(LONGEST_CHUNK, (min_words - GEAR_WORDS) // 2))
+    with_ids = texts.where(F.col("doc_id").isNotNull())
+    chunked = materialize(with_ids.mapInArrow(partial(_chunk_batches, longest), CHUNKS))
+    stretches = _shared_stretches(chunked.select(*TEXT_KEY, F.inline("chunks")), longest, min_words)
     suspects = attach_sparse(texts, _by_text(stretches), how="inner")
     windows = materialize(suspects.mapInArrow(partial(_window_batches, min_words), WINDOWS))
 
@@ -71,42 +79,46 @@ def gear_hashes(data: bytes) -> np.ndarray:
     return hashes
 
 
-def chunk_texts(texts: pa.Array) -> pa.Array:
-    """For each text, its chunks as ``digest, first, words``, counting words from 0."""
-    words = Words.of(texts, SPACES)
-    digests, firsts, ends = _cut(words)
+def chunk_texts(texts: pa.Array, longest: int = LONGEST_CHUNK) -> pa.Array:
+    """For each text, its chunks of up to ``longest`` words as ``digest, first, words``, counting from 0."""
+    evenly_spaced = pc.binary_join(pc.ascii_split_whitespace(texts), pa.scalar(" ", texts.type))
+    words = Words.of(evenly_spaced, SPACES)
+    digests, firsts, ends = _cut(words, longest)
     places = places_within(words.counts)[firsts]
     fields = [digests, places.astype(np.int32), (ends - firsts).astype(np.int32)]
     chunks = pa.StructArray.from_arrays(fields, ["digest", "first", "words"])
     return pa.ListArray.from_arrays(np.searchsorted(firsts, words.offsets).astype(np.int32), chunks)
 
 
-def _cut(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _cut(words: Words, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The digest of each chunk, its first word and its end."""
     gears, places = gear_hashes(words.data)[words.ends - 1], places_within(words.counts)
     behind = np.repeat(words.counts, words.counts) - places - 1
-    is_cut = (places >= RADIUS) & (behind >= RADIUS)
-    for distance in range(1, RADIUS + 1):
-        is_cut &= (gears <= np.roll(gears, distance)) & (gears <= np.roll(gears, -distance))
-    ends = np.flatnonzero(is_cut | (behind == 0)) + 1
+    least = sliding_window_view(np.pad(gears, (0, longest)), longest).argmin(axis=1)
+    is_cut, starts = behind == 0, np.flatnonzero(behind >= longest - 1)
+    is_cut[starts + least[starts]] = True
+    ends = np.flatnonzero(is_cut) + 1
     sizes = np.diff(ends, prepend=0)
     placed = mix(words.hashes() + places_within(sizes).view(np.uint64) * GOLDEN_RATIO)
     return np.add.reduceat(placed, ends - sizes).view(np.int64), ends - sizes, ends
 
 
-def _chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunk_batches(longest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
-        yield batch.select(TEXT_KEY).append_column("chunks", chunk_texts(batch["text"]))
+        yield batch.select(TEXT_KEY).append_column("chunks", chunk_texts(batch["text"], longest))
 
 
-def _shared_stretches(chunks: DataFrame, min_words: int) -> DataFrame:
-    """``first, end`` of the words around each run of chunks that another id holds too."""
+def _shared_stretches(chunks: DataFrame, longest: int, min_words: int) -> DataFrame:
+    """``first, end`` of stretches such that every window which two ids hold lies whole within one.
+
+    A window's own words decide a cut among its first ``GEAR_WORDS + longest`` words, one among its
+    last ``longest``, and all between. The chunks between are shared, so their run is widened that far.
+    """
     shared = _with_holders(chunks).where(F.col("source_id") < F.col("last_id"))
     runs = _merged(shared.withColumn("end", F.col("first") + F.col("words")))
-    # Cuts are dense enough that whole chunks make up well over a fifth of any passage.
-    runs = runs.where(5 * (F.col("end") - F.col("first")) >= min_words)
-    first, end = F.greatest(F.col("first") - min_words, F.lit(0)), F.col("end") + min_words
-    return runs.select(*TEXT_KEY, first.alias("first"), end.alias("end"))
+    first, end = F.greatest(F.col("first") - GEAR_WORDS - longest, F.lit(0)), F.col("end") + longest - 1
+    widened = runs.select(*TEXT_KEY, first.alias("first"), end.alias("end"))
+    return widened.where(F.col("end") - F.col("first") >= min_words)
 
 
 def _repeated_spans(windows: DataFrame, min_words: int) -> DataFrame:

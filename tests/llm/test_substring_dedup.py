@@ -2,9 +2,11 @@
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 from tabwright.llm.substring_dedup import GEAR, chunk_texts, drop_repeated_passages, gear_hashes
 from tests.llm.corpora import documents, prose, words
@@ -102,3 +104,35 @@ def test_a_text_pieced_from_short_repeats_stays(spark):
 def test_a_window_that_fills_most_of_the_corpus(spark):
     rows = [(at, f"{prose(at % 5, 60)} own{at} {'again ' * 2000}") for at in range(10)]
     assert_matches_every_window(spark, rows)
+
+
+def test_white_space_changes_no_chunk():
+    draw, plain = random.Random(0), words(1, 500)
+    spaced = "".join(draw.choice([" ", "  ", "\n", "\r\n", "\t", "\v\f"]) + word for word in plain)
+    first, blank, second = chunk_texts(pa.array([" ".join(plain), " \n", spaced])).to_pylist()
+    assert (first, blank) == (second, [])
+
+
+def test_rewrapped_passages_are_cut_whole(spark):
+    rows = []
+    for at in range(200):
+        passage = prose(f"passage {at}", [49, 50, 51, 60, 100][at % 5])
+        wrapped = ["\n", "\r\n", "\n    "][at % 3].join(textwrap.wrap(passage, [72, 20][at % 2]))
+        rows += [(at, f"{prose(at, at % 30)} {passage} end"), (1000 + at, f"own {wrapped} {prose(1000 + at, 20)}")]
+    assert_matches_every_window(spark, rows)
+
+
+def test_a_passage_whose_hashes_only_rise_is_found(spark):
+    # A word of 16 bytes decides its gear hash alone.
+    rising = sorted((word.rjust(16, "x") for word in words(1, 90)), key=lambda word: gear_hashes(word.encode())[-1])
+    assert_matches_every_window(spark, [(1, " ".join(rising[:70])), (2, " ".join(rising[20:]))])
+
+
+@pytest.mark.parametrize("min_words", [1, 8, 20, 50])
+def test_overlapping_excerpts_of_one_letter_words(spark, min_words):
+    draw = random.Random(min_words)
+    source, rows = draw.choices("abcdefghijklmnopqrstuvwxyz", k=20_000), []
+    for doc_id in range(200):
+        excerpts = [source[draw.randrange(len(source)) :][: draw.randrange(120)] for _ in range(3)]
+        rows.append((doc_id, "".join(word + draw.choice([" ", "\n\n"]) for part in excerpts for word in part)))
+    assert_matches_every_window(spark, rows, min_words)
