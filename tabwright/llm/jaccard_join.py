@@ -2,9 +2,10 @@
 
 1. Documents with equal sets are merged, so a million copies are joined as one set.
 2. A set that shares too little of its signature with all others is linked with nothing. The rest
-   are grouped into *families* by a shingle of their signature that many sets have.
-3. Families are cut into blocks of bounded size. Two blocks make a *tile* if their families'
-   signatures share enough. A pair of sets lies in one tile at most, so each link is counted once.
+   are grouped into *families* by the shingle of their signature that the most signatures have.
+3. Families are cut into blocks of bounded size. In a *tile*, a block meets one of its own family, or
+   a batch of blocks from the smaller families whose signatures share enough with that family's.
+   A pair of sets is compared in one tile at most, so each link is counted once.
 4. A task joins a tile with a ``SetIndex``. It returns one row per set, never the pairs: the number
    of its links, and one set that stands for all that it is connected with in the tile.
 """
@@ -29,6 +30,7 @@ from tabwright.runtime import materialize, materialize_columns, parallelism
 FEWEST_SETS_PER_BLOCK = 64
 MOST_SETS_PER_BLOCK = 4096
 MOST_SHINGLES_PER_BLOCK = 1_000_000
+BLOCKS_PER_BATCH = 0.5
 
 BLOCK = ["family", "part"]
 NODE = "struct<doc_id: long, version: int>"
@@ -88,27 +90,30 @@ def _join(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _families(sets: DataFrame) -> tuple[Lookup, DataFrame]:
     """The sets that may have a link with their ``family``, and the distinct ``shingle, family`` pairs."""
     rare = sets.select(*TEXT_KEY, F.explode("rare").alias("shingle"))
-    # The sketch bounds how many sets hold a rare shingle. Common ones are taken as shared, uncounted.
+    # The sketch bounds how many sets hold a rare shingle, so a window can count them.
     counted = rare.withColumn("holders", F.count("*").over(Window.partitionBy("shingle")))
-    common = sets.select(*TEXT_KEY, F.explode("common").alias("shingle"), F.lit(None).alias("holders"))
-    shared = materialize(counted.where(F.col("holders") > 1).unionByName(common))
-
-    most_held = F.max(F.struct("holders", "shingle"))["shingle"].alias("most_held")
-    sharing = shared.groupBy(*TEXT_KEY).agg(F.count("*").alias("shared"), most_held)
-    described = sets.select(*TEXT_KEY, "size", "needed", "copies", F.get("common", 0).alias("first_common"))
+    # A shingle may only seem common, as it shares its counter. Uncounted, it would part its set from
+    # the family of its near copies, and all such strays would meet each other in tiles of their own.
+    common = sets.select(*TEXT_KEY, F.explode("common").alias("shingle"))
+    is_shared = F.col("holders") > 1
+    holders = lookup(common.groupBy("shingle").agg(F.count("*").alias("holders")).where(is_shared), ["shingle"])
+    shared = materialize(counted.where(is_shared).unionByName(attach(common, holders, how="inner")))
+
+    family = F.max(F.struct("holders", "shingle"))["shingle"].alias("family")
+    sharing = shared.groupBy(*TEXT_KEY).agg(F.count("*").alias("shared"), family)
+    described = sets.select(*TEXT_KEY, "size", "needed", "copies")
     hopeful = described.distinct().join(sharing, TEXT_KEY).where(F.col("shared") >= F.col("needed"))
-    family = F.coalesce("first_common", "most_held").alias("family")
-    members = lookup(hopeful.select(*TEXT_KEY, "size", "needed", "copies", family), TEXT_KEY)
+    members = lookup(hopeful.drop("shared"), TEXT_KEY)
     return members, materialize(attach(shared, members, how="inner").select("shingle", "family").distinct())
 
 
 def _measure(members: DataFrame) -> Lookup:
-    """For each family, the number of its blocks, and the bounds that rule out other families."""
+    """For each family, its ``load`` in blocks, their whole number, and the bounds that rule out other families."""
     share = members.count() / parallelism(members.sparkSession)
     sets, block = F.count("*"), min(max(share, FEWEST_SETS_PER_BLOCK), MOST_SETS_PER_BLOCK)
-    parts = F.greatest(sets / block, F.least(sets, F.sum("size") / MOST_SHINGLES_PER_BLOCK))
+    load = F.greatest(sets / block, F.least(sets, F.sum("size") / MOST_SHINGLES_PER_BLOCK))
     bounds = F.min("size").alias("smallest"), F.max("size").alias("largest"), F.min("needed").alias("needed")
-    return lookup(members.groupBy("family").agg(F.ceil(parts).alias("parts"), *bounds), ["family"])
+    return lookup(members.groupBy("family").agg(load.alias("load"), F.ceil(load).alias("parts"), *bounds), ["family"])
 
 
 def _blocks(texts: DataFrame, members: Lookup, families: Lookup, similarity: Similarity) -> DataFrame:
@@ -125,31 +130,42 @@ def _blocks(texts: DataFrame, members: Lookup, families: Lookup, similarity: Sim
 
 
 def _tiles(entries: DataFrame, families: Lookup, similarity: Similarity) -> DataFrame:
-    """One row for each block of each tile. The sets of the block that ``asks`` look for their links."""
-    described = attach(entries, families).select("shingle", F.struct(*families.rows.columns).alias("one"))
-    one, other = F.col("one"), F.col("other")
+    """One row for each block of each tile. The sets of a block that ``asks`` look for their links."""
+    description = F.struct("load", *families.rows.drop("load").columns).alias("guest")
+    described = attach(entries, families).select("shingle", description)
+    guest, host = F.col("guest"), F.col("host")
     sizes_meet = [
         100 * lower["largest"] >= similarity.percent * upper["smallest"]
-        for lower, upper in [(one, other), (other, one)]
+        for lower, upper in [(guest, host), (host, guest)]
     ]
-    meeting = described.join(described.withColumnRenamed("one", "other"), "shingle")
-    counted = meeting.where((one["family"] < other["family"]) & sizes_meet[0] & sizes_meet[1])
-    counted = counted.groupBy("one", "other").count()
-    across = counted.where(F.col("count") >= F.greatest(one["needed"], other["needed"])).drop("count")
-    pairs = across.union(families.rows.select(F.struct("*"), F.struct("*")))
-
-    for side in ("one", "other"):
-        numbered = pairs.withColumn("part", F.explode(F.sequence(F.lit(0), F.col(side)["parts"] - 1)))
-        # The pairs of one large family multiply here, so they are dealt out before and after.
-        pairs = numbered.withColumn(side, F.struct(f"{side}.family", "part")).drop("part").hint("rebalance")
-    tiles = pairs.where(one <= other).select(
-        F.struct(one, other).alias("tile"), F.explode(F.array_distinct(F.array(one, other))).alias("block")
+    meeting = described.join(described.withColumnRenamed("guest", "host"), "shingle")
+    counted = meeting.where((guest < host) & sizes_meet[0] & sizes_meet[1]).groupBy("guest", "host").count()
+    across = counted.where(F.col("count") >= F.greatest(guest["needed"], host["needed"])).drop("count")
+
+    def each_part(family: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), family["parts"] - 1))
+
+    # Guests come in batches, numbered below 0. One by one, each would need a copy of its whole host.
+    so_far = Window.partitionBy("host.family").orderBy("guest", "part").rowsBetween(Window.unboundedPreceding, 0)
+    batch = -1 - F.floor(F.sum(guest["load"] / guest["parts"]).over(so_far) / BLOCKS_PER_BATCH)
+    visits = across.withColumn("part", each_part(guest)).withColumn("batch", batch)
+    at_home = families.rows.select(description).withColumn("part", each_part(guest))
+    visits = visits.unionByName(at_home.withColumns({"host": guest, "batch": F.col("part")}))
+
+    # The visits to one large family multiply here, so they are dealt out before.
+    pairs = visits.hint("rebalance").withColumn("host_part", each_part(host)).where("batch <= host_part")
+    asking = F.struct(guest["family"].alias("family"), "part")
+    asked = F.struct(host["family"].alias("family"), F.col("host_part").alias("part"))
+    tiles = pairs.select(
+        F.struct(asked.alias("host"), "batch").alias("tile"),
+        asking.alias("asking"),
+        F.explode(F.array(asking, asked)).alias("block"),
     )
-    return tiles.select("tile", "block.*", (F.col("block") == F.col("tile.one")).alias("asks"))
+    return tiles.select("tile", "block.*", (F.col("block") == F.col("asking")).alias("asks")).distinct()
 
 
 def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """Join the asking block with the other one, or with itself if the tile has only one."""
+    """Join the asking blocks with the other one, or a tile's only block with itself."""
     elements = tile["elements"].combine_chunks()
     index = SetIndex(elements.flatten().to_numpy(), elements.value_lengths().to_numpy().astype(np.int64))
     asks, copies = tile["asks"].to_numpy(), tile["copies"].to_numpy()

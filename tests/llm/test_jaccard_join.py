@@ -104,3 +104,19 @@ def test_components_of_a_long_chain_and_of_a_hub(spark):
     links = [*zip(chain, chain[1:], strict=False), *((2000, spoke) for spoke in range(1000, 1500)), (7000, 7000)]
     roots = dict(smallest_reachable(small_table(spark, links, "one long, other long")).collect())
     assert roots == dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(1001, 1500), 2000], 1000)
+
+
+def test_shingles_that_only_seem_common_do_not_split_a_family(spark):
+    rows = [(doc_id, 0, 16, 1, 1, [], [1000 + doc_id, 1, 2, 3]) for doc_id in range(30)]
+    schema = "doc_id long, version int, size long, needed long, copies long, rare array<long>, common array<long>"
+    members, entries = jaccard_join._families(small_table(spark, rows, schema))
+    assert list(Counter(row.family for row in members.rows.collect()).values()) == [30]
+    assert sorted(row.shingle for row in entries.collect()) == [1, 2, 3]
+
+
+def test_a_large_family_is_not_copied_for_each_small_one_that_it_meets(spark):
+    members = [(0, 50, 1)] * 40 + [(family, 50, 1) for family in range(1, 41)]
+    families = jaccard_join._measure(small_table(spark, members, "family long, size long, needed long"))
+    shared = [(shingle, family) for shingle in range(1, 41) for family in (0, shingle)]
+    tiles = jaccard_join._tiles(small_table(spark, shared, "shingle long, family long"), families, Similarity())
+    assert Counter(row.family for row in tiles.collect()) == {0: 3} | dict.fromkeys(range(1, 41), 2)
