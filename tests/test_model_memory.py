@@ -1,12 +1,16 @@
 """Fitted matrices are held and sent as few times as possible."""
 
+import time
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tabwright.functions.vectors import sparse_vector
 from tabwright.operators import matrices, svd
 from tabwright.operators.text_embedding import TextEmbedding
 from tabwright.operators.tfidf import TextVectorizer
-from tabwright.runtime import small_table
+from tabwright.runtime import concurrently, materialize, small_table
 from tabwright.sources.folders import Folder
 
 
@@ -27,3 +31,23 @@ def test_matrices_are_saved_without_a_local_table(spark, tmp_path, monkeypatch):
     folder, basis = Folder(spark, str(tmp_path)), np.random.default_rng(0).random((500, 200))
     matrices.save_matrices(folder, "fit", {"basis": basis})
     np.testing.assert_array_equal(matrices.load_matrices(folder, "fit")["basis"], basis)
+
+
+def axes(spark, count, width, partitions):
+    """Sparse vectors that each lie on one of ``width`` axes."""
+    axis = sparse_vector(width, F.array(F.col("id") % width), F.array(F.lit(1.0)))
+    return materialize(spark.range(count, numPartitions=partitions).select(axis.alias("vector")))
+
+
+def test_fits_of_large_bases_take_turns(spark, monkeypatch):
+    rows, events = axes(spark, 3000, 3000, 1), []
+
+    def iterate(basis, *_):
+        events.append("start")
+        time.sleep(1)
+        events.append("end")
+        return basis, None
+
+    monkeypatch.setattr(svd, "_iterate", iterate)
+    concurrently(spark, lambda seed: svd.fit_projection(rows, "vector", 3000, 400, seed, 0.005), [1, 2])
+    assert events == ["start", "end"] * 2
