@@ -51,3 +51,16 @@ def test_fits_of_large_bases_take_turns(spark, monkeypatch):
     monkeypatch.setattr(svd, "_iterate", iterate)
     concurrently(spark, lambda seed: svd.fit_projection(rows, "vector", 3000, 400, seed, 0.005), [1, 2])
     assert events == ["start", "end"] * 2
+
+
+def test_a_pass_leaves_at_most_one_sum_per_core(spark, session_setting, monkeypatch):
+    session_setting("spark.sql.shuffle.partitions", "40")
+    tasks = set()
+
+    def counted(rows, *arguments):
+        tasks.add(rows.rdd.getNumPartitions())
+        matrices.sum_matrices(rows, *arguments)
+
+    monkeypatch.setattr(svd, "sum_matrices", counted)
+    svd.fit_projection(axes(spark, 2000, 3, 12), "vector", 3, 2, 1, 0.005)
+    assert tasks == {spark.sparkContext.defaultParallelism}
