@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators.group_stats import roll_up, statistic_columns, value_counts
-from tabwright.operators.lookup import attach, lookup
-from tabwright.runtime import distinct_labels, union_all
+from tabwright.operators.lookup import SALT, attach, hot_keys, lookup, with_salt
+from tabwright.runtime import distinct_labels, tasks_for, union_all
 from tabwright.sources.keyed_table import CountTable, KeyedTable
 
+# Parquet packs these rows so tightly that a file split says little about the memory that they need.
+COUNTS_PER_TASK = 2_000_000
+
 
 class StoredGroupStats:
     """A statistics table per ``keys`` and ``period``, and the value counts that keep ``nunique`` exact.
@@ -41,7 +44,10 @@ class StoredGroupStats:
         if self.has(label):
             return
         grouped = rows.dropna(subset=self.keys)
-        self.counts.add(value_counts(grouped, self.keys, self.measures), label)
+        tasks = tasks_for(rows.sparkSession, grouped.count() * (len(self.measures) + 1), COUNTS_PER_TASK)
+        narrow = grouped.select(*dict.fromkeys([*self.keys, *self.measures]))
+        placed = with_salt(narrow, self.keys, hot_keys(narrow, self.keys)).repartition(tasks, *self.keys, SALT)
+        self.counts.add(value_counts(placed, self.keys, self.measures), label)
         self.stats.add(self.touched_groups(grouped).withColumn("delivery", F.lit(label)), label)
 
     def read(self) -> DataFrame:
@@ -61,4 +67,6 @@ class StoredGroupStats:
         touched = lookup(rows.groupBy(*self.keys).agg(F.count("*").alias("delivered_rows")), self.keys)
         stored = union_all(self.counts.layers(value_counts(rows, self.keys, self.measures).schema))
         of_periods = stored.where(F.col(self.period).isin(distinct_labels(touched.rows, self.period)))
-        return roll_up(attach(of_periods, touched, how="inner"), [*self.keys, "delivered_rows"], self.measures)
+        tasks = tasks_for(rows.sparkSession, of_periods.count(), COUNTS_PER_TASK)
+        counts = attach(of_periods, touched, how="inner").repartition(tasks, *self.keys, "measure", "value")
+        return roll_up(counts, [*self.keys, "delivered_rows"], self.measures)

@@ -1,11 +1,14 @@
 """What the aggregates shuffle does not grow with the number of groupings."""
 
+import re
 import uuid
 
 from pyspark.sql import functions as F
 
+from tabwright.operators import stored_stats
 from tabwright.operators.group_stats import key_set_stats
 from tabwright.operators.key_sets import subsets
+from tests.helpers import physical_plan
 
 ROWS = 2000
 
@@ -39,3 +42,11 @@ def test_small_groups_are_not_shuffled_once_per_key_set(spark):
     assert sum(row.price_sum for row in rows) == len(key_sets) * ROWS * 1.5
     assert len({row[:4] for row in rows}) == len(rows)
     assert records < 2 * ROWS
+
+
+def test_stored_counts_are_merged_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_stats, "COUNTS_PER_TASK", 400)
+    store = stored_stats.StoredGroupStats(spark, str(tmp_path), ["buyer"], "items", ["price"])
+    store.add(purchases(spark), "first")
+    assert tuple(store.read().agg(F.sum("row_count"), F.sum("price_sum")).first()) == (ROWS, 1.5 * ROWS)
+    assert re.search(r"hashpartitioning\(.*value#\d+, 10\)", physical_plan(store.touched_groups(purchases(spark))))
