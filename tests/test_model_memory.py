@@ -1,11 +1,13 @@
 """Fitted matrices are held and sent as few times as possible."""
 
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabwright.functions.kernels import add_sparse_product
 from tabwright.functions.vectors import sparse_vector
 from tabwright.operators import matrices, svd
 from tabwright.operators.text_embedding import TextEmbedding
@@ -64,3 +66,14 @@ def test_a_pass_leaves_at_most_one_sum_per_core(spark, session_setting, monkeypa
     monkeypatch.setattr(svd, "sum_matrices", counted)
     svd.fit_projection(axes(spark, 2000, 3, 12), "vector", 3, 2, 1, 0.005)
     assert tasks == {spark.sparkContext.defaultParallelism}
+
+
+def test_a_long_sparse_row_does_not_copy_the_basis():
+    draw = np.random.default_rng(0)
+    basis, weights, total = draw.random((20_000, 100)), draw.random(20_000), np.zeros((1, 100))
+    tracemalloc.start()
+    add_sparse_product(total, np.zeros(len(basis), int), np.arange(len(basis)), weights, basis)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_allclose(total[0], weights @ basis)
+    assert peak < basis.nbytes / 4
