@@ -1,8 +1,8 @@
-"""How strongly the columns of one table go together. Each measure is a single pass over it."""
+"""How strongly the columns of one table go together."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import combinations, combinations_with_replacement, permutations, product
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.aggregates import weighted_squared_deviations
 from tabwright.functions.arrays import as_rows, int_array
 from tabwright.functions.numbers import finite, named
+from tabwright.operators.anchors import PLACE, Anchor
 from tabwright.operators.encoders import melt_categories
 from tabwright.runtime import materialize, small_table
 
@@ -47,11 +48,20 @@ def uncertainty_coefficients(rows: DataFrame, columns: Sequence[str]) -> DataFra
     Null is a category. A column with a single category counts as fully explained.
     """
     pairs = list(combinations_with_replacement(columns, 2))
-    melted = _melt_pairs(rows, {column: named(column).cast("string") for column in columns}, pairs, "string")
+    texts = {column: named(column).cast("string") for column in columns}
+    counts = _aggregate_melted(
+        rows,
+        columns,
+        len(pairs),
+        melt=lambda part, keep: _melt_pairs(part, texts, pairs, "string", keep),
+        involves=lambda column: F.col("pair").isin([at for at, pair in enumerate(pairs) if column in pair]),
+        keys=["pair", "a", "b"],
+        aggregates=[F.count("*").alias("count")],
+    )
     n = F.col("count")
     entropy = F.when(F.count("*") > 1, F.log(F.sum(n)) - F.sum(n * F.log(n)) / F.sum(n)).otherwise(0.0)
     # A column paired with itself gives its own entropy.
-    entropies = materialize(melted.groupBy("pair", "a", "b").count().groupBy("pair").agg(entropy))
+    entropies = materialize(counts.groupBy("pair").agg(entropy))
 
     place = {frozenset(pair): at for at, pair in enumerate(pairs)}
     needed = [
@@ -73,18 +83,26 @@ def correlation_ratios(rows: DataFrame, categories: Sequence[str], numbers: Sequ
     """
     pair = ["category_column", "numeric_column"]
     cells = [(F.lit(column), finite(column)) for column in numbers]
-    melted = rows.select(*map(named, categories), as_rows(cells, numeric_column="string", _value="double"))
-    values = melted.dropna(subset=["_value"])
-    per_category = (
-        melt_categories(values, categories, keep=["numeric_column", "_value"])
-        .groupBy(F.col("column_name").alias("category_column"), "numeric_column", "category")
-        .agg(
+
+    def melt(part: DataFrame, keep: Sequence[str]) -> DataFrame:
+        melted = part.select(*keep, *map(named, categories), as_rows(cells, numeric_column="string", _value="double"))
+        values = melt_categories(melted.dropna(subset=["_value"]), categories, [*keep, "numeric_column", "_value"])
+        return values.withColumnRenamed("column_name", "category_column")
+
+    per_category = _aggregate_melted(
+        rows,
+        categories,
+        len(categories) * len(numbers),
+        melt=melt,
+        involves=lambda column: F.col("category_column") == column,
+        keys=[*pair, "category"],
+        aggregates=[
             F.count("*").alias("n"),
             F.avg("_value").alias("mean"),
             F.var_pop("_value").alias("variance"),
             F.min("_value").alias("low"),
             F.max("_value").alias("high"),
-        )
+        ],
     )
     between = weighted_squared_deviations(F.col("mean"), F.col("n"))
     ratio = F.sqrt(F.try_divide(between, between + F.sum(F.col("n") * F.col("variance"))))
@@ -99,15 +117,38 @@ def correlation_ratios(rows: DataFrame, categories: Sequence[str], numbers: Sequ
     return names.join(measured, pair, "left").fillna(0, ["row_count", "categories"])
 
 
+def _aggregate_melted(
+    rows: DataFrame,
+    categories: Sequence[str],
+    repeats: int,
+    melt: Callable[[DataFrame, Sequence[str]], DataFrame],
+    involves: Callable[[str], Column],
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+) -> DataFrame:
+    """Aggregate the ``repeats`` rows that ``melt`` makes of each row, beside the columns that it is to keep.
+
+    A column such as a title has nearly a group per row. The melted rows that ``involves`` marks for
+    it are therefore aggregated where its equal values lie, instead of being shuffled.
+    """
+    if not categories:
+        return melt(rows, []).groupBy(*keys).agg(*aggregates)
+    anchor = Anchor.of(rows, categories, repeats)
+    anchored = melt(anchor.placed, [PLACE]).where(involves(anchor.key))
+    others = melt(rows.withColumn("_is_hot", anchor.is_hot), ["_is_hot"])
+    shuffled = others.where(F.col("_is_hot") | ~involves(anchor.key)).groupBy(*keys).agg(*aggregates)
+    return shuffled.unionByName(anchored.groupBy(PLACE, *keys).agg(*aggregates).drop(PLACE))
+
+
 def _melt_pairs(
-    rows: DataFrame, values: Mapping[str, Column], pairs: Sequence[tuple[str, str]], kind: str
+    rows: DataFrame, values: Mapping[str, Column], pairs: Sequence[tuple[str, str]], kind: str, keep: Sequence[str] = ()
 ) -> DataFrame:
     """``pair, a, b``: each row once for each of the pairs of named values. The plan does not grow with them."""
     place = {name: at for at, name in enumerate(values)}
-    held = rows.select(F.array(*values.values()).cast(f"array<{kind}>").alias("values"))
-    repeated = held.select("values", F.explode(int_array(range(len(pairs)))).alias("pair"))
+    held = rows.select(*keep, F.array(*values.values()).cast(f"array<{kind}>").alias("values"))
+    repeated = held.select(*keep, "values", F.explode(int_array(range(len(pairs)))).alias("pair"))
     sides = (F.get("values", F.get(int_array(place[pair[side]] for pair in pairs), "pair")) for side in (0, 1))
-    return repeated.select("pair", *sides).toDF("pair", "a", "b")
+    return repeated.select(*keep, "pair", *sides).toDF(*keep, "pair", "a", "b")
 
 
 def _clamp(coefficient: Column, lowest: float) -> Column:

@@ -3,9 +3,10 @@
 import re
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
-from tabwright.operators import stored_stats
+from tabwright.operators import associations, stored_stats
 from tabwright.operators.group_stats import key_set_stats
 from tabwright.operators.key_sets import subsets
 from tests.helpers import physical_plan
@@ -50,3 +51,14 @@ def test_stored_counts_are_merged_in_tasks_of_bounded_size(spark, tmp_path, monk
     store.add(purchases(spark), "first")
     assert tuple(store.read().agg(F.sum("row_count"), F.sum("price_sum")).first()) == (ROWS, 1.5 * ROWS)
     assert re.search(r"hashpartitioning\(.*value#\d+, 10\)", physical_plan(store.touched_groups(purchases(spark))))
+
+
+def test_a_column_of_many_values_is_not_shuffled_once_per_association(spark):
+    table, categories = purchases(spark), ["shop", "buyer", "day", "till"]
+    rows, records = shuffled_records(spark, lambda: associations.uncertainty_coefficients(table, categories))
+    assert {row[:2]: row.uncertainty for row in rows}["shop", "buyer"] == pytest.approx(0, abs=1e-9)
+    assert records < 1.2 * ROWS
+    numbers = ["price", "items", "id"]
+    rows, records = shuffled_records(spark, lambda: associations.correlation_ratios(table, categories, numbers))
+    assert {row[:2]: row[2:] for row in rows}["buyer", "price"] == pytest.approx((ROWS, ROWS / 2, 0.8**0.5))
+    assert records < 1.2 * ROWS
