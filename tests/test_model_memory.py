@@ -77,3 +77,12 @@ def test_a_long_sparse_row_does_not_copy_the_basis():
     tracemalloc.stop()
     np.testing.assert_allclose(total[0], weights @ basis)
     assert peak < basis.nbytes / 4
+
+
+def test_large_partial_sums_are_fetched_as_one_copy(spark, monkeypatch):
+    rows, total, fetched = spark.range(4, numPartitions=4), np.zeros(1_000_000), []
+    to_arrow = type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda sums: fetched.append(to_arrow(sums)) or fetched[-1])
+    matrices.sum_matrices(rows, lambda batch, own: np.add(own, len(batch), out=own), total)
+    assert (total == 4).all()
+    assert sum(table.nbytes for table in fetched) < 1.1 * total.nbytes
