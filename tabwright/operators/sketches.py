@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.numbers import countable
+from tabwright.operators.anchors import ENTRIES_PER_TASK, widest_key
 from tabwright.operators.key_sets import KeySet, expand, keys_of
-from tabwright.runtime import parallelism
+from tabwright.operators.lookup import SALT, hot_keys, with_salt
+from tabwright.runtime import parallelism, tasks_for
 
 # 2**13 HyperLogLog registers give a standard error of about 1%; small sets are held exactly.
 HLL_PRECISION = 13
@@ -29,23 +31,29 @@ def approx_distinct_by_key_set(
     """``keys, measure, value_count, distinct_estimate`` for every group of every key set.
 
     The rows are sketched once, by all the keys together, and only the sketches are repeated per set.
+    Rows lie by the key with the most values, so the repeats of its small groups merge before their shuffle.
     """
-    used = keys_of(key_sets)
-    values = rows.select(*used, *(countable(measure).alias(measure) for measure in measures))
-    cells = (
-        values.unpivot(used, list(measures), "measure", "value")
-        .groupBy(*used, "measure")
-        .agg(F.count("value").alias("value_count"), distinct_sketch(F.col("value")).alias("sketch"))
-        .repartition(parallelism(values.sparkSession))
-    )
-    return (
-        expand(cells, used, key_sets)
-        .groupBy(*used, "measure")
-        .agg(
-            F.sum("value_count").alias("value_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+    used, places = keys_of(key_sets), range(len(measures))
+    values = rows.select(*used, *(countable(measures[at]).alias(f"_value_{at}") for at in places))
+    widest, count = widest_key(values, used)
+    tasks = tasks_for(rows.sparkSession, count * len(key_sets), ENTRIES_PER_TASK)
+    placed = with_salt(values, [widest], hot_keys(values, [widest])).repartition(tasks, widest, SALT)
+
+    def sketched(at: int) -> Column:
+        value = F.col(f"_value_{at}")
+        sketch = F.when(F.count(value) > 0, distinct_sketch(value))
+        return F.struct(F.count(value).alias("n"), sketch.alias("sketch")).alias(f"_cell_{at}")
+
+    def merged(at: int) -> Column:
+        return F.struct(
+            F.lit(measures[at]).alias("measure"),
+            F.sum(f"_cell_{at}.n").alias("value_count"),
+            F.hll_sketch_estimate(F.hll_union_agg(f"_cell_{at}.sketch")).alias("distinct_estimate"),
         )
-    )
+
+    cells = placed.groupBy(*used, SALT).agg(*map(sketched, places))
+    groups = expand(cells, used, key_sets).groupBy(*used).agg(F.array(*map(merged, places)).alias("_estimates"))
+    return groups.select(*used, F.inline("_estimates"))
 
 
 def frequent_items(rows: DataFrame, column: str, share: float) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tabwright.operators import associations, stored_stats
 from tabwright.operators.group_stats import key_set_stats
 from tabwright.operators.key_sets import subsets
+from tabwright.operators.sketches import approx_distinct_by_key_set
 from tests.helpers import physical_plan
 
 ROWS = 2000
@@ -62,3 +63,12 @@ def test_a_column_of_many_values_is_not_shuffled_once_per_association(spark):
     rows, records = shuffled_records(spark, lambda: associations.correlation_ratios(table, categories, numbers))
     assert {row[:2]: row[2:] for row in rows}["buyer", "price"] == pytest.approx((ROWS, ROWS / 2, 0.8**0.5))
     assert records < 1.2 * ROWS
+
+
+def test_a_groups_sketches_are_shuffled_together_and_once(spark):
+    table = purchases(spark).withColumn("unknown", F.lit(None).cast("double"))
+    key_sets, measures = subsets(["buyer", "shop"], [1, 2]), ["price", "items", "unknown"]
+    rows, records = shuffled_records(spark, lambda: approx_distinct_by_key_set(table, key_sets, measures))
+    of_shop = {row.measure: row[3:] for row in rows if row[:2] == (None, "0")}
+    assert of_shop == {"price": (ROWS / 2, 2), "items": (ROWS / 2, 3), "unknown": (0, 0)}
+    assert records < 1.1 * (ROWS + len(rows) / len(measures))
