@@ -9,6 +9,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -20,8 +21,15 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.learning.boosting import Booster
+from tabwright.learning.tree_models import as_model
+
 # The best round usually comes before the trees' learning rates add up to this much.
 FIRST_ATTEMPT_STEPS = 16
+# Up to this many feature values, a pass costs little more than its start, which is quicker within the JVM.
+MOST_NUMBERS_TO_REGROW = 1_000_000
+# A table of no more rows than this is small however wide it is.
+MOST_ROWS_TO_REGROW = 50_000
 
 
 @dataclass(frozen=True)
@@ -84,8 +92,9 @@ class BoostedTrees:
 
     Training stops once ``patience`` rounds have passed without a lower validation loss. MLlib's
     own stopping has no patience and it cannot resume a model, so when the rule has not fired, the
-    same seeded sequence of trees is grown again, twice as long. MLlib gives the first tree its full
-    weight and shrinks the later ones by ``learning_rate``.
+    same seeded sequence of trees is grown again, twice as long. On a large table, a ``Booster`` grows
+    each tree once instead, by the same rules but with its own random draws. The first tree has its
+    full weight, and the later ones are shrunk by ``learning_rate``.
 
     A leaf holds at least ``leaf_rows`` rows. A feature is split at up to ``bins - 1`` thresholds,
     or by its values themselves if ``prepare_examples`` has declared it a category.
@@ -106,6 +115,11 @@ class BoostedTrees:
 
         Without validation rows, all ``max_rounds`` trees are grown.
         """
+        rows = train.count()
+        if rows > MOST_ROWS_TO_REGROW:
+            width = len(train.select("features").first()[0])
+            if rows * width > MOST_NUMBERS_TO_REGROW:
+                return self._fit_tree_by_tree(train, validation, (rows, width))
         if validation.isEmpty():
             model = self._grow(train, self.max_rounds)
             return Fit(model, train_losses=_loss_curve(model, train))
@@ -121,18 +135,37 @@ class BoostedTrees:
             rounds = min(self.max_rounds, 2 * rounds)
 
     def _grow(self, train: DataFrame, rounds: int) -> GBTRegressionModel:
-        estimator = GBTRegressor(
-            maxIter=rounds,
+        return GBTRegressor(**self._parameters(rounds)).fit(train)
+
+    def _fit_tree_by_tree(self, train: DataFrame, validation: DataFrame, shape: tuple[int, int]) -> Fit:
+        losses, train_losses, best = [], [], 1
+        with closing(Booster(train, validation, shape, self.bins, self.seed)) as booster:
+            root, _ = booster.survey(self.row_share)
+            for rounds in range(1, self.max_rounds + 1):
+                weight = 1.0 if rounds == 1 else self.learning_rate
+                booster.add_tree(root, weight, self.max_depth, self.leaf_rows, self.row_share, self.feature_share)
+                root, (train_loss, loss) = booster.survey(self.row_share)
+                train_losses.append(train_loss)
+                if loss is not None:
+                    losses.append(loss)
+                if loss is None or loss < losses[best - 1]:
+                    best = rounds
+                if losses and rounds - best >= self.patience:
+                    break
+        return Fit(as_model(train.sparkSession, booster, best, self._parameters(best)), losses, train_losses)
+
+    def _parameters(self, rounds: int) -> dict:
+        return {
+            "maxIter": rounds,
             # MLlib fits each tree to twice the residual.
-            stepSize=self.learning_rate / 2,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.leaf_rows,
-            maxBins=self.bins,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            seed=self.seed,
-        )
-        return estimator.fit(train)
+            "stepSize": self.learning_rate / 2,
+            "maxDepth": self.max_depth,
+            "minInstancesPerNode": self.leaf_rows,
+            "maxBins": self.bins,
+            "subsamplingRate": float(self.row_share),
+            "featureSubsetStrategy": str(float(self.feature_share)),
+            "seed": self.seed,
+        }
 
 
 def best_round(losses: Sequence[float], patience: int) -> int:
