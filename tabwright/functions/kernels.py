@@ -96,3 +96,42 @@ def nearest_rows(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, n
         offsets = points[None, chunk].astype(float, copy=False) - centres[:, None]
         squared[:, chunk] = np.einsum("cpd,cpd->cp", offsets, offsets)
     return squared.argmin(axis=0).astype(np.int32), np.sqrt(squared.min(axis=0))
+
+
+def exp_digamma(values: np.ndarray) -> np.ndarray:
+    """``exp(digamma(values))`` to three digits: two steps of its recurrence, then its asymptote."""
+    shifted = values + 1.5
+    return (shifted + (1 / 24) / shifted) * np.exp(-1 / values - 1 / (values + 1))
+
+
+def topic_counts(vectors: pa.Array, affinity: np.ndarray, prior: float, tolerance: float) -> Iterator[tuple]:
+    """Deal the weights of sparse vectors out to topics, given each column's ``affinity`` to them.
+
+    Yields some ``rows`` at a time, with their ``columns[row, entry]`` and ``counts[row, entry, topic]``.
+    """
+    rows, columns, weights = to_entries(vectors)
+    targets, starts, lengths = np.unique(rows, return_index=True, return_counts=True)
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        for chunk in in_chunks(len(alike), length * affinity.shape[1]):
+            cells = starts[alike[chunk], None] + np.arange(length)
+            own = affinity[columns[cells]]
+            own *= _settled_mixtures(own, weights[cells], prior, tolerance)[:, None]
+            yield targets[alike[chunk]], columns[cells], own * (weights[cells] / own.sum(axis=2))[..., None]
+
+
+def _settled_mixtures(affinity: np.ndarray, weights: np.ndarray, prior: float, tolerance: float) -> np.ndarray:
+    """Each row's affinity to the topics, once its counts change on average by no more than ``tolerance``."""
+    counts = np.ones((len(weights), affinity.shape[2]))
+    settled, rows, is_open = np.empty_like(counts), np.arange(len(counts)), np.ones(len(counts), bool)
+    while len(rows):
+        mixture, before = exp_digamma(counts), counts
+        scale = weights / np.einsum("rek,rk->re", affinity, mixture)
+        counts = prior + mixture * np.einsum("rek,re->rk", affinity, scale)
+        ends = is_open & ~(np.abs(counts - before).mean(axis=1) > tolerance)
+        settled[rows[ends]] = mixture[ends]
+        is_open &= ~ends
+        if is_open.mean() < 0.8:
+            rows, counts, affinity, weights = (part[is_open] for part in (rows, counts, affinity, weights))
+            is_open = is_open[is_open]
+    return settled

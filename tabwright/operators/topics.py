@@ -1,25 +1,36 @@
 """Latent Dirichlet topics of sparse, non-negative rows, by variational Bayes on all rows in every pass.
 
 MLlib broadcasts its matrix of topics by columns. Where that would be too large, the same model is
-fitted with the matrix as a table.
+fitted with the matrix as a table. MLlib also takes no row weights and infers row by row, so on a long
+table its updates run on batches of the distinct vectors, each weighted by its copies.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.arrays import index_of_max
+from tabwright.functions.kernels import exp_digamma, to_arrays, topic_counts
 from tabwright.functions.vectors import has_entries
 from tabwright.operators.lookup import attach, lookups
-from tabwright.runtime import materialize_columns
+from tabwright.operators.matrices import sum_matrices
+from tabwright.runtime import materialize, materialize_columns, tasks_for
 
 PASSES = 10
 MAX_TOPIC_BYTES = 128 * 1024 * 1024
 # MLlib settles each row's mixture within a pass. On tables a pass is this many joint updates instead.
 UPDATES_PER_PASS = 4
+MOST_ROWS_ONE_BY_ONE = 200_000
+ROWS_PER_TASK = 1_000_000
+# As in MLlib: the shape of the random start, the decay of the steps, and when a row's mixture is settled.
+START_SHAPE = 100.0
+LEARNING_DECAY = 0.51
+SETTLED_CHANGE = 1e-3
 
 
 def topics_fit_broadcast(width: int, topics: int) -> bool:
@@ -34,7 +45,11 @@ def with_topics(rows: DataFrame, vector: str, topics: int, seed: int, passes: in
     """
     shares = F.array_repeat(F.lit(1 / topics), topics)
     documents = rows.where(has_entries(vector)).select(vector)
-    if not documents.isEmpty():
+    count = documents.count()
+    if count > MOST_ROWS_ONE_BY_ONE:
+        affinity = _fit_in_batches(documents, count, topics, seed, passes)
+        shares = _batch_shares(rows, vector, affinity)
+    elif count:
         estimator = LDA(
             k=topics,
             seed=seed,
@@ -85,6 +100,51 @@ def topics_of_entries(entries: DataFrame, row: str, topics: int, seed: int, pass
     return counts_by(row, joined, affinities).select(row, shares).withColumn("top_topic", index_of_max("topics"))
 
 
+def _fit_in_batches(documents: DataFrame, count: int, topics: int, seed: int, passes: int) -> np.ndarray:
+    """Each column's affinity to each topic, learned from a table of nothing but non-empty vectors."""
+    spark, (vector,) = documents.sparkSession, documents.columns
+    counted = documents.groupBy(vector).count()
+    distinct = materialize(counted.repartition(tasks_for(spark, count, ROWS_PER_TASK), F.xxhash64(vector)))
+
+    def affinity_of(counts: np.ndarray) -> np.ndarray:
+        affinity = exp_digamma(counts) / exp_digamma(counts.sum(axis=0))
+        # With very many topics, a light column would otherwise underflow in all of them.
+        return np.maximum(affinity, 1e-100)
+
+    def expected_counts(affinity: np.ndarray) -> np.ndarray:
+        shared, expected = spark.sparkContext.broadcast(affinity), np.zeros_like(affinity)
+
+        def add_batch(batch: pa.RecordBatch, total: np.ndarray) -> None:
+            copies = batch[1].to_numpy()
+            for rows, columns, counts in topic_counts(batch[0], shared.value, 1 / topics, SETTLED_CHANGE):
+                cells = columns[..., None] * topics + np.arange(topics)
+                np.add.at(total.ravel(), cells.ravel(), (counts * copies[rows, None, None]).ravel())
+
+        sum_matrices(distinct, add_batch, expected)
+        shared.destroy()
+        return expected
+
+    counts = np.random.default_rng(seed).gamma(START_SHAPE, 1 / START_SHAPE, (len(distinct.first()[0]), topics))
+    for done in range(passes):
+        step = (done + 2) ** -LEARNING_DECAY
+        counts += step * (expected_counts(affinity_of(counts)) + 1 / topics - counts)
+    return affinity_of(counts)
+
+
+def _batch_shares(rows: DataFrame, vector: str, affinity: np.ndarray) -> Column:
+    shared, topics = rows.sparkSession.sparkContext.broadcast(affinity), affinity.shape[1]
+
+    @F.arrow_udf("array<double>")
+    def mixtures(vectors: pa.Array) -> pa.Array:
+        shares = np.full((len(vectors), topics), 1 / topics)
+        for some, _, counts in topic_counts(vectors, shared.value, 1 / topics, SETTLED_CHANGE):
+            totals = counts.sum(axis=1) + 1 / topics
+            shares[some] = totals / totals.sum(axis=1, keepdims=True)
+        return to_arrays(shares)
+
+    return mixtures(vector)
+
+
 def _exp_digamma(value: Column) -> Column:
     """``exp(digamma(value))`` to three digits: two steps of its recurrence, then its asymptote."""
     return (value + 1.5 + 1 / (24 * (value + 1.5))) * F.exp(-1 / value - 1 / (value + 1))
