@@ -86,3 +86,16 @@ def test_large_partial_sums_are_fetched_as_one_copy(spark, monkeypatch):
     matrices.sum_matrices(rows, lambda batch, own: np.add(own, len(batch), out=own), total)
     assert (total == 4).all()
     assert sum(table.nbytes for table in fetched) < 1.1 * total.nbytes
+
+
+def test_tasks_get_a_large_basis_in_panels(spark, monkeypatch):
+    positions = F.array(F.col("id") % 7, 7 + F.col("id") % 193)
+    vector = sparse_vector(200, positions, F.array(F.col("id") % 7 + 5.0, F.col("id") % 3 + 1.0))
+    rows = materialize(spark.range(600, numPartitions=2).select(vector.alias("vector")))
+    whole = svd.fit_projection(rows, "vector", 200, 4, 1, 0.005)
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value.nbytes) or broadcast(value))
+    monkeypatch.setattr(svd, "PANEL_BYTES", 16_000)
+    pieced = svd.fit_projection(rows, "vector", 200, 4, 1, 0.005)
+    assert max(sent) <= 16_000 < whole.basis.nbytes
+    np.testing.assert_allclose(pieced.basis @ pieced.rotation, whole.basis @ whole.rotation, atol=1e-9)
