@@ -14,6 +14,7 @@ from tabwright.plans.cleaning import ERA_EDGES
 from tabwright.plans.experiments import read_train
 from tabwright.plans.settings import Settings
 from tests.helpers import log_labels, newest_version, read_rows, score
+from tests.test_boosting import treat_as_large
 
 QUICK = Settings(rounds=3, patience=2, leaf_rows=2)
 
@@ -66,3 +67,14 @@ def test_a_splitter_that_leaks_is_refused(spark, odd_dir):
     line = F.col("line_no")
     with pytest.raises(ValueError, match=r"overlap in folds \[2\]"):
         backtest(read_train(spark, odd_dir), {1: Split(line < 30, line >= 30), 2: Split(line <= 30, line >= 30)})
+
+
+def test_large_eras_are_fitted_side_by_side_without_regrowing(spark, odd_dir, monkeypatch):
+    treat_as_large(monkeypatch)
+    year = F.col("year_of_release")
+    splitter = {edge: Split(year <= edge, year > edge) for edge in (1999, 2004)}
+    run = backtest(read_train(spark, odd_dir), splitter, QUICK)
+    scored = run.predictions.dropna(subset=["label"]).collect()
+    for fold in splitter:
+        errors = [row.log_prediction - row.label for row in scored if row.fold == fold]
+        assert np.sqrt(np.mean(np.square(errors))) == pytest.approx(min(run.models.losses[fold]))
