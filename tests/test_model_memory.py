@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tabwright.functions.kernels import add_sparse_product
 from tabwright.functions.vectors import sparse_vector
 from tabwright.operators import matrices, svd
+from tabwright.operators.encoders import fit_frequencies
+from tabwright.operators.lookup import BROADCAST_LIMIT_SETTING
 from tabwright.operators.text_embedding import TextEmbedding
 from tabwright.operators.tfidf import TextVectorizer
+from tabwright.plans.feature_stages import DictionaryStage
 from tabwright.runtime import concurrently, materialize, small_table
 from tabwright.sources.folders import Folder
 
@@ -99,3 +102,29 @@ def test_tasks_get_a_large_basis_in_panels(spark, monkeypatch):
     pieced = svd.fit_projection(rows, "vector", 200, 4, 1, 0.005)
     assert max(sent) <= 16_000 < whole.basis.nbytes
     np.testing.assert_allclose(pieced.basis @ pieced.rotation, whole.basis @ whole.rotation, atol=1e-9)
+
+
+def with_kept_bytes(make):
+    """What ``make`` returns, and the memory that is still allocated for it."""
+    tracemalloc.start()
+    made = make()
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    return made, kept
+
+
+def test_a_large_fitted_basis_takes_no_memory(spark, monkeypatch):
+    rows = axes(spark, 6000, 6000, 1)
+    monkeypatch.setattr(svd, "_iterate", lambda basis, *_: (np.ones_like(basis), None))
+    projection, kept = with_kept_bytes(lambda: svd.fit_projection(rows, "vector", 6000, 400, 1, 0.005))
+    assert (projection.basis == 1).all()
+    assert kept < projection.basis.nbytes / 2
+
+
+def test_a_feature_dictionary_does_not_use_up_the_broadcast_limit(spark, tmp_path, session_setting):
+    session_setting(BROADCAST_LIMIT_SETTING, "100000")
+    games = spark.range(1000).select(F.col("id").cast("string").alias("name"))
+    stage = DictionaryStage("counts", lambda rows: fit_frequencies(rows, ["name"]), ["name"], {"frequency": "{}_n"})
+    counted = stage.fit(games, Folder(spark, str(tmp_path)))(games).games
+    assert [row.name_n for row in counted.collect()] == [1] * 1000
+    assert "SortMergeJoin" in counted._jdf.queryExecution().executedPlan().toString()
