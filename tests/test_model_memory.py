@@ -128,3 +128,11 @@ def test_a_feature_dictionary_does_not_use_up_the_broadcast_limit(spark, tmp_pat
     counted = stage.fit(games, Folder(spark, str(tmp_path)))(games).games
     assert [row.name_n for row in counted.collect()] == [1] * 1000
     assert "SortMergeJoin" in counted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_large_loaded_basis_takes_no_memory(spark, tmp_path):
+    folder, basis = Folder(spark, str(tmp_path)), np.random.default_rng(0).random((400, 6000)).T
+    matrices.save_matrices(folder, "fit", {"basis": basis})
+    loaded, kept = with_kept_bytes(lambda: matrices.load_matrices(folder, "fit"))
+    np.testing.assert_array_equal(loaded["basis"], basis)
+    assert kept < basis.nbytes / 2
