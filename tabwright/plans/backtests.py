@@ -16,7 +16,7 @@ from tabwright.learning.cross_validation import (
     tree_features,
 )
 from tabwright.learning.folds import Splitter, forward_splitter, require_disjoint
-from tabwright.learning.learners import Fit
+from tabwright.learning.learners import fit_all
 from tabwright.operators.encoders import fit_codes
 from tabwright.plans.cleaning import ERA_EDGES
 from tabwright.plans.experiments import BASIC_CATEGORIES, BASIC_FEATURES, basic_table, read_train
@@ -37,26 +37,28 @@ def backtest(games: DataFrame, splitter: Splitter, settings: Settings = DEFAULTS
     require_disjoint(games, splitter)
     games = games.withColumn("label", to_log_target(TARGET))
 
-    def validate(fold: int) -> tuple[Fit | None, DataFrame]:
+    def prepare(fold: int) -> tuple[DataFrame, DataFrame]:
         train = games.where(splitter[fold].train & F.col("label").isNotNull())
         train_rows, log_baseline = train.agg(F.count("*"), F.avg("label")).first()
         codes = materialize(fit_codes(train, BASIC_CATEGORIES))
         held_out = _with_features(games.where(splitter[fold].validation), codes)
         validation = materialize(held_out.withColumn("features", tree_features(F.col("features"))))
-        fit = None
+        examples = validation.limit(0)
         if train_rows:
             rows = _with_features(train, codes)
             examples = prepare_training_rows(rows, ["line_no"], len(BASIC_FEATURES), len(splitter), settings.bins)
-            fit = settings.boosted_trees().fit(examples, validation.dropna(subset=["label"]))
         of_fold = {
             "fold": F.lit(fold),
             "train_rows": F.lit(train_rows).cast("long"),
             "log_baseline": F.lit(log_baseline).cast("double"),
         }
-        return fit, FoldModels.of({fold: fit}).predict(validation.withColumns(of_fold))
+        return examples, validation.withColumns(of_fold)
 
-    fits, predicted = zip(*concurrently(games.sparkSession, validate, splitter), strict=True)
-    return score_predictions(FoldModels.of(dict(zip(splitter, fits, strict=True))), union_all(predicted))
+    prepared = dict(zip(splitter, concurrently(games.sparkSession, prepare, splitter), strict=True))
+    wanted = [(settings.boosted_trees(), train, rest.dropna(subset=["label"])) for train, rest in prepared.values()]
+    fits = dict(zip(splitter, fit_all(games.sparkSession, wanted), strict=True))
+    predicted = [FoldModels.of({fold: fits[fold]}).predict(validation) for fold, (_, validation) in prepared.items()]
+    return score_predictions(FoldModels.of(fits), union_all(predicted))
 
 
 def backtest_by_era(

@@ -14,7 +14,7 @@ from tabwright.plans.cleaning import ERA_EDGES
 from tabwright.plans.experiments import read_train
 from tabwright.plans.settings import Settings
 from tests.helpers import log_labels, newest_version, read_rows, score
-from tests.test_boosting import treat_as_large
+from tests.test_boosting import fits_per_pass, treat_as_large
 
 QUICK = Settings(rounds=3, patience=2, leaf_rows=2)
 
@@ -78,3 +78,10 @@ def test_large_eras_are_fitted_side_by_side_without_regrowing(spark, odd_dir, mo
     for fold in splitter:
         errors = [row.log_prediction - row.label for row in scored if row.fold == fold]
         assert np.sqrt(np.mean(np.square(errors))) == pytest.approx(min(run.models.losses[fold]))
+
+
+def test_large_eras_share_their_passes(spark, odd_dir, monkeypatch):
+    passes, year = fits_per_pass(monkeypatch), F.col("year_of_release")
+    splitter = {edge: Split(year <= edge, year > edge) for edge in (1999, 2004)}
+    backtest(read_train(spark, odd_dir), splitter, QUICK.overridden(["rounds=1", "depth=1"]))
+    assert passes == [2, 2]
