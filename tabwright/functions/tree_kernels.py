@@ -5,10 +5,13 @@ Like the other kernels, these travel with the tasks that use them.
 
 from __future__ import annotations
 
+import gc
 import math
 import sys
+from bisect import bisect
 from collections.abc import Sequence
-from itertools import batched
+from functools import reduce
+from itertools import accumulate, batched
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +24,10 @@ FREE_COMBINATIONS = 1100
 ROWS_PER_COMBINATION = 16
 MOST_COMBINATIONS = 2**15
 MOST_TRIED_COMBINATIONS = 2**24
+# Up to this many leaves are told apart by one bit each.
+MOST_LEAF_BITS = 16
+# Once a buffer of this size has been freed, the allocator reuses smaller ones instead of mapping them anew.
+REUSED_BYTES = 30 * 1024 * 1024
 
 
 class Tree(NamedTuple):
@@ -45,6 +52,14 @@ class Bundles(NamedTuple):
     tables: Sequence[np.ndarray]
 
 
+def prepare_worker() -> None:
+    """Make a Python worker quick at many short tasks that each go through large temporary arrays."""
+    # A reused worker collects garbage after every task, and would walk all its modules each time.
+    if not gc.get_freeze_count():
+        gc.freeze()
+    np.empty(REUSED_BYTES, np.uint8)
+
+
 def even_thresholds(values: np.ndarray, bins: int) -> np.ndarray:
     """Midpoints between distinct values that part them into at most ``bins`` bins of similar size."""
     distinct, counts = np.unique(values, return_counts=True)
@@ -108,10 +123,38 @@ def leaves_of(tree: Tree, rows: Bundles) -> np.ndarray:
     return nodes
 
 
+def outputs_of(tree: Tree, rows: Bundles) -> np.ndarray:
+    """The value of each row's leaf.
+
+    Each combination of a bundle gets one bit per leaf that it allows, and a row's bundles agree on a single
+    bit. A row thus costs a lookup per bundle, however many splits there are.
+    """
+    inner = {node for node, *_ in tree.splits}
+    leaves = [node for node in range(len(tree.values)) if node not in inner]
+    if not 1 < len(leaves) <= MOST_LEAF_BITS:
+        return tree.values.take(leaves_of(tree, rows))
+    kind = np.min_scalar_type(2 ** len(leaves) - 1).type
+    below = {leaf: kind(1 << at) for at, leaf in enumerate(leaves)}
+    by_bit = np.empty(2 ** len(leaves), tree.values.dtype)
+    by_bit[list(below.values())] = tree.values[leaves]
+    allowed = {}
+    for node, left, bundle, goes_right in reversed(_tests(tree, rows)):
+        below[node] = below[left] | below[left + 1]
+        barred = (goes_right.view(np.uint8) * below[node]) ^ below[left + 1]
+        allowed[bundle] = allowed.get(bundle, ~kind(0)) & ~barred
+    bits = reduce(np.bitwise_and, (gather(table, rows.codes[bundle]) for bundle, table in allowed.items()))
+    return gather(by_bit, bits)
+
+
+def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[..., places]`` for places that are known to exist. Checking them would double the time."""
+    return values.take(places, axis=-1, mode="wrap")
+
+
 def residuals_after(trees: Sequence[Tree], rows: Bundles, residuals: np.ndarray) -> np.ndarray:
     """What further trees leave unexplained."""
     for tree in trees:
-        outputs = tree.values.take(leaves_of(tree, rows))
+        outputs = outputs_of(tree, rows)
         residuals = np.subtract(residuals, outputs, out=outputs)
     return residuals
 
@@ -119,11 +162,11 @@ def residuals_after(trees: Sequence[Tree], rows: Bundles, residuals: np.ndarray)
 def add_histograms(totals: np.ndarray, rows: Bundles, residuals: np.ndarray, slots: np.ndarray) -> None:
     """Add the rows' count and their sum of residuals to ``totals[slot, :, feature, bin]``."""
     count, _, _, length = totals.shape
-    slots, feature = slots.astype(np.intp) if count > 1 else None, 0
+    feature = 0
     for codes, table in zip(*rows, strict=True):
-        cells = codes.astype(np.intp)
         if count > 1:
-            cells += slots * table.shape[1]
+            codes = codes + slots * np.min_scalar_type(count * table.shape[1]).type(table.shape[1])
+        cells = codes.astype(np.intp)
         counts = np.bincount(cells)
         filled = np.flatnonzero(counts > 0)
         parts = counts[filled].astype(float), np.bincount(cells, residuals)[filled]
@@ -134,13 +177,21 @@ def add_histograms(totals: np.ndarray, rows: Bundles, residuals: np.ndarray, slo
             feature += 1
 
 
+def _tests(tree: Tree, rows: Bundles) -> list[tuple[int, int, int, np.ndarray]]:
+    """Each split's node, left child and bundle, and which of that bundle's combinations go right."""
+    starts, tests = list(accumulate(map(len, rows.tables), initial=0)), []
+    for node, left, feature, test in tree.splits:
+        bundle = bisect(starts, feature) - 1
+        bins = rows.tables[bundle][feature - starts[bundle]]
+        tests.append((node, left, bundle, bins > test if isinstance(test, int) else test.take(bins)))
+    return tests
+
+
 def _answers(tree: Tree, rows: Bundles) -> dict[int, tuple[np.ndarray, int]]:
     """For each split node, a byte per row and its bit that says "right". Eight tests share one lookup."""
-    places = [(bundle, bins) for bundle, table in enumerate(rows.tables) for bins in table] if tree.splits else []
     tests, answers = {}, {}
-    for node, _, feature, test in tree.splits:
-        bundle, bins = places[feature]
-        tests.setdefault(bundle, []).append((node, bins > test if isinstance(test, int) else test.take(bins)))
+    for node, _, bundle, goes_right in _tests(tree, rows):
+        tests.setdefault(bundle, []).append((node, goes_right))
     for bundle, own in tests.items():
         for some in batched(own, 8):
             table = sum(goes_right.view(np.uint8) * (1 << at) for at, (_, goes_right) in enumerate(some))

@@ -7,7 +7,6 @@ Starting a pass costs as much as summing millions of rows, so any number of fits
 
 from __future__ import annotations
 
-import gc
 import math
 import pickle
 from collections import defaultdict
@@ -32,11 +31,14 @@ from tabwright.functions.tree_kernels import (
     add_histograms,
     draw_rows,
     even_thresholds,
-    leaves_of,
+    gather,
+    outputs_of,
+    prepare_worker,
     residuals_after,
     to_bins,
     to_bundles,
 )
+from tabwright.functions.vectors import dense_values
 from tabwright.operators.matrices import DIRECT_SUM_BYTES
 from tabwright.runtime import shared_dir, union_all
 
@@ -139,6 +141,12 @@ class Booster:
         """The weighted trees from that position on, as tasks read them."""
         return list(map(_as_tree, self.trees[first:], self.weights[first:]))
 
+    def slot_tree(self) -> Tree:
+        """The tree so far, in which the ``wanted`` nodes have their place from 1 as value, and all others 0."""
+        slots = np.zeros(len(self.nodes), np.min_scalar_type(len(self.wanted)))
+        slots[self.wanted] = range(1, len(self.wanted) + 1)
+        return _as_tree(self.nodes, 1.0)._replace(values=slots)
+
     def _start_tree(self) -> None:
         self.nodes, self.wanted, self._siblings, self._depth = [Node(0, 0)], [0], {}, 0
         self._draw = np.random.default_rng([self.seed, len(self.trees)])
@@ -206,33 +214,26 @@ class _StoredBlocks:
     def sums(self, boosters: Mapping[int, Booster]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
         """One pass: each fit's wanted histograms and, at the root, the rows and squared errors of both sets."""
         shapes = {fit: (len(one.wanted), 2, one.width, one.bins + 1) for fit, one in boosters.items()}
-        asked = {
-            fit: (_as_tree(one.nodes, 1.0), one.wanted, one.trees_from(self._stored_rounds))
-            for fit, one in boosters.items()
-        }
+        asked = {fit: (one.slot_tree(), one.trees_from(self._stored_rounds)) for fit, one in boosters.items()}
 
         def sum_blocks(blocks: Iterable[tuple]) -> Iterable[tuple[int, np.ndarray]]:
-            # A reused worker collects garbage after every task, and would walk all its modules each time.
-            if not gc.get_freeze_count():
-                gc.freeze()
+            prepare_worker()
             totals = {fit: np.zeros(math.prod(shape) + 4) for fit, shape in shapes.items()}
             for fit, is_held_out, *_, codes, tables, residuals, drawn in blocks:
                 if fit not in asked:
                     continue
-                (tree, wanted, pending), rows = asked[fit], Bundles(codes, tables)
+                (tree, pending), rows = asked[fit], Bundles(codes, tables)
                 if not tree.splits:
                     residuals = residuals_after(pending, rows, residuals)
                     totals[fit][-4:].reshape(2, 2)[is_held_out] += len(residuals), np.square(residuals).sum()
                 if is_held_out:
                     continue
-                leaves = leaves_of(tree, rows)
-                marks = enumerate(wanted, start=1)
-                slots = sum((leaves == leaf).view(np.uint8) * leaves.dtype.type(slot) for slot, leaf in marks)
+                slots = outputs_of(tree, rows)
                 if drawn:
                     slots *= np.unpackbits(drawn[len(pending)], count=len(slots))
                 if not slots.all():
                     members = np.flatnonzero(slots > 0)
-                    codes, residuals, slots = (part.take(members, axis=-1) for part in (codes, residuals, slots))
+                    codes, residuals, slots = (gather(part, members) for part in (codes, residuals, slots))
                     rows = Bundles(codes, tables)
                 if tree.splits:
                     residuals = residuals_after(pending, rows, residuals)
@@ -266,6 +267,7 @@ class _StoredBlocks:
         fits = {fit: (one.trees_from(first), one.seed, one.rules.row_share) for fit, one in boosters.items()}
 
         def advance(stored: Iterable[tuple]) -> Iterator[tuple]:
+            prepare_worker()
             for fit, is_held_out, partition, number, pieces, codes, tables, residuals, _ in stored:
                 if fit not in fits:
                     continue
@@ -312,9 +314,6 @@ def _blocks(rows: DataFrame, is_held_out: int, binning: Broadcast) -> DataFrame:
             block = pickle.dumps((lengths, *to_bundles(binned), labels))
             yield pa.record_batch({"number": pa.array([number], pa.int32()), "block": [block]})
 
-    # A dense vector holds its array already, and MLlib's conversion would box every number.
-    fields = F.unwrap_udt("features")
-    values = F.when(fields["indices"].isNull(), fields["values"]).otherwise(vector_to_array("features"))
-    arrays = rows.select(values.alias("features"), F.col("label").cast("double"))
+    arrays = rows.select(dense_values("features").alias("features"), F.col("label").cast("double"))
     origin = {"is_held_out": F.lit(is_held_out), "partition": F.spark_partition_id()}
     return arrays.mapInArrow(pack, "number int, block binary").withColumns(origin)
