@@ -48,3 +48,11 @@ def test_bundled_rows_reach_their_leaves(count):
 def test_rows_are_drawn_as_by_their_random_numbers(share):
     expected = np.random.default_rng([4, 2]).random(100_001, np.float32) < share
     np.testing.assert_array_equal(draw_rows([4, 2], 100_001, share), expected)
+
+
+def test_the_statistics_of_two_keys_are_not_multiplied_out():
+    draw = np.random.default_rng(3)
+    binned = np.vstack([draw.integers(0, 32, (18, keys))[:, draw.integers(0, keys, 200_000)] for keys in (1000, 10)])
+    bundles = to_bundles(binned.astype(np.uint8))
+    assert sum(table.size for table in bundles.tables) <= 18 * 1010
+    np.testing.assert_array_equal(np.vstack([table[:, codes] for codes, table in zip(*bundles, strict=True)]), binned)
